@@ -3,12 +3,12 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WORD = r"[\p{L}\p{N}]++"
+WORD_PATTERN = r"[\p{L}\p{N}]++"
 
 
 def words(text: Column | str) -> Column:
     """The runs of Unicode letters and digits in the lower-cased text, in order, with repeats."""
-    return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
+    return F.regexp_extract_all(F.lower(text), F.lit(WORD_PATTERN), 0)
 
 
 def distinct_words(text: Column | str) -> Column:
