@@ -14,15 +14,15 @@ from wiredesk.operators.reuse import with_costly_column
 from wiredesk.schemas import ARTICLE_COLUMNS
 
 
-def split_records(files: DataFrame, skip_header: bool = False) -> DataFrame:
-    """Scan files that are held as rows of `file_path` and `file_text`."""
+def raw_records(files: DataFrame, skip_header: bool = False) -> DataFrame:
+    """Cut files, held as rows of `file_path` and `file_text`, into one row per raw `record`."""
     records = csv_records(F.col("file_text"))
     if skip_header:
         filled = F.filter(records, lambda record: ~is_blank(record))
         records = F.filter(filled, lambda _, place: place > 0)
     lines = files.select("file_path", F.explode_outer(records).alias("record"))
     is_record = F.coalesce(~is_blank(F.col("record")), F.lit(False))
-    return split_fields(lines.withColumn("is_record", is_record))
+    return lines.withColumn("is_record", is_record)
 
 
 def split_fields(lines: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wiredesk.errors import MissingInputError
 from wiredesk.functions.times import as_utc
-from wiredesk.operators.records import apply_null_tokens, split_records
+from wiredesk.operators.records import apply_null_tokens, raw_records, split_fields
 from wiredesk.schemas import ARTICLE_COLUMNS, ARTICLE_TEXT
 from wiredesk.sources import storage
 from wiredesk.sources.files import stream_files
@@ -62,7 +62,7 @@ class ArchivedStage:
         files = self.files.where(matches(self.pattern))
         if skipped is not None:
             files = files.join(skipped, "file_path", "anti")
-        return split_records(files, self.skip_header)
+        return split_fields(raw_records(files, self.skip_header))
 
     def stream(self) -> DataFrame:
         """The scan as a stream, for which `files` must be a stream."""
