@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wiredesk.operators.records import accepted_records, judge_records
+from wiredesk.operators.records import loadable_records
 from wiredesk.schemas import ARTICLE
 from wiredesk.sources import storage
 from wiredesk.sources.stage import Stage
@@ -17,7 +17,7 @@ def compact_stage(stage: Stage, location: str) -> None:
 
     Rebalancing gives a quiet day one file and splits a busy one among tasks.
     """
-    records = accepted_records(judge_records(stage.scan()))
+    records = loadable_records(stage.scan())
     by_day = records.withColumn("published_day", F.to_date("publishedat")).hint("rebalance", "published_day")
     writer = by_day.write.partitionBy("published_day").option("partitionOverwriteMode", "static")
     writer.parquet(storage.child(location, _FOLDER), mode="overwrite")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wiredesk.curation import addresses, archive, salvage, versions
-from wiredesk.operators.records import accepted_records, judge_records
+from wiredesk.operators.records import loadable_records
 from wiredesk.sources.dataset import read_stage, read_table
 from wiredesk.sources.storage import scratch_folder
 from wiredesk.sources.warehouse import scratch_warehouse
@@ -12,21 +12,21 @@ from wiredesk.sources.warehouse import scratch_warehouse
 def news_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one current row per url of the news table, and return that table."""
     current = versions.deduplicate(read_table(spark, data_dir, "news_articles"))
-    return scratch_warehouse(spark).store("current_articles", current)
+    return scratch_warehouse(spark).store(versions.CURRENT_TABLE, current)
 
 
 def news_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the staged records into the news table's current articles, and return the result."""
     location = scratch_folder(spark, "current-articles")
     versions.merge_articles(read_table(spark, data_dir, "news_articles"), location)
-    staged = accepted_records(judge_records(read_stage(spark, data_dir).scan()))
+    staged = loadable_records(read_stage(spark, data_dir).scan())
     return versions.merge_articles(staged, location)
 
 
 def headline_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the wordings that each article's headline went through, and return that table."""
     history = versions.title_history(read_table(spark, data_dir, "topic_messages"))
-    return scratch_warehouse(spark).store("headline_history", history)
+    return scratch_warehouse(spark).store(versions.HISTORY_TABLE, history)
 
 
 def stage_compaction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,10 @@ from wiredesk.operators.ordered import SLICE, after, along, before, cut_into_sli
 from wiredesk.operators.reuse import checkpointed
 from wiredesk.sources.batches import BatchTable
 
+# Names under which the results are stored in the warehouse.
+CURRENT_TABLE = "current_articles"
+HISTORY_TABLE = "headline_history"
+
 _CURRENT = "url STRING, title STRING, source STRING, publishedat TIMESTAMP_NTZ, change STRING, merge_no BIGINT"
 
 

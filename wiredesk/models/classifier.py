@@ -76,6 +76,8 @@ def learn_label(judgements: DataFrame, column: str, cutoff: datetime, location:
     The later judgements measure its accuracy, which is logged and saved as `evaluation.json`.
     """
     examples = judgements.select("title", F.col(column).alias("label"), "labelled_at").dropna()
+    if column == "tone":
+        examples = examples.where(F.col("label").isin(*TONES))
     is_earlier = F.col("labelled_at") < instant(cutoff)
     classifier = HeadlineClassifier.train(examples.where(is_earlier))
     classifier.save(location)
@@ -86,11 +88,6 @@ def learn_label(judgements: DataFrame, column: str, cutoff: datetime, location:
     return classifier
 
 
-def learn_tone(judgements: DataFrame, cutoff: datetime, location: str) -> HeadlineClassifier:
-    """Like `learn_label` for `tone`, ignoring judgements whose tone is none of `TONES`."""
-    return learn_label(judgements.where(F.col("tone").isin(*TONES)), "tone", cutoff, location)
-
-
 def categorise(articles: DataFrame, classifier: HeadlineClassifier) -> DataFrame:
     """The `category` of each distinct title, the model's `confidence`, and its `table_rows`."""
     return classifier.score(_distinct_titles(articles)).select(

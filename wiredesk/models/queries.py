@@ -25,7 +25,7 @@ def headline_tone_model(spark: SparkSession, data_dir: str, cutoff: datetime = C
     """Learn tone from editors' labels, and score every headline from negative to positive."""
     labels, articles = read_tables(spark, data_dir, "headline_labels", "news_articles")
     location = child(scratch_folder(spark, "models"), "tone")
-    return classifier.score_tone(articles, classifier.learn_tone(labels, cutoff, location))
+    return classifier.score_tone(articles, classifier.learn_label(labels, "tone", cutoff, location))
 
 
 def headline_topics(spark: SparkSession, data_dir: str) -> DataFrame:

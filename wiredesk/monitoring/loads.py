@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wiredesk.functions.values import lenient_integer, total
 from wiredesk.operators.messages import sent_urls
 from wiredesk.operators.polls import polled_articles
-from wiredesk.operators.records import accepted_records, judge_records
+from wiredesk.operators.records import loadable_records
 from wiredesk.sources.stage import Stage
 from wiredesk.sources.warehouse import LOADED_TABLES
 
@@ -63,7 +63,7 @@ def reconcile_hops(responses: DataFrame, messages: DataFrame, stage: Stage, arti
     hops = {
         "feed": polled_articles(responses),
         "topic": sent_urls(messages),
-        "stage": accepted_records(judge_records(stage.scan())),
+        "stage": loadable_records(stage.scan()),
         "table": articles,
     }
     sightings = reduce(

@@ -59,6 +59,11 @@ def accepted_records(judged: DataFrame) -> DataFrame:
     )
 
 
+def loadable_records(scan: DataFrame) -> DataFrame:
+    """The records of a scan that a load would accept."""
+    return accepted_records(judge_records(scan))
+
+
 def rejected_records(judged: DataFrame) -> DataFrame:
     """The records that a load skips, as text, with their `file_path` and `reason`."""
     return judged.where(F.col("reason").isNotNull()).select("file_path", *ARTICLE_COLUMNS, "reason")
