@@ -2,8 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -14,6 +13,7 @@ from wiredesk.functions.text import distinct_words
 from wiredesk.functions.times import instant
 from wiredesk.operators.articles import nulls_last
 from wiredesk.operators.reuse import checkpointed
+from wiredesk.sources.storage import child, scratch_folder
 
 # Each poll that lists an article adds a row, so an article with this many rows has stayed.
 STAYED_ROWS = 4
@@ -35,13 +35,16 @@ def staying_chances(articles: DataFrame, cutoff: datetime) -> DataFrame:
     if size == 0:
         return later.select("url", "stayed", F.lit(0.5).alias("stay_chance"))
 
-    stages = [
-        HashingTF(inputCol="traits", outputCol="features", numFeatures=1 << 16, binary=True),
-        LogisticRegression(family="binomial", regParam=_PENALTY_ROWS / size, standardization=False, maxIter=20),
-    ]
-    model = Pipeline(stages=stages).fit(earlier.withColumn("label", F.col("stayed").cast("double")))
-    chance = vector_to_array("probability")[1]
-    return model.transform(later).select("url", "stayed", chance.alias("stay_chance"))
+    hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=1 << 16, binary=True)
+    regression = LogisticRegression(
+        family="binomial", regParam=_PENALTY_ROWS / size, standardization=False, maxIter=20
+    )
+    examples = hashing.transform(earlier).withColumn("label", F.col("stayed").cast("double"))
+    # A saved model has shed its training summary, which holds the session and may not serialise.
+    location = child(scratch_folder(articles.sparkSession, "models"), "staying")
+    regression.fit(examples).save(location)
+    scored = LogisticRegressionModel.load(location).transform(hashing.transform(later))
+    return scored.select("url", "stayed", vector_to_array("probability")[1].alias("stay_chance"))
 
 
 def ranking_quality(chances: DataFrame) -> float:

@@ -1,6 +1,6 @@
 """CSV exports for dashboards and spreadsheets."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wiredesk.errors import BadInputError
@@ -53,12 +53,13 @@ def _export_folder(rows: DataFrame, folder: str, name: str, options: dict) -> st
     # A plain overwrite clears its folder before the job starts. Overwriting one dynamic partition
     # stages the files and swaps them in when the job commits.
     location = storage.child(folder, f"{_FOLDER_KEY}={name}")
-    exported = Observation()
-    keyed = rows.withColumn(_FOLDER_KEY, F.lit(name)).observe(exported, F.count("*").alias("rows"))
-    writer = keyed.write.partitionBy(_FOLDER_KEY).options(partitionOverwriteMode="dynamic", **options)
+    outgoing = storage.child(location, "_OUTGOING")
+    storage.write_text(rows.sparkSession, outgoing, "")
+    writer = rows.withColumn(_FOLDER_KEY, F.lit(name)).write.partitionBy(_FOLDER_KEY)
+    writer = writer.options(partitionOverwriteMode="dynamic", **options)
     writer.csv(folder, "overwrite", header=True)
-    if not exported.get.get("rows"):
-        # Without rows there is no partition to swap in.
+    if storage.exists(rows.sparkSession, outgoing):
+        # The marked folder is still there, so there were no rows and no partition to swap in.
         rows.limit(0).write.options(**options).csv(location, "overwrite", header=True)
     return location
 
