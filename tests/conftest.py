@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests import awkward
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -34,6 +36,12 @@ def datasets() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory) -> str:
+    """A dataset folder that is mostly edge cases."""
+    return awkward.write_dataset(tmp_path_factory.mktemp("awkward"), awkward.tables())
+
+
 @pytest.fixture
 def many_tasks(spark):
     """Treat tiny inputs like large ones: keep every shuffle partition and broadcast nothing."""

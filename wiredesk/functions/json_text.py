@@ -3,6 +3,9 @@
 `from_json` is lenient in ways that would let damaged input pass as sound: it stops after the first
 value, accepts single quotes and keeps what it read before an error. The functions here accept a
 text only if all of it is one JSON object. Of a repeated key the last counts.
+
+A value that is not a string is read as compact JSON text, in which Spark escapes the characters
+beyond U+FFFF.
 """
 
 from pyspark.sql import Column

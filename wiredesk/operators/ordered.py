@@ -37,7 +37,9 @@ class Running:
         return self.merge(value).over(frame)
 
     def combine(self, near: Column, far: Column) -> Column:
-        """Merge the aggregate within a row's slice with that of the other slices."""
+        """Merge the aggregate within a row's slice with that over the slices' summaries."""
+        if self.rows == "all":
+            return F.coalesce(far, near)
         if self.merge is F.sum:
             return F.coalesce(near, F.lit(0)) + F.coalesce(far, F.lit(0))
         return {F.min: F.least, F.max: F.greatest}[self.merge](near, far)
@@ -74,7 +76,7 @@ def along(
 ) -> DataFrame:
     """Add running aggregates to rows that have a `SLICE`. Null is a key like any other.
 
-    An empty sum is 0, and an empty `min` or `max` is null.
+    With no row before or after, a sum is 0 and a `min` or `max` is null.
     """
     # The hash leads so that sorts compare a number rather than urls with a common prefix.
     place = {"_hash": F.xxhash64(*keys, SLICE), "_place": F.struct(*keys, SLICE)}

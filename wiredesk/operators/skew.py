@@ -113,7 +113,7 @@ def balanced_join(
     paired = hot.where((F.col("_left_tiles") > 0) & (F.col("_right_tiles") > 0))
     left_tiles = _tiles(left.join(paired, "_hash"), key, "_left", "_right")
     right_tiles = _tiles(right.join(paired, "_hash"), key, "_right", "_left")
-    tiled = left_tiles.join(right_tiles.drop(key).hint("merge"), "_tile")
+    tiled = left_tiles.join(right_tiles.drop(key).hint("merge"), ["_tile", "_key"])
     for side in ("_left", "_right"):
         tiled = tiled.withColumn("_copy", _count_up(F.col(f"{side}_copies")))
     return calm.select(*columns).unionAll(tiled.select(*columns))
@@ -178,6 +178,8 @@ def _tiles(rows: DataFrame, key: str, own: str, other: str) -> DataFrame:
         }
     )
     placed = dealt.withColumn(f"{other}_strip", _count_up(F.col(f"{other}_tiles")))
-    tile = F.struct(key, "_left_strip", "_right_strip")
+    tile = F.col("_left_strip") * F.col("_right_tiles") + F.col("_right_strip")
+    # An empty array stands for the null key, so that a plain equality can match it.
+    tiled = placed.withColumns({"_tile": tile, "_key": F.array_compact(F.array(key))})
     # The explicit width keeps these few rows from being coalesced into one task.
-    return placed.withColumn("_tile", tile).repartition(shuffle_width(rows), "_tile")
+    return tiled.repartition(shuffle_width(rows), "_tile", "_key")

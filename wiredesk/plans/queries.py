@@ -137,7 +137,7 @@ def extract_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def news_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the extract with the news table on url, export the result as CSV, and return it."""
-    report = reporting.build_report(*_report_sides(spark, data_dir))
+    report = checkpointed(reporting.build_report(*_report_sides(spark, data_dir)))
     reporting.export_report(report, scratch_folder(spark, "report"))
     return report.select(*REPORT_COLUMNS)
 

@@ -5,6 +5,7 @@ are doubled inside. Padding around a field goes, backslashes are plain, and blan
 Fields are taken by position, and a wrong number of them is no error.
 """
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -73,8 +74,8 @@ class ArchivedStage:
 class FolderStage:
     """A stage of real files, subfolders included, read by Spark's CSV reader.
 
-    As everywhere in Spark, names that start with `.` or `_` are hidden and files of no bytes are
-    passed over. In a folder that a stream lands in, only the files it has committed are seen.
+    As everywhere in Spark, names that start with `.` or `_` are hidden. In a folder that a stream
+    lands in, only the files that it has committed are seen.
     """
 
     spark: SparkSession
@@ -85,14 +86,20 @@ class FolderStage:
     def listing(self) -> DataFrame:
         """Every file, with its size, MD5 digest and time, and whether a load would pick it.
 
-        No file is opened unless the digest is selected.
+        No file is opened unless the digest is selected. Spark reports no time for an empty file.
         """
-        return self._files().select(
+        files = self._files()
+        details = files.select(
             "file_path",
             F.col("length").alias("size_bytes"),
             F.md5("content").alias("content_md5"),
             as_utc(F.col("modificationTime")).alias("modified_at"),
-            matches(self.pattern).alias("matches_pattern"),
+        )
+        return (
+            self._paths(files)
+            .join(details, "file_path", "left")
+            .fillna({"size_bytes": 0, "content_md5": hashlib.md5().hexdigest()})
+            .withColumn("matches_pattern", matches(self.pattern))
         )
 
     def scan(self, skipped: DataFrame | None = None) -> DataFrame:
@@ -100,41 +107,47 @@ class FolderStage:
         storage.require(self.spark, self.location, "stage")
         reader = self.spark.read.schema(ARTICLE_TEXT).options(**_READER_OPTIONS)
         records = reader.csv(self.location, header=self.skip_header)
-        if skipped is None:
-            return self._as_scan(records)
-        # Files older than the oldest pending one are not opened at all.
-        pending = self._files().where(matches(self.pattern)).join(skipped, "file_path", "anti")
-        oldest = pending.agg(F.unix_micros(F.min("modificationTime"))).first()[0]
-        recent = F.col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(oldest))
-        return self._as_scan(records.where(recent)).join(skipped, "file_path", "anti")
+        every_file = self._paths(records).where(matches(self.pattern)).withColumn("is_record", F.lit(False))
+        if skipped is not None:
+            records = records.where(self._not_older_than_pending(skipped))
+        scan = self._as_scan(records).unionByName(every_file, allowMissingColumns=True)
+        return scan if skipped is None else scan.join(skipped, "file_path", "anti")
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The scan as a stream that opens each file once."""
+        """The scan as a stream that opens each file once. Files without records leave no row."""
         storage.require(self.spark, self.location, "stage")
         options = _READER_OPTIONS | {"header": self.skip_header}
         return self._as_scan(
             stream_files(self.spark, self.location, "csv", ARTICLE_TEXT, files_per_batch, **options)
         )
 
+    def _not_older_than_pending(self, skipped: DataFrame) -> Column:
+        """A filter with which the scan opens no file that is older than all pending ones."""
+        pending = self._files().where(matches(self.pattern)).join(skipped, "file_path", "anti")
+        oldest = pending.agg(F.unix_micros(F.min("modificationTime"))).first()[0]
+        return F.col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(oldest))
+
     def _files(self) -> DataFrame:
         storage.require(self.spark, self.location, "stage")
         files = self.spark.read.format("binaryFile").load(self.location, recursiveFileLookup=True)
-        return files.withColumn("file_path", self._relative_path())
+        return files.select("*", self._file_path("_metadata.file_path"))
+
+    def _paths(self, rows: DataFrame) -> DataFrame:
+        return storage.input_files(rows).select(self._file_path("address"))
 
     def _as_scan(self, records: DataFrame) -> DataFrame:
-        scan = records.select(
-            self._relative_path().alias("file_path"), F.lit(True).alias("is_record"), *ARTICLE_COLUMNS
-        )
+        scan = records.select(self._file_path("_metadata.file_path"), F.lit(True).alias("is_record"), *ARTICLE_COLUMNS)
         return apply_null_tokens(scan.where(matches(self.pattern)))
 
-    def _relative_path(self) -> Column:
+    def _file_path(self, address: str) -> Column:
+        """A file's path below the stage, from the column that has its encoded address."""
         root = storage.absolute_path(self.spark, self.location)
         if storage.is_file(self.spark, self.location):
             root = root.rpartition("/")[0]
-        encoded = F.regexp_replace("_metadata.file_path", r"\A[^/]*+(?://[^/]*+)?", "")
+        encoded = F.regexp_replace(address, r"\A[^/]*+(?://[^/]*+)?", "")
         # In a path a plus sign is itself, not the encoded space that `url_decode` takes it for.
         path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-        return F.substr(path, F.lit(len(root.rstrip("/")) + 2))
+        return F.substr(path, F.lit(len(root.rstrip("/")) + 2)).alias("file_path")
 
 
 Stage = ArchivedStage | FolderStage

@@ -7,7 +7,7 @@ read, with the same credentials.
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from wiredesk.errors import MissingInputError, SetupError
 
@@ -69,6 +69,14 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries)
 
 
+def input_files(rows: DataFrame) -> DataFrame:
+    """The `address` of each file that a scan has listed, also of empty ones, which it never opens."""
+    spark = rows.sparkSession
+    addresses = spark._jvm.java.util.Arrays.asList(rows._jdf.inputFiles())
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(addresses, as_text).toDF(), spark).toDF("address")
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create a folder and its parents if they are not there."""
     file_system, path = _resolve(spark, location)
