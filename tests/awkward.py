@@ -19,7 +19,17 @@ TITLES = [
     *("Storm hits coast", "STORM HITS COAST!", "storm, hits: coast", "Coast storm storm"),
     *("Буря у берега", "Cafe\u0301 opens", "🚨 Vote delayed", "\uff21 wide letter", "Vote delayed"),
 ]
-SOURCES = [None, "", "NULL", "Wire", "Wire", "Wire", "wire", " Wire", *(f"Daily {n}" for n in range(12))]
+SOURCES = [
+    None,
+    "",
+    "NULL",
+    "Wire",
+    "Wire",
+    "Wire",
+    "wire",
+    " Wire",
+    *(f"Daily {n}" for n in range(12)),
+]
 URLS = [
     *(None, "", "/relative", " https://a.example/1", "https://", "https://a.example?x=1"),
     *("https://a.example/1", "HTTP://WWW.A.example/1//#top", "https://a.example/1?utm_x=1&&"),
@@ -28,9 +38,24 @@ URLS = [
     *(f"https://site{n % 5}.example/{n}" for n in range(14)),
 ]
 TIME_TEXTS = [
-    *(None, "", "NULL", "soon", "2025", "2025-02-30", "2025-03-09T24:00", "09/03/2025", "publishedAt"),
+    *(
+        None,
+        "",
+        "NULL",
+        "soon",
+        "2025",
+        "2025-02-30",
+        "2025-03-09T24:00",
+        "09/03/2025",
+        "publishedAt",
+    ),
     *("2025-03-09", "2025-03-09 02:30", "2025-03-09T02:30:00Z", "2025-03-09T02:30:00.1234567Z"),
-    *("2025-03-09T08:00:00+05:30", "2025-03-08T20:00-00:30", "1970-01-01T00:00:00Z", " 2025-03-09 "),
+    *(
+        "2025-03-09T08:00:00+05:30",
+        "2025-03-08T20:00-00:30",
+        "1970-01-01T00:00:00Z",
+        " 2025-03-09 ",
+    ),
 ]
 
 
@@ -39,19 +64,41 @@ def tables(seed: int = 5) -> dict[str, list[tuple]]:
     draw = random.Random(seed)
 
     def moment(step: timedelta, steps: int) -> datetime:
-        return _NIGHT + draw.randrange(steps) * step + draw.choice([0, 0, 0, 1]) * timedelta(microseconds=1)
+        return (
+            _NIGHT
+            + draw.randrange(steps) * step
+            + draw.choice([0, 0, 0, 1]) * timedelta(microseconds=1)
+        )
 
     def fields() -> dict:
-        values = (draw.choice(TITLES), draw.choice(SOURCES), draw.choice(TIME_TEXTS), draw.choice(URLS))
+        values = (
+            draw.choice(TITLES),
+            draw.choice(SOURCES),
+            draw.choice(TIME_TEXTS),
+            draw.choice(URLS),
+        )
         return dict(zip(("title", "source", "publishedAt", "url"), values))
 
     def loose_fields() -> dict:
-        odd = draw.choice([{}] * 6 + [{"title": 7}, {"url": 7}, {"url": "7"}, {"title": {"b": [True], "a": 1.5}}])
+        odd = draw.choice(
+            [{}] * 6 + [{"title": 7}, {"url": 7}, {"url": "7"}, {"title": {"b": [True], "a": 1.5}}]
+        )
         return {key: value for key, value in (fields() | odd).items() if draw.random() > 0.05}
 
     def body() -> str | None:
-        articles = [a | {"source": {"name": a.get("source")}} for a in (loose_fields() for _ in range(draw.randrange(13)))]
-        broken = [None, "", "{}", "[]", "<html>", '{"articles":null}', '{"articles":[{"source":"x"}]}']
+        articles = [
+            a | {"source": {"name": a.get("source")}}
+            for a in (loose_fields() for _ in range(draw.randrange(13)))
+        ]
+        broken = [
+            None,
+            "",
+            "{}",
+            "[]",
+            "<html>",
+            '{"articles":null}',
+            '{"articles":[{"source":"x"}]}',
+        ]
         return draw.choice([json.dumps({"articles": articles})] * 18 + broken)
 
     def value() -> bytes | None:
@@ -67,21 +114,37 @@ def tables(seed: int = 5) -> dict[str, list[tuple]]:
         return draw.choice(["", HEADER]) + text.getvalue()
 
     def news_row() -> tuple:
-        time = draw.choice([None, datetime(1970, 1, 1)] + [moment(timedelta(hours=24), 10) + timedelta(hours=1.5)] * 20)
+        time = draw.choice(
+            [None, datetime(1970, 1, 1)]
+            + [moment(timedelta(hours=24), 10) + timedelta(hours=1.5)] * 20
+        )
         return (draw.choice(TITLES), draw.choice(SOURCES), time, draw.choice(URLS))
 
     def line() -> str:
         keys = {"title": "Title", "url": "URL"}
-        return draw.choice([" "] + [json.dumps({keys.get(k, k): v for k, v in loose_fields().items()})] * 9)
+        return draw.choice(
+            [" "] + [json.dumps({keys.get(k, k): v for k, v in loose_fields().items()})] * 9
+        )
 
     def recent() -> datetime:
         return moment(timedelta(minutes=5), 60)
 
-    paths = [f"output/{n % 3}/file {n}{draw.choice(['.csv'] * 6 + ['.CSV', '.csv.tmp'])}" for n in range(30)]
+    paths = [
+        f"output/{n % 3}/file {n}{draw.choice(['.csv'] * 6 + ['.CSV', '.csv.tmp'])}"
+        for n in range(30)
+    ]
     counters = [None, "", " 7 ", "+3", "-2", "3.0", "1,200", "many", "4294967296", "1" * 19]
     return {
         "feed_responses": [
-            (n, draw.choice([1, 1, 1, 2, 3]), recent(), draw.choice(["us", "US", "gb"]), 10, draw.choice([200] * 9 + [299, 300, None]), body())
+            (
+                n,
+                draw.choice([1, 1, 1, 2, 3]),
+                recent(),
+                draw.choice(["us", "US", "gb"]),
+                10,
+                draw.choice([200] * 9 + [299, 300, None]),
+                body(),
+            )
             for n in range(90)
         ]
         + [(90, 4, _NIGHT, "nz", 10, 500, None)],
@@ -89,27 +152,53 @@ def tables(seed: int = 5) -> dict[str, list[tuple]]:
             (2**32 + n + (n // 40) * 70_000, int(n % 7 == 0), recent(), None, value())
             for n in range(400)
         ],
-        "staged_files": [(path, recent(), file_text()) for path in paths] + [("output/_empty.csv", _NIGHT, "")],
+        "staged_files": [(path, recent(), file_text()) for path in paths]
+        + [("output/_empty.csv", _NIGHT, "")],
         "load_ledger": [
-            (draw.choice([*paths, "output/gone.csv"]), draw.choice(["news_tables", "news_report_table", "other"]), moment(timedelta(days=1), 2))
+            (
+                draw.choice([*paths, "output/gone.csv"]),
+                draw.choice(["news_tables", "news_report_table", "other"]),
+                moment(timedelta(days=1), 2),
+            )
             for _ in range(45)
         ],
         "load_results": [
-            (draw.randrange(9), recent(), draw.choice([None] + [draw.choices(counters, k=draw.randrange(6))] * 9))
+            (
+                draw.randrange(9),
+                recent(),
+                draw.choice([None] + [draw.choices(counters, k=draw.randrange(6))] * 9),
+            )
             for _ in range(60)
         ],
         "news_articles": [row for _ in range(500) for row in [news_row()] * draw.choice([1, 1, 3])],
         "extract_lines": [(3 * n, line()) for n in range(50)],
         "headline_labels": [
-            (n, draw.choice(TITLES), draw.choice([None, "sports", "science"]), draw.choice([None, "neutral", "Neutral", "positive"]), _NIGHT)
+            (
+                n,
+                draw.choice(TITLES),
+                draw.choice([None, "sports", "science"]),
+                draw.choice([None, "neutral", "Neutral", "positive"]),
+                _NIGHT,
+            )
             for n in range(40)
         ],
         "source_directory": [
-            (source, draw.choice([None, "", 'A "wire",\nof sorts']), draw.choice([None, "sports", "general"]), draw.choice([None, "us"]))
+            (
+                source,
+                draw.choice([None, "", 'A "wire",\nof sorts']),
+                draw.choice([None, "sports", "general"]),
+                draw.choice([None, "us"]),
+            )
             for source in ["Wire", "wire", "Never", *(f"Daily {n}" for n in range(8))]
         ],
         "alert_rules": [
-            (n, draw.choice([None, "", "?!", "storm", "COAST storm", "storm vote", "буря", "storm storm"]), draw.choice([None, None, "Wire", "Never"]))
+            (
+                n,
+                draw.choice(
+                    [None, "", "?!", "storm", "COAST storm", "storm vote", "буря", "storm storm"]
+                ),
+                draw.choice([None, None, "Wire", "Never"]),
+            )
             for n in range(24)
         ],
     }

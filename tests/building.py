@@ -68,7 +68,13 @@ def message(offset, value, at=0, partition=0) -> tuple:
     """A row of `topic_messages`. The value may be a dict, a text or bytes."""
     if isinstance(value, dict):
         value = json.dumps(value)
-    return (offset, partition, minutes(at), None, value.encode() if isinstance(value, str) else value)
+    return (
+        offset,
+        partition,
+        minutes(at),
+        None,
+        value.encode() if isinstance(value, str) else value,
+    )
 
 
 def staged(spark, texts: dict[str, str]) -> DataFrame:

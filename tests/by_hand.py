@@ -26,7 +26,9 @@ def as_text(value):
     if value is None or isinstance(value, str):
         return value
     compact = json.dumps(value, separators=(",", ":"), ensure_ascii=False)
-    return re.sub(r"[^\x00-\uffff]", lambda wide: json.dumps(wide[0])[1:-1].upper().replace("U", "u"), compact)
+    return re.sub(
+        r"[^\x00-\uffff]", lambda wide: json.dumps(wide[0])[1:-1].upper().replace("U", "u"), compact
+    )
 
 
 def poll_articles(body):
@@ -38,7 +40,10 @@ def poll_articles(body):
     if not all(isinstance(a, dict) and isinstance(a.get("source", {}), dict) for a in articles):
         return None
     flat = [a | {"source": a.get("source", {}).get("name")} for a in articles]
-    return [tuple(as_text(a.get(key)) for key in ("title", "source", "publishedAt", "url")) for a in flat]
+    return [
+        tuple(as_text(a.get(key)) for key in ("title", "source", "publishedAt", "url"))
+        for a in flat
+    ]
 
 
 def words(title):

@@ -18,7 +18,9 @@ def stop_before_commit(table_folder: str):
             raise RuntimeError("stopped on purpose")
         write_text(spark, location, text)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(
+        Exception, match="stopped on purpose"
+    ):
         patch.setattr(storage, "write_text", fail_on_marker)
         yield
 

@@ -34,7 +34,9 @@ def inputs(tmp_path, spark):
 
 def report_rows(path):
     with open(path.strip(), newline="", encoding="utf-8") as report:
-        return [(row["title_x"], row["url"], row["publishedat_y"]) for row in csv.DictReader(report)]
+        return [
+            (row["title_x"], row["url"], row["publishedat_y"]) for row in csv.DictReader(report)
+        ]
 
 
 def test_the_flow_step_by_step(spark, run, inputs, tmp_path):
@@ -45,12 +47,16 @@ def test_the_flow_step_by_step(spark, run, inputs, tmp_path):
     run("rebuild --stage ~/stage --warehouse ~/tables")
     assert json.loads(run("load --stage ~/stage --warehouse ~/tables"))["files_processed"] == 0
 
-    report = run("report --extract ~/extract.json --warehouse ~/tables --output ~/out --single-file --store")
+    report = run(
+        "report --extract ~/extract.json --warehouse ~/tables --output ~/out --single-file --store"
+    )
     assert report_rows(report) == [("Mine", "u1", "2025-04-20 09:30:00")]
     run("enrich --warehouse ~/tables --directory ~/directory --generated-at 2025-05-05")
     run("dedup --warehouse ~/tables")
     tables = Warehouse(spark, str(tmp_path / "tables"))
-    assert [row.source_description for row in tables.read(WIDE_TABLE).collect()] == ["A wire service"]
+    assert (
+        [row.source_description for row in tables.read(WIDE_TABLE).collect()] == ["A wire service"]
+    )
     assert tables.read("current_articles").count() == tables.read("final_report").count() == 1
 
 

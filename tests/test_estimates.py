@@ -41,12 +41,18 @@ def test_distinct_articles_per_period(spark, data_dir):
     for _, source, time, url in read_table(spark, data_dir, "news_articles").collect():
         if None not in (source, time, url):
             day = time.date()
-            starts = {"day": day, "week": day - timedelta(day.weekday()), "month": day.replace(day=1)}
+            starts = {
+                "day": day,
+                "week": day - timedelta(day.weekday()),
+                "month": day.replace(day=1),
+            }
             for grain, start in starts.items():
                 urls[source, grain, start].append(url)
 
     found = queries.approx_distinct_articles(spark, data_dir).collect()
-    assert bag(row[:4] for row in found) == bag((*period, len(rows)) for period, rows in urls.items())
+    assert bag(row[:4] for row in found) == bag(
+        (*period, len(rows)) for period, rows in urls.items()
+    )
     for row in found:
         assert row.articles_estimate == pytest.approx(len(set(urls[row[:3]])), rel=0.05, abs=2)
 
@@ -54,7 +60,9 @@ def test_distinct_articles_per_period(spark, data_dir):
 def test_sketches_stay_small_and_close_on_large_days(spark):
     day = F.make_dt_interval((F.col("id") % 2).cast("int"))
     articles = spark.range(400_000).select(
-        F.lit("Wire").alias("source"), (instant(START) + day).alias("publishedat"), (F.col("id") % 300_001).cast("string").alias("url")
+        F.lit("Wire").alias("source"),
+        (instant(START) + day).alias("publishedat"),
+        (F.col("id") % 300_001).cast("string").alias("url"),
     )
     daily = sketches.daily_sketches(articles)
     assert daily.agg(F.max(F.length("urls"))).first()[0] < 17_000
@@ -69,12 +77,18 @@ def test_lag_quantiles(spark, data_dir):
             lags[sent_at.date()].append(lag)
 
     found = approx_lag_quantiles(spark, data_dir).collect()
-    assert {row.sent_day: row.messages for row in found} == {day: len(values) for day, values in lags.items()}
+    assert {row.sent_day: row.messages for row in found} == {
+        day: len(values) for day, values in lags.items()
+    }
     for day, count, *estimates in found:
         ascending, slack = sorted(lags[day]), 0.002 * count + 1
         for quantile, estimate in zip((0.5, 0.9, 0.99), estimates):
             assert estimate in ascending
-            assert bisect_left(ascending, estimate) + 1 - slack <= quantile * count <= bisect_right(ascending, estimate) + slack
+            assert (
+                bisect_left(ascending, estimate) + 1 - slack
+                <= quantile * count
+                <= bisect_right(ascending, estimate) + slack
+            )
 
 
 def test_country_overlap(spark, data_dir):
@@ -83,13 +97,17 @@ def test_country_overlap(spark, data_dir):
         if url is not None:
             listed[country].add(url)
     assert bag(queries.approx_country_overlap(spark, data_dir)) == bag(
-        (a, b, len(listed[a] | listed[b]), len(listed[a] & listed[b])) for a, b in combinations(sorted(listed), 2)
+        (a, b, len(listed[a] | listed[b]), len(listed[a] & listed[b]))
+        for a, b in combinations(sorted(listed), 2)
     )
 
 
 def test_country_overlap_beyond_the_size_of_a_sketch(spark):
     lists = {"gb": range(60_000), "nz": range(-3, 0), "us": range(40_000, 100_000)}
-    polls = [poll(n, [{"url": str(url)} for url in urls], country=country) for n, (country, urls) in enumerate(lists.items())]
+    polls = [
+        poll(n, [{"url": str(url)} for url in urls], country=country)
+        for n, (country, urls) in enumerate(lists.items())
+    ]
     for row in sketches.country_overlap(frame(spark, "feed_responses", polls)).collect():
         a, b = set(lists[row.country_a]), set(lists[row.country_b])
         assert row[2:] == pytest.approx((len(a | b), len(a & b)), abs=0.03 * len(a | b))

@@ -44,14 +44,21 @@ def test_wall_clock_drops_the_zone_and_refuses_what_is_not_a_real_iso_time(spark
 
 def test_utc_time_applies_the_offset(spark):
     noon = datetime(2025, 3, 9, 12)
-    zoned = ["2025-03-09T12:00", "2025-03-09T12:00Z", "2025-03-09T17:30+05:30", "2025-03-09T11:30-00:30"]
+    zoned = [
+        "2025-03-09T12:00",
+        "2025-03-09T12:00Z",
+        "2025-03-09T17:30+05:30",
+        "2025-03-09T11:30-00:30",
+    ]
     check(spark, times.utc_time, dict.fromkeys(zoned, noon) | {"noon": None})
 
 
 def test_seconds_between_goes_down_also_below_zero(spark):
     start, tick = datetime(2025, 3, 9, 1, 30), timedelta(microseconds=1)
     cases = {start + tick: 0, start - tick: -1, start + timedelta(hours=2): 7200}
-    check(spark, lambda end: times.seconds_between(times.instant(start), end), cases, "TIMESTAMP_NTZ")
+    check(
+        spark, lambda end: times.seconds_between(times.instant(start), end), cases, "TIMESTAMP_NTZ"
+    )
 
 
 def test_as_utc_tells_apart_the_hour_that_the_session_zone_repeats(spark):
@@ -65,7 +72,9 @@ def test_weeks_start_on_monday(spark):
 
 
 def test_lenient_integer(spark):
-    unreadable = dict.fromkeys([None, "", "abc", "3.5", "1e1", "1,200", "1" * 19, "\u00a07", "- 1"], 0)
+    unreadable = dict.fromkeys(
+        [None, "", "abc", "3.5", "1e1", "1,200", "1" * 19, "\u00a07", "- 1"], 0
+    )
     check(spark, values.lenient_integer, {"12": 12, " \t7\n": 7, "-3": -3, "+007": 7} | unreadable)
 
 
@@ -76,12 +85,19 @@ def test_null_tokens_are_exact(spark):
 
 def test_digest_keeps_the_borders_between_values(spark):
     pairs = [["a", "bc"], ["ab", "c"], [None, "abc"], ["abc", None], ["abc", "null"]]
-    found = evaluate(spark, lambda pair: F.hex(values.digest(pair[0], pair[1])), pairs, "ARRAY<STRING>")
+    found = evaluate(
+        spark, lambda pair: F.hex(values.digest(pair[0], pair[1])), pairs, "ARRAY<STRING>"
+    )
     assert len(set(found)) == len(pairs)
 
 
 def test_headline_ignores_case_punctuation_and_spacing(spark):
-    cases = {" Storm,\u00a0HITS_coast! ": "storm hits coast", "🚨?!": "", "ЖАРА 40%": "жара 40", None: None}
+    cases = {
+        " Storm,\u00a0HITS_coast! ": "storm hits coast",
+        "🚨?!": "",
+        "ЖАРА 40%": "жара 40",
+        None: None,
+    }
     check(spark, text.headline, cases)
 
 
@@ -102,14 +118,22 @@ def test_only_one_whole_json_object_is_read(spark):
         *(None, "", "null", "7", '"a"', '[{"a":"x"}]', '{"a":"x"', '{"a":"x",}', "{'a':'x'}"),
         *('{"a":"x"} y', '{"a":"x"}{}', '{"a":"x"},{}', '{"a":"x"}]}', '{"a":NaN}', '{"a":"\t"}'),
     ]
-    read = {' {"a":"x"}\n': "x", '{"a":"x","a":"y"}': "y", '{"\\u0061": [1, {"b": null}]}': '[1,{"b":null}]'}
+    read = {
+        ' {"a":"x"}\n': "x",
+        '{"a":"x","a":"y"}': "y",
+        '{"\\u0061": [1, {"b": null}]}': '[1,{"b":null}]',
+    }
     for reader in (lambda t: json_text.json_object(t, "a STRING"), json_text.json_members):
         check(spark, lambda t: reader(t)["a"], read | dict.fromkeys(refused))
 
 
 def test_is_json(spark):
     cases = dict.fromkeys(["null", "7", '""', " [1] ", "{}"], True)
-    check(spark, json_text.is_json, cases | dict.fromkeys([None, " ", "1,2", "1 2", "ping", "[1"], False))
+    check(
+        spark,
+        json_text.is_json,
+        cases | dict.fromkeys([None, " ", "1,2", "1 2", "ping", "[1"], False),
+    )
 
 
 def test_member_types_tell_strings_from_their_look_alikes(spark):
@@ -122,7 +146,9 @@ def test_member_types_tell_strings_from_their_look_alikes(spark):
 
 
 @settings(max_examples=15, deadline=None, database=None)
-@given(st.lists(st.tuples(st.dictionaries(JSON_STRINGS, JSON_VALUES, max_size=3), st.integers(0, 40))))
+@given(
+    st.lists(st.tuples(st.dictionaries(JSON_STRINGS, JSON_VALUES, max_size=3), st.integers(0, 40)))
+)
 def test_members_agree_with_python_on_whole_and_cut_texts(spark, objects):
     texts = [json.dumps(members, indent=1)[:end] for members, cut in objects for end in (None, cut)]
     parsed = map(by_hand.json_object, texts)

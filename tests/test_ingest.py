@@ -1,8 +1,10 @@
-"""Fetching, judging and publishing polls. Broken bodies and the feed key are made up for the tests."""
+"""Fetching, judging and publishing polls. Broken bodies and the key are made up for the tests."""
 
+import io
 import json
 from datetime import datetime, timezone
 from itertools import product
+from urllib.error import HTTPError
 
 from tests import by_hand
 from tests.building import add_file, article, frame, message, poll, write_files
@@ -22,7 +24,16 @@ from wiredesk.sources.feed import (
 )
 from wiredesk.sources.topic import FolderTopic, KafkaTopic, from_kafka, topic_at
 
-SOURCES = ["null", '"Wire"', '"{}"', '""', "[]", "{}", '{"name":"Wire"}', '{"name":{"b":null,"a":1}}']
+SOURCES = [
+    "null",
+    '"Wire"',
+    '"{}"',
+    '""',
+    "[]",
+    "{}",
+    '{"name":"Wire"}',
+    '{"name":{"b":null,"a":1}}',
+]
 ELEMENTS = [
     *("null", '"{}"', "[]", "7", "{}", '{"Title":"x","meta":{"source":null}}'),
     '{"title":"first","title":"\\null and void","url":5}',
@@ -51,7 +62,9 @@ def test_polls_of_every_shape_are_judged_as_a_whole(spark):
 
 def test_only_a_2xx_status_makes_a_poll_good(spark):
     statuses = [None, 199, 200, 299, 300, 503]
-    responses = frame(spark, "feed_responses", [poll(n, [], status) for n, status in enumerate(statuses)])
+    responses = frame(
+        spark, "feed_responses", [poll(n, [], status) for n, status in enumerate(statuses)]
+    )
     outcomes = poll_outcomes(responses).orderBy("poll_id").collect()
     assert [row.status_code for row in outcomes] == [500, 500, 200, 200, 500, 500]
     assert all(bool(row.message) == (row.status == "error") for row in outcomes)
@@ -60,7 +73,9 @@ def test_only_a_2xx_status_makes_a_poll_good(spark):
 def test_a_fault_beyond_the_page_cap_still_fails_the_poll(spark):
     listed = [article("a"), article("b"), article("c")]
     responses = frame(spark, "feed_responses", [poll(1, listed), poll(2, [*listed, None])])
-    assert bag(polled_articles(responses, page_size=2).select("poll_id", "url")) == bag([(1, "a"), (1, "b")])
+    assert bag(polled_articles(responses, page_size=2).select("poll_id", "url")) == bag(
+        [(1, "a"), (1, "b")]
+    )
 
 
 def test_an_unreadable_message_stays_as_four_nulls(spark):
@@ -79,18 +94,27 @@ def test_each_poll_is_published_once_with_null_fields_and_no_key(spark, tmp_path
         outcomes = publish_polls(stream_responses(spark, inbox), topic, str(tmp_path / "job"))
 
     sent = {"title": "É", "source": None, "publishedAt": None, "url": None}
-    assert [(m.msg_key, json.loads(m.msg_value)) for m in topic.read(spark).collect()] == [(None, sent)] * 2
+    assert (
+        [(m.msg_key, json.loads(m.msg_value)) for m in topic.read(spark).collect()]
+        == [(None, sent)] * 2
+    )
     assert bag(outcomes.select("poll_id", "articles_sent")) == bag([(1, 1), (2, None), (3, 1)])
 
 
 def test_single_steps_agree_with_reading_the_polls_by_hand(spark, awkward_dir):
-    answered = read_table(spark, awkward_dir, "feed_responses").where("http_status BETWEEN 200 AND 299")
+    answered = read_table(spark, awkward_dir, "feed_responses").where(
+        "http_status BETWEEN 200 AND 299"
+    )
     articles = {row.poll_id: by_hand.poll_articles(row.body) for row in answered.collect()}
     good = {poll_id: rows for poll_id, rows in articles.items() if rows is not None}
-    expected = {(poll_id, rank): row for poll_id, rows in good.items() for rank, row in enumerate(rows, 1)}
+    expected = {
+        (poll_id, rank): row for poll_id, rows in good.items() for rank, row in enumerate(rows, 1)
+    }
 
     parsed = steps.parse_response(spark, awkward_dir).where("failure IS NULL").collect()
-    assert {row.poll_id: row.articles for row in parsed} == {key: len(rows) for key, rows in good.items()}
+    assert {row.poll_id: row.articles for row in parsed} == {
+        key: len(rows) for key, rows in good.items()
+    }
     nested = steps.unnest_articles(spark, awkward_dir).collect()
     urls = {(row.poll_id, row.list_rank): json.loads(row.article).get("url") for row in nested}
     assert urls == {place: row[3] for place, row in expected.items()}
@@ -101,7 +125,9 @@ def test_single_steps_agree_with_reading_the_polls_by_hand(spark, awkward_dir):
 
 def test_fetching_saves_replies_and_failures(spark, tmp_path):
     site = write_files(tmp_path / "site", {"us-10.json": '{"articles":[{"title":"É"}]}'})
-    feeds = frame(spark, "feed_id BIGINT, country STRING, page_size INT", [(1, "us", 10), (2, "zz", 10)])
+    feeds = frame(
+        spark, "feed_id BIGINT, country STRING, page_size INT", [(1, "us", 10), (2, "zz", 10)]
+    )
     saved = str(tmp_path / "responses")
     for _ in range(2):
         poll_feeds(feeds, f"file://{site}/{{country}}-{{page_size}}.json", saved)
@@ -112,6 +138,19 @@ def test_fetching_saves_replies_and_failures(spark, tmp_path):
     assert bag(polled_articles(responses).select("title")) == bag([("É",)] * 2)
 
 
+def test_refusals_keep_their_status_and_timeouts_give_nulls(spark):
+    def open_url(address, timeout):
+        if address.endswith("country=slow"):
+            raise TimeoutError(timeout)
+        raise HTTPError(address, 429, "Too Many Requests", None, io.BytesIO(address.encode()))
+
+    polls = frame(spark, "poll_id BIGINT, country STRING", [(1, "slow"), (2, "a&b")])
+    replies = fetch_replies(polls, "https://feed.example/?country={country}", open_url=open_url)
+    assert bag(replies.drop("country")) == bag(
+        [(1, None, None), (2, 429, "https://feed.example/?country=a%26b")]
+    )
+
+
 def test_the_secret_key_is_read_on_the_executors(spark, tmp_path, monkeypatch):
     monkeypatch.setitem(spark.sparkContext.environment, KEY_VARIABLE, "made-up-key")
     site = write_files(tmp_path, {"made-up-key": "{}"})
@@ -130,7 +169,10 @@ def test_a_kafka_address_gives_a_reader_that_starts_at_the_oldest_message():
     assert topic == KafkaTopic("one:9092,two:9092", "headlines")
     wanted = {"subscribe": "headlines", "startingOffsets": "earliest", "failOnDataLoss": "false"}
     assert wanted.items() <= topic.reader_options().items()
-    assert topic.writer_options() == {"kafka.bootstrap.servers": topic.brokers, "topic": "headlines"}
+    assert topic.writer_options() == {
+        "kafka.bootstrap.servers": topic.brokers,
+        "topic": "headlines",
+    }
     assert topic_at("s3a://bucket/topic") == FolderTopic("s3a://bucket/topic")
 
 

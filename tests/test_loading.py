@@ -10,7 +10,7 @@ from tests.building import HEADER, START, frame, staged, write_files
 from tests.comparing import bag
 from tests.failures import forget_last_commit, stop_before_commit
 from wiredesk.curation.versions import merge_articles
-from wiredesk.errors import MissingInputError
+from wiredesk.errors import MissingInputError, SetupError
 from wiredesk.plans import loading
 from wiredesk.sources.stage import ArchivedStage, FolderStage
 from wiredesk.sources.warehouse import NEWS_TABLE, WIDE_TABLE, Warehouse
@@ -37,17 +37,23 @@ def urls(rows):
     return sorted(row.url for row in rows.collect())
 
 
-def test_a_scheduled_load_takes_only_pending_files_and_warns_of_rejects(warehouse, stage_with, caplog):
+def test_a_scheduled_load_takes_only_pending_files_and_warns_of_rejects(
+    warehouse, stage_with, caplog
+):
     table = warehouse.create_table()
     with caplog.at_level(logging.WARNING):
-        assert bag(loading.run_scheduled_load(stage_with("a", "b"), warehouse)) == bag([(2, 2, 2, 2)])
+        assert bag(loading.run_scheduled_load(stage_with("a", "b"), warehouse)) == bag(
+            [(2, 2, 2, 2)]
+        )
     assert "2 records rejected" in caplog.text
     assert bag(loading.run_scheduled_load(stage_with(), warehouse)) == bag([(2, 0, 0, 0)])
     assert bag(loading.run_scheduled_load(stage_with("c"), warehouse)) == bag([(3, 1, 1, 1)])
 
     assert urls(table.rows()) == ["a", "b", "c"]
     rejects = table.rejects().select("file_path", "reason", "load_id")
-    assert bag(rejects) == bag([("a.csv", "header", 0), ("b.csv", "header", 0), ("c.csv", "header", 2)])
+    assert bag(rejects) == bag(
+        [("a.csv", "header", 0), ("b.csv", "header", 0), ("c.csv", "header", 2)]
+    )
 
 
 def test_a_scheduled_load_needs_a_table_a_stage_and_a_file(spark, warehouse, stage_with, tmp_path):
@@ -96,7 +102,10 @@ def test_a_streamed_load_survives_stops_and_takes_old_files(warehouse, stage_wit
 
 
 def test_an_adopted_ledger_holds_back_only_its_own_table(spark, warehouse, stage_with):
-    entries = [("a.csv", NEWS_TABLE, START)] * 2 + [("b.csv", WIDE_TABLE, START), ("gone.csv", NEWS_TABLE, START)]
+    entries = [("a.csv", NEWS_TABLE, START)] * 2 + [
+        ("b.csv", WIDE_TABLE, START),
+        ("gone.csv", NEWS_TABLE, START),
+    ]
     old = frame(spark, "news_articles", [(None, None, None, "old")])
     table = loading.adopt_table(warehouse, NEWS_TABLE, old, frame(spark, "load_ledger", entries))
     loading.load_pending(stage_with("a", "b"), table)
@@ -118,7 +127,9 @@ def test_rows_without_a_given_time_are_stamped_with_the_utc_clock(spark, warehou
     table = warehouse.create_table(WIDE_TABLE)
     loading.load_records(stage_with("a").scan(), table, use_defaults=True)
     news = frame(spark, "news_articles", [(None, "Wire", None, "b"), (None, "wire", None, "c")])
-    loading.fill_wide_table(news, frame(spark, "source_directory", [("Wire", "A wire", None, None)]), table)
+    loading.fill_wide_table(
+        news, frame(spark, "source_directory", [("Wire", "A wire", None, None)]), table
+    )
 
     rows = table.rows().orderBy("url").collect()
     assert [row.source_description for row in rows] == [None, "A wire", None]
@@ -137,16 +148,49 @@ def test_tables_are_found_again_without_their_catalog_entries(spark, warehouse,
     assert urls(later.store("result", frame(spark, "url STRING", [("second",)]))) == ["second"]
 
 
+def test_a_replaced_table_takes_no_more_loads(warehouse, stage_with):
+    outdated = warehouse.create_table()
+    warehouse.replace_table()
+    with pytest.raises(MissingInputError, match="no longer"):
+        loading.load_pending(stage_with("a"), outdated)
+
+
+def test_a_foreign_table_of_the_same_name_is_left_alone(spark, tmp_path):
+    spark.sql("CREATE NAMESPACE shared_names")
+    frame(spark, "url STRING", [("theirs",)]).write.saveAsTable(f"shared_names.{NEWS_TABLE}")
+    with pytest.raises(SetupError):
+        Warehouse(spark, str(tmp_path), "shared_names").replace_table()
+    assert urls(spark.table(f"shared_names.{NEWS_TABLE}")) == ["theirs"]
+
+
 def test_merging_is_all_or_nothing_and_repeatable(spark, tmp_path):
     location, later = str(tmp_path / "current"), START + timedelta(days=1)
-    stored = [("old", "Wire", START, "later"), ("old", "Wire", START, "same"), ("old", "Wire", None, "undated")]
-    incoming = [(None, None, later, "later"), ("new", "Wire", START, "same"), ("new", None, START, "undated"), ("new", None, None, "new")]
+    stored = [
+        ("old", "Wire", START, "later"),
+        ("old", "Wire", START, "same"),
+        ("old", "Wire", None, "undated"),
+    ]
+    incoming = [
+        (None, None, later, "later"),
+        ("new", "Wire", START, "same"),
+        ("new", None, START, "undated"),
+        ("new", None, None, "new"),
+    ]
     merge_articles(frame(spark, "news_articles", stored), location)
     with stop_before_commit("current"):
         merge_articles(frame(spark, "news_articles", incoming), location)
 
-    merged = merge_articles(frame(spark, "news_articles", incoming), location).select("url", "title", "outcome")
-    expected = [("later", None, "updated"), ("same", "old", "kept"), ("undated", "new", "updated"), ("new", "new", "inserted")]
+    merged = merge_articles(frame(spark, "news_articles", incoming), location).select(
+        "url", "title", "outcome"
+    )
+    expected = [
+        ("later", None, "updated"),
+        ("same", "old", "kept"),
+        ("undated", "new", "updated"),
+        ("new", "new", "inserted"),
+    ]
     assert bag(merged) == bag(expected)
-    again = merge_articles(frame(spark, "news_articles", incoming), location).select("url", "title", "outcome")
+    again = merge_articles(frame(spark, "news_articles", incoming), location).select(
+        "url", "title", "outcome"
+    )
     assert bag(again) == bag((url, title, "kept") for url, title, _ in expected)

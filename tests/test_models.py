@@ -27,41 +27,63 @@ def held_out(spark, data_dir, column, scored):
     """The later labels, each with the scored row of its title."""
     by_title = {row.title: row for row in scored}
     labels = read_table(spark, data_dir, "headline_labels").collect()
-    later = (row for row in labels if row.labelled_at >= CUTOFF and row[column] and row.title in by_title)
+    later = (
+        row for row in labels if row.labelled_at >= CUTOFF and row[column] and row.title in by_title
+    )
     return [(row[column], by_title[row.title]) for row in later]
 
 
 def test_categories_agree_with_later_labels(spark, sample):
     scored = queries.headline_category_model(spark, sample).collect()
-    assert mean(label == row.category for label, row in held_out(spark, sample, "category", scored)) > 0.75
+    assert (
+        mean(label == row.category for label, row in held_out(spark, sample, "category", scored))
+        > 0.75
+    )
     assert all(0 <= row.confidence <= 1 for row in scored)
-    titles = Counter(row.title for row in read_table(spark, sample, "news_articles").dropna(subset="title").collect())
+    titles = Counter(
+        row.title
+        for row in read_table(spark, sample, "news_articles").dropna(subset="title").collect()
+    )
     assert {row.title: row.table_rows for row in scored} == titles
 
 
 def test_tone_agrees_with_later_labels(spark, sample):
     later = held_out(spark, sample, "tone", queries.headline_tone_model(spark, sample).collect())
     assert mean(label == row.tone for label, row in later) > 0.7
-    negative, neutral, positive = (mean(row.tone_score for label, row in later if label == tone) for tone in classifier.TONES)
+    negative, neutral, positive = (
+        mean(row.tone_score for label, row in later if label == tone) for tone in classifier.TONES
+    )
     assert -1 <= negative < neutral < positive <= 1
 
 
 def test_a_saved_model_scores_any_title_and_ignores_later_labels(spark, tmp_path):
-    earlier = [("Great win", "positive"), ("Plain note", "neutral"), ("Plain memo", "neutral"), ("Great", "Odd"), (None, "negative")]
+    earlier = [
+        ("Great win", "positive"),
+        ("Plain note", "neutral"),
+        ("Plain memo", "neutral"),
+        ("Great", "Odd"),
+        (None, "negative"),
+    ]
     labels = [(n, title, None, tone, CUTOFF - DAY) for n, (title, tone) in enumerate(earlier)]
     labels += [(9 + n, "Great win", None, "negative", CUTOFF) for n in range(9)]
     location = str(tmp_path / "model")
     classifier.learn_label(frame(spark, "headline_labels", labels), "tone", CUTOFF, location)
     assert json.loads((tmp_path / "model" / "evaluation.json").read_text())["accuracy"] == 0
 
-    news = frame(spark, "news_articles", [(title,) for title in ("GREAT WIN!", "", "unknown", None)])
+    news = frame(
+        spark, "news_articles", [(title,) for title in ("GREAT WIN!", "", "unknown", None)]
+    )
     scored = classifier.score_tone(news, classifier.HeadlineClassifier.load(location))
-    assert bag(scored.select("title", "tone")) == bag([("GREAT WIN!", "positive"), ("", "neutral"), ("unknown", "neutral")])
+    assert bag(scored.select("title", "tone")) == bag(
+        [("GREAT WIN!", "positive"), ("", "neutral"), ("unknown", "neutral")]
+    )
 
 
 def test_learning_needs_labels(spark, tmp_path):
     with pytest.raises(MissingInputError):
-        classifier.learn_label(frame(spark, "headline_labels", []), "category", CUTOFF, str(tmp_path / "model"))
+        classifier.learn_label(
+            frame(spark, "headline_labels", []), "category", CUTOFF, str(tmp_path / "model")
+        )
 
 
 def assert_sound_topics(assigned):
@@ -86,12 +108,18 @@ def test_topics_follow_the_editors_categories(spark, sample):
     for label in read_table(spark, sample, "headline_labels").collect():
         if label.category and label.title in topic_of:
             votes[topic_of[label.title]][label.category] += 1
-    assert sum(max(v.values()) for v in votes.values()) > 0.65 * sum(v.total() for v in votes.values())
+    assert sum(max(v.values()) for v in votes.values()) > 0.65 * sum(
+        v.total() for v in votes.values()
+    )
 
 
-@pytest.mark.parametrize("titles", [[], ["One"], ["One", "ONE", "two words"], [f"w{n} w{n // 2}x" for n in range(30)]])
+@pytest.mark.parametrize(
+    "titles", [[], ["One"], ["One", "ONE", "two words"], [f"w{n} w{n // 2}x" for n in range(30)]]
+)
 def test_topics_of_a_few_titles(spark, titles):
-    assigned = topics.find_topics(frame(spark, "news_articles", zip([*titles, None, "?!"]))).collect()
+    assigned = topics.find_topics(
+        frame(spark, "news_articles", zip([*titles, None, "?!"]))
+    ).collect()
     assert sorted(row.title for row in assigned) == sorted(titles)
     assert_sound_topics(assigned)
 
@@ -104,16 +132,30 @@ def test_the_forecast_beats_repeating_last_week(spark, sample):
 
 
 def test_the_forecast_ignores_repeats_and_what_came_later(spark):
-    steady = [("t", "Steady", CUTOFF - days * DAY, f"u{n}") for days in range(1, 29) for n in range(2)]
-    others = [("t", "Steady", CUTOFF, f"u{n}") for n in range(9)] + [("t", "New", CUTOFF, "u"), ("t", "Gone", CUTOFF - 29 * DAY, "u")]
-    week = forecast.forecast_week(frame(spark, "news_articles", steady * 2 + others), CUTOFF.date()).orderBy("forecast_day").collect()
-    assert [(row.source, row.actual_articles) for row in week] == [("Steady", 9)] + [("Steady", 0)] * 6
+    steady = [
+        ("t", "Steady", CUTOFF - days * DAY, f"u{n}") for days in range(1, 29) for n in range(2)
+    ]
+    others = [("t", "Steady", CUTOFF, f"u{n}") for n in range(9)] + [
+        ("t", "New", CUTOFF, "u"),
+        ("t", "Gone", CUTOFF - 29 * DAY, "u"),
+    ]
+    week = (
+        forecast.forecast_week(frame(spark, "news_articles", steady * 2 + others), CUTOFF.date())
+        .orderBy("forecast_day")
+        .collect()
+    )
+    assert (
+        [(row.source, row.actual_articles) for row in week] == [("Steady", 9)] + [("Steady", 0)] * 6
+    )
     assert [row.forecast_articles for row in week] == pytest.approx([2] * 7)
 
 
 def test_articles_that_stayed_get_higher_chances(spark, sample):
     chances = queries.headline_staying_power(spark, sample)
-    stayed, left = ([row.stay_chance for row in chances.collect() if row.stayed == fact] for fact in (True, False))
+    stayed, left = (
+        [row.stay_chance for row in chances.collect() if row.stayed == fact]
+        for fact in (True, False)
+    )
     wins = mean((a > b) + (a == b) / 2 for a in stayed for b in left)
     assert wins > 0.62
     assert staying.ranking_quality(chances) == pytest.approx(wins, abs=0.01)
@@ -121,9 +163,20 @@ def test_articles_that_stayed_get_higher_chances(spark, sample):
 
 @pytest.mark.parametrize("copies", [[], [1, 1], [4, 1]])
 def test_a_chance_depends_only_on_the_first_row(spark, copies):
-    earlier = [(f"title {n}", None, CUTOFF - DAY, f"old{n}") for n, count in enumerate(copies) for _ in range(count)]
-    later = [("title 0", None, CUTOFF, url) for url in "ab"] + [("retitled", "Wire", CUTOFF + DAY, "a")] * 3
-    a, b = staying.staying_chances(frame(spark, "news_articles", earlier + later), CUTOFF).orderBy("url").collect()
+    earlier = [
+        (f"title {n}", None, CUTOFF - DAY, f"old{n}")
+        for n, count in enumerate(copies)
+        for _ in range(count)
+    ]
+    later = (
+        [("title 0", None, CUTOFF, url) for url in "ab"]
+        + [("retitled", "Wire", CUTOFF + DAY, "a")] * 3
+    )
+    a, b = (
+        staying.staying_chances(frame(spark, "news_articles", earlier + later), CUTOFF)
+        .orderBy("url")
+        .collect()
+    )
     assert (a.stayed, b.stayed) == (True, False)
     assert 0 <= a.stay_chance == b.stay_chance <= 1
 
@@ -136,7 +189,17 @@ def test_entities_are_told_from_ordinary_words_and_typed(spark):
         "Inside Vexa Labs: what went on inside",
         None,
     ]
-    news = frame(spark, "news_articles", [(title, "Wire", START, f"u{n}") for n, title in enumerate(titles)] * 2)
+    news = frame(
+        spark,
+        "news_articles",
+        [(title, "Wire", START, f"u{n}") for n, title in enumerate(titles)] * 2,
+    )
     assert bag(entities.daily_mentions(news).drop("published_day")) == bag(
-        [("Mira Olsen", "person", 3), ("Brimton", "place", 2), ("Port Ansel", "place", 1), ("Vexa Labs", "firm", 2), ("Tarn & Co.", "firm", 1)]
+        [
+            ("Mira Olsen", "person", 3),
+            ("Brimton", "place", 2),
+            ("Port Ansel", "place", 1),
+            ("Vexa Labs", "firm", 2),
+            ("Tarn & Co.", "firm", 1),
+        ]
     )

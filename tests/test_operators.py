@@ -50,14 +50,23 @@ def test_running_aggregates_carry_over_from_slice_to_slice(spark, many_tasks):
         group = {at: number for other, at, number in rows if other == key and number is not None}
         earlier = [number for at, number in group.items() if at < place]
         later = [number for at, number in group.items() if at > place]
-        return key, place, value, sum(earlier), min(later, default=None), max(group.values(), default=None)
+        return (
+            key,
+            place,
+            value,
+            sum(earlier),
+            min(later, default=None),
+            max(group.values(), default=None),
+        )
 
     assert bag(found.drop(ordered.SLICE)) == bag(expected(*row) for row in rows)
 
 
 def test_quantiles_of_a_histogram_are_exact(spark, many_tasks):
     rows = [(key, place, weight or 0) for key, place, weight in skewed_rows()]
-    marked = ordered.with_quantile_marks(frame(spark, SCHEMA, rows), "key", "place", "value", {"p95": Fraction(95, 100)})
+    marked = ordered.with_quantile_marks(
+        frame(spark, SCHEMA, rows), "key", "place", "value", {"p95": Fraction(95, 100)}
+    )
     for key, found in marked.groupBy("key").agg(F.max("p95")).collect():
         values = [place for other, place, weight in rows if other == key for _ in range(weight)]
         assert found == values[math.ceil(Fraction(95, 100) * len(values)) - 1]
@@ -66,24 +75,33 @@ def test_quantiles_of_a_histogram_are_exact(spark, many_tasks):
 def test_group_totals_reach_every_row(spark, many_tasks):
     rows = [row for row in skewed_rows() if row[0]]
     sizes = Counter(key for key, _, _ in rows)
-    found = skew.with_group_totals(frame(spark, SCHEMA, rows), "key", ["place"], size=(F.sum, F.lit(1)))
+    found = skew.with_group_totals(
+        frame(spark, SCHEMA, rows), "key", ["place"], size=(F.sum, F.lit(1))
+    )
     assert bag(found) == bag((*row, sizes[row[0]]) for row in rows)
 
 
 def test_lookups_give_the_same_rows_broadcast_or_salted(spark, many_tasks):
     rows, names = skewed_rows(), {"hot": "Hot", "k1": None, "unused": "Unused"}
-    facts, lookup = frame(spark, SCHEMA, rows), frame(spark, "key STRING, name STRING", names.items())
+    facts, lookup = frame(spark, SCHEMA, rows), frame(
+        spark, "key STRING, name STRING", names.items()
+    )
     expected = bag((*row, names.get(row[0])) for row in rows)
 
     assert skew.fits_broadcast(lookup) and not skew.fits_broadcast(lookup, 10)
     assert bag(skew.join_dimension(facts, lookup, "key", "left", ["place"])) == expected
-    assert bag(skew.join_dimension(facts, lookup, "key", "left", ["place"], limit_bytes=10)) == expected
+    assert (
+        bag(skew.join_dimension(facts, lookup, "key", "left", ["place"], limit_bytes=10))
+        == expected
+    )
     assert bag(skew.join_per_key(facts, lookup, "key", ["place"])) == expected
 
 
 @pytest.mark.parametrize("left_copies", [1, 40])
 def test_a_key_of_identical_copies_is_joined_by_many_tasks(spark, left_copies):
-    left = frame(spark, "key STRING, a INT", [(None, 1)] * left_copies + [("calm", 2)] + [("alone", 3)] * 99)
+    left = frame(
+        spark, "key STRING, a INT", [(None, 1)] * left_copies + [("calm", 2)] + [("alone", 3)] * 99
+    )
     right = frame(spark, "key STRING, b INT", [(None, 4)] * 2_003 + [("calm", 5)])
     joined = skew.balanced_join(left, right, "key", rows_per_tile=50)
     assert bag(joined) == {(None, 1, 4): left_copies * 2_003, ("calm", 2, 5): 1}
@@ -92,10 +110,20 @@ def test_a_key_of_identical_copies_is_joined_by_many_tasks(spark, left_copies):
 
 @pytest.mark.parametrize("remainder_links", [0, 1_000])
 def test_components_follow_long_chains_and_big_stars(spark, remainder_links):
-    links = [(n, n + 1) for n in range(150)] + [(500, n) for n in range(501, 600)] + [(700, 701), (701, 700)]
-    found = connected_components(frame(spark, "a BIGINT, b BIGINT", [*links, (800, 800)]), remainder_links)
+    links = (
+        [(n, n + 1) for n in range(150)]
+        + [(500, n) for n in range(501, 600)]
+        + [(700, 701), (701, 700)]
+    )
+    found = connected_components(
+        frame(spark, "a BIGINT, b BIGINT", [*links, (800, 800)]), remainder_links
+    )
     members = found.groupBy("component").agg(F.collect_list("node")).collect()
-    assert sorted(sorted(row[1]) for row in members) == [list(range(151)), list(range(500, 600)), [700, 701]]
+    assert sorted(sorted(row[1]) for row in members) == [
+        list(range(151)),
+        list(range(500, 600)),
+        [700, 701],
+    ]
 
 
 @pytest.mark.parametrize("block_size", [1_000, 12])
@@ -103,13 +131,15 @@ def test_page_rank_is_the_same_in_one_block_or_several(spark, block_size):
     weights = {(n, n // 3): 1 + n % 4 for n in range(3, 14)} | {(n, 0): 1 for n in range(3, 14)}
     weights |= {(0, 1): 1, (0, 2): 30, (1, 0): 1, (1, 2): 40}
     nodes = range(16)
-    edges = frame(spark, "src INT, dst INT, weight INT", [(*ends, weight) for ends, weight in weights.items()])
+    edges = frame(
+        spark, "src INT, dst INT, weight INT", [(*ends, weight) for ends, weight in weights.items()]
+    )
     ranks = page_rank(frame(spark, "node INT", zip(nodes)), edges, block_size=block_size)
     assert dict(ranks.collect()) == pytest.approx(by_hand.page_rank(nodes, weights), rel=1e-8)
 
 
 def reworded_titles(seed: int) -> list[tuple]:
-    """Families of titles of every length, with few enough changes that many pairs are borderline."""
+    """Families of titles of every length, changed so little that many pairs are borderline."""
     draw = random.Random(seed)
     rows = []
     for length in (1, 2, 4, 5, 9, 10, 15, 17, 19, 20, 24, 40, 81, 99, 110):
@@ -118,8 +148,12 @@ def reworded_titles(seed: int) -> list[tuple]:
         for _ in range(14):
             changes = length // 6 + 2
             kept = draw.sample(base, max(1, length - draw.randrange(changes)))
-            title = " ".join(kept + draw.sample(spare, draw.randrange(changes))) + draw.choice(["", "!"])
-            time = START + timedelta(hours=24 * draw.randrange(9), microseconds=draw.choice([0, 0, 1]))
+            title = " ".join(kept + draw.sample(spare, draw.randrange(changes))) + draw.choice(
+                ["", "!"]
+            )
+            time = START + timedelta(
+                hours=24 * draw.randrange(9), microseconds=draw.choice([0, 0, 1])
+            )
             rows.append((title, None, time, None))
     return rows
 
@@ -128,4 +162,7 @@ def reworded_titles(seed: int) -> list[tuple]:
 def test_stories_equal_those_from_comparing_all_pairs(spark, crowded_above):
     rows = reworded_titles(seed=crowded_above)
     linker = SetLinker(SAME_STORY.threshold, SAME_STORY.reach, crowded_above)
-    assert bag(cluster_titles(frame(spark, "news_articles", rows), linker)) == bag(by_hand.stories(rows))
+    assert (
+        bag(cluster_titles(frame(spark, "news_articles", rows), linker))
+        == bag(by_hand.stories(rows))
+    )

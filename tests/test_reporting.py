@@ -22,7 +22,9 @@ from wiredesk.sources.extract import describe_extract, extract_articles, read_li
 from wiredesk.sources.stage import ArchivedStage
 from wiredesk.sources.warehouse import Warehouse
 
-SIDES = st.lists(st.tuples(st.sampled_from(["u1", "U1", "", None]), st.sampled_from("ab")), max_size=12)
+SIDES = st.lists(
+    st.tuples(st.sampled_from(["u1", "U1", "", None]), st.sampled_from("ab")), max_size=12
+)
 
 
 def news(spark, *urls):
@@ -50,12 +52,17 @@ def test_null_urls_can_be_left_out(spark):
 
 
 def test_further_keys_reach_the_report_in_order_of_appearance(spark, tmp_path):
-    text = '{"Title":"A","URL":"u","read.`min`":1.5}\n\n{"Tags":["x", 1],"URL":"u","Title":"B","Title":7}\n'
+    text = (
+        '{"Title":"A","URL":"u","read.`min`":1.5}\n\n'
+        '{"Tags":["x", 1],"URL":"u","Title":"B","Title":7}\n'
+    )
     lines = read_lines(spark, write_files(tmp_path, {"part.json": text}))
     report = reporting.build_report(lines, news(spark, "u"))
     assert report.columns[:4] == ["title_x", "url", "read.`min`", "tags"]
     assert set(REPORT_COLUMNS) <= set(report.columns)
-    assert bag(row[:4] for row in report.collect()) == bag([("A", "u", "1.5", None), ("7", "u", None, '["x",1]')])
+    assert bag(row[:4] for row in report.collect()) == bag(
+        [("A", "u", "1.5", None), ("7", "u", None, '["x",1]')]
+    )
 
 
 @pytest.mark.parametrize(
@@ -81,7 +88,9 @@ def test_a_missing_extract_stops_the_report(spark, tmp_path):
 
 def test_lenient_reading_skips_bad_lines_and_matches_keys_in_any_case(spark):
     lines = extract(spark, {"url": "a"}, "{oops", {"URL": "b", "uRl": "c"}, "[]", {})
-    assert bag(extract_articles(lines).select("line_no", "url")) == bag([(1, "a"), (3, "c"), (5, None)])
+    assert bag(extract_articles(lines).select("line_no", "url")) == bag(
+        [(1, "a"), (3, "c"), (5, None)]
+    )
 
 
 def test_a_key_has_the_type_that_its_values_share(spark):
@@ -98,7 +107,12 @@ def test_a_key_has_the_type_that_its_values_share(spark):
 
 
 def test_the_preview_gives_equal_rows_a_place_each(spark):
-    lines = extract(spark, {"title": "0", "url": "unmatched"}, {"title": "a", "url": "u"}, *[{"title": "b", "url": "u"}] * 7)
+    lines = extract(
+        spark,
+        {"title": "0", "url": "unmatched"},
+        {"title": "a", "url": "u"},
+        *[{"title": "b", "url": "u"}] * 7,
+    )
     articles = frame(spark, "news_articles", [("2", None, None, "u"), ("1", None, None, "u")])
     preview = reporting.preview_report(lines, articles).orderBy("row_no").collect()
     assert [row.title_x + row.title_y for row in preview] == ["a1", "a2", "b1", "b1", "b1"]
@@ -127,7 +141,9 @@ def test_an_export_is_replaced_only_by_a_finished_one(spark, tmp_path, single_fi
     neighbour = write_files(tmp_path, {"notes.txt": "keep me"})
     export(news(spark, "first", "first"))
     location = export(news(spark, "second"))
-    failing = spark.range(9).select(F.when(F.col("id") < 8, "u").otherwise(F.raise_error("stopped")).alias("url"))
+    failing = spark.range(9).select(
+        F.when(F.col("id") < 8, "u").otherwise(F.raise_error("stopped")).alias("url")
+    )
     with pytest.raises(Exception, match="stopped"):
         export(failing)
     assert bag(exports.read_export(spark, location).select("url")) == bag([("second",)])

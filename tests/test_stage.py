@@ -1,4 +1,4 @@
-"""Reading staged CSV, from a folder and from an archive. The damaged files are made up for the tests."""
+"""Reading staged CSV from a folder or an archive. The damaged files are made up for the tests."""
 
 import hashlib
 from datetime import datetime
@@ -7,11 +7,17 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.building import HEADER, staged, write_files
+from tests.building import HEADER, minutes, staged, write_files
 from tests.comparing import bag
 from wiredesk.curation.archive import archive_days, compact_stage, read_archive
+from wiredesk.curation.repair import repair_rejects
 from wiredesk.curation.salvage import salvage_articles
-from wiredesk.operators.records import file_results, judge_records, loadable_records, rejected_records
+from wiredesk.operators.records import (
+    file_results,
+    judge_records,
+    loadable_records,
+    rejected_records,
+)
 from wiredesk.schemas import ARTICLE_COLUMNS
 from wiredesk.sources.stage import ArchivedStage, FolderStage
 
@@ -67,8 +73,11 @@ def test_headers_can_be_skipped_instead_of_rejected(make_stage):
 
 def test_files_are_chosen_by_their_whole_path(make_stage):
     chosen = ["a.csv", "day=1/desk export+100%.csv"]
-    stage = make_stage(dict.fromkeys([*chosen, "b.CSV", "c.csv.tmp", "notes_csv", "d.csv/e"], "é\n"))
-    assert bag(stage.scan().select("file_path")) == bag((path,) for path in chosen)
+    stage = make_stage(
+        dict.fromkeys([*chosen, "b.CSV", "c.csv.tmp", "notes_csv", "d.csv/e"], "é\n")
+    )
+    results = file_results(judge_records(stage.scan())).select("file_path", "rows_loaded")
+    assert bag(results) == bag((path, 1) for path in chosen)
 
     listing = stage.listing().collect()
     assert len(listing) == 6
@@ -78,7 +87,11 @@ def test_files_are_chosen_by_their_whole_path(make_stage):
 
 
 def test_broken_quoting_does_not_reach_other_files(make_stage):
-    texts = {"open.csv": '"never closed,Wire,,u1\nnext,Wire,,u2', "mid.csv": '"a"b,c', "ok.csv": "A,,,u3"}
+    texts = {
+        "open.csv": '"never closed,Wire,,u1\nnext,Wire,,u2',
+        "mid.csv": '"a"b,c',
+        "ok.csv": "A,,,u3",
+    }
     rows = loadable_records(make_stage(texts).scan()).where("file_path = 'ok.csv'")
     assert bag(rows) == bag([("ok.csv", "A", None, None, "u3")])
 
@@ -93,7 +106,11 @@ def test_very_long_fields_and_records_are_read_whole(make_stage):
 def test_an_empty_file_counts_as_loaded_and_a_lone_header_as_failed(make_stage):
     stage = make_stage({"empty.csv": "", "blank.csv": "\n\r\n", "header.csv": HEADER})
     assert bag(file_results(judge_records(stage.scan()))) == bag(
-        [("empty.csv", "loaded", 0, 0, 0), ("blank.csv", "loaded", 0, 0, 0), ("header.csv", "failed", 1, 0, 1)]
+        [
+            ("empty.csv", "loaded", 0, 0, 0),
+            ("blank.csv", "loaded", 0, 0, 0),
+            ("header.csv", "failed", 1, 0, 1),
+        ]
     )
 
 
@@ -108,9 +125,18 @@ def fields(draw):
 
 
 @settings(max_examples=12, deadline=None, database=None)
-@given(st.lists(st.tuples(st.lists(fields(), min_size=2, max_size=5), st.sampled_from(["\n", "\r\n", "\n\n"])), min_size=10))
+@given(
+    st.lists(
+        st.tuples(
+            st.lists(fields(), min_size=2, max_size=5), st.sampled_from(["\n", "\r\n", "\n\n"])
+        ),
+        min_size=10,
+    )
+)
 def test_both_readers_return_the_values_that_were_written(spark, tmp_path_factory, records):
-    texts = {"a.csv": "".join(",".join(text for _, text in record) + end for record, end in records)}
+    texts = {
+        "a.csv": "".join(",".join(text for _, text in record) + end for record, end in records)
+    }
     expected = bag(([value for value, _ in record] + [None] * 2)[:4] for record, _ in records)
     folder = write_files(tmp_path_factory.mktemp("stage"), texts)
     for stage in (ArchivedStage(staged(spark, texts)), FolderStage(spark, folder)):
@@ -122,7 +148,9 @@ def test_compacting_again_replaces_the_archive(spark, make_stage, tmp_path):
     compact_stage(ArchivedStage(staged(spark, {"old.csv": "Old,,2020-01-01,u"})), location)
     compact_stage(make_stage({f"{n}.csv": DIRTY for n in range(3)}), location)
 
-    days = archive_days(read_archive(spark, location)).select("published_day", "records", "input_files")
+    days = archive_days(read_archive(spark, location)).select(
+        "published_day", "records", "input_files"
+    )
     assert bag(days) == bag([(TIME.date(), 15, 3), (None, 9, 3)])
     (day_file,) = (tmp_path / "archive").glob("*/published_day=2025-01-02/*.parquet")
     assert spark.read.parquet(str(day_file)).count() == 15
@@ -133,8 +161,12 @@ def test_salvage_recovers_whole_articles_only(spark):
     files = {
         "sound.csv": DIRTY,
         "notes.txt": f'"stray,Wire,{time},u0\n',
-        "cut.csv.tmp": f'{HEADER}"One, two\nand ""three""",Wire,{time},u1\nCut,Wire,{time},https://cut.exa',
-        "slashes.csv": f'{HEADER}"Said \\"yes\\", then left","Wire, Late",{time},u2\r\nPlain,NULL,,u3',
+        "cut.csv.tmp": (
+            f'{HEADER}"One, two\nand ""three""",Wire,{time},u1\nCut,Wire,{time},https://cut.exa'
+        ),
+        "slashes.csv": (
+            f'{HEADER}"Said \\"yes\\", then left","Wire, Late",{time},u2\r\nPlain,NULL,,u3'
+        ),
         "stray.csv": f'{HEADER}"Said "no", twice",Wire,{time},u4\n"Never closed,Wire,{time},u5\n',
     }
     assert bag(salvage_articles(staged(spark, files))) == bag(
@@ -146,3 +178,24 @@ def test_salvage_recovers_whole_articles_only(spark):
             ("stray.csv", "Never closed", "Wire", TIME, "u5", "stray_quotes"),
         ]
     )
+
+
+def test_rejected_records_are_repaired_where_their_time_is_clear(spark):
+    text = HEADER + (
+        "Sound,Wire,2025-01-02,u0\n"
+        "Epoch,Wire,1735787045,u1\n"
+        "Slashes,Wire,01/02/2025 03:04:05,u2\n"
+        "Recent,Wire,2 hours ago,u3\n"
+        "https://a.example/4,Turned,Wire,2025-01-02T03:04:05Z\n"
+        "Unclear,Wire,2025,u5\n"
+        "Impossible,Wire,13/13/2025,u6\n"
+    )
+    repaired = repair_rejects(ArchivedStage(staged(spark, {"a.csv": text})))
+    assert bag(repaired.drop("file_path")) == bag(
+        [
+            ("Epoch", "Wire", TIME, "u1", "epoch_seconds"),
+            ("Slashes", "Wire", TIME, "u2", "month_first"),
+            ("Recent", "Wire", minutes(-120), "u3", "age"),
+            ("Turned", "Wire", TIME, "https://a.example/4", "url_first"),
+        ]
+    )

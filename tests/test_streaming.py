@@ -1,4 +1,4 @@
-"""The streaming jobs reach the same result however their input is cut into runs, and after stops."""
+"""The streaming jobs reach one result however their input is cut into runs, also after stops."""
 
 import random
 
@@ -43,7 +43,9 @@ def thirds(table: str, shuffled: bool = True) -> list[list]:
 
 
 @pytest.mark.parametrize("name", LIVE_JOBS)
-def test_a_live_table_ignores_arrival_order_stops_and_compaction(spark, awkward_dir, tmp_path, name):
+def test_a_live_table_ignores_arrival_order_stops_and_compaction(
+    spark, awkward_dir, tmp_path, name
+):
     start_job, *tables = LIVE_JOBS[name]
     first, second, third = thirds("topic_messages", shuffled=name != "stream_late_messages")
     location = str(tmp_path / "job")
@@ -66,7 +68,9 @@ def test_delivery_is_corrected_whichever_stream_is_ahead(spark, awkward_dir, tmp
     location = str(tmp_path / "job")
 
     def run(new_polls, new_messages):
-        responses = stream_responses(spark, add_file(tmp_path / "polls", "feed_responses", new_polls))
+        responses = stream_responses(
+            spark, add_file(tmp_path / "polls", "feed_responses", new_polls)
+        )
         topic = FolderTopic(add_file(tmp_path / "topic", "topic_messages", new_messages))
         finish(start_poll_delivery(responses, topic.stream(spark), location))
 
@@ -75,7 +79,9 @@ def test_delivery_is_corrected_whichever_stream_is_ahead(spark, awkward_dir, tmp
         run([], messages[2])
     run(polls[2], [])
     run([], [])
-    assert_matches_sql(open_result(spark, location).read(), statement("stream_poll_delivery"), awkward_dir)
+    assert_matches_sql(
+        open_result(spark, location).read(), statement("stream_poll_delivery"), awkward_dir
+    )
 
 
 def test_a_late_message_joins_two_sessions(spark, tmp_path):
@@ -90,7 +96,9 @@ def test_a_late_message_joins_two_sessions(spark, tmp_path):
     def session(start, end, messages):
         return minutes(start), minutes(end), messages
 
-    assert sessions_after(0, 60, 90.01) == bag([session(0, 0, 1), session(60, 60, 1), session(90.01, 90.01, 1)])
+    assert sessions_after(0, 60, 90.01) == bag(
+        [session(0, 0, 1), session(60, 60, 1), session(90.01, 90.01, 1)]
+    )
     assert sessions_after(30) == bag([session(0, 60, 3), session(90.01, 90.01, 1)])
     assert sessions_after(89, 500) == bag([session(0, 90.01, 5), session(500, 500, 1)])
 
@@ -110,7 +118,9 @@ def test_landing_resumes_without_losing_or_doubling(spark, awkward_dir, tmp_path
 def test_the_loader_never_opens_a_file_that_landing_has_not_committed(spark, tmp_path):
     flow = Flow.under(spark, str(tmp_path))
     for offset in (1, 2):
-        add_file(tmp_path / "topic", "topic_messages", [message(offset, {"title": "a\rb", "url": "u"})])
+        add_file(
+            tmp_path / "topic", "topic_messages", [message(offset, {"title": "a\rb", "url": "u"})]
+        )
         flow.catch_up(flow.topic.stream(spark))
         # Made up for the test: what a task that died while writing would leave behind.
         write_files(tmp_path / "stage", {"part-unfinished.csv": f"{HEADER}Cut off,Wire,,htt"})
@@ -123,11 +133,16 @@ def test_the_whole_flow_can_be_run_again_after_a_stop(spark, tmp_path, caplog):
     def run(*polls):
         responses = stream_responses(spark, add_file(tmp_path / "polls", "feed_responses", polls))
         flow = Flow.under(spark, str(tmp_path / "home"))
-        export = flow.run_with_report(responses, extract(spark, {"URL": "u"}), str(tmp_path / "report"))
+        export = flow.run_with_report(
+            responses, extract(spark, {"URL": "u"}), str(tmp_path / "report")
+        )
         return bag(read_export(spark, export).select("title_y", "publishedat_y"))
 
     assert run(poll(0, None, status=None)) == bag([])
     with stop_before_commit("ledger"):
-        run(poll(1, [article("u", title), article("u", time="soon")]), poll(2, [article("u")], status=503))
+        run(
+            poll(1, [article("u", title), article("u", time="soon")]),
+            poll(2, [article("u")], status=503),
+        )
     assert run() == run() == bag([(title, "2025-04-20 09:30:00")])
     assert "2 polls have failed" in caplog.text

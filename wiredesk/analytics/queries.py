@@ -36,7 +36,9 @@ def coverage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return volume.coverage(*read_tables(spark, data_dir, "news_articles", "source_directory"))
 
 
-def source_cadence(spark: SparkSession, data_dir: str, as_of: datetime = CADENCE_AS_OF) -> DataFrame:
+def source_cadence(
+    spark: SparkSession, data_dir: str, as_of: datetime = CADENCE_AS_OF
+) -> DataFrame:
     """How often each source publishes, and whether it has gone silent."""
     return volume.cadence(_articles(spark, data_dir), as_of)
 

@@ -16,15 +16,21 @@ _RANKED_DECIMALS = 9
 
 
 def best_titles(articles: DataFrame, rules: DataFrame, top: int = 10) -> DataFrame:
-    """The distinct titles most relevant to each rule's phrase, within the rule's source if it has one."""
-    terms = rules.select("rule_id", F.col("source").alias("watched"), F.explode(distinct_words("phrase")).alias("word"))
+    """The distinct titles most relevant to each rule's phrase, within its source if it has one."""
+    terms = rules.select(
+        "rule_id",
+        F.col("source").alias("watched"),
+        F.explode(distinct_words("phrase")).alias("word"),
+    )
     titles = checkpointed(_titles(articles, rules))
     size, mean_length = titles.agg(F.count("*"), F.avg(F.size("words"))).first()
 
     postings = titles.select("*", F.explode(F.array_distinct("words")).alias("word"))
     spread = postings.groupBy("word").agg(F.count("*").alias("titles"))
     rarity = F.log1p((size - F.col("titles") + 0.5) / (F.col("titles") + 0.5))
-    weighted = checkpointed(terms.join(spread, "word").select(*terms.columns, rarity.alias("rarity")))
+    weighted = checkpointed(
+        terms.join(spread, "word").select(*terms.columns, rarity.alias("rarity"))
+    )
 
     length = F.size("words")
     repeats = length - F.size(F.array_remove("words", F.col("word")))
@@ -36,8 +42,12 @@ def best_titles(articles: DataFrame, rules: DataFrame, top: int = 10) -> DataFra
         .agg(F.sum(F.col("rarity") * saturation).alias("score"))
     )
     # Spark keeps only each task's best rows per rule before it shuffles for this window.
-    best_first = Window.partitionBy("rule_id").orderBy(F.round("score", _RANKED_DECIMALS).desc(), "title")
-    ranked = scores.select("rule_id", F.row_number().over(best_first).alias("hit_rank"), "title", "score")
+    best_first = Window.partitionBy("rule_id").orderBy(
+        F.round("score", _RANKED_DECIMALS).desc(), "title"
+    )
+    ranked = scores.select(
+        "rule_id", F.row_number().over(best_first).alias("hit_rank"), "title", "score"
+    )
     return ranked.where(F.col("hit_rank") <= top)
 
 

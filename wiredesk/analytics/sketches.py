@@ -13,12 +13,15 @@ SKETCH_BITS = 14
 
 
 def daily_sketches(articles: DataFrame) -> DataFrame:
-    """Per source and day: the exact `table_rows`, and a HyperLogLog sketch of the urls (16 KB at most)."""
+    """Per source and day: the exact `table_rows`, and a HyperLogLog of the urls (up to 16 KB)."""
     return (
         dated_articles(articles)
         .groupBy("source", "published_day")
         # Hashed first, because the sketches pass over empty text.
-        .agg(F.count("*").alias("table_rows"), F.hll_sketch_agg(F.xxhash64("url"), SKETCH_BITS).alias("urls"))
+        .agg(
+            F.count("*").alias("table_rows"),
+            F.hll_sketch_agg(F.xxhash64("url"), SKETCH_BITS).alias("urls"),
+        )
     )
 
 
@@ -26,7 +29,10 @@ def period_estimates(sketches: DataFrame) -> DataFrame:
     """Estimated distinct urls per source and day, week and month, from the daily sketches alone."""
     day = F.col("published_day")
     starts = {"day": day, "week": week_start(day), "month": F.trunc(day, "month")}
-    periods = [F.struct(F.lit(grain).alias("grain"), start.alias("period_start")) for grain, start in starts.items()]
+    periods = [
+        F.struct(F.lit(grain).alias("grain"), start.alias("period_start"))
+        for grain, start in starts.items()
+    ]
     return (
         sketches.select("source", "table_rows", "urls", F.inline(F.array(*periods)))
         .groupBy("source", "grain", "period_start")
@@ -43,10 +49,16 @@ def country_overlap(responses: DataFrame) -> DataFrame:
     The polls are reduced to one theta sketch per country, and only these sketches are paired.
     """
     listings = good_polls(responses).select("country", F.explode(listed_urls()).alias("url"))
-    sketches = listings.groupBy("country").agg(F.theta_sketch_agg(F.xxhash64("url"), SKETCH_BITS).alias("urls"))
-    numbered = along(cut_into_slices(sketches, [], ["country"]), [], ["country"], place=before(F.sum, F.lit(1)))
+    sketches = listings.groupBy("country").agg(
+        F.theta_sketch_agg(F.xxhash64("url"), SKETCH_BITS).alias("urls")
+    )
+    numbered = along(
+        cut_into_slices(sketches, [], ["country"]), [], ["country"], place=before(F.sum, F.lit(1))
+    )
 
-    earlier = numbered.select("place", F.col("country").alias("country_a"), F.col("urls").alias("urls_a"))
+    earlier = numbered.select(
+        "place", F.col("country").alias("country_a"), F.col("urls").alias("urls_a")
+    )
     later = numbered.where(F.col("place") > 0).select(
         F.explode(F.sequence(F.lit(0), F.col("place") - 1)).alias("place"),
         F.col("country").alias("country_b"),
@@ -55,5 +67,8 @@ def country_overlap(responses: DataFrame) -> DataFrame:
     either = F.theta_sketch_estimate(F.theta_union("urls_a", "urls_b", SKETCH_BITS))
     both = F.theta_sketch_estimate(F.theta_intersection("urls_a", "urls_b"))
     return earlier.join(later, "place").select(
-        "country_a", "country_b", either.alias("either_estimate"), F.least(both, either).alias("both_estimate")
+        "country_a",
+        "country_b",
+        either.alias("either_estimate"),
+        F.least(both, either).alias("both_estimate"),
     )

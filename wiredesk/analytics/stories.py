@@ -24,7 +24,9 @@ def cluster_titles(articles: DataFrame, linker: SetLinker = SAME_STORY) -> DataF
     worded = with_costly_column(titles, "words", F.sort_array(distinct_words("title")))
 
     # Titles with the same words in the same slot are linked for certain, and become one node.
-    slotted = worded.where(F.size("words") > 0).withColumn("slot", time_slot(F.col("first_published"), linker.reach))
+    slotted = worded.where(F.size("words") > 0).withColumn(
+        "slot", time_slot(F.col("first_published"), linker.reach)
+    )
     titles = checkpointed(slotted.withColumn("node", digest(F.concat_ws(" ", "slot", "words"))))
     sets = titles.groupBy("node", "words", "slot").agg(
         F.min("first_published").alias("first"), F.max("first_published").alias("last")
@@ -36,4 +38,6 @@ def cluster_titles(articles: DataFrame, linker: SetLinker = SAME_STORY) -> DataF
         earliest=(F.min, F.struct("first_published", "title")),
         story_size=(F.sum, F.lit(1)),
     )
-    return stories.select("title", "first_published", F.col("earliest.title").alias("story_title"), "story_size")
+    return stories.select(
+        "title", "first_published", F.col("earliest.title").alias("story_title"), "story_size"
+    )

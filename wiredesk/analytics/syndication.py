@@ -48,10 +48,14 @@ def influence(articles: DataFrame, within: timedelta = FOLLOW_WITHIN) -> DataFra
     runs = _first_runs(articles)
     edges = checkpointed(
         _pickups(runs, within).select(
-            F.col("follower").alias("src"), F.col("leader").alias("dst"), F.col("headlines").alias("weight")
+            F.col("follower").alias("src"),
+            F.col("leader").alias("dst"),
+            F.col("headlines").alias("weight"),
         )
     )
-    mentions = edges.select(F.col("dst").alias("node"), "src").unionAll(runs.select("source", F.lit(None)))
+    mentions = edges.select(F.col("dst").alias("node"), "src").unionAll(
+        runs.select("source", F.lit(None))
+    )
     sources = checkpointed(mentions.groupBy("node").agg(F.count("src").alias("followers")))
     return (
         page_rank(sources, edges)
@@ -69,7 +73,9 @@ def _headlines(articles: DataFrame, *kept: str) -> DataFrame:
 
 
 def _first_runs(articles: DataFrame) -> DataFrame:
-    return checkpointed(_headlines(articles).groupBy("headline", "source").agg(F.min("at").alias("at")))
+    return checkpointed(
+        _headlines(articles).groupBy("headline", "source").agg(F.min("at").alias("at"))
+    )
 
 
 def _pickups(runs: DataFrame, within: timedelta) -> DataFrame:
@@ -78,5 +84,8 @@ def _pickups(runs: DataFrame, within: timedelta) -> DataFrame:
     return (
         led.where((F.col("source") != F.col("lead.source")) & (at <= lead_at + span(within)))
         .groupBy(F.col("lead.source").alias("leader"), F.col("source").alias("follower"))
-        .agg(F.count("*").alias("headlines"), F.avg(seconds_between(lead_at, at)).alias("mean_delay_s"))
+        .agg(
+            F.count("*").alias("headlines"),
+            F.avg(seconds_between(lead_at, at)).alias("mean_delay_s"),
+        )
     )

@@ -74,7 +74,9 @@ def weekly_leaders(articles: DataFrame, top: int = 10) -> DataFrame:
         week_articles=overall(F.sum, "articles"),
     )
     rank = (F.col("ahead") + 1).cast("int")
-    week_before = Window.partitionBy("source").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
+    week_before = (
+        Window.partitionBy("source").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
+    )
     return ranked.select(
         "week_start",
         rank.alias("source_rank"),
@@ -102,14 +104,16 @@ def heatmap(articles: DataFrame, directory: DataFrame) -> DataFrame:
 
 
 def coverage(articles: DataFrame, directory: DataFrame) -> DataFrame:
-    """Rows, articles and sources in all (depth 0), and by category (1), country (2) and source (3)."""
+    """Rows, articles and sources in all (depth 0), by category (1), country (2) and source (3)."""
     # One row per source and url, and one more per source. The latter count the sources, which saves
     # the rollup a second distinct aggregate over all urls.
     per_source = F.grouping("url") == 1
     counts = articles.groupingSets([["source", "url"], ["source"]], "source", "url").agg(
         F.when(per_source, F.count("*")).alias("source_rows")
     )
-    marked = counts.withColumn("is_source", F.col("source_rows").isNotNull() & F.col("source").isNotNull())
+    marked = counts.withColumn(
+        "is_source", F.col("source_rows").isNotNull() & F.col("source").isNotNull()
+    )
     levels = ["category", "country", "source"]
     return (
         with_source_details(marked, directory, "category", "country")
@@ -124,11 +128,23 @@ def coverage(articles: DataFrame, directory: DataFrame) -> DataFrame:
     )
 
 
-def cadence(articles: DataFrame, as_of: datetime, silent_after: timedelta = SILENT_AFTER) -> DataFrame:
-    """Per source: the median and longest gap between its articles before `as_of`, and if it is silent."""
+def cadence(
+    articles: DataFrame, as_of: datetime, silent_after: timedelta = SILENT_AFTER
+) -> DataFrame:
+    """Per source: the median and longest gap between its articles, and if it has gone silent."""
     known = articles.where(F.col("publishedat") < instant(as_of)).dropna(subset=["source", "url"])
-    moments = known.groupBy("source", "url").agg(F.min("publishedat").alias("at")).groupBy("source", "at").count()
-    placed = along(cut_into_slices(moments, ["source"], ["at"]), ["source"], ["at"], previous=before(F.max, "at"))
+    moments = (
+        known.groupBy("source", "url")
+        .agg(F.min("publishedat").alias("at"))
+        .groupBy("source", "at")
+        .count()
+    )
+    placed = along(
+        cut_into_slices(moments, ["source"], ["at"]),
+        ["source"],
+        ["at"],
+        previous=before(F.max, "at"),
+    )
 
     # The first article of a moment follows the previous moment; the others follow with no gap.
     gaps = F.array(

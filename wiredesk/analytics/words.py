@@ -31,7 +31,9 @@ def rising_words(articles: DataFrame, top: int = 10, min_articles: int = 3) -> D
         .withColumn("trend_score", 7 * (F.col("articles") + 1) / (F.col("prior_articles") + 7))
     )
     # Spark keeps only each task's best rows per day before it shuffles for this window.
-    best_first = Window.partitionBy("published_day").orderBy(F.desc("trend_score"), F.desc("articles"), "word")
+    best_first = Window.partitionBy("published_day").orderBy(
+        F.desc("trend_score"), F.desc("articles"), "word"
+    )
     return (
         scored.withColumn("word_rank", F.row_number().over(best_first))
         .where(F.col("word_rank") <= top)

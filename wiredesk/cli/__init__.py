@@ -15,21 +15,27 @@ logger = logging.getLogger("wiredesk")
 
 def build_parser() -> argparse.ArgumentParser:
     """Each job's parameters become its options; those without a default are required."""
-    parser = argparse.ArgumentParser("wiredesk", description="Ingest, load and report news headlines.")
+    parser = argparse.ArgumentParser(
+        "wiredesk", description="Ingest, load and report news headlines."
+    )
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for job in JOBS:
         about = inspect.getdoc(job)
-        command = commands.add_parser(job.__name__.replace("_", "-"), help=about.splitlines()[0], description=about)
+        command = commands.add_parser(
+            job.__name__.replace("_", "-"), help=about.splitlines()[0], description=about
+        )
         command.set_defaults(job=job)
         for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
             required = parameter.default is parameter.empty
             default = None if required else parameter.default
-            command.add_argument("--" + name.replace("_", "-"), required=required, default=default, **OPTIONS[name])
+            command.add_argument(
+                "--" + name.replace("_", "-"), required=required, default=default, **OPTIONS[name]
+            )
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job. The exit code is 1 if it refused its input, so that a scheduler sees the failure."""
+    """Run one job. The exit code is 1 if it refused its input, so that a scheduler sees that."""
     options = vars(build_parser().parse_args(arguments))
     job = options.pop("job")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

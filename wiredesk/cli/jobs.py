@@ -33,18 +33,26 @@ LIVE_VIEWS = {
 SCORERS = {"category": classifier.categorise, "tone": classifier.score_tone}
 
 
-def fetch(spark: SparkSession, feeds: str, endpoint: str, responses: str, connections: int | None = None) -> None:
+def fetch(
+    spark: SparkSession, feeds: str, endpoint: str, responses: str, connections: int | None = None
+) -> None:
     """Poll every standing request once and save the replies."""
     poll_feeds(_parquet(spark, feeds), endpoint, responses, connections)
 
 
-def ingest(spark: SparkSession, responses: str, topic: str, checkpoint: str, page_size: int | None = None) -> None:
+def ingest(
+    spark: SparkSession, responses: str, topic: str, checkpoint: str, page_size: int | None = None
+) -> None:
     """Publish the articles of new polls to the topic."""
-    outcomes = publish_polls(stream_responses(spark, responses), topic_at(topic), checkpoint, page_size)
+    outcomes = publish_polls(
+        stream_responses(spark, responses), topic_at(topic), checkpoint, page_size
+    )
     print(json.dumps(dict(outcomes.groupBy("status").count().collect())))
 
 
-def land(spark: SparkSession, topic: str, stage: str, checkpoint: str, every: str | None = None) -> None:
+def land(
+    spark: SparkSession, topic: str, stage: str, checkpoint: str, every: str | None = None
+) -> None:
     """Append the topic's new messages to the stage as CSV files."""
     finish(start_landing(topic_at(topic).stream(spark), stage, checkpoint, every))
 
@@ -104,7 +112,9 @@ def report(
 ) -> None:
     """Join the extract with the news table and export the report."""
     tables = Warehouse(spark, warehouse, namespace)
-    rows = reporting.build_report(read_lines(spark, extract), tables.read(NEWS_TABLE), not skip_null_urls)
+    rows = reporting.build_report(
+        read_lines(spark, extract), tables.read(NEWS_TABLE), not skip_null_urls
+    )
     if store:
         rows = tables.store(reporting.REPORT_NAME, rows)
     print(reporting.export_report(rows, output, single_file))
@@ -143,17 +153,31 @@ def live(spark: SparkSession, view: str, topic: str, output: str, every: str | N
     finish(LIVE_VIEWS[view](topic_at(topic).stream(spark), output, every))
 
 
-def live_volume(spark: SparkSession, topic: str, directory: str, output: str, every: str | None = None) -> None:
+def live_volume(
+    spark: SparkSession, topic: str, directory: str, output: str, every: str | None = None
+) -> None:
     """Maintain hourly counts for each category of source."""
-    finish(volume.start_hourly_volume(topic_at(topic).stream(spark), _parquet(spark, directory), output, every))
+    finish(
+        volume.start_hourly_volume(
+            topic_at(topic).stream(spark), _parquet(spark, directory), output, every
+        )
+    )
 
 
-def live_alerts(spark: SparkSession, topic: str, rules: str, output: str, every: str | None = None) -> None:
+def live_alerts(
+    spark: SparkSession, topic: str, rules: str, output: str, every: str | None = None
+) -> None:
     """Raise alerts for watched phrases."""
-    finish(alerts.start_keyword_alerts(topic_at(topic).stream(spark), _parquet(spark, rules), output, every))
+    finish(
+        alerts.start_keyword_alerts(
+            topic_at(topic).stream(spark), _parquet(spark, rules), output, every
+        )
+    )
 
 
-def live_delivery(spark: SparkSession, responses: str, topic: str, output: str, every: str | None = None) -> None:
+def live_delivery(
+    spark: SparkSession, responses: str, topic: str, output: str, every: str | None = None
+) -> None:
     """Confirm that polled articles reach the topic."""
     polls, messages = stream_responses(spark, responses), topic_at(topic).stream(spark)
     finish(delivery.start_poll_delivery(polls, messages, output, every))
@@ -196,7 +220,9 @@ def train(spark: SparkSession, label: str, labels: str, cutoff: datetime, model:
     classifier.learn_label(_parquet(spark, labels), label, cutoff, model)
 
 
-def score(spark: SparkSession, label: str, model: str, warehouse: str, namespace: str | None = None) -> None:
+def score(
+    spark: SparkSession, label: str, model: str, warehouse: str, namespace: str | None = None
+) -> None:
     """Score the news table's headlines with a saved model and store the result."""
     tables = Warehouse(spark, warehouse, namespace)
     scored = SCORERS[label](tables.read(NEWS_TABLE), classifier.HeadlineClassifier.load(model))
@@ -224,7 +250,11 @@ def _parquet(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _stage(
-    spark: SparkSession, location: str, archived: bool, pattern: str = CSV_PATTERN, skip_header: bool = False
+    spark: SparkSession,
+    location: str,
+    archived: bool,
+    pattern: str = CSV_PATTERN,
+    skip_header: bool = False,
 ) -> Stage:
     if archived:
         return ArchivedStage(_parquet(spark, location), pattern, skip_header)

@@ -16,7 +16,9 @@ def spelling_variants(articles: DataFrame) -> DataFrame:
     spelled = with_costly_column(urls, "canonical_url", canonical_url(F.col("url")))
     spelled = checkpointed(spelled.where(F.col("canonical_url").isNotNull()))
     counted = with_group_totals(spelled, "canonical_url", ["url"], variants=(F.sum, F.lit(1)))
-    return counted.where(F.col("variants") > 1).select("url", "canonical_url", "variants", "table_rows")
+    return counted.where(F.col("variants") > 1).select(
+        "url", "canonical_url", "variants", "table_rows"
+    )
 
 
 def sources_from_hosts(articles: DataFrame) -> DataFrame:
@@ -48,7 +50,9 @@ def identity_groups(articles: DataFrame) -> DataFrame:
     day = F.to_date("publishedat").cast("string").alias("day")
     rows = articles.where(F.col("url").isNotNull()).select("url", "source", "title", day).distinct()
     complete = F.col("source").isNotNull() & F.col("title").isNotNull() & F.col("day").isNotNull()
-    traits = F.array(digest(page_address(F.col("url"))), F.when(complete, digest("source", "title", "day")))
+    traits = F.array(
+        digest(page_address(F.col("url"))), F.when(complete, digest("source", "title", "day"))
+    )
     marked = checkpointed(rows.select("url", digest("url").alias("node"), traits.alias("traits")))
 
     # The urls that share a trait are linked to one of them, not to each other.

@@ -18,7 +18,9 @@ def compact_stage(stage: Stage, location: str) -> None:
     Rebalancing gives a quiet day one file and splits a busy one among tasks.
     """
     records = loadable_records(stage.scan())
-    by_day = records.withColumn("published_day", F.to_date("publishedat")).hint("rebalance", "published_day")
+    by_day = records.withColumn("published_day", F.to_date("publishedat")).hint(
+        "rebalance", "published_day"
+    )
     writer = by_day.write.partitionBy("published_day").option("partitionOverwriteMode", "static")
     writer.parquet(storage.child(location, _FOLDER), mode="overwrite")
 

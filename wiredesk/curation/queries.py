@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wiredesk.curation import addresses, archive, salvage, versions
+from wiredesk.curation import addresses, archive, repair, salvage, versions
 from wiredesk.operators.records import loadable_records
 from wiredesk.sources.dataset import read_stage, read_table
 from wiredesk.sources.storage import scratch_folder
@@ -41,6 +41,11 @@ def broken_quote_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
     return salvage.salvage_articles(read_table(spark, data_dir, "staged_files"))
 
 
+def load_reject_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rejected records that can be loaded once their time or field order is repaired."""
+    return repair.repair_rejects(read_stage(spark, data_dir))
+
+
 def url_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Urls that spell one address differently, and that the report's join keeps apart."""
     return addresses.spelling_variants(read_table(spark, data_dir, "news_articles"))

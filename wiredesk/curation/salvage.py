@@ -29,7 +29,8 @@ def salvage_articles(files: DataFrame) -> DataFrame:
     """
     text = F.col("file_text")
     unfinished = matches(UNFINISHED_PATTERN)
-    damaged = files.where(unfinished | (matches(CSV_PATTERN) & ~has_sound_quoting(text)))
+    is_damaged = unfinished | (matches(CSV_PATTERN) & ~has_sound_quoting(text))
+    damaged = with_costly_column(files, "is_damaged", is_damaged).where("is_damaged")
     records = damaged.select(
         "file_path", F.explode(F.regexp_extract_all(text, F.lit(_RECORD), 0)).alias("record")
     ).where(~unfinished | F.col("record").endswith("\n"))
@@ -50,7 +51,8 @@ def salvage_articles(files: DataFrame) -> DataFrame:
     )
     articles = apply_null_tokens(repaired.select("*", "repaired.*"))
     time = F.col("publishedat")
-    return articles.where(F.col("url").isNotNull() & (time.isNull() | wall_clock(time).isNotNull())).select(
+    is_article = F.col("url").isNotNull() & (time.isNull() | wall_clock(time).isNotNull())
+    return articles.where(is_article).select(
         "file_path", "title", "source", wall_clock(time).alias("publishedat"), "url", "repair"
     )
 
@@ -62,7 +64,10 @@ def _repaired_title(raw: Column) -> Column:
     inner = F.regexp_replace(raw, r'\A"|"\z', "")
     return (
         F.when(~raw.startswith('"'), outcome(raw, "none"))
-        .when(raw.rlike(r'\A"(?:[^"]++|"")*+"\z'), outcome(F.replace(inner, F.lit('""'), F.lit('"')), "none"))
+        .when(
+            raw.rlike(r'\A"(?:[^"]++|"")*+"\z'),
+            outcome(F.replace(inner, F.lit('""'), F.lit('"')), "none"),
+        )
         .when(
             raw.rlike(r'(?s)\A"(?:[^"\\]++|\\.)*+"\z'),
             outcome(F.regexp_replace(inner, r'\\(["\\])', "$1"), "backslash_quotes"),

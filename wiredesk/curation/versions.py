@@ -13,7 +13,10 @@ from wiredesk.sources.batches import BatchTable
 CURRENT_TABLE = "current_articles"
 HISTORY_TABLE = "headline_history"
 
-_CURRENT = "url STRING, title STRING, source STRING, publishedat TIMESTAMP_NTZ, change STRING, merge_no BIGINT"
+_CURRENT = (
+    "url STRING, title STRING, source STRING, publishedat TIMESTAMP_NTZ, "
+    "change STRING, merge_no BIGINT"
+)
 
 
 def deduplicate(articles: DataFrame) -> DataFrame:
@@ -22,7 +25,9 @@ def deduplicate(articles: DataFrame) -> DataFrame:
     return (
         versions.groupBy("url")
         .agg(current_version(), F.sum("copies").alias("copies"), F.count("*").alias("versions"))
-        .select("url", "current.title", "current.source", "current.publishedat", "copies", "versions")
+        .select(
+            "url", "current.title", "current.source", "current.publishedat", "copies", "versions"
+        )
     )
 
 
@@ -54,7 +59,11 @@ def title_history(messages: DataFrame) -> DataFrame:
 
     A return to an earlier title starts a new version. The last version has a null `valid_to`.
     """
-    titled = decode_messages(messages).select("url", *MESSAGE_ORDER, "title").dropna(subset=["url", "title"])
+    titled = (
+        decode_messages(messages)
+        .select("url", *MESSAGE_ORDER, "title")
+        .dropna(subset=["url", "title"])
+    )
     placed = along(
         cut_into_slices(titled, ["url"], MESSAGE_ORDER),
         ["url"],

@@ -70,7 +70,9 @@ def _last_of_repeated_keys(members: Column) -> Column:
     keys = F.map_keys(members)
     last = F.filter(
         F.map_entries(members),
-        lambda entry, place: ~F.array_contains(F.slice(keys, place + 2, F.size(keys)), entry["key"]),
+        lambda entry, place: ~F.array_contains(
+            F.slice(keys, place + 2, F.size(keys)), entry["key"]
+        ),
     )
     has_repeats = F.size(F.array_distinct(keys)) < F.size(keys)
     return F.when(has_repeats, F.map_from_entries(last)).otherwise(members)

@@ -29,7 +29,9 @@ def strip_padding(text: Column) -> Column:
 
 def lenient_integer(text: Column) -> Column:
     """Read a counter: an optionally padded and signed whole number, or else 0."""
-    return F.coalesce(F.nullif(F.regexp_extract(text, _INTEGER, 1), F.lit("")).cast("long"), F.lit(0))
+    return F.coalesce(
+        F.nullif(F.regexp_extract(text, _INTEGER, 1), F.lit("")).cast("long"), F.lit(0)
+    )
 
 
 def total(values: Column | str) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wiredesk.errors import MissingInputError
 from wiredesk.functions.text import WORD_PATTERN
 from wiredesk.functions.times import instant
+from wiredesk.operators.reuse import with_costly_column
 from wiredesk.sources import storage
 
 logger = logging.getLogger(__name__)
@@ -39,7 +40,9 @@ class HeadlineClassifier:
         stages = [
             StringIndexer(inputCol="label", outputCol="label_no", stringOrderType="alphabetAsc"),
             RegexTokenizer(inputCol="title", outputCol="words", pattern=WORD_PATTERN, gaps=False),
-            CountVectorizer(inputCol="words", outputCol="features", vocabSize=_VOCABULARY_SIZE, binary=True),
+            CountVectorizer(
+                inputCol="words", outputCol="features", vocabSize=_VOCABULARY_SIZE, binary=True
+            ),
             NaiveBayes(labelCol="label_no", smoothing=0.5),
         ]
         return cls(Pipeline(stages=stages).fit(examples))
@@ -54,14 +57,15 @@ class HeadlineClassifier:
         self.model.save(location)
 
     def score(self, titles: DataFrame) -> DataFrame:
-        """Add the `predicted` label of each non-null `title`, and `chances`, a map from each label."""
+        """Add the `predicted` label of each non-null `title`, and the `chances` of all labels."""
         # The first stage only numbers the known labels for training.
         scored = PipelineModel(self.model.stages[1:]).transform(titles)
-        labels = F.lit(self.labels)
+        scored = with_costly_column(scored, "chances", vector_to_array("probability"))
+        labels, best = F.lit(self.labels), F.array_position("chances", F.array_max("chances"))
         return scored.select(
             *titles.columns,
-            F.get(labels, F.col("prediction").cast("int")).alias("predicted"),
-            F.map_from_arrays(labels, vector_to_array("probability")).alias("chances"),
+            F.element_at(labels, best.cast("int")).alias("predicted"),
+            F.map_from_arrays(labels, "chances").alias("chances"),
         )
 
     def accuracy(self, examples: DataFrame) -> float | None:
@@ -70,7 +74,9 @@ class HeadlineClassifier:
         return self.score(examples).agg(F.avg(is_right)).first()[0]
 
 
-def learn_label(judgements: DataFrame, column: str, cutoff: datetime, location: str) -> HeadlineClassifier:
+def learn_label(
+    judgements: DataFrame, column: str, cutoff: datetime, location: str
+) -> HeadlineClassifier:
     """Learn `column` from the judgements made before `cutoff`, and save the model at `location`.
 
     The later judgements measure its accuracy, which is logged and saved as `evaluation.json`.
@@ -82,8 +88,14 @@ def learn_label(judgements: DataFrame, column: str, cutoff: datetime, location:
     classifier = HeadlineClassifier.train(examples.where(is_earlier))
     classifier.save(location)
 
-    evaluation = {"label": column, "cutoff": cutoff.isoformat(), "accuracy": classifier.accuracy(examples.where(~is_earlier))}
-    storage.write_text(judgements.sparkSession, storage.child(location, "evaluation.json"), json.dumps(evaluation))
+    evaluation = {
+        "label": column,
+        "cutoff": cutoff.isoformat(),
+        "accuracy": classifier.accuracy(examples.where(~is_earlier)),
+    }
+    storage.write_text(
+        judgements.sparkSession, storage.child(location, "evaluation.json"), json.dumps(evaluation)
+    )
     logger.info("%(label)s model: accuracy %(accuracy)s on labels from %(cutoff)s on", evaluation)
     return classifier
 
@@ -99,8 +111,10 @@ def categorise(articles: DataFrame, classifier: HeadlineClassifier) -> DataFrame
 
 
 def score_tone(articles: DataFrame, classifier: HeadlineClassifier) -> DataFrame:
-    """The `tone` of each distinct title, and `tone_score`: its chance of positive minus negative."""
-    positive, negative = (F.coalesce(F.col("chances")[tone], F.lit(0.0)) for tone in ("positive", "negative"))
+    """The `tone` of each distinct title, and `tone_score`: chance of positive minus negative."""
+    positive, negative = (
+        F.coalesce(F.col("chances")[tone], F.lit(0.0)) for tone in ("positive", "negative")
+    )
     return classifier.score(_distinct_titles(articles)).select(
         "title", F.col("predicted").alias("tone"), (positive - negative).alias("tone_score")
     )

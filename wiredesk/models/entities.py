@@ -8,12 +8,36 @@ it tends to follow prepositions of place, and whose surname it is.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wiredesk.functions.values import digest
 from wiredesk.operators.reuse import checkpointed
 from wiredesk.operators.skew import join_per_key
 
 # English cues: words that end a firm's name, words that start a place's, and prepositions of place.
-FIRM_ENDINGS = ("Bank", "Co.", "Corp", "Group", "Holdings", "Inc", "Labs", "Ltd", "Motors", "Systems")
-PLACE_OPENINGS = ("Cape", "East", "Fort", "Lake", "Mount", "New", "North", "Port", "San", "South", "West")
+FIRM_ENDINGS = (
+    "Bank",
+    "Co.",
+    "Corp",
+    "Group",
+    "Holdings",
+    "Inc",
+    "Labs",
+    "Ltd",
+    "Motors",
+    "Systems",
+)
+PLACE_OPENINGS = (
+    "Cape",
+    "East",
+    "Fort",
+    "Lake",
+    "Mount",
+    "New",
+    "North",
+    "Port",
+    "San",
+    "South",
+    "West",
+)
 PLACE_PREPOSITIONS = ("across", "around", "at", "from", "in", "near", "outside")
 
 # A name is a place if at least this share of its mentions follow one of the prepositions.
@@ -21,7 +45,8 @@ _PLACE_SHARE = 0.2
 
 _LETTER = r"[\p{L}\p{M}\p{N}]"
 _NAME_WORD = r"\p{Lu}[\p{L}\p{M}]++(?:-\p{Lu}[\p{L}\p{M}]++)*+"
-_MENTION = rf"(?<!{_LETTER})(?:(?:{'|'.join(PLACE_PREPOSITIONS)}) )?{_NAME_WORD}(?: {_NAME_WORD})*+(?: & Co\.)?"
+_PREPOSITION = "|".join(PLACE_PREPOSITIONS)
+_MENTION = rf"(?<!{_LETTER})(?:(?:{_PREPOSITION}) )?{_NAME_WORD}(?: {_NAME_WORD})*+(?: & Co\.)?"
 _LOWER_CASE_WORD = rf"(?<!{_LETTER})\p{{Ll}}[\p{{L}}\p{{M}}]*+"
 
 
@@ -32,66 +57,85 @@ def daily_mentions(articles: DataFrame) -> DataFrame:
     person bears it. Titles without a lower-case letter do not show where names are, and give none.
     """
     titles = _titles(articles)
-    mentions = checkpointed(_mentions(titles))
+    found = F.explode(F.regexp_extract_all("title", F.lit(_MENTION), 0))
+    mentions = checkpointed(titles.select("published_day", "article", found.alias("found")))
+    spellings = checkpointed(_names(mentions.groupBy("found").count(), _ordinary_words(titles)))
+    meanings = join_per_key(spellings, _entities(spellings), "name", ["found"])
     return (
-        join_per_key(mentions, _entities(mentions), "name", ["url"])
+        join_per_key(
+            mentions, meanings.select("found", "entity", "entity_type"), "found", ["article"]
+        )
+        .where(F.col("entity").isNotNull())
         .groupBy("published_day", "entity", "entity_type")
-        .agg(F.count_distinct("url").alias("mentions"))
+        .agg(F.count_distinct("article").alias("mentions"))
     )
 
 
 def _titles(articles: DataFrame) -> DataFrame:
     """The distinct dated titles, without a closing " - Source" and with plain single spaces."""
     rows = articles.dropna(subset=["title", "publishedat", "url"])
-    distinct = rows.select(F.to_date("publishedat").alias("published_day"), "url", "title").distinct()
-    spaced = F.trim(F.regexp_replace("title", r"[\s\p{Z}]++", " "))
+    distinct = rows.select(
+        F.to_date("publishedat").alias("published_day"), "url", "title"
+    ).distinct()
+    spaced = F.trim(F.regexp_replace("title", r"[\s\u00a0]{2,}+|[\t-\r\u00a0]", " "))
     unsigned = F.regexp_replace(spaced, r" -(?: [^\p{Ll} -][^ ]*+)++\z", "")
-    return checkpointed(distinct.withColumn("title", unsigned)).where(F.col("title").rlike(r"\p{Ll}"))
+    titles = distinct.select(
+        "published_day", digest("url").alias("article"), unsigned.alias("title")
+    )
+    return checkpointed(titles).where(F.col("title").rlike(r"\p{Ll}"))
 
 
-def _mentions(titles: DataFrame) -> DataFrame:
-    found = titles.select(
-        "published_day", "url", F.explode(F.regexp_extract_all("title", F.lit(_MENTION), 0)).alias("found")
-    )
+def _ordinary_words(titles: DataFrame) -> DataFrame:
+    """The words that some title writes in lower case."""
+    word = F.explode(F.regexp_extract_all("title", F.lit(_LOWER_CASE_WORD), 0))
+    ordinary = titles.select(word.alias("word"), F.lit(True).alias("is_ordinary")).distinct()
+    return ordinary.where(~F.col("word").isin(*map(str.lower, PLACE_OPENINGS)))
+
+
+def _names(found: DataFrame, ordinary: DataFrame) -> DataFrame:
+    """Cut each text that was `found` down to its `name`: no preposition, no ordinary first word."""
     name = F.regexp_replace("found", r"\A\p{Ll}++ ", "")
-    candidates = found.select(
-        "published_day",
-        "url",
-        name.alias("name"),
-        (name != F.col("found")).alias("is_located"),
-        F.lower(F.substring_index(name, " ", 1)).alias("word"),
+    candidates = found.withColumns(
+        {
+            "name": name,
+            "located": F.when(name != F.col("found"), F.col("count")).otherwise(0),
+            "word": F.lower(F.substring_index(name, " ", 1)),
+        }
     )
-    lower_case = F.explode(F.regexp_extract_all("title", F.lit(_LOWER_CASE_WORD), 0))
-    ordinary = titles.select(lower_case.alias("word"), F.lit(True).alias("is_ordinary")).distinct()
-    ordinary = ordinary.where(~F.col("word").isin(*map(str.lower, PLACE_OPENINGS)))
-
     rest = F.regexp_extract("name", r" (\p{Lu}.*)", 1)
     return (
-        join_per_key(candidates, ordinary, "word", ["url"])
+        join_per_key(candidates, ordinary, "word", ["found"])
         .withColumn("name", F.when(F.col("is_ordinary"), rest).otherwise(F.col("name")))
         .where(~F.col("name").isin("", *FIRM_ENDINGS, *PLACE_OPENINGS))
-        .select("published_day", "url", "name", "is_located")
+        .select("found", "name", "count", "located")
     )
 
 
-def _entities(mentions: DataFrame) -> DataFrame:
+def _entities(spellings: DataFrame) -> DataFrame:
     """The `entity` that each `name` stands for, and its `entity_type`."""
     name = F.col("name")
-    last_word = F.substring_index(name, " ", -1)
-    is_place = F.substring_index(name, " ", 1).isin(*PLACE_OPENINGS) | (F.avg(F.col("is_located").cast("int")) >= _PLACE_SHARE)
+    first_word, last_word = F.substring_index(name, " ", 1), F.substring_index(name, " ", -1)
+    often_located = F.sum("located") >= _PLACE_SHARE * F.sum("count")
+    is_place = first_word.isin(*PLACE_OPENINGS) | often_located
     kind = (
         F.when(last_word.isin(*FIRM_ENDINGS), "firm")
         .when(is_place, "place")
         .when(name.contains(" "), "person")
         .otherwise("other")
     )
-    names = mentions.groupBy("name").agg(kind.alias("kind"))
-    people = names.where(F.col("kind") == "person").select(last_word.alias("name"), name.alias("full_name"))
-    surnames = people.groupBy("name").agg(F.count("*").alias("bearers"), F.min("full_name").alias("full_name"))
+    names = spellings.groupBy("name").agg(kind.alias("kind"))
+    people = names.where(F.col("kind") == "person").select(
+        last_word.alias("name"), name.alias("full_name")
+    )
+    surnames = people.groupBy("name").agg(
+        F.count("*").alias("bearers"), F.min("full_name").alias("full_name")
+    )
 
     is_surname = (F.col("kind") == "other") & F.col("bearers").isNotNull()
     return names.join(surnames, "name", "left").select(
         "name",
-        F.when(is_surname & (F.col("bearers") == 1), F.col("full_name")).otherwise(name).alias("entity"),
+        F.when(is_surname & (F.col("bearers") == 1), F.col("full_name"))
+        .otherwise(name)
+        .alias("entity"),
         F.when(is_surname, "person").otherwise(F.col("kind")).alias("entity_type"),
     )

@@ -35,17 +35,21 @@ def forecast_week(articles: DataFrame, cutoff: date) -> DataFrame:
             total(F.when(day == ahead, count)).alias("actual_articles"),
         )
 
-    weekdays = daily_articles(recent).groupBy("source").agg(F.array(*map(on_weekday, range(7))).alias("week"))
+    weekdays = (
+        daily_articles(recent)
+        .groupBy("source")
+        .agg(F.array(*map(on_weekday, range(7))).alias("week"))
+    )
     history = F.sum("past").over(Window.partitionBy("source"))
     days = weekdays.select("source", F.inline("week")).withColumn("history", history)
     days = checkpointed(days.where(F.col("history") > 0))
 
-    common = days.groupBy("ahead").agg((F.sum("past") / F.sum("history")).alias("common_share"))
+    common_share = (F.sum("past") / F.sum("history")).alias("common_share")
+    seven_shares = days.groupBy("ahead").agg(common_share)
     own_weight = F.least("history", F.lit(_OWN_RHYTHM_LIMIT))
-    share = (own_weight * F.col("past") / F.col("history") + _COMMON_RHYTHM_WEIGHT * F.col("common_share")) / (
-        own_weight + _COMMON_RHYTHM_WEIGHT
-    )
-    return days.join(F.broadcast(common), "ahead").select(
+    trust = own_weight / (own_weight + _COMMON_RHYTHM_WEIGHT)
+    share = trust * F.col("past") / F.col("history") + (1 - trust) * F.col("common_share")
+    return days.join(F.broadcast(seven_shares), "ahead").select(
         "source",
         F.date_add(F.lit(cutoff), "ahead").alias("forecast_day"),
         (F.col("history") / HISTORY_WEEKS * share).alias("forecast_articles"),
@@ -56,5 +60,8 @@ def forecast_week(articles: DataFrame, cutoff: date) -> DataFrame:
 
 def squared_errors(forecast: DataFrame) -> tuple[float, float]:
     """The summed squared error of the forecast, and that of simply repeating the week before."""
-    errors = [total((F.col(name) - F.col("actual_articles")) ** 2) for name in ("forecast_articles", "week_before")]
+    errors = [
+        total((F.col(name) - F.col("actual_articles")) ** 2)
+        for name in ("forecast_articles", "week_before")
+    ]
     return tuple(forecast.agg(*errors).first())

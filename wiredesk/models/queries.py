@@ -14,11 +14,15 @@ logger = logging.getLogger(__name__)
 CUTOFF = datetime(2025, 4, 21)
 
 
-def headline_category_model(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
+def headline_category_model(
+    spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF
+) -> DataFrame:
     """Learn news categories from editors' labels, and give one to every headline."""
     labels, articles = read_tables(spark, data_dir, "headline_labels", "news_articles")
     location = child(scratch_folder(spark, "models"), "category")
-    return classifier.categorise(articles, classifier.learn_label(labels, "category", cutoff, location))
+    return classifier.categorise(
+        articles, classifier.learn_label(labels, "category", cutoff, location)
+    )
 
 
 def headline_tone_model(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
@@ -38,14 +42,21 @@ def headline_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     return entities.daily_mentions(read_table(spark, data_dir, "news_articles"))
 
 
-def source_volume_forecast(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
+def source_volume_forecast(
+    spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF
+) -> DataFrame:
     """Each source's forecast for the week from the cutoff, beside what really came."""
     week = forecast.forecast_week(read_table(spark, data_dir, "news_articles"), cutoff.date())
-    logger.info("forecast: squared error %.0f, against %.0f for repeating last week", *forecast.squared_errors(week))
+    logger.info(
+        "forecast: squared error %.0f, against %.0f for repeating last week",
+        *forecast.squared_errors(week),
+    )
     return week.drop("week_before")
 
 
-def headline_staying_power(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
+def headline_staying_power(
+    spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF
+) -> DataFrame:
     """The chance that each new article stays on the lists, beside whether it did."""
     chances = staying.staying_chances(read_table(spark, data_dir, "news_articles"), cutoff)
     logger.info("staying power: area under the ROC curve %.3f", staying.ranking_quality(chances))

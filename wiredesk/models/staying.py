@@ -28,27 +28,27 @@ def staying_chances(articles: DataFrame, cutoff: datetime) -> DataFrame:
     The chance comes from a logistic regression on the words, source, hour and weekday of the first
     rows of the earlier urls. With no earlier url it is one half.
     """
-    firsts = checkpointed(_first_rows(articles))
+    hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=1 << 16, binary=True)
+    firsts = checkpointed(hashing.transform(_first_rows(articles)).drop("traits"))
     is_earlier = F.col("publishedat") < instant(cutoff)
     earlier, later = firsts.where(is_earlier), firsts.where(~is_earlier)
     size = earlier.count()
     if size == 0:
         return later.select("url", "stayed", F.lit(0.5).alias("stay_chance"))
 
-    hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=1 << 16, binary=True)
     regression = LogisticRegression(
         family="binomial", regParam=_PENALTY_ROWS / size, standardization=False, maxIter=20
     )
-    examples = hashing.transform(earlier).withColumn("label", F.col("stayed").cast("double"))
+    examples = earlier.withColumn("label", F.col("stayed").cast("double"))
     # A saved model has shed its training summary, which holds the session and may not serialise.
     location = child(scratch_folder(articles.sparkSession, "models"), "staying")
     regression.fit(examples).save(location)
-    scored = LogisticRegressionModel.load(location).transform(hashing.transform(later))
+    scored = LogisticRegressionModel.load(location).transform(later)
     return scored.select("url", "stayed", vector_to_array("probability")[1].alias("stay_chance"))
 
 
 def ranking_quality(chances: DataFrame) -> float:
-    """How often a url that stayed has a higher chance than one that did not (area under the ROC)."""
+    """How often a url that stayed has a higher chance than one that did not (the ROC area)."""
     labelled = chances.withColumn("label", F.col("stayed").cast("double"))
     return BinaryClassificationEvaluator(rawPredictionCol="stay_chance").evaluate(labelled)
 
@@ -56,7 +56,15 @@ def ranking_quality(chances: DataFrame) -> float:
 def _first_rows(articles: DataFrame) -> DataFrame:
     first = F.min(F.struct("publishedat", "title", *nulls_last("source"))).alias("first")
     urls = articles.dropna(subset=["url", "title", "publishedat"]).groupBy("url")
-    firsts = urls.agg(first, (F.count("*") >= STAYED_ROWS).alias("stayed")).select("url", "stayed", "first.*")
-    context = {"source": F.col("source"), "hour": F.hour("publishedat"), "weekday": F.weekday("publishedat")}
+    firsts = urls.agg(first, (F.count("*") >= STAYED_ROWS).alias("stayed")).select(
+        "url", "stayed", "first.*"
+    )
+    context = {
+        "source": F.col("source"),
+        "hour": F.hour("publishedat"),
+        "weekday": F.weekday("publishedat"),
+    }
     tags = F.array(*(F.concat_ws("=", F.lit(name), value) for name, value in context.items()))
-    return firsts.select("url", "stayed", "publishedat", F.concat(distinct_words("title"), tags).alias("traits"))
+    return firsts.select(
+        "url", "stayed", "publishedat", F.concat(distinct_words("title"), tags).alias("traits")
+    )

@@ -7,15 +7,16 @@ vocabulary limit, is factored outside Spark.
 """
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, Normalizer
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wiredesk.functions.text import distinct_words
-from wiredesk.functions.values import total
 from wiredesk.operators.reuse import checkpointed, with_costly_column
 
 _VOCABULARY_SIZE = 1_000
@@ -29,33 +30,37 @@ _SEED = 7
 
 
 def find_topics(articles: DataFrame, topics: int = 20, marking_words: int = 5) -> DataFrame:
-    """Give each distinct title that has a word its `topic_id`, and the `topic_words` that mark it."""
-    worded = with_costly_column(articles.select("title").distinct(), "words", distinct_words("title"))
+    """Give each distinct title with a word its `topic_id`, and the `topic_words` that mark it."""
+    worded = with_costly_column(
+        articles.select("title").distinct(), "words", distinct_words("title")
+    )
     titles = checkpointed(worded.where(F.size("words") > 0))
-    size = titles.count()
-    if size < 2:
-        assigned = titles.withColumn("topic_id", F.lit(0))
+    placed = checkpointed(_place_titles(titles, _place_words(titles)))
+    position = F.xxhash64(vector_to_array("position"))
+    if placed.agg(F.min(position) < F.max(position)).first()[0]:
+        k_means = KMeans(
+            k=topics, featuresCol="position", predictionCol="topic_id", maxIter=10, seed=_SEED
+        )
+        assigned = checkpointed(k_means.fit(placed).transform(placed).drop("position"))
     else:
-        placed = checkpointed(_place_titles(titles, _place_words(titles, size)))
-        k_means = KMeans(k=topics, featuresCol="position", predictionCol="topic_id", maxIter=10, seed=_SEED)
-        assigned = k_means.fit(placed).transform(placed)
-    marks = _marking_words(assigned, marking_words)
-    return assigned.join(F.broadcast(marks), "topic_id").select("title", "topic_id", "topic_words")
+        assigned = placed.withColumn("topic_id", F.lit(0))
+    one_per_topic = F.broadcast(_marking_words(assigned, marking_words))
+    return assigned.join(one_per_topic, "topic_id").select("title", "topic_id", "topic_words")
 
 
-def _place_words(titles: DataFrame, size: int) -> DataFrame:
-    """A `position` for each `word` of the vocabulary, in whole numbers so that sums are exact."""
+def _place_words(titles: DataFrame) -> dict[str, np.ndarray]:
+    """A position for each word of the vocabulary."""
+    size = titles.count()
     counts = titles.select(F.explode("words").alias("word")).groupBy("word").count()
     telling = counts.where(F.col("count").between(_RAREST_SHARE * size, _COMMONEST_SHARE * size))
     vocabulary = dict(telling.orderBy(F.desc("count"), "word").limit(_VOCABULARY_SIZE).collect())
-
-    positions = []
-    if vocabulary:
-        vectorizer = CountVectorizerModel.from_vocabulary(list(vocabulary), "words", "present")
-        correlation = Correlation.corr(vectorizer.transform(titles), "present").first()[0].toArray()
-        shares = np.array(list(vocabulary.values())) / size
-        positions = (_main_axes(correlation, shares) * 1e6).astype(int).tolist()
-    return titles.sparkSession.createDataFrame(list(zip(vocabulary, positions)), "word STRING, position ARRAY<BIGINT>")
+    if not vocabulary:
+        return {}
+    vectorizer = CountVectorizerModel.from_vocabulary(list(vocabulary), "words", "present")
+    correlation = Correlation.corr(vectorizer.transform(titles), "present").first()[0].toArray()
+    return dict(
+        zip(vocabulary, _main_axes(correlation, np.array(list(vocabulary.values())) / size))
+    )
 
 
 def _main_axes(correlation: np.ndarray, shares: np.ndarray) -> np.ndarray:
@@ -69,23 +74,41 @@ def _main_axes(correlation: np.ndarray, shares: np.ndarray) -> np.ndarray:
     return axes[:, -_DIMENSIONS:] * strengths[-_DIMENSIONS:].clip(min=0)
 
 
-def _place_titles(titles: DataFrame, word_positions: DataFrame) -> DataFrame:
-    sums = F.array(*(total(F.get("position", axis)) for axis in range(_DIMENSIONS)))
-    summed = (
-        titles.withColumn("word", F.explode("words"))
-        .join(F.broadcast(word_positions), "word", "left")
-        .groupBy("title")
-        .agg(array_to_vector(sums.cast("array<double>")).alias("sum"))
-    )
-    placed = Normalizer(inputCol="sum", outputCol="position").transform(summed)
-    return placed.select("title", "position", distinct_words("title").alias("words"))
+def _place_titles(titles: DataFrame, word_positions: dict[str, np.ndarray]) -> DataFrame:
+    """Add `position`, the direction of the sum of the title's words. Unknown words add nothing."""
+    vocabulary = list(word_positions)
+    positions = np.array(list(word_positions.values()) or [[0.0]])
+    positions = np.vstack([np.zeros_like(positions[0]), positions])
+
+    @F.arrow_udf("array<double>")
+    def direction(words: pa.Array) -> pa.Array:
+        rows = (
+            pc.index_in(words.flatten(), pa.array(vocabulary, "string")).fill_null(-1).to_numpy()
+            + 1
+        )
+        starts = words.offsets.to_numpy()[:-1]
+        sums = np.add.reduceat(positions[rows], starts - starts[:1])
+        units = sums / np.linalg.norm(sums, axis=1, keepdims=True).clip(min=1e-12)
+        return pa.FixedSizeListArray.from_arrays(units.ravel(), units.shape[1]).cast(
+            pa.list_(pa.float64())
+        )
+
+    return titles.withColumn("position", array_to_vector(direction("words")))
 
 
 def _marking_words(assigned: DataFrame, how_many: int) -> DataFrame:
     """One row per topic, with the words that are both frequent in it and mostly found in it."""
-    counts = assigned.select("topic_id", F.explode("words").alias("word")).groupBy("topic_id", "word").count()
+    counts = (
+        assigned.select("topic_id", F.explode("words").alias("word"))
+        .groupBy("topic_id", "word")
+        .count()
+    )
     weight = F.col("count") * (F.col("count") / F.sum("count").over(Window.partitionBy("word")))
     place = F.row_number().over(Window.partitionBy("topic_id").orderBy(F.desc("weight"), "word"))
-    best = counts.withColumn("weight", weight).withColumn("place", place).where(F.col("place") <= how_many)
+    best = (
+        counts.withColumn("weight", weight)
+        .withColumn("place", place)
+        .where(F.col("place") <= how_many)
+    )
     in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
     return best.groupBy("topic_id").agg(F.array_join(in_order, " ").alias("topic_words"))

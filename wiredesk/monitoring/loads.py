@@ -5,10 +5,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wiredesk.functions.times import seconds_between, utc_time
 from wiredesk.functions.values import lenient_integer, total
 from wiredesk.operators.messages import sent_urls
 from wiredesk.operators.polls import polled_articles
-from wiredesk.operators.records import loadable_records
+from wiredesk.operators.records import judge_records, loadable_records
+from wiredesk.operators.reuse import checkpointed, with_costly_column
+from wiredesk.operators.skew import with_group_totals
 from wiredesk.sources.stage import Stage
 from wiredesk.sources.warehouse import LOADED_TABLES
 
@@ -42,7 +45,9 @@ def backlog(stage: Stage, ledger: DataFrame) -> DataFrame:
     history = (
         due.unionByName(ledger, allowMissingColumns=True)
         .groupBy("target_table", "file_path")
-        .agg(F.count_distinct("loaded_at").alias("loads"), F.max("loaded_at").alias("last_loaded_at"))
+        .agg(
+            F.count_distinct("loaded_at").alias("loads"), F.max("loaded_at").alias("last_loaded_at")
+        )
     )
     state = (
         F.when(F.col("loads") == 0, "pending")
@@ -51,12 +56,57 @@ def backlog(stage: Stage, ledger: DataFrame) -> DataFrame:
         .otherwise("loaded")
     )
     return history.join(files.select("file_path", "size_bytes"), "file_path", "left").select(
-        "target_table", "file_path", state.alias("file_state"), "loads", "last_loaded_at", "size_bytes"
+        "target_table",
+        "file_path",
+        state.alias("file_state"),
+        "loads",
+        "last_loaded_at",
+        "size_bytes",
     )
 
 
-def reconcile_hops(responses: DataFrame, messages: DataFrame, stage: Stage, articles: DataFrame) -> DataFrame:
-    """Per url: how often it occurs in the feed, topic, stage and table, and the last hop it reached.
+def repeated_files(stage: Stage) -> DataFrame:
+    """The files whose content was staged before under another path, and the rows they would double.
+
+    Loads go by path, so such a file loads again. Files that load no row are left out.
+    """
+    files = checkpointed(stage.listing().where("matches_pattern"))
+    first = F.min, F.struct("modified_at", "file_path")
+    repeats = checkpointed(
+        with_group_totals(files, "content_md5", ["file_path"], first=first)
+        .select("file_path", F.col("first.file_path").alias("first_path"))
+        .where(F.col("file_path") != F.col("first_path"))
+    )
+    originals = files.join(repeats, "file_path", "anti").select("file_path")
+    loaded = loadable_records(stage.scan(skipped=originals)).groupBy("file_path")
+    return repeats.join(loaded.agg(F.count("*").alias("doubled_rows")), "file_path")
+
+
+def zone_shifts(stage: Stage) -> DataFrame:
+    """Per source that writes local times: how far the load, which drops zones, moves them from UTC.
+
+    `shifted` counts its timed records with an offset, and `wrong_day` those that thereby fall on
+    another calendar day than in UTC.
+    """
+    timed = judge_records(stage.scan()).dropna(subset="published_time")
+    loaded, utc = F.col("published_time"), F.col("utc")
+    return (
+        with_costly_column(timed, "utc", utc_time(F.col("publishedat")))
+        .groupBy("source")
+        .agg(
+            F.count("*").alias("records"),
+            F.count_if(loaded != utc).alias("shifted"),
+            F.count_if(F.to_date(loaded) != F.to_date(utc)).alias("wrong_day"),
+            F.max(F.abs(seconds_between(utc, loaded))).alias("largest_shift_s"),
+        )
+        .where(F.col("shifted") > 0)
+    )
+
+
+def reconcile_hops(
+    responses: DataFrame, messages: DataFrame, stage: Stage, articles: DataFrame
+) -> DataFrame:
+    """Per url: how often it occurs in feed, topic, stage and table, and the last hop it reached.
 
     The hops are stacked and counted in one aggregation, which needs one shuffle and no join.
     """
@@ -67,7 +117,8 @@ def reconcile_hops(responses: DataFrame, messages: DataFrame, stage: Stage, arti
         "table": articles,
     }
     sightings = reduce(
-        DataFrame.unionAll, (rows.select("url", F.lit(hop).alias("hop")) for hop, rows in hops.items())
+        DataFrame.unionAll,
+        (rows.select("url", F.lit(hop).alias("hop")) for hop, rows in hops.items()),
     )
     counts = (
         sightings.where(F.col("url").isNotNull())

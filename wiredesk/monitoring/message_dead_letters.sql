@@ -8,7 +8,8 @@ WITH stripped AS (
     SELECT *,
     CASE WHEN regexp_full_match(
         shown, '\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):\d\d(:[0-5]\d(\.\d+)?)?(Z|[+-]\d\d:\d\d)?)?'
-    ) THEN try_cast(regexp_replace(shown, '(Z|[+-]\d\d:\d\d)$', '') AS TIMESTAMP) END AS valid_time
+    ) THEN try_cast(regexp_replace(shown, '(Z|[+-]\d\d:\d\d)$', '') AS TIMESTAMP)
+    END AS valid_time
     FROM stripped
 )
 SELECT msg_partition, msg_offset, sent_at, coalesce(octet_length(msg_value), 0) AS value_bytes,

@@ -51,7 +51,9 @@ def outages(responses: DataFrame, longest_pause: timedelta = LONGEST_PAUSE) -> D
         )
     )
     keys, order = ["feed_id"], ["polled_at"]
-    placed = along(cut_into_slices(moments, keys, order), keys, order, last_good_at=before(F.max, "good_at"))
+    placed = along(
+        cut_into_slices(moments, keys, order), keys, order, last_good_at=before(F.max, "good_at")
+    )
     stretches = placed.groupBy("feed_id", "last_good_at").agg(
         F.max("good_at").alias("next_good_at"), F.sum("failed").alias("failed_polls")
     )
@@ -77,7 +79,12 @@ def novelty(responses: DataFrame) -> DataFrame:
     firsts = (
         listings.groupingSets([["url", "feed_id"], ["url"]], "url", "feed_id")
         .agg(F.min("poll").alias("first"), F.grouping("feed_id").cast("int").alias("new_overall"))
-        .select("first.poll_id", "first.feed_id", "new_overall", (1 - F.col("new_overall")).alias("new_to_feed"))
+        .select(
+            "first.poll_id",
+            "first.feed_id",
+            "new_overall",
+            (1 - F.col("new_overall")).alias("new_to_feed"),
+        )
     )
     counts = ("urls", "carried_over", "new_to_feed", "new_overall")
     return (
@@ -87,12 +94,30 @@ def novelty(responses: DataFrame) -> DataFrame:
     )
 
 
+def feed_yield(responses: DataFrame) -> DataFrame:
+    """Per feed: how many good polls brought nothing new, and how many brought only new urls.
+
+    Many `idle_polls` mean that the feed could be polled less often. `all_new_polls`, the first one
+    included, share no url with any before them, so articles may have come and gone unseen.
+    """
+    new = F.col("new_to_feed")
+    return novelty(responses).groupBy("feed_id").agg(
+        F.count("*").alias("good_polls"),
+        F.count_if(new == 0).alias("idle_polls"),
+        F.count_if((new > 0) & (new == F.col("urls"))).alias("all_new_polls"),
+        F.sum(new).alias("articles"),
+        F.sum("new_overall").alias("found_first"),
+    )
+
+
 def list_spells(responses: DataFrame) -> DataFrame:
     """One row per run of a feed's consecutive good polls that list a url, with its best rank.
 
     Failed polls and pauses do not end a spell; a good poll without the url does.
     """
-    listed = good_polls(responses).select("feed_id", *_POLL_ORDER, F.col("articles.url").alias("urls"))
+    listed = good_polls(responses).select(
+        "feed_id", *_POLL_ORDER, F.col("articles.url").alias("urls")
+    )
     polls = along(
         cut_into_slices(listed, ["feed_id"], _POLL_ORDER),
         ["feed_id"],

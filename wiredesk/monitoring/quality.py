@@ -4,8 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wiredesk.functions.times import wall_clock
-from wiredesk.functions.values import total
+from wiredesk.functions.urls import canonical_url
+from wiredesk.functions.values import strip_padding, total
 from wiredesk.operators.articles import count_copies, with_source_details
+from wiredesk.operators.reuse import checkpointed
+from wiredesk.operators.skew import join_per_key
 from wiredesk.sources.extract import extract_articles
 
 # The ways in which two rows with the same url can agree, each with the fields that must be equal.
@@ -48,7 +51,9 @@ def match_audit(lines: DataFrame, articles: DataFrame) -> DataFrame:
     sides = sides.unionAll(articles.select("url", F.lit(False)))
     extract_rows, table_rows = F.count_if("in_extract"), F.count_if(~F.col("in_extract"))
     found_in = (
-        F.when(table_rows == 0, "extract_only").when(extract_rows == 0, "table_only").otherwise("both")
+        F.when(table_rows == 0, "extract_only")
+        .when(extract_rows == 0, "table_only")
+        .otherwise("both")
     )
     return sides.groupBy("url").agg(
         extract_rows.alias("extract_rows"),
@@ -58,35 +63,64 @@ def match_audit(lines: DataFrame, articles: DataFrame) -> DataFrame:
     )
 
 
+def near_misses(lines: DataFrame, articles: DataFrame) -> DataFrame:
+    """The extract's urls that the report drops although the table has them in another spelling.
+
+    `table_url` is the smallest such spelling, and `table_rows` counts the rows of all of them.
+    """
+    wanted = extract_articles(lines).groupBy("url").agg(F.count("*").alias("extract_rows"))
+    stored = checkpointed(articles.groupBy("url").count())
+    address = canonical_url(strip_padding(F.col("url"))).alias("address")
+    spellings = stored.groupBy(address).agg(
+        F.min("url").alias("table_url"), F.sum("count").alias("table_rows")
+    )
+    missed = checkpointed(wanted.join(stored, "url", "anti").select("*", address))
+    return (
+        join_per_key(missed, spellings, "address", ["url"])
+        .drop("address")
+        .dropna(subset="table_url")
+    )
+
+
 def field_conflicts(lines: DataFrame, articles: DataFrame) -> DataFrame:
     """Per table-side source: the pairs of rows with equal non-null url, and how many disagree.
 
     The pairs are counted, never made. Those that agree in some fields number the product of the two
     sides' counts for each value of these fields, and the rest conflict.
     """
-    extract = extract_articles(lines).withColumn("publishedat", wall_clock(F.col("publishedat")))
-    extract_counts = _agreement_values(extract).groupBy("agreed").agg(F.sum("copies").alias("lines"))
-    table_counts = _agreement_values(articles).groupBy("agreed", "source").agg(F.sum("copies").alias("rows"))
+    timed = extract_articles(lines).withColumn("publishedat", wall_clock(F.col("publishedat")))
+    extract = checkpointed(count_copies(timed.where(F.col("url").isNotNull())))
+    table = count_copies(articles).join(extract.select("url"), "url", "semi")
+    extract_counts = (
+        _agreement_values(extract).groupBy("agreed").agg(F.sum("copies").alias("lines"))
+    )
+    table_counts = (
+        _agreement_values(table).groupBy("agreed", "source").agg(F.sum("copies").alias("rows"))
+    )
 
     def agreeing(kind: str) -> Column:
         return total(F.when(F.col("agreed.kind") == kind, F.col("lines") * F.col("rows")))
 
     conflicts = [
-        (agreeing("url") - agreeing(kind)).alias(f"{kind}_conflicts") for kind in _AGREEMENTS if kind != "url"
+        (agreeing("url") - agreeing(kind)).alias(f"{kind}_conflicts")
+        for kind in _AGREEMENTS
+        if kind != "url"
     ]
     matched = table_counts.join(extract_counts, "agreed")
     return matched.groupBy("source").agg(agreeing("url").alias("pairs"), *conflicts)
 
 
-def _agreement_values(rows: DataFrame) -> DataFrame:
+def _agreement_values(counted: DataFrame) -> DataFrame:
     """For each distinct row and kind of agreement, the value that a partner has to share."""
     values = [
         F.struct(
             F.lit(kind).alias("kind"),
             "url",
-            *(F.when(F.lit(name in fields), F.col(name)).alias(name) for name in _AGREEMENTS["any"]),
+            *(
+                F.when(F.lit(name in fields), F.col(name)).alias(name)
+                for name in _AGREEMENTS["any"]
+            ),
         )
         for kind, fields in _AGREEMENTS.items()
     ]
-    counted = count_copies(rows.where(F.col("url").isNotNull()))
     return counted.select("source", "copies", F.explode(F.array(*values)).alias("agreed"))

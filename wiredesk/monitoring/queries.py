@@ -23,6 +23,11 @@ def poll_novelty(spark: SparkSession, data_dir: str) -> DataFrame:
     return polls.novelty(read_table(spark, data_dir, "feed_responses"))
 
 
+def feed_poll_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which feeds are polled more often than they change, and which too seldom."""
+    return polls.feed_yield(read_table(spark, data_dir, "feed_responses"))
+
+
 def headline_list_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each article stayed on a feed's list, and how high it climbed."""
     return polls.list_spells(read_table(spark, data_dir, "feed_responses"))
@@ -31,7 +36,9 @@ def headline_list_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the faulty messages with their bytes, and list them with the reason."""
     faulty = topic.faulty_messages(read_table(spark, data_dir, "topic_messages"))
-    return written(faulty, child(scratch_folder(spark, "dead-letters"), "quarantine")).drop("msg_value")
+    return written(
+        faulty, child(scratch_folder(spark, "dead-letters"), "quarantine")
+    ).drop("msg_value")
 
 
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +71,16 @@ def load_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.backlog(read_stage(spark, data_dir), read_table(spark, data_dir, "load_ledger"))
 
 
+def stage_repeated_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files staged again under a new path, and the rows that loading them would double."""
+    return loads.repeated_files(read_stage(spark, data_dir))
+
+
+def load_zone_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sources whose times the load moves by dropping their zone."""
+    return loads.zone_shifts(read_stage(spark, data_dir))
+
+
 def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every url traced through feed, topic, stage and table."""
     responses, messages, articles = read_tables(
@@ -74,7 +91,9 @@ def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def news_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The news table's repeats, missing values and time range, by source."""
-    return quality.source_profile(*read_tables(spark, data_dir, "news_articles", "source_directory"))
+    return quality.source_profile(
+        *read_tables(spark, data_dir, "news_articles", "source_directory")
+    )
 
 
 def report_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +101,11 @@ def report_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.match_audit(*read_tables(spark, data_dir, "extract_lines", "news_articles"))
 
 
+def report_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract urls that miss the report only because the table spells them differently."""
+    return quality.near_misses(*read_tables(spark, data_dir, "extract_lines", "news_articles"))
+
+
 def report_field_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source: how often extract and table disagree on title, source or time."""
     return quality.field_conflicts(*read_tables(spark, data_dir, "extract_lines", "news_articles"))

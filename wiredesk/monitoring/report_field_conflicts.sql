@@ -3,7 +3,8 @@ WITH timed AS (
     SELECT *,
     CASE WHEN regexp_full_match(
         shown, '\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):\d\d(:[0-5]\d(\.\d+)?)?(Z|[+-]\d\d:\d\d)?)?'
-    ) THEN try_cast(regexp_replace(shown, '(Z|[+-]\d\d:\d\d)$', '') AS TIMESTAMP) END AS publishedat
+    ) THEN try_cast(regexp_replace(shown, '(Z|[+-]\d\d:\d\d)$', '') AS TIMESTAMP)
+    END AS publishedat
     FROM extract_articles
 ), pairs AS (
     SELECT y.source,

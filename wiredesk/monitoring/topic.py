@@ -23,7 +23,9 @@ def faulty_messages(messages: DataFrame) -> DataFrame:
     `reason` is the first that applies of `empty`, `not_json`, `not_object`, `no_url`, `bad_time`.
     """
     size = F.coalesce(F.octet_length("msg_value"), F.lit(0)).cast("long")
-    url, time = (null_if_token(strip_padding(F.col("article")[key])) for key in ("url", "publishedAt"))
+    url, time = (
+        null_if_token(strip_padding(F.col("article")[key])) for key in ("url", "publishedAt")
+    )
     unreadable = F.when(is_json(utf8_text(F.col("msg_value"))), "not_object").otherwise("not_json")
     reason = (
         F.when(size == 0, "empty")
@@ -38,20 +40,22 @@ def faulty_messages(messages: DataFrame) -> DataFrame:
 
 
 def field_usage(messages: DataFrame) -> DataFrame:
-    """Per day, top-level key and JSON type: how often it was sent, and whether it is as declared."""
+    """Per day, top-level key and JSON type: how often it was sent, and if it is as declared."""
     members = messages.select("sent_at", F.inline(json_member_types(utf8_text(F.col("msg_value")))))
     value_type = F.col("value_type")
     json_type = F.when(value_type.isin("integer", "float"), "number").otherwise(value_type)
     declared = F.col("field_name").isin(*ARTICLE_KEYS) & F.col("json_type").isin("string", "null")
     return (
-        members.groupBy(F.to_date("sent_at").alias("sent_day"), "field_name", json_type.alias("json_type"))
+        members.groupBy(
+            F.to_date("sent_at").alias("sent_day"), "field_name", json_type.alias("json_type")
+        )
         .agg(F.count("*").alias("messages"), F.min("sent_at").alias("first_sent_at"))
         .withColumn("as_declared", declared)
     )
 
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
-    """The ranges of offsets missing between a partition's messages, with their neighbours' times."""
+    """The ranges of offsets missing within a partition, with their neighbours' times."""
     places = messages.select("msg_partition", "msg_offset", "sent_at", offset_block().alias(SLICE))
     previous = before(F.max, F.struct("msg_offset", "sent_at"))
     offset, lower = F.col("msg_offset"), F.col("previous.msg_offset")
@@ -91,13 +95,18 @@ def first_lag_by_source(messages: DataFrame) -> DataFrame:
 def daily_lag_quantiles(messages: DataFrame) -> DataFrame:
     """Per day: estimated quantiles of the articles' age when sent, from a mergeable summary."""
     percents = (50, 90, 99)
-    estimates = F.percentile_approx("lag", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
+    estimates = F.percentile_approx(
+        "lag", [percent / 100 for percent in percents], QUANTILE_ACCURACY
+    )
     return (
         _with_lag(decode_messages(messages))
         .groupBy(F.to_date("sent_at").alias("sent_day"))
         .agg(
             F.count("*").alias("messages"),
-            *(estimates[place].alias(f"p{percent}_lag_s") for place, percent in enumerate(percents)),
+            *(
+                estimates[place].alias(f"p{percent}_lag_s")
+                for place, percent in enumerate(percents)
+            ),
         )
     )
 

@@ -44,4 +44,6 @@ def count_copies(articles: DataFrame) -> DataFrame:
 
 def with_source_details(rows: DataFrame, directory: DataFrame, *details: str) -> DataFrame:
     """Add columns of the source directory by exact `source`; null where it is not listed."""
-    return join_dimension(rows, directory.select("source", *details), "source", "left", rows.columns)
+    return join_dimension(
+        rows, directory.select("source", *details), "source", "left", rows.columns
+    )

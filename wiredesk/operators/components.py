@@ -7,6 +7,7 @@ included, by a constant factor, and a component that has become one node takes n
 
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,15 +62,15 @@ def _merge_targets(links: DataFrame, step: int) -> DataFrame:
     def ranked(end: str) -> Column:
         return F.struct(F.xxhash64(end, F.lit(step)).alias("rank"), F.col(end).alias("node"))
 
-    ends = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(ranked("a"), ranked("b")).alias("best"))
+    ends = links.select(
+        F.explode(F.array("a", "b")).alias("node"), F.least(ranked("a"), ranked("b")).alias("best")
+    )
     return ends.groupBy("node").agg(F.min("best")["node"].alias("target"))
 
 
 def _resolve_remainder(links: DataFrame) -> DataFrame:
-    # Self-contained, so that executors need not have this package installed.
+    # Nested, and free of this package's names, so that executors need not have it installed.
     def union_find(batches):
-        import pyarrow as pa
-
         parent = {}
 
         def root(node):

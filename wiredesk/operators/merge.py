@@ -27,7 +27,9 @@ def lowercase_columns(table: DataFrame) -> DataFrame:
     return table.toDF(*names)
 
 
-def suffix_shared_columns(left: DataFrame, right: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+def suffix_shared_columns(
+    left: DataFrame, right: DataFrame, key: str
+) -> tuple[DataFrame, DataFrame]:
     """Rename the columns other than `key` that both tables have."""
     shared = (set(left.columns) & set(right.columns)) - {key}
     left, right = (

@@ -15,7 +15,9 @@ _FIELDS = ", ".join(f"{key} STRING" for key in ARTICLE_KEYS)
 
 def encoded_article() -> Column:
     """The message value for a row's article columns. Null fields are written, not left out."""
-    article = F.struct(*(F.col(name).alias(key) for name, key in zip(ARTICLE_COLUMNS, ARTICLE_KEYS)))
+    article = F.struct(
+        *(F.col(name).alias(key) for name, key in zip(ARTICLE_COLUMNS, ARTICLE_KEYS))
+    )
     return F.to_json(article, {"ignoreNullFields": "false"}).cast("binary")
 
 

@@ -9,6 +9,9 @@ and a task per block settles what flows within it, which saves most of the sweep
 import math
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,23 +51,23 @@ def page_rank(
     inflow = base = nodes.select("node", F.lit(1.0).alias("score"))
     mass = 0.0
     for sweep in count():
-        scores = written(_settle_blocks(inflow, inner, blocks, inner_steps), child(work, f"sweep-{sweep}"))
+        scores = written(
+            _settle_blocks(inflow, inner, blocks, inner_steps), child(work, f"sweep-{sweep}")
+        )
         # Scores only grow, so the growth of their sum is the whole change of this sweep.
         previous, mass = mass, scores.agg(F.sum("score")).first()[0]
         if blocks == 1 or mass - previous <= tolerance * mass:
-            return scores.select("node", (F.col("score") / F.lit(mass).cast("double")).alias("rank"))
+            return scores.select(
+                "node", (F.col("score") / F.lit(mass).cast("double")).alias("rank")
+            )
         crossing = outer.join(scores, F.col("src") == F.col("node"))
         arriving = crossing.select("dst", F.col("share") * F.col("score"))
         inflow = base.unionAll(arriving).groupBy("node").agg(F.sum("score").alias("score"))
 
 
 def _settle_blocks(inflow: DataFrame, inner: DataFrame, blocks: int, steps: int) -> DataFrame:
-    # Self-contained, so that executors need not have this package installed.
+    # Nested, and free of this package's names, so that executors need not have it installed.
     def settle(members, edges):
-        import numpy as np
-        import pyarrow as pa
-        import pyarrow.compute as pc
-
         src, dst = (pc.index_in(edges[end], members["node"]).to_numpy() for end in ("src", "dst"))
         share = edges["share"].to_numpy()
         score = given = members["score"].to_numpy()

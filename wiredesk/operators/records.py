@@ -70,7 +70,7 @@ def rejected_records(judged: DataFrame) -> DataFrame:
 
 
 def file_results(judged: DataFrame) -> DataFrame:
-    """Per file: records parsed, loaded and rejected, and the status `loaded`, `partial` or `failed`."""
+    """Per file: records parsed, loaded and rejected; its status `loaded`, `partial` or `failed`."""
     counts = judged.groupBy("file_path").agg(
         F.count_if("is_record").alias("rows_parsed"),
         F.count_if(_is_accepted()).alias("rows_loaded"),
@@ -81,7 +81,9 @@ def file_results(judged: DataFrame) -> DataFrame:
         .when(F.col("rows_loaded") == 0, "failed")
         .otherwise("partial")
     )
-    return counts.select("file_path", status.alias("status"), "rows_parsed", "rows_loaded", "errors")
+    return counts.select(
+        "file_path", status.alias("status"), "rows_parsed", "rows_loaded", "errors"
+    )
 
 
 def load_totals(results: DataFrame) -> DataFrame:

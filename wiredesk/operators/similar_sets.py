@@ -4,12 +4,20 @@ Two sets are alike if their Jaccard similarity reaches a threshold. Candidates c
 filtering (Wang, Li and Feng, "Can we beat the prefix filtering?", 2012): with words ordered from
 rare to common, alike sets share two of their first few words, and so meet in a *block*.
 
-Nearly all blocks are tiny, and their members are compared directly. A crowded block is never
-expanded into its pairs. The result is therefore not every link but enough of them to connect
-exactly the sets that all links would connect.
+Nearly all blocks are tiny, and their members are compared directly. A *crowd*, a block above a
+fixed size, is not expanded into its pairs:
+
+1. Every member is compared with one pivot. Those that link to it are connected through it and need
+   not meet each other. This settles the usual crowd, one text in many variants.
+2. If few *outsiders* remain, they are compared with the whole crowd, in tiles.
+3. If many remain, the short sets are connected through the subsets that they share, which takes
+   linear time. Only outsiders too long for that are still compared in tiles.
+
+The result is therefore not every link, but enough to connect exactly what all links would connect.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 from fractions import Fraction
@@ -27,7 +35,7 @@ from wiredesk.operators.skew import balanced_join, with_group_totals
 _RANKED_WORDS = 200_000
 # Sets of this size and above are blocked by single words, as they have too many pairs of words.
 _HUGE_SET = 100
-# A set is *short* if it has at most this many subsets that are large enough to be alike to it.
+# A set is *short* if at most this many of its subsets are large enough to be alike to it.
 _SUBSETS_OF_SHORT_SET = 1_200
 
 
@@ -42,101 +50,109 @@ class SetLinker:
 
     threshold: Fraction
     reach: timedelta
-    crowded_above: int = 200
+    crowded_above: int = 100
 
     def links(self, sets: DataFrame) -> DataFrame:
         """Links (`a`, `b`) between nodes. `sets` is read several times, so checkpoint it."""
-        profiles = checkpointed(_profiles(sets))
-        members = _in_bands(profiles.withColumn("block", F.explode(self._blocks())).drop("tokens"))
-        members = members.withColumn("block", F.xxhash64("block", "band"))
-        sizes = members.groupBy("block").count()
-        crowded = checkpointed(sizes.where(F.col("count") > self.crowded_above).select("block"))
+        profiles = checkpointed(_profiles(sets).withColumn("prefixes", self._prefixes()))
+        members = _in_bands(profiles.withColumn("prefix", F.explode("prefixes")))
+        members = members.select(F.xxhash64("prefix", "band").alias("block"), "x")
+        crowded = _keys_above(members, "block", self.crowded_above)
         if crowded.isEmpty():
             return self._verified(self._pairs_in_small_blocks(members), sets)
+        small = self._pairs_in_small_blocks(members.join(crowded, "block", "anti"))
+        crowds = checkpointed(members.join(crowded, "block", "semi"))
+        return self._verified(small, sets).unionAll(self._links_in_crowds(crowds, profiles, sets))
 
-        in_crowds = checkpointed(members.join(crowded, "block", "semi"))
-        candidates = (
-            self._pairs_in_small_blocks(members.join(crowded, "block", "anti"))
-            .unionAll(self._stars_of_short_sets(profiles.join(in_crowds, "node", "semi")))
-            .unionAll(self._pairs_of_long_sets(in_crowds, sets))
-        )
-        return self._verified(candidates, sets)
-
-    def _spare(self, size: Column) -> Column:
-        """How many of a set's words a set that is alike to it may lack."""
-        spare = 1 - self.threshold
-        return F.floor(size * spare.numerator / spare.denominator).cast("int")
-
-    def _largest_short_set(self) -> int:
-        def is_short(size: int) -> bool:
-            spare = math.floor(size * (1 - self.threshold))
-            subsets = sum(math.comb(size, dropped) for dropped in range(spare + 1))
-            return size < _HUGE_SET and subsets <= _SUBSETS_OF_SHORT_SET
-
-        return max(takewhile(is_short, count(1)))
-
-    def _blocks(self) -> Column:
+    def _prefixes(self) -> Column:
         size, spare = F.col("size"), self._spare(F.col("size"))
-        pairs = F.flatten(
-            F.transform(
-                F.slice("tokens", 1, spare + 2),
-                lambda second, place: F.transform(
-                    F.slice("tokens", 1, place), lambda first: F.xxhash64(first, second)
-                ),
-            )
+        pairs = F.transform(
+            F.slice("tokens", 1, spare + 2),
+            lambda second, place: F.transform(
+                F.slice("tokens", 1, place), lambda first: F.xxhash64(first, second)
+            ),
         )
         by_single_words = (size == 1) | (size >= math.floor(_HUGE_SET * self.threshold))
         return F.concat(
-            F.when(size < _HUGE_SET, pairs).otherwise(F.array()),
+            F.when(size < _HUGE_SET, F.flatten(pairs)).otherwise(F.array()),
             F.when(by_single_words, F.slice("tokens", 1, spare + 1)).otherwise(F.array()),
         )
 
-    def _in_reach(self) -> Column:
-        reach = span(self.reach)
-        return (F.col("x.first") <= F.col("y.last") + reach) & (F.col("y.first") <= F.col("x.last") + reach)
-
-    def _plausible(self, pairs: DataFrame) -> DataFrame:
-        """Keep the pairs of members `x` and `y` that are close in time and could be alike."""
-        # Each bit in which the sketches differ is a word that only one of the sets has.
-        differing = F.bit_count(F.col("x.sketch").bitwiseXOR(F.col("y.sketch")))
-        allowed = (1 - self.threshold) / (1 + self.threshold)
-        sizes = F.col("x.size") + F.col("y.size")
-        close = pairs.where((differing * allowed.denominator <= sizes * allowed.numerator) & self._in_reach())
-        return close.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
-
     def _pairs_in_small_blocks(self, members: DataFrame) -> DataFrame:
-        pairs = _packed(members.where("at_home"), "x").join(_packed(members, "y").hint("merge"), "block")
-        return self._plausible(pairs.where(~F.col("y.at_home") | (F.col("x.node") < F.col("y.node"))))
+        partners = members.withColumnRenamed("x", "y").hint("merge")
+        pairs = members.where("x.at_home").join(partners, "block")
+        once = ~F.col("y.at_home") | (F.col("x.node") < F.col("y.node"))
+        return self._plausible(pairs.where(once))
+
+    def _links_in_crowds(
+        self, crowds: DataFrame, profiles: DataFrame, sets: DataFrame
+    ) -> DataFrame:
+        # The pivot is the earliest member at home, so a guest out of its reach reaches nobody here.
+        earliest = F.min, F.when(F.col("x.at_home"), F.col("x"))
+        pivoted = with_group_totals(crowds, "block", ["x.node"], y=earliest)
+        pivoted = checkpointed(pivoted.where(self._in_reach() & (F.col("x") != F.col("y"))))
+        spokes = checkpointed(self._verified(self._plausible(pivoted), sets))
+
+        linked = (F.col("x.node") == F.col("a")) & (F.col("y.node") == F.col("b"))
+        outsiders = checkpointed(pivoted.join(spokes, linked, "anti").select("block", "x"))
+        mixed = _keys_above(outsiders, "block", self.crowded_above)
+        everyone = pivoted.select("block", F.col("x").alias("y"))
+
+        few = balanced_join(outsiders.join(mixed, "block", "anti"), everyone, "block")
+        candidates = self._plausible(few)
+        if not mixed.isEmpty():
+            in_mixed = everyone.join(mixed, "block", "semi")
+            short = profiles.join(in_mixed.select("y.node"), "node", "semi")
+            long = self._pairs_of_long_sets(outsiders.join(mixed, "block", "semi"), in_mixed)
+            candidates = candidates.unionAll(self._stars_of_short_sets(short)).unionAll(long)
+        return spokes.unionAll(self._verified(candidates, sets))
+
+    def _pairs_of_long_sets(self, outsiders: DataFrame, everyone: DataFrame) -> DataFrame:
+        largest = self._largest_short_set()
+        smallest_partner = math.ceil((largest + 1) * self.threshold)
+        pairs = balanced_join(
+            outsiders.where(F.col("x.size") >= smallest_partner),
+            everyone.where(F.col("y.size") >= smallest_partner),
+            "block",
+        )
+        return self._plausible(pairs.where(F.greatest("x.size", "y.size") > largest))
 
     def _stars_of_short_sets(self, profiles: DataFrame) -> DataFrame:
-        """Connect short sets through their common subsets, in time linear in their number.
+        """Two sets are alike exactly if dropping few enough words from each leaves one subset.
 
-        Two sets are alike exactly if dropping few enough words from each leaves the same subset.
         Among the sets that reach a subset by dropping equally many words, one is at least as close
         in time to any partner as the others are. Linking everyone to these few hubs is enough.
         """
         largest = self._largest_short_set()
         most_dropped = math.floor(largest * (1 - self.threshold))
         subsets = _in_bands(self._subsets(profiles.where(F.col("size") <= largest), most_dropped))
-        subsets = subsets.select(F.struct("mix", "remix", "band").alias("subset"), "dropped", _member().alias("x"))
+        subsets = subsets.select(F.xxhash64("mix", "band").alias("hash"), "remix", "dropped", "x")
+        shared = checkpointed(subsets.join(_keys_above(subsets, "hash", 1), "hash", "semi"))
 
         hubs = {}
         for dropped in range(most_dropped + 1):
             alike, at_home = F.col("dropped") == dropped, F.col("x.at_home")
             hubs[f"home_{dropped}"] = F.min, F.when(alike & at_home, F.struct("x.first", "x"))
             hubs[f"guest_{dropped}"] = F.max, F.when(alike & ~at_home, F.struct("x.last", "x"))
-        with_hubs = with_group_totals(subsets, "subset", ["x.node"], **hubs)
+        named = shared.withColumn("subset", F.struct("hash", "remix"))
+        with_hubs = with_group_totals(named, "subset", ["x.node"], **hubs)
         partners = F.array(*(F.col(name)["x"] for name in hubs))
         return self._plausible(with_hubs.select("x", F.explode(partners).alias("y")))
 
     def _subsets(self, profiles: DataFrame, most_dropped: int) -> DataFrame:
         """One row per subset that lacks only spare words, named by two independent 64-bit sums."""
 
-        def mixed(change) -> Column:
-            return F.aggregate("tokens", F.lit(0).cast("long"), lambda mix, token: mix.bitwiseXOR(change(token)))
+        def mixed(change: Callable[[Column], Column]) -> Column:
+            start = F.lit(0).cast("long")
+            return F.aggregate("tokens", start, lambda mix, token: mix.bitwiseXOR(change(token)))
 
         rows = profiles.withColumns(
-            {"mix": mixed(lambda token: token), "remix": mixed(F.xxhash64), "dropped": F.lit(0), "place": F.col("size")}
+            {
+                "mix": mixed(lambda token: token),
+                "remix": mixed(F.xxhash64),
+                "dropped": F.lit(0),
+                "place": F.col("size"),
+            }
         )
         for _ in range(most_dropped):
             # Words are dropped from right to left; place -1 stands for dropping no more.
@@ -146,45 +162,57 @@ class SetLinker:
             rows = rows.withColumn("place", F.explode(places)).withColumns(
                 {
                     "mix": F.col("mix").bitwiseXOR(F.when(drops, token).otherwise(0)),
-                    "remix": F.col("remix").bitwiseXOR(F.when(drops, F.xxhash64(token)).otherwise(0)),
+                    "remix": F.col("remix").bitwiseXOR(
+                        F.when(drops, F.xxhash64(token)).otherwise(0)
+                    ),
                     "dropped": F.col("dropped") + drops.cast("int"),
                 }
             )
         return rows
 
-    def _pairs_of_long_sets(self, in_crowds: DataFrame, sets: DataFrame) -> DataFrame:
-        """Candidates in crowded blocks for the sets that have too many subsets.
-
-        A crowd of long sets is nearly always one text in many variants. The members that link to
-        their block's pivot are connected through it and need not meet each other. Only the others
-        are compared with the whole block, in tiles.
-        """
-        largest = self._largest_short_set()
-        members = _packed(in_crowds.where(F.col("size") >= math.ceil((largest + 1) * self.threshold)), "x")
-        pivot = F.min, F.when(F.col("x.size") > largest, F.col("x"))
-        pivoted = with_group_totals(members, "block", ["x.node"], y=pivot).where(F.col("y").isNotNull())
-        pivoted = checkpointed(pivoted)
-        spokes = checkpointed(self._verified(self._plausible(pivoted), sets))
-
-        linked = (F.col("x.node") == F.col("a")) & (F.col("y.node") == F.col("b"))
-        others = pivoted.join(spokes, linked, "anti").select("block", "x")
-        pairs = balanced_join(others, pivoted.select("block", F.col("x").alias("y")), "block")
-        return spokes.unionAll(self._plausible(pairs.where(F.greatest("x.size", "y.size") > largest)))
+    def _plausible(self, pairs: DataFrame) -> DataFrame:
+        """Keep the pairs of members `x` and `y` that are close in time and could be alike."""
+        # Each bit in which the sketches differ is a word that only one of the sets has.
+        differing = F.bit_count(F.col("x.sketch").bitwiseXOR(F.col("y.sketch")))
+        allowed = (1 - self.threshold) / (1 + self.threshold)
+        sizes = F.col("x.size") + F.col("y.size")
+        close = (differing * allowed.denominator <= sizes * allowed.numerator) & self._in_reach()
+        return pairs.where(close).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
 
     def _verified(self, candidates: DataFrame, sets: DataFrame) -> DataFrame:
         pairs = candidates.where(F.col("a") != F.col("b")).distinct()
         for end in ("a", "b"):
-            pairs = pairs.join(sets.select(F.col("node").alias(end), F.col("words").alias(f"{end}_words")), end)
+            words = sets.select(F.col("node").alias(end), F.col("words").alias(f"{end}_words"))
+            pairs = pairs.join(words, end)
         shared = F.size(F.array_intersect("a_words", "b_words"))
         together = F.size("a_words") + F.size("b_words")
         needed = self.threshold / (1 + self.threshold)
-        return pairs.where(shared * needed.denominator >= together * needed.numerator).select("a", "b")
+        alike = shared * needed.denominator >= together * needed.numerator
+        return pairs.where(alike).select("a", "b")
+
+    def _in_reach(self) -> Column:
+        apart = F.greatest(F.col("x.first") - F.col("y.last"), F.col("y.first") - F.col("x.last"))
+        return apart <= span(self.reach)
+
+    def _spare(self, size: Column) -> Column:
+        """How many of a set's words a set that is alike to it may lack."""
+        spare = 1 - self.threshold
+        return F.floor(size * spare.numerator / spare.denominator).cast("int")
+
+    def _largest_short_set(self) -> int:
+        def is_short(size: int) -> bool:
+            spare = math.floor(size * (1 - self.threshold))
+            subsets = sum(math.comb(size, dropped) for dropped in range(spare + 1))
+            return size < _HUGE_SET and subsets <= _SUBSETS_OF_SHORT_SET
+
+        return max(takewhile(is_short, count(1)))
 
 
 def _profiles(sets: DataFrame) -> DataFrame:
     """Replace `words` by their hashes from rare to common, their number, and a 64-bit sketch."""
     kept = ["node", "slot", "first", "last"]
-    tokens = sets.select(*kept, F.explode("words").alias("word")).select(*kept, F.xxhash64("word").alias("token"))
+    words = sets.select(*kept, F.explode("words").alias("word"))
+    tokens = words.select(*kept, F.xxhash64("word").alias("token"))
     common = tokens.groupBy("token").count().orderBy(F.desc("count"), "token").limit(_RANKED_WORDS)
     ranked = F.struct(F.coalesce("count", F.lit(0)), "token")
     return (
@@ -199,14 +227,12 @@ def _profiles(sets: DataFrame) -> DataFrame:
 
 
 def _in_bands(rows: DataFrame) -> DataFrame:
-    """Put each row in the band of its own slot, where it is at home, and as a guest in the next."""
+    """Make each row a member `x` of its own slot's band, at home, and of the next, as a guest."""
     banded = rows.withColumn("band", F.explode(F.array("slot", F.col("slot") + 1)))
-    return banded.withColumn("at_home", F.col("band") == F.col("slot"))
-
-
-def _member() -> Column:
-    return F.struct("node", "at_home", "first", "last", "size", "sketch")
+    at_home = (F.col("band") == F.col("slot")).alias("at_home")
+    return banded.withColumn("x", F.struct("first", "node", "last", "size", "sketch", at_home))
 
 
-def _packed(members: DataFrame, name: str) -> DataFrame:
-    return members.select("block", _member().alias(name))
+def _keys_above(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """The keys that have more than `size` rows."""
+    return checkpointed(rows.groupBy(key).count().where(F.col("count") > size).select(key))

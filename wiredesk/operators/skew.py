@@ -84,7 +84,9 @@ def with_group_totals(
         *(merge(value).alias(name) for name, (merge, value) in totals.items())
     )
     group = Window.partitionBy(key)
-    whole = partial.withColumns({name: merge(name).over(group) for name, (merge, _) in totals.items()})
+    whole = partial.withColumns(
+        {name: merge(name).over(group) for name, (merge, _) in totals.items()}
+    )
     return salted.join(whole, [key, _SALT]).drop(_SALT)
 
 

@@ -22,5 +22,7 @@ def expand(sql: str) -> str:
     uses = re.search(r"^-- uses: (.+)$", sql, re.MULTILINE)
     if not uses:
         return sql
-    relations = ",\n".join(f"{name} AS MATERIALIZED (\n{statement(name)})" for name in uses[1].split(", "))
+    relations = ",\n".join(
+        f"{name} AS MATERIALIZED (\n{statement(name)})" for name in uses[1].split(", ")
+    )
     return f"WITH {relations}\nSELECT * FROM (\n{sql})\n"

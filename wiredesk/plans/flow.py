@@ -60,11 +60,13 @@ class Flow:
     def run_with_report(
         self, responses: DataFrame, lines: DataFrame, folder: str, single_file: bool = False
     ) -> str:
-        """Do a run, then export the report of the extract and the table, and return its location."""
+        """Do a run, then export the report of extract and table, and return its location."""
         self.run(responses)
         return export_report(build_report(lines, self.table.rows()), folder, single_file)
 
-    def start_following(self, messages: DataFrame, every: str) -> tuple[StreamingQuery, StreamingQuery]:
+    def start_following(
+        self, messages: DataFrame, every: str
+    ) -> tuple[StreamingQuery, StreamingQuery]:
         """Start landing and loading side by side, until they are stopped.
 
         The loader follows the landing's commit log, so it never opens an unfinished file.
@@ -73,7 +75,7 @@ class Flow:
         return landing, start_loading(self.stage.stream(), self.table, every)
 
     def catch_up(self, messages: DataFrame) -> None:
-        """Run landing and loading side by side until the messages there are now have been loaded."""
+        """Run landing and loading side by side until all waiting messages have been loaded."""
         landing, loading = self.start_following(messages, "100 milliseconds")
         with stopping(landing, loading):
             landing.processAllAvailable()

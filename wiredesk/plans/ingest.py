@@ -11,7 +11,9 @@ from wiredesk.sources.topic import Topic
 from wiredesk.streaming.running import finish, start
 
 
-def poll_feeds(feeds: DataFrame, endpoint: str, responses: str, connections: int | None = None) -> None:
+def poll_feeds(
+    feeds: DataFrame, endpoint: str, responses: str, connections: int | None = None
+) -> None:
     """Poll every standing request once, and append each reply or failure to `responses`."""
     fetch_replies(due_polls(feeds), endpoint, connections).write.parquet(responses, mode="append")
 
@@ -43,7 +45,10 @@ def publish_polls(
     outcomes = poll_outcomes(responses)
     log_writer = outcomes.writeStream.format("parquet").option("path", log)
     finish(
-        start(topic.sink(article_messages(responses, page_size)), storage.child(location, "publishing")),
+        start(
+            topic.sink(article_messages(responses, page_size)),
+            storage.child(location, "publishing"),
+        ),
         start(log_writer, storage.child(location, "logging")),
     )
     return responses.sparkSession.read.schema(outcomes.schema).parquet(log)

@@ -71,6 +71,7 @@ def start_loading(scans: DataFrame, table: LoadedTable, every: str | None = None
     The checkpoint only saves opening files again. It is the ledger that makes loads exactly-once:
     a replayed batch finds its files listed there, even if the checkpoint has been lost.
     """
+    table.require_current()
 
     def load_batch(scan: DataFrame, _: int) -> None:
         load_records(scan.join(_loaded_paths(table), "file_path", "anti"), table)
@@ -100,10 +101,15 @@ def adopt_table(
 
 
 def fill_wide_table(
-    articles: DataFrame, directory: DataFrame, table: LoadedTable, generated_at: datetime | None = None
+    articles: DataFrame,
+    directory: DataFrame,
+    table: LoadedTable,
+    generated_at: datetime | None = None,
 ) -> None:
     """Append the articles with their source's description, stamped with `generated_at` or now."""
-    described = with_source_details(articles.select(*ARTICLE_COLUMNS), directory, "source_description")
+    described = with_source_details(
+        articles.select(*ARTICLE_COLUMNS), directory, "source_description"
+    )
     if generated_at is not None:
         described = described.withColumn("report_generated_at", instant(generated_at))
     table.append(described)

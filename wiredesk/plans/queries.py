@@ -100,7 +100,9 @@ def warehouse_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     for name in LOADED_TABLES:
         loading.adopt_table(warehouse, name, read_table(spark, data_dir, "news_articles"))
     loading.rebuild_warehouse(read_stage(spark, data_dir), warehouse)
-    tables = [warehouse.read(name).select(F.lit(name).alias("table_name"), "*") for name in LOADED_TABLES]
+    tables = [
+        warehouse.read(name).select(F.lit(name).alias("table_name"), "*") for name in LOADED_TABLES
+    ]
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
@@ -115,7 +117,9 @@ def incremental_load(spark: SparkSession, data_dir: str, runs: int = 2) -> DataF
     """Load the pending files as they arrive over several runs, and return the final news table."""
     table = _adopt_news_table(scratch_warehouse(spark), data_dir)
     inbox = scratch_folder(spark, "arriving-files")
-    for _ in deliver_in_portions(read_table(spark, data_dir, "staged_files"), "modified_at", inbox, runs):
+    for _ in deliver_in_portions(
+        read_table(spark, data_dir, "staged_files"), "modified_at", inbox, runs
+    ):
         _load_arrived_files(inbox, table)
     return table.rows()
 
@@ -126,7 +130,9 @@ def source_enrich(
     """Fill the wide table with the news rows, their source's description and the run's time."""
     table = scratch_warehouse(spark).create_table(WIDE_TABLE)
     articles = read_table(spark, data_dir, "news_articles")
-    loading.fill_wide_table(articles, read_table(spark, data_dir, "source_directory"), table, generated_at)
+    loading.fill_wide_table(
+        articles, read_table(spark, data_dir, "source_directory"), table, generated_at
+    )
     return table.rows()
 
 
@@ -156,7 +162,9 @@ def report_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_per_article(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export a report with one row per article and its source's description, and return it."""
     directory = read_table(spark, data_dir, "source_directory")
-    report = checkpointed(reporting.build_article_report(*_report_sides(spark, data_dir), directory))
+    report = checkpointed(
+        reporting.build_article_report(*_report_sides(spark, data_dir), directory)
+    )
     export_csv(report, scratch_folder(spark, "report"), reporting.ARTICLE_REPORT_NAME)
     return report
 
@@ -167,7 +175,9 @@ def report_incremental_refresh(spark: SparkSession, data_dir: str, runs: int = 2
     lines = read_table(spark, data_dir, "extract_lines")
     report = reporting.GrowingReport(lines, table, scratch_folder(spark, "report"))
     inbox = scratch_folder(spark, "arriving-files")
-    for _ in deliver_in_portions(read_table(spark, data_dir, "staged_files"), "modified_at", inbox, runs):
+    for _ in deliver_in_portions(
+        read_table(spark, data_dir, "staged_files"), "modified_at", inbox, runs
+    ):
         _load_arrived_files(inbox, table)
         report.refresh()
     return report.rows()
@@ -177,7 +187,9 @@ def feed_to_warehouse(spark: SparkSession, data_dir: str, runs: int = 2) -> Data
     """Publish, land and load the polls as they arrive over several runs, and return the table."""
     flow = Flow.under(spark, scratch_folder(spark, "flow"))
     inbox = scratch_folder(spark, "arriving-polls")
-    for _ in deliver_in_portions(read_table(spark, data_dir, "feed_responses"), "polled_at", inbox, runs):
+    for _ in deliver_in_portions(
+        read_table(spark, data_dir, "feed_responses"), "polled_at", inbox, runs
+    ):
         flow.run(stream_responses(spark, inbox))
     return flow.table.rows()
 
@@ -201,7 +213,9 @@ def stream_topic_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _report_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "extract_lines"), read_table(spark, data_dir, "news_articles")
+    return read_table(spark, data_dir, "extract_lines"), read_table(
+        spark, data_dir, "news_articles"
+    )
 
 
 def _adopt_news_table(warehouse: Warehouse, data_dir: str) -> LoadedTable:

@@ -48,7 +48,9 @@ def preview_report(lines: DataFrame, articles: DataFrame, rows: int = 5) -> Data
     same_url = F.col("url").eqNullSafe(F.col("table_url"))
     extract_order = [name for name in REPORT_COLUMNS if name in extract.columns]
 
-    matched = extract.select(*extract_order).join(table.select("table_url").distinct(), same_url, "semi")
+    matched = extract.select(*extract_order).join(
+        table.select("table_url").distinct(), same_url, "semi"
+    )
     leading = matched.orderBy(*extract_order).limit(rows)
     first = table.join(F.broadcast(leading), same_url).orderBy(*REPORT_COLUMNS).limit(rows)
     row_no = F.row_number().over(Window.orderBy(*REPORT_COLUMNS))
@@ -78,7 +80,7 @@ class GrowingReport:
         self.stored = BatchTable.create(lines.sparkSession, location, schema)
 
     def refresh(self) -> None:
-        """Add what the loads since the last refresh contribute, also after a stop between the two."""
+        """Add what the loads since the last finished refresh contribute."""
         for load_id in range(self.stored.last_batch() + 1, self.table.last_load() + 1):
             self.stored.write(load_id, merge_tables(self.extract, self.table.rows(load_id)))
 

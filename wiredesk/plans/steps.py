@@ -36,7 +36,9 @@ def parse_response(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unnest_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each article of a good poll, still nested, as JSON text."""
-    unnested = polls.unnest_articles(polls.good_polls(read_table(spark, data_dir, "feed_responses")))
+    unnested = polls.unnest_articles(
+        polls.good_polls(read_table(spark, data_dir, "feed_responses"))
+    )
     return unnested.select("poll_id", "list_rank", F.to_json("article").alias("article"))
 
 
@@ -75,7 +77,9 @@ def parse_message(spark: SparkSession, data_dir: str) -> DataFrame:
     article = F.col("article")
     filled = F.size(F.array_compact(F.array(*(article[key] for key in ARTICLE_KEYS))))
     parsed = parse_messages(read_table(spark, data_dir, "topic_messages"))
-    return parsed.select(*_PLACE, article.isNotNull().alias("is_object"), filled.alias("filled_fields"))
+    return parsed.select(
+        *_PLACE, article.isNotNull().alias("is_object"), filled.alias("filled_fields")
+    )
 
 
 def expand_struct(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +90,9 @@ def expand_struct(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the topic from its oldest message into a new topic, and return that one's texts."""
     work = scratch_folder(spark, "replay")
-    original, copy = FolderTopic(table_path(spark, data_dir, "topic_messages")), FolderTopic(child(work, "topic"))
+    original, copy = FolderTopic(table_path(spark, data_dir, "topic_messages")), FolderTopic(
+        child(work, "topic")
+    )
     finish(start(copy.sink(original.stream(spark)), child(work, "checkpoint")))
     return _as_text(copy.read(spark))
 
@@ -95,15 +101,23 @@ def stream_csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the topic, and return its records as the loader reads them."""
     work = scratch_folder(spark, "landing")
     stage = FolderStage(spark, child(work, "stage"), skip_header=True)
-    finish(start_landing(stream_table(spark, data_dir, "topic_messages"), stage.location, child(work, "checkpoint")))
-    return stage.scan().select(*ARTICLE_COLUMNS)
+    finish(
+        start_landing(
+            stream_table(spark, data_dir, "topic_messages"),
+            stage.location,
+            child(work, "checkpoint"),
+        )
+    )
+    return stage.scan().where("is_record").select(*ARTICLE_COLUMNS)
 
 
 def stream_resume(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
     """Land the topic in several runs that resume from one checkpoint, and return the records."""
     work = scratch_folder(spark, "landing")
     topic, stage = FolderTopic(child(work, "topic")), child(work, "stage")
-    for _ in deliver_in_portions(read_table(spark, data_dir, "topic_messages"), "sent_at", topic.location, runs):
+    for _ in deliver_in_portions(
+        read_table(spark, data_dir, "topic_messages"), "sent_at", topic.location, runs
+    ):
         finish(start_landing(topic.stream(spark), stage, child(work, "checkpoint")))
     return read_landed(spark, stage)
 
@@ -117,12 +131,19 @@ def stage_file_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged files that a load would pick."""
-    return read_stage(spark, data_dir).listing().where("matches_pattern").select("file_path", "size_bytes")
+    return (
+        read_stage(spark, data_dir)
+        .listing()
+        .where("matches_pattern")
+        .select("file_path", "size_bytes")
+    )
 
 
 def ragged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged records that do not have four fields, as the load pads or cuts them."""
-    counted = _raw_records(spark, data_dir).withColumn("fields", F.size(csv_fields(F.col("record"))))
+    counted = _raw_records(spark, data_dir).withColumn(
+        "fields", F.size(csv_fields(F.col("record")))
+    )
     ragged = records.split_fields(counted.where(F.col("fields") != len(ARTICLE_COLUMNS)))
     return ragged.select("file_path", "fields", *ARTICLE_COLUMNS)
 
@@ -135,7 +156,9 @@ def trim_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def null_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each null token stands in each position of the staged records."""
     tokens = _raw_fields(spark, data_dir).where(F.col("value").isin(*NULL_TOKENS))
-    return tokens.groupBy("field_no", F.col("value").alias("token")).agg(F.count("*").alias("fields"))
+    return tokens.groupBy("field_no", F.col("value").alias("token")).agg(
+        F.count("*").alias("fields")
+    )
 
 
 def parse_published_at(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,9 +188,11 @@ def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_replace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the news table, which forgets its rows and its ledger, and load what is then pending."""
+    """Replace the news table, which forgets its rows and ledger, and load what is then pending."""
     warehouse = scratch_warehouse(spark)
-    loading.adopt_table(warehouse, NEWS_TABLE, *read_tables(spark, data_dir, "news_articles", "load_ledger"))
+    loading.adopt_table(
+        warehouse, NEWS_TABLE, *read_tables(spark, data_dir, "news_articles", "load_ledger")
+    )
     loading.load_pending(read_stage(spark, data_dir), warehouse.replace_table(NEWS_TABLE))
     return warehouse.read(NEWS_TABLE)
 
@@ -182,7 +207,9 @@ def bulk_load_wide(spark: SparkSession, data_dir: str, use_defaults: bool = Fals
 def default_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the wide table with its defaults applied, and show whether each row got its stamp."""
     rows = bulk_load_wide(spark, data_dir, use_defaults=True)
-    return rows.select(*ARTICLE_COLUMNS, F.col("report_generated_at").isNotNull().alias("is_stamped"))
+    return rows.select(
+        *ARTICLE_COLUMNS, F.col("report_generated_at").isNotNull().alias("is_stamped")
+    )
 
 
 def lowercase_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,5 +241,8 @@ def _raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def _raw_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     fields = F.posexplode(csv_fields(F.col("record"))).alias("place", "raw")
     return _raw_records(spark, data_dir).select("file_path", fields).select(
-        "file_path", (F.col("place") + 1).alias("field_no"), "raw", field_value(F.col("raw")).alias("value")
+        "file_path",
+        (F.col("place") + 1).alias("field_no"),
+        "raw",
+        field_value(F.col("raw")).alias("value"),
     )

@@ -1,20 +1,15 @@
 """The Spark session that the command line runs its jobs in."""
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-# Applied only where the cluster or `spark-submit` has not chosen a value.
-DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-}
-
 
 def build_session(app_name: str = "wiredesk") -> SparkSession:
     """Return the application's session, leaving master, memory and partitions to the cluster."""
-    spark = SparkSession.builder.appName(app_name).getOrCreate()
-    chosen: SparkConf = spark.sparkContext.getConf()
-    for key, value in DEFAULTS.items():
-        if not chosen.contains(key):
-            spark.conf.set(key, value)
-    return spark
+    return (
+        SparkSession.builder.appName(app_name)
+        # Split a skewed join even where that costs the next step a shuffle.
+        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+        # Live jobs checkpoint in every micro-batch; let Spark drop what is no longer in use.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .getOrCreate()
+    )

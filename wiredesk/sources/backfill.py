@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from wiredesk.functions.times import epoch_seconds
 
 
-def deliver_in_portions(rows: DataFrame, time_column: str, inbox: str, portions: int) -> Iterator[int]:
+def deliver_in_portions(
+    rows: DataFrame, time_column: str, inbox: str, portions: int
+) -> Iterator[int]:
     """Append the rows to the Parquet folder `inbox`, one equal stretch of time after another.
 
     Yields after each portion, so that the caller can run the job that watches the folder. A long

@@ -59,7 +59,7 @@ class BatchTable:
         return self._last_batch_after(self._last_snapshot())
 
     def write(self, number: int, rows: DataFrame) -> bool:
-        """Commit `rows` as batch `number`. Returns false, and does nothing, for a replayed batch."""
+        """Commit `rows` as batch `number`. For a replayed batch, do nothing and return false."""
         last = self.last_batch()
         if number == last:
             return False
@@ -125,7 +125,9 @@ class BatchTable:
         return storage.exists(self.spark, storage.child(self.location, folder, _MARKER))
 
     def _last_snapshot(self) -> int:
-        folders = filter(self._is_committed, storage.matching(self.spark, self.location, "snapshot-*"))
+        folders = filter(
+            self._is_committed, storage.matching(self.spark, self.location, "snapshot-*")
+        )
         return max((int(folder.removeprefix("snapshot-")) for folder in folders), default=-1)
 
     def _last_batch_after(self, known: int) -> int:

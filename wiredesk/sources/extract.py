@@ -28,14 +28,16 @@ def extract_table(lines: DataFrame) -> DataFrame:
     report. Blank lines are skipped. Any other line that is not a JSON object stops the job.
     """
     filled = lines.where(~F.col("line_text").rlike(r"\A\s*+\z"))
-    parsed = checkpointed(filled.select("line_no", json_members(F.col("line_text")).alias("members")))
+    parsed = checkpointed(
+        filled.select("line_no", json_members(F.col("line_text")).alias("members"))
+    )
     names = _key_names(parsed)
     require_distinct(map(str.lower, names), "the extract's keys collide in lower case")
     return parsed.select(*(F.col("members")[name].alias(name) for name in names))
 
 
 def extract_articles(lines: DataFrame) -> DataFrame:
-    """The `line_no` and article fields of each line that is a JSON object; keys match in any case."""
+    """`line_no` and article fields of each line that is a JSON object; keys match in any case."""
     parsed = with_costly_column(lines, "members", F.map_entries(json_members(F.col("line_text"))))
 
     def member(name: str) -> Column:

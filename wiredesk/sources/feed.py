@@ -1,5 +1,13 @@
 """The headline feed: polling it, and reading the replies that were saved."""
 
+import http.client
+import os
+import urllib.error
+import urllib.parse
+import urllib.request
+from collections.abc import Callable
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,7 +46,9 @@ def read_reply_files(spark: SparkSession, location: str) -> DataFrame:
 
 def due_polls(feeds: DataFrame) -> DataFrame:
     """One poll, due now, for each standing request (`feed_id`, `country`, `page_size`)."""
-    stamped = feeds.select("feed_id", "country", "page_size", utc_now().alias("polled_at")).distinct()
+    stamped = feeds.select(
+        "feed_id", "country", "page_size", utc_now().alias("polled_at")
+    ).distinct()
     return stamped.select(
         F.xxhash64("*").alias("poll_id"), "feed_id", "polled_at", "country", "page_size"
     )
@@ -50,6 +60,7 @@ def fetch_replies(
     connections: int | None = None,
     key_variable: str = KEY_VARIABLE,
     timeout_seconds: float = TIMEOUT_SECONDS,
+    open_url: Callable = urllib.request.urlopen,
 ) -> DataFrame:
     """Send one request per poll from the executors, and add `http_status` and `body`.
 
@@ -57,27 +68,18 @@ def fetch_replies(
     is filled in from the poll. `{key}` is the secret key, which each executor reads from its own
     environment so that it appears in no plan, log or table. An error status is kept with its body;
     a request that gets no reply has nulls. Neither stops the other polls. At most `connections`
-    requests are open at a time.
+    requests are open at a time. `open_url` may be replaced to add headers or a proxy.
     """
 
-    # Self-contained, so that executors need not have this package installed.
+    # Nested, and free of this package's names, so that executors need not have it installed.
     def fetch(batches):
-        import http.client
-        import os
-        import urllib.error
-        import urllib.parse
-        import urllib.request
-
-        import pyarrow as pa
-
         secret = {"key": os.environ[key_variable]} if "{key}" in endpoint else {}
 
         def reply_to(poll):
             values = {k: urllib.parse.quote(str(v), safe="") for k, v in (poll | secret).items()}
-            request = urllib.request.Request(endpoint.format(**values))
             try:
                 try:
-                    reply = urllib.request.urlopen(request, timeout=timeout_seconds)
+                    reply = open_url(endpoint.format(**values), timeout=timeout_seconds)
                 except urllib.error.HTTPError as refusal:
                     reply = refusal
                 with reply:
@@ -88,7 +90,9 @@ def fetch_replies(
         for batch in batches:
             for place, poll in enumerate(batch.to_pylist()):
                 status, body = reply_to(poll)
-                row = batch.slice(place, 1).append_column("http_status", pa.array([status], "int32"))
+                row = batch.slice(place, 1).append_column(
+                    "http_status", pa.array([status], "int32")
+                )
                 yield row.append_column("body", pa.array([body], "string"))
 
     schema = polls.withColumns(

@@ -107,7 +107,9 @@ class FolderStage:
         storage.require(self.spark, self.location, "stage")
         reader = self.spark.read.schema(ARTICLE_TEXT).options(**_READER_OPTIONS)
         records = reader.csv(self.location, header=self.skip_header)
-        every_file = self._paths(records).where(matches(self.pattern)).withColumn("is_record", F.lit(False))
+        every_file = (
+            self._paths(records).where(matches(self.pattern)).withColumn("is_record", F.lit(False))
+        )
         if skipped is not None:
             records = records.where(self._not_older_than_pending(skipped))
         scan = self._as_scan(records).unionByName(every_file, allowMissingColumns=True)
@@ -136,7 +138,9 @@ class FolderStage:
         return storage.input_files(rows).select(self._file_path("address"))
 
     def _as_scan(self, records: DataFrame) -> DataFrame:
-        scan = records.select(self._file_path("_metadata.file_path"), F.lit(True).alias("is_record"), *ARTICLE_COLUMNS)
+        scan = records.select(
+            self._file_path("_metadata.file_path"), F.lit(True).alias("is_record"), *ARTICLE_COLUMNS
+        )
         return apply_null_tokens(scan.where(matches(self.pattern)))
 
     def _file_path(self, address: str) -> Column:

@@ -70,11 +70,11 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 
 
 def input_files(rows: DataFrame) -> DataFrame:
-    """The `address` of each file that a scan has listed, also of empty ones, which it never opens."""
+    """The `address` of each file that a scan has listed, even of empty ones that it skips."""
     spark = rows.sparkSession
-    addresses = spark._jvm.java.util.Arrays.asList(rows._jdf.inputFiles())
-    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
-    return DataFrame(spark._jsparkSession.createDataset(addresses, as_text).toDF(), spark).toDF("address")
+    # Fetched as one text, because each element of a Java array would cost a call of its own.
+    listed = spark._jvm.org.apache.hadoop.util.StringUtils.join("\n", rows._jdf.inputFiles())
+    return spark.createDataFrame(zip(listed.splitlines()), "address STRING")
 
 
 def make_folder(spark: SparkSession, location: str) -> None:

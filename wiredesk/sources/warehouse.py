@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wiredesk.errors import MissingInputError
+from wiredesk.errors import MissingInputError, SetupError
 from wiredesk.schemas import ARTICLE, ARTICLE_TEXT
 from wiredesk.sources import storage
 from wiredesk.sources.batches import BatchTable
@@ -30,6 +30,9 @@ _LEDGER = (
 )
 _REJECTS = f"file_path STRING, {ARTICLE_TEXT}, reason STRING, load_id BIGINT"
 
+# The ledger is folded into a snapshot after this many loads, so that it stays cheap to read.
+_LOADS_PER_SNAPSHOT = 250
+
 
 @dataclass(frozen=True)
 class LoadedTable:
@@ -55,6 +58,11 @@ class LoadedTable:
         """Where a stream that loads this table keeps its progress."""
         return storage.child(self.folder, "checkpoint")
 
+    def require_current(self) -> None:
+        """Stop the job if the table has been dropped or replaced since it was opened."""
+        if _folder_in_catalog(self.spark, self.name) != self.folder:
+            raise MissingInputError(f"table {self.name} is no longer the one at {self.folder}")
+
     def last_load(self) -> int:
         """Number of the newest finished load, or -1."""
         return self.ledger.last_batch()
@@ -79,6 +87,7 @@ class LoadedTable:
         Declared columns that `rows` lacks take their default. `files` are the ledger rows of the
         files that the load is made of, and `rejects` the records that it skipped.
         """
+        self.require_current()
         load_id = self.last_load() + 1
         rows.sparkSession.sql(
             f"INSERT OVERWRITE TABLE {self.name} PARTITION (load_id = {load_id}) "
@@ -91,6 +100,8 @@ class LoadedTable:
         if files is None:
             files = self.ledger.read_batch(-1)
         self.ledger.write(load_id, files.withColumn("load_id", F.lit(load_id)))
+        if (load_id + 1) % _LOADS_PER_SNAPSHOT == 0:
+            self.ledger.compact()
         return load_id
 
 
@@ -104,7 +115,9 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: str, namespace: str | None = None):
         self.spark = spark
         self.location = storage.qualified(spark, location)
-        self.namespace = namespace or "news_" + hashlib.sha256(self.location.encode()).hexdigest()[:12]
+        self.namespace = (
+            namespace or "news_" + hashlib.sha256(self.location.encode()).hexdigest()[:12]
+        )
 
     def has_table(self, name: str) -> bool:
         """Whether one of `LOADED_TABLES` has been created here."""
@@ -148,12 +161,15 @@ class Warehouse:
     def _attach(self, name: str, generation: int) -> LoadedTable:
         folder = storage.child(self.location, name, f"generation-{generation}")
         full_name = self._full_name(name)
+        attached = _folder_in_catalog(self.spark, full_name)
+        if attached not in (None, folder):
+            if not attached.startswith(storage.child(self.location, name, "generation-")):
+                raise SetupError(f"{full_name} belongs to something else; choose another namespace")
+            # The table is external, so this removes only its catalog entry.
+            self.spark.sql(f"DROP TABLE {full_name}")
         for part in ("rows", "rejects"):
             storage.make_folder(self.spark, storage.child(folder, part))
         self._create_namespace()
-        if self.spark.catalog.tableExists(full_name):
-            if self.spark.catalog.getTable(full_name).description != folder:
-                self.spark.sql(f"DROP TABLE {full_name}")
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {full_name} ({LOADED_TABLES[name]}, load_id BIGINT) "
             "USING parquet PARTITIONED BY (load_id) LOCATION :rows COMMENT :folder",
@@ -178,6 +194,13 @@ class Warehouse:
         return max((int(folder.removeprefix("generation-")) for folder in folders), default=0)
 
 
+def _folder_in_catalog(spark: SparkSession, name: str) -> str | None:
+    """The folder that a loaded table's comment names; None if the catalog has no such table."""
+    if not spark.catalog.tableExists(name):
+        return None
+    return spark.catalog.getTable(name).description or ""
+
+
 def scratch_warehouse(spark: SparkSession) -> Warehouse:
     """A new, empty warehouse that lasts until the application ends."""
     return Warehouse(spark, storage.scratch_folder(spark, "warehouse"))

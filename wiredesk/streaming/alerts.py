@@ -19,7 +19,9 @@ def match_rules(articles: DataFrame, rules: DataFrame) -> DataFrame:
     meets only the rules filed under one of its own words.
     """
     phrase_words = distinct_words("phrase")
-    longest = F.array_max(F.transform(phrase_words, lambda w: F.struct(F.length(w), w.alias("word"))))
+    longest = F.array_max(
+        F.transform(phrase_words, lambda w: F.struct(F.length(w), w.alias("word")))
+    )
     filed = rules.select(
         "rule_id",
         longest["word"].alias("word"),

@@ -10,7 +10,9 @@ from wiredesk.streaming.distinct import first_occurrences
 from wiredesk.streaming.running import start_live_table
 
 
-def start_new_versions(messages: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
+def start_new_versions(
+    messages: DataFrame, location: str, every: str | None = None
+) -> StreamingQuery:
     """Append each version of an article once, however much later its repeats come.
 
     A version is a combination of decoded title, source, time text and non-null url.

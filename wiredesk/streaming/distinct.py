@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,10 +14,8 @@ def first_occurrences(stream: DataFrame) -> DataFrame:
     task. Each task therefore first drops the copies within its own Arrow batches.
     """
 
-    # Self-contained, so that executors need not have this package installed.
+    # Nested, and free of this package's names, so that executors need not have it installed.
     def drop_nearby_copies(batches):
-        import pyarrow as pa
-
         for batch in batches:
             groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
             yield from groups.aggregate([]).to_batches()
@@ -32,9 +31,8 @@ def running_counts(stream: DataFrame, keys: Sequence[str], value: str) -> DataFr
     """
     present = F.col(value).isNotNull()
     firsts = first_occurrences(stream.where(present).select(*keys, value))
-    marks = stream.select(*keys, F.when(present, "row").otherwise("missing").alias("mark")).unionAll(
-        firsts.select(*keys, F.lit("first"))
-    )
+    mark = F.when(present, "row").otherwise("missing").alias("mark")
+    marks = stream.select(*keys, mark).unionAll(firsts.select(*keys, F.lit("first")))
     return marks.groupBy(*keys).agg(
         F.count_if(F.col("mark") != "first").alias("rows"),
         F.count_if(F.col("mark") == "missing").alias("missing"),

@@ -23,7 +23,9 @@ _LATE = f"{_PLACE}, newest_before TIMESTAMP_NTZ, late_by_s BIGINT"
 def late_messages(places: DataFrame, tolerance: timedelta = TOLERANCE) -> DataFrame:
     """The messages sent more than `tolerance` before the newest one at a lower offset."""
     sliced = places.withColumn(SLICE, offset_block())
-    placed = along(sliced, ["msg_partition"], ["msg_offset"], newest_before=before(F.max, "sent_at"))
+    placed = along(
+        sliced, ["msg_partition"], ["msg_offset"], newest_before=before(F.max, "sent_at")
+    )
     sent_at, newest = F.col("sent_at"), F.col("newest_before")
     late = placed.where(sent_at < newest - span(tolerance)).drop(SLICE)
     return late.withColumn("late_by_s", seconds_between(sent_at, newest))

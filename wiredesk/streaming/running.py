@@ -46,7 +46,9 @@ def stopping(*queries: StreamingQuery) -> Iterator[None]:
             query.stop()
 
 
-def result_table(spark: SparkSession, location: str, schema, keys: Sequence[str] = ()) -> BatchTable:
+def result_table(
+    spark: SparkSession, location: str, schema, keys: Sequence[str] = ()
+) -> BatchTable:
     """Declare the table that the live job at `location` maintains."""
     return BatchTable.create(spark, storage.child(location, "result"), schema, keys)
 

@@ -63,12 +63,16 @@ def _stored_nearby(sessions: BatchTable, bursts: DataFrame, gap: timedelta) -> D
 
 def _merge(bursts: DataFrame, stored: DataFrame, gap: timedelta) -> DataFrame:
     """The merged sessions, and a withdrawal for each stored one that another has swallowed."""
-    pieces = bursts.withColumn("stored", F.lit(False)).unionAll(stored.withColumn("stored", F.lit(True)))
+    pieces = bursts.withColumn("stored", F.lit(False)).unionAll(
+        stored.withColumn("stored", F.lit(True))
+    )
     start = F.col("session_start")
     in_order = Window.partitionBy(F.xxhash64("url"), "url").orderBy(start)
     reach = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opening = F.when(reach.isNull() | (start > reach + span(gap)), start)
-    placed = pieces.withColumn("opening", opening).withColumn("opened", F.max("opening").over(in_order))
+    placed = pieces.withColumn("opening", opening).withColumn(
+        "opened", F.max("opening").over(in_order)
+    )
 
     swallowed = F.col("stored") & (start != F.col("opened"))
     shares = F.array(

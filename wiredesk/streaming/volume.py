@@ -15,7 +15,7 @@ from wiredesk.streaming.running import start_live_table
 def start_hourly_volume(
     messages: DataFrame, directory: DataFrame, location: str, every: str | None = None
 ) -> StreamingQuery:
-    """Count messages, distinct urls and messages without a url per clock hour and source category."""
+    """Count messages, distinct urls and missing urls per clock hour and category of source."""
     articles = decode_messages(messages).select("msg_offset", "sent_at", "source", "url")
     hourly = with_source_details(articles, directory, "category").select(
         F.window("sent_at", "1 hour")["start"].alias("window_start"), "category", "url"
@@ -40,7 +40,9 @@ def start_breaking_headlines(
 ) -> StreamingQuery:
     """Keep the headlines that at least `min_sources` sources carry within one sliding window."""
     sourced = decode_messages(messages).where(F.col("source").isNotNull())
-    worded = with_costly_column(sourced, "headline", headline("title")).where(F.col("headline") != "")
+    worded = with_costly_column(sourced, "headline", headline("title")).where(
+        F.col("headline") != ""
+    )
     windowed = worded.select(
         F.window("sent_at", window, slide)["start"].alias("window_start"), "headline", "source"
     )
