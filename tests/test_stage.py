@@ -117,7 +117,10 @@ def test_an_empty_file_counts_as_loaded_and_a_lone_header_as_failed(make_stage):
 @st.composite
 def fields(draw):
     """A value, and one of the ways to write it as a field."""
-    value = draw(st.text(st.sampled_from('ab,"\\ \t\r\n#é🚨\u00a0'), max_size=5) | st.just("NULL"))
+    value = draw(
+        st.text(st.sampled_from('ab,"\\ \t\r\n#é🚨\u00a0'), max_size=5)
+        | st.sampled_from(["NULL", '"\0"'])
+    )
     needs_quotes = value != value.strip(" \t") or value.startswith('"') or set(value) & set(",\r\n")
     text = '"' + value.replace('"', '""') + '"' if needs_quotes or draw(st.booleans()) else value
     padding = st.sampled_from(["", "", " ", "\t "])

@@ -1,6 +1,6 @@
 """Ranked search of the headlines with BM25."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wiredesk.functions.text import distinct_words, words
@@ -16,39 +16,50 @@ _RANKED_DECIMALS = 9
 
 
 def best_titles(articles: DataFrame, rules: DataFrame, top: int = 10) -> DataFrame:
-    """The distinct titles most relevant to each rule's phrase, within its source if it has one."""
-    terms = rules.select(
-        "rule_id",
-        F.col("source").alias("watched"),
-        F.explode(distinct_words("phrase")).alias("word"),
-    )
+    """The distinct titles most relevant to each rule's phrase, within its source if it has one.
+
+    A title meets a rule through each word that they share. Only the first of these meetings is
+    kept, and scores the whole phrase, so the matches need no shuffle to be summed.
+    """
     titles = checkpointed(_titles(articles, rules))
     size, mean_length = titles.agg(F.count("*"), F.avg(F.size("words"))).first()
-
-    postings = titles.select("*", F.explode(F.array_distinct("words")).alias("word"))
-    spread = postings.groupBy("word").agg(F.count("*").alias("titles"))
-    rarity = F.log1p((size - F.col("titles") + 0.5) / (F.col("titles") + 0.5))
-    weighted = checkpointed(
-        terms.join(spread, "word").select(*terms.columns, rarity.alias("rarity"))
-    )
+    postings = titles.withColumn("word", F.explode(F.array_distinct("words")))
+    phrases = checkpointed(_weighted_phrases(rules, postings, size))
 
     length = F.size("words")
-    repeats = length - F.size(F.array_remove("words", F.col("word")))
-    saturation = (K1 + 1) * repeats / (repeats + K1 * (1 - B + B * length / (mean_length or 1.0)))
+    damping = K1 * (1 - B + B * length / (mean_length or 1.0))
+
+    def add_term(score: Column, term: Column) -> Column:
+        repeats = length - F.size(F.array_remove("words", term["word"]))
+        return score + term["rarity"] * (K1 + 1) * repeats / (repeats + damping)
+
     scores = (
-        join_dimension(postings, weighted, "word", "inner", ["title"])
+        join_dimension(postings, phrases, "word", "inner", ["title"])
         .where(F.col("watched").isNull() | F.array_contains("watched_by", F.col("watched")))
-        .groupBy("rule_id", "title")
-        .agg(F.sum(F.col("rarity") * saturation).alias("score"))
+        .where(~F.arrays_overlap("words", "earlier_words"))
+        .select("rule_id", "title", F.aggregate("terms", F.lit(0.0), add_term).alias("score"))
     )
     # Spark keeps only each task's best rows per rule before it shuffles for this window.
-    best_first = Window.partitionBy("rule_id").orderBy(
-        F.round("score", _RANKED_DECIMALS).desc(), "title"
+    relevance = F.round("score", _RANKED_DECIMALS)
+    hit_rank = F.row_number().over(Window.partitionBy("rule_id").orderBy(relevance.desc(), "title"))
+    ranked = scores.select("rule_id", hit_rank.alias("hit_rank"), "title", "score")
+    return ranked.where(F.col("hit_rank") <= top)
+
+
+def _weighted_phrases(rules: DataFrame, postings: DataFrame, size: int) -> DataFrame:
+    """One row per rule and `word` of it that some title has, with all such words as `terms`."""
+    titles = F.count("*")
+    rarities = postings.groupBy("word").agg(
+        F.log1p((size - titles + 0.5) / (titles + 0.5)).alias("rarity")
     )
-    ranked = scores.select(
-        "rule_id", F.row_number().over(best_first).alias("hit_rank"), "title", "score"
+    return (
+        rules.withColumn("word", F.explode(distinct_words("phrase")))
+        .join(rarities, "word")
+        .groupBy("rule_id", F.col("source").alias("watched"))
+        .agg(F.sort_array(F.collect_list(F.struct("word", "rarity"))).alias("terms"))
+        .select("*", F.posexplode("terms.word").alias("place", "word"))
+        .withColumn("earlier_words", F.slice("terms.word", 1, "place"))
     )
-    return ranked.where(F.col("hit_rank") <= top)
 
 
 def _titles(articles: DataFrame, rules: DataFrame) -> DataFrame:

@@ -115,7 +115,7 @@ def coverage(articles: DataFrame, directory: DataFrame) -> DataFrame:
         "is_source", F.col("source_rows").isNotNull() & F.col("source").isNotNull()
     )
     levels = ["category", "country", "source"]
-    return (
+    groups = (
         with_source_details(marked, directory, "category", "country")
         .rollup(*levels)
         .agg(
@@ -126,6 +126,12 @@ def coverage(articles: DataFrame, directory: DataFrame) -> DataFrame:
         )
         .select("depth", *levels, "table_rows", "articles", "sources")
     )
+    if articles.isEmpty():
+        # Spark's rollup of no rows lacks even the grand total.
+        return articles.sparkSession.createDataFrame(
+            [(0, None, None, None, 0, 0, 0)], groups.schema
+        )
+    return groups
 
 
 def cadence(

@@ -48,7 +48,7 @@ def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of lost offsets that a replay passes over."""
-    return topic.offset_gaps(read_table(spark, data_dir, "topic_messages"))
+    return topic.offset_gaps(read_table(spark, data_dir, "topic_messages", for_parsing=False))
 
 
 def ingest_lag_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +68,8 @@ def load_run_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which files are pending, loaded, loaded twice or gone, for each table."""
-    return loads.backlog(read_stage(spark, data_dir), read_table(spark, data_dir, "load_ledger"))
+    stage = read_stage(spark, data_dir, for_parsing=False)
+    return loads.backlog(stage, read_table(spark, data_dir, "load_ledger"))
 
 
 def stage_repeated_files(spark: SparkSession, data_dir: str) -> DataFrame:

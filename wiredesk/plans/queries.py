@@ -67,7 +67,7 @@ def land_topic_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stage's files with size, checksum and time, and whether a load would pick them."""
-    return read_stage(spark, data_dir).listing()
+    return read_stage(spark, data_dir, for_parsing=False).listing()
 
 
 def stage_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -124,19 +124,16 @@ def stream_resume(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFram
 
 def stage_file_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many files the stage holds, and how many of them a load would pick."""
-    return read_stage(spark, data_dir).listing().agg(
+    files = read_stage(spark, data_dir, for_parsing=False).listing()
+    return files.agg(
         F.count("*").alias("files_staged"), F.count_if("matches_pattern").alias("files_matching")
     )
 
 
 def stage_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged files that a load would pick."""
-    return (
-        read_stage(spark, data_dir)
-        .listing()
-        .where("matches_pattern")
-        .select("file_path", "size_bytes")
-    )
+    files = read_stage(spark, data_dir, for_parsing=False).listing()
+    return files.where("matches_pattern").select("file_path", "size_bytes")
 
 
 def ragged_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,10 +24,13 @@ def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     return location
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table of the dataset."""
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, for_parsing: bool = True
+) -> DataFrame:
+    """Read a table of the dataset. Turn `for_parsing` off if its raw text will not be parsed."""
     location = table_path(spark, data_dir, name)
-    return _spread(spark.read.schema(DATASET_TABLES[name]).parquet(location), name, location)
+    rows = spark.read.schema(DATASET_TABLES[name]).parquet(location)
+    return _spread(rows, name, location) if for_parsing else rows
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -35,15 +38,18 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, for_parsing: bool = True
+) -> DataFrame:
     """Read a table of the dataset as a stream, from its oldest file on."""
     location = table_path(spark, data_dir, name)
-    return _spread(stream_files(spark, location, "parquet", DATASET_TABLES[name]), name, location)
+    rows = stream_files(spark, location, "parquet", DATASET_TABLES[name])
+    return _spread(rows, name, location) if for_parsing else rows
 
 
-def read_stage(spark: SparkSession, data_dir: str) -> ArchivedStage:
+def read_stage(spark: SparkSession, data_dir: str, for_parsing: bool = True) -> ArchivedStage:
     """The stage that the dataset's `staged_files` holds."""
-    return ArchivedStage(read_table(spark, data_dir, "staged_files"))
+    return ArchivedStage(read_table(spark, data_dir, "staged_files", for_parsing))
 
 
 def _spread(rows: DataFrame, name: str, location: str) -> DataFrame:

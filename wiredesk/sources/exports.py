@@ -5,21 +5,16 @@ from pyspark.sql import functions as F
 
 from wiredesk.errors import BadInputError
 from wiredesk.sources import storage
+from wiredesk.sources.files import CSV_READER, CSV_WRITER
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 SINGLE_FILE_LIMIT_BYTES = 2 * 1024**3
 
-# Files with line breaks inside quotes cannot be split, so their size bounds a reader's tasks.
-RECORDS_PER_FILE = 500_000
-
 _FOLDER_KEY = "export_name"
-_WRITER_OPTIONS = {
-    "escape": '"',
+_WRITER_OPTIONS = CSV_WRITER | {
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "lineSep": "\n",
-    "maxRecordsPerFile": RECORDS_PER_FILE,
 }
 
 
@@ -46,7 +41,7 @@ def export_csv(
 def read_export(spark: SparkSession, location: str) -> DataFrame:
     """Read an export back with all columns as text. An empty field gives null."""
     storage.require(spark, location, "export")
-    return spark.read.csv(location, header=True, multiLine=True, escape='"', lineSep="\n")
+    return spark.read.options(**CSV_READER).csv(location, header=True)
 
 
 def _export_folder(rows: DataFrame, folder: str, name: str, options: dict) -> str:

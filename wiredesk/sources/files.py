@@ -1,4 +1,4 @@
-"""Streams of files that keep arriving in a folder."""
+"""What all file readers and writers share: the CSV dialect, and streams of arriving files."""
 
 import re
 
@@ -6,6 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wiredesk.sources import storage
 
+# Quotes are doubled inside quoted fields, where Spark's default would be a backslash. Files with
+# line breaks inside quotes cannot be split, so their size bounds the tasks of whoever reads them.
+CSV_WRITER = {"escape": '"', "lineSep": "\n", "maxRecordsPerFile": 500_000}
+CSV_READER = {
+    "escape": '"',
+    # Left at its default, this makes the parser drop NUL characters from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
+    "multiLine": True,
+    "lineSep": "\n",
+}
+
 # Spark ignores files that are a week older than the newest it has seen. Late uploads must count.
 _ANY_AGE = "36500d"
 

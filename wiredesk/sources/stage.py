@@ -16,16 +16,13 @@ from wiredesk.functions.times import as_utc
 from wiredesk.operators.records import apply_null_tokens, raw_records, split_fields
 from wiredesk.schemas import ARTICLE_COLUMNS, ARTICLE_TEXT
 from wiredesk.sources import storage
-from wiredesk.sources.files import stream_files
+from wiredesk.sources.files import CSV_READER, stream_files
 
 # A load takes the files whose whole path, relative to the stage, matches this.
 CSV_PATTERN = r".*\.csv"
 
-_READER_OPTIONS = {
-    "escape": '"',
-    "multiLine": True,
-    # A carriage return before the line feed counts as padding, so one file may mix both endings.
-    "lineSep": "\n",
+# A carriage return before the line feed counts as padding, so one file may mix both line endings.
+_READER_OPTIONS = CSV_READER | {
     "ignoreLeadingWhiteSpace": True,
     "ignoreTrailingWhiteSpace": True,
     "recursiveFileLookup": True,

@@ -7,6 +7,7 @@ read, with the same credentials.
 import tempfile
 import uuid
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from wiredesk.errors import MissingInputError, SetupError
@@ -19,8 +20,12 @@ def child(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
-def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
+def _hadoop(spark: SparkSession, class_name: str) -> JavaClass:
+    return getattr(spark._jvm, f"org.apache.hadoop.{class_name}")
+
+
+def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    path = _hadoop(spark, "fs.Path")(str(location))
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
@@ -65,7 +70,7 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     file_system, path = _resolve(spark, folder)
     if not file_system.exists(path):
         return []
-    entries = file_system.listStatus(path, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+    entries = file_system.listStatus(path, _hadoop(spark, "fs.GlobFilter")(pattern))
     return sorted(entry.getPath().getName() for entry in entries)
 
 
@@ -73,7 +78,7 @@ def input_files(rows: DataFrame) -> DataFrame:
     """The `address` of each file that a scan has listed, even of empty ones that it skips."""
     spark = rows.sparkSession
     # Fetched as one text, because each element of a Java array would cost a call of its own.
-    listed = spark._jvm.org.apache.hadoop.util.StringUtils.join("\n", rows._jdf.inputFiles())
+    listed = _hadoop(spark, "util.StringUtils").join("\n", rows._jdf.inputFiles())
     return spark.createDataFrame(zip(listed.splitlines()), "address STRING")
 
 
@@ -105,9 +110,8 @@ def read_text(spark: SparkSession, location: str) -> str:
 
 def concatenate(spark: SparkSession, parts: list[str], target: str) -> None:
     """Join files into `target`, which appears, or changes, only once all bytes are written."""
-    hadoop = spark._jvm.org.apache.hadoop
     file_system, final = _resolve(spark, target)
-    draft = hadoop.fs.Path(final.getParent(), f"_{final.getName()}.{uuid.uuid4().hex}")
+    draft = _hadoop(spark, "fs.Path")(final.getParent(), f"_{final.getName()}.{uuid.uuid4().hex}")
     output = file_system.create(draft)
     try:
         for part in parts:
@@ -119,10 +123,12 @@ def concatenate(spark: SparkSession, parts: list[str], target: str) -> None:
                 source.close()
     finally:
         output.close()
-    replace = spark.sparkContext._gateway.new_array(hadoop.fs.Options.Rename, 1)
-    replace[0] = hadoop.fs.Options.Rename.OVERWRITE
-    context = hadoop.fs.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
-    context.rename(draft, final, replace)
+    modes = _hadoop(spark, "fs.Options").Rename
+    overwrite = spark.sparkContext._gateway.new_array(modes, 1)
+    overwrite[0] = modes.OVERWRITE
+    contexts = _hadoop(spark, "fs.FileContext")
+    context = contexts.getFileContext(file_system.getUri(), file_system.getConf())
+    context.rename(draft, final, overwrite)
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wiredesk.operators.messages import decode_messages
 from wiredesk.schemas import ARTICLE_COLUMNS, ARTICLE_KEYS, ARTICLE_TEXT
-from wiredesk.sources.exports import RECORDS_PER_FILE
+from wiredesk.sources.files import CSV_READER, CSV_WRITER
 from wiredesk.streaming.running import start
 
 
@@ -18,13 +18,10 @@ def start_landing(
     header, and quotes are doubled, because the loader would misread Spark's default backslashes.
     """
     articles = decode_messages(messages).select(*ARTICLE_COLUMNS).toDF(*ARTICLE_KEYS)
-    writer = articles.writeStream.format("csv").options(
-        path=stage, header=True, escape='"', lineSep="\n", maxRecordsPerFile=RECORDS_PER_FILE
-    )
+    writer = articles.writeStream.format("csv").options(path=stage, header=True, **CSV_WRITER)
     return start(writer, checkpoint, every)
 
 
 def read_landed(spark: SparkSession, stage: str) -> DataFrame:
     """The committed records of a landing folder as text, without headers. Empty values are null."""
-    reader = spark.read.schema(ARTICLE_TEXT)
-    return reader.csv(stage, header=True, multiLine=True, escape='"', lineSep="\n")
+    return spark.read.schema(ARTICLE_TEXT).options(**CSV_READER).csv(stage, header=True)

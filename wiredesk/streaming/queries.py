@@ -44,7 +44,8 @@ def stream_url_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages that arrive more than ten minutes behind their partition's newest time."""
-    return _caught_up(start_late_messages, _messages(spark, data_dir))
+    messages = stream_table(spark, data_dir, "topic_messages", for_parsing=False)
+    return _caught_up(start_late_messages, messages)
 
 
 def stream_poll_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
