@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wiredesk.analytics.volume import dated_articles
 from wiredesk.functions.times import week_start
-from wiredesk.operators.ordered import along, before, cut_into_slices
+from wiredesk.operators.ordered import along, before
 from wiredesk.operators.polls import good_polls, listed_urls
 
 # A sketch has 2 to this power entries, which gives a standard error below one percent.
@@ -52,9 +52,7 @@ def country_overlap(responses: DataFrame) -> DataFrame:
     sketches = listings.groupBy("country").agg(
         F.theta_sketch_agg(F.xxhash64("url"), SKETCH_BITS).alias("urls")
     )
-    numbered = along(
-        cut_into_slices(sketches, [], ["country"]), [], ["country"], place=before(F.sum, F.lit(1))
-    )
+    numbered = along(sketches, [], ["country"], place=before(F.sum, F.lit(1)))
 
     earlier = numbered.select(
         "place", F.col("country").alias("country_a"), F.col("urls").alias("urls_a")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wiredesk.functions.times import instant, seconds_between, span, week_start
 from wiredesk.functions.values import total
 from wiredesk.operators.articles import with_source_details
-from wiredesk.operators.ordered import along, before, cut_into_slices, overall, with_quantile_marks
+from wiredesk.operators.ordered import along, before, overall, with_quantile_marks
 
 SILENT_AFTER = timedelta(hours=168)
 
@@ -65,11 +65,10 @@ def weekly_leaders(articles: DataFrame, top: int = 10) -> DataFrame:
         .agg(F.count_distinct("url").alias("articles"))
         .withColumn("fewest", -F.col("articles"))
     )
-    keys, order = ["week_start"], ["fewest", "source"]
     ranked = along(
-        cut_into_slices(weekly, keys, order),
-        keys,
-        order,
+        weekly,
+        ["week_start"],
+        ["fewest", "source"],
         ahead=before(F.sum, F.lit(1)),
         week_articles=overall(F.sum, "articles"),
     )
@@ -145,12 +144,7 @@ def cadence(
         .groupBy("source", "at")
         .count()
     )
-    placed = along(
-        cut_into_slices(moments, ["source"], ["at"]),
-        ["source"],
-        ["at"],
-        previous=before(F.max, "at"),
-    )
+    placed = along(moments, ["source"], ["at"], previous=before(F.max, "at"))
 
     # The first article of a moment follows the previous moment; the others follow with no gap.
     gaps = F.array(

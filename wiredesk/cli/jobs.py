@@ -261,8 +261,7 @@ def _stage(
     return FolderStage(spark, location, pattern, skip_header)
 
 
-JOBS = (
-    *(fetch, ingest, land, rebuild, load, enrich, report, run, follow),
-    *(live, live_volume, live_alerts, live_delivery, live_compact),
-    *(compact, dedup, upsert, history, dead_letters, train, score, query, queries),
-)
+_MAIN_FLOW = (fetch, ingest, land, rebuild, load, enrich, report, run, follow)
+_LIVE_TABLES = (live, live_volume, live_alerts, live_delivery, live_compact)
+_UPKEEP = (compact, dedup, upsert, history, dead_letters, train, score)
+JOBS = (*_MAIN_FLOW, *_LIVE_TABLES, *_UPKEEP, query, queries)

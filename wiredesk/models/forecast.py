@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wiredesk.analytics.volume import daily_articles
@@ -27,7 +27,7 @@ def forecast_week(articles: DataFrame, cutoff: date) -> DataFrame:
     recent = articles.where((F.col("publishedat") >= start) & (F.col("publishedat") < end))
     day, count = F.datediff("published_day", F.lit(cutoff)), F.col("articles")
 
-    def on_weekday(ahead: int):
+    def on_weekday(ahead: int) -> Column:
         return F.struct(
             F.lit(ahead).alias("ahead"),
             total(F.when((day < 0) & (F.pmod(day, F.lit(7)) == ahead), count)).alias("past"),

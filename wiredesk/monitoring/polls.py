@@ -50,10 +50,7 @@ def outages(responses: DataFrame, longest_pause: timedelta = LONGEST_PAUSE) -> D
             F.when(good, 0).otherwise(F.count("*")).alias("failed"),
         )
     )
-    keys, order = ["feed_id"], ["polled_at"]
-    placed = along(
-        cut_into_slices(moments, keys, order), keys, order, last_good_at=before(F.max, "good_at")
-    )
+    placed = along(moments, ["feed_id"], ["polled_at"], last_good_at=before(F.max, "good_at"))
     stretches = placed.groupBy("feed_id", "last_good_at").agg(
         F.max("good_at").alias("next_good_at"), F.sum("failed").alias("failed_polls")
     )
@@ -119,7 +116,7 @@ def list_spells(responses: DataFrame) -> DataFrame:
         "feed_id", *_POLL_ORDER, F.col("articles.url").alias("urls")
     )
     polls = along(
-        cut_into_slices(listed, ["feed_id"], _POLL_ORDER),
+        listed,
         ["feed_id"],
         _POLL_ORDER,
         poll_no=before(F.sum, F.lit(1)),

@@ -2,7 +2,7 @@
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wiredesk.functions.json_text import is_json, json_member_types, utf8_text
@@ -113,5 +113,5 @@ def daily_lag_quantiles(messages: DataFrame) -> DataFrame:
 
 def _with_lag(articles: DataFrame) -> DataFrame:
     """Keep the messages with a readable publication time, and add the seconds since it in UTC."""
-    lag: Column = seconds_between(utc_time(F.col("publishedat")), F.col("sent_at"))
+    lag = seconds_between(utc_time(F.col("publishedat")), F.col("sent_at"))
     return with_costly_column(articles, "lag", lag).where(F.col("lag").isNotNull())

@@ -72,12 +72,15 @@ def cut_into_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
 
 
 def along(
-    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running
 ) -> DataFrame:
-    """Add running aggregates to rows that have a `SLICE`. Null is a key like any other.
+    """Add running aggregates over each group of `keys`, in ascending `order`. Null is a key too.
 
-    With no row before or after, a sum is 0 and a `min` or `max` is null.
+    With no row before or after, a sum is 0 and a `min` or `max` is null. Rows that come with a
+    `SLICE` keep it; others are cut into slices first. The result has the column either way, so a
+    second pass along the same order need not cut again.
     """
+    sliced = rows if SLICE in rows.columns else cut_into_slices(rows, keys, order)
     # The hash leads so that sorts compare a number rather than urls with a common prefix.
     place = {"_hash": F.xxhash64(*keys, SLICE), "_place": F.struct(*keys, SLICE)}
     group = Window.partitionBy(F.xxhash64(F.struct(*keys)), *keys)
@@ -113,11 +116,7 @@ def with_quantile_marks(
     the key's n ascending values, and null elsewhere. Taking its `max` per key gives the quantile.
     """
     placed = along(
-        cut_into_slices(counts, [key], [value]),
-        [key],
-        [value],
-        _below=before(F.sum, weight),
-        _all=overall(F.sum, weight),
+        counts, [key], [value], _below=before(F.sum, weight), _all=overall(F.sum, weight)
     )
 
     def mark(quantile: Fraction) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wiredesk.functions.times import instant, span, time_slot
 from wiredesk.operators.messages import sent_urls
-from wiredesk.operators.ordered import after, along, cut_into_slices
+from wiredesk.operators.ordered import after, along
 from wiredesk.operators.polls import good_polls, listed_urls
 from wiredesk.sources import storage
 from wiredesk.sources.batches import BatchTable
@@ -83,12 +83,13 @@ def _events_around(arrived: DataFrame, history: BatchTable, deadline: timedelta)
 
 def _match(events: DataFrame, deadline: timedelta) -> DataFrame:
     at, is_message = F.col("at"), F.col("is_message")
-    # At equal times a message sorts after a listing, and so answers it.
-    keys, order = ["url"], ["at", "is_message", "poll_id"]
-    sliced = cut_into_slices(
-        events.withColumn("is_message", F.col("poll_id").isNull()), keys, order
+    placed = along(
+        events.withColumn("is_message", F.col("poll_id").isNull()),
+        ["url"],
+        # At equal times a message sorts after a listing, and so answers it.
+        ["at", "is_message", "poll_id"],
+        next_sent=after(F.min, F.when(is_message, at)),
     )
-    placed = along(sliced, keys, order, next_sent=after(F.min, F.when(is_message, at)))
     in_time = F.when(F.col("next_sent") <= at + span(deadline), F.col("next_sent"))
     return placed.where(~is_message).select(
         "poll_id",

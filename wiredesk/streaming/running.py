@@ -9,6 +9,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from wiredesk.sources import storage
 from wiredesk.sources.batches import BatchTable
@@ -47,7 +48,7 @@ def stopping(*queries: StreamingQuery) -> Iterator[None]:
 
 
 def result_table(
-    spark: SparkSession, location: str, schema, keys: Sequence[str] = ()
+    spark: SparkSession, location: str, schema: StructType | str, keys: Sequence[str] = ()
 ) -> BatchTable:
     """Declare the table that the live job at `location` maintains."""
     return BatchTable.create(spark, storage.child(location, "result"), schema, keys)
