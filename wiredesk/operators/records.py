@@ -52,9 +52,14 @@ def judge_records(scan: DataFrame) -> DataFrame:
     return timed.withColumn("reason", F.when(unreadable, reason))
 
 
+def is_accepted() -> Column:
+    """Whether a judged row is a record that loads."""
+    return F.col("is_record") & F.col("reason").isNull()
+
+
 def accepted_records(judged: DataFrame) -> DataFrame:
     """The records that load, typed, with their `file_path`."""
-    return judged.where(_is_accepted()).select(
+    return judged.where(is_accepted()).select(
         "file_path", "title", "source", F.col("published_time").alias("publishedat"), "url"
     )
 
@@ -73,7 +78,7 @@ def file_results(judged: DataFrame) -> DataFrame:
     """Per file: records parsed, loaded and rejected; its status `loaded`, `partial` or `failed`."""
     counts = judged.groupBy("file_path").agg(
         F.count_if("is_record").alias("rows_parsed"),
-        F.count_if(_is_accepted()).alias("rows_loaded"),
+        F.count_if(is_accepted()).alias("rows_loaded"),
         F.count("reason").alias("errors"),
     )
     status = (
@@ -93,7 +98,3 @@ def load_totals(results: DataFrame) -> DataFrame:
         total("rows_loaded").alias("rows_loaded"),
         total("errors").alias("errors"),
     )
-
-
-def _is_accepted() -> Column:
-    return F.col("is_record") & F.col("reason").isNull()

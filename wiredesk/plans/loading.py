@@ -13,14 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wiredesk.functions.times import instant, utc_now
 from wiredesk.operators.articles import with_source_details
-from wiredesk.operators.records import (
-    accepted_records,
-    file_results,
-    judge_records,
-    load_totals,
-    rejected_records,
-)
-from wiredesk.operators.reuse import cached
+from wiredesk.operators.records import file_results, is_accepted, judge_records, load_totals
 from wiredesk.schemas import ARTICLE_COLUMNS
 from wiredesk.sources.stage import Stage, count_staged_files
 from wiredesk.sources.warehouse import LOADED_TABLES, NEWS_TABLE, LoadedTable, Warehouse
@@ -39,19 +32,42 @@ class Load:
     errors: int
 
 
-def load_records(scan: DataFrame, *tables: LoadedTable, use_defaults: bool = False) -> list[Load]:
-    """Append the accepted records of a scan to each table, reading the files only once.
+def load_records(scan: DataFrame, table: LoadedTable, use_defaults: bool = False) -> Load:
+    """Append the accepted records of a scan to the table, in one pass and without a shuffle.
 
     Rejected records are kept beside the table and cause a warning, not a failure. Columns beyond
     the four that the files have are padded with null, or take their default with `use_defaults`.
     """
-    with cached(judge_records(scan)) as judged:
-        return [_load(judged, table, use_defaults) for table in tables]
+    rows = judge_records(scan).withColumns(
+        {
+            "publishedat": F.col("published_time"),
+            "time_text": F.when(~is_accepted(), F.col("publishedat")),
+        }
+    )
+    if not use_defaults:
+        rows = rows.withColumns(
+            {name: F.lit(None) for name in table.schema.names if name not in rows.columns}
+        )
+    # The ledger is counted from what was written, so the two cannot disagree.
+    written = table.write_next_load(rows.drop("published_time"), is_accepted())
+    load_id = table.commit_next_load(file_results(written).withColumn("loaded_at", utc_now()))
+
+    load = Load(load_id, *load_totals(table.ledger.read_batch(load_id)).first())
+    logger.log(
+        logging.WARNING if load.errors else logging.INFO,
+        "load %d of %s: %d files, %d rows loaded, %d records rejected",
+        load.load_id,
+        table.name,
+        load.files_processed,
+        load.rows_loaded,
+        load.errors,
+    )
+    return load
 
 
 def load_pending(stage: Stage, table: LoadedTable) -> Load:
     """Load the staged files that the table's ledger does not list."""
-    return load_records(stage.scan(skipped=_loaded_paths(table)), table)[0]
+    return load_records(stage.scan(skipped=_loaded_paths(table)), table)
 
 
 def run_scheduled_load(stage: Stage, warehouse: Warehouse, name: str = NEWS_TABLE) -> DataFrame:
@@ -82,7 +98,8 @@ def start_loading(scans: DataFrame, table: LoadedTable, every: str | None = None
 def rebuild_warehouse(stage: Stage, warehouse: Warehouse) -> list[Load]:
     """Replace the news table and the wide table with empty ones, then load the whole stage."""
     scan = stage.scan()
-    return load_records(scan, *map(warehouse.replace_table, LOADED_TABLES))
+    tables = [warehouse.replace_table(name) for name in LOADED_TABLES]
+    return [load_records(scan, table) for table in tables]
 
 
 def adopt_table(
@@ -96,7 +113,8 @@ def adopt_table(
     if ledger is not None:
         own = ledger.where(F.col("target_table") == name)
         ledger = own.groupBy("file_path").agg(F.max("loaded_at").alias("loaded_at"))
-    table.append(rows, ledger)
+    table.write_next_load(rows)
+    table.commit_next_load(ledger)
     return table
 
 
@@ -112,29 +130,9 @@ def fill_wide_table(
     )
     if generated_at is not None:
         described = described.withColumn("report_generated_at", instant(generated_at))
-    table.append(described)
+    table.write_next_load(described)
+    table.commit_next_load()
 
 
 def _loaded_paths(table: LoadedTable) -> DataFrame:
     return table.ledger.read().select("file_path")
-
-
-def _load(judged: DataFrame, table: LoadedTable, use_defaults: bool) -> Load:
-    rows = accepted_records(judged).select(*ARTICLE_COLUMNS)
-    if not use_defaults:
-        padding = [F.lit(None).alias(name) for name in table.columns if name not in rows.columns]
-        rows = rows.select("*", *padding)
-    files = file_results(judged).withColumn("loaded_at", utc_now())
-    load_id = table.append(rows, files, rejected_records(judged))
-
-    load = Load(load_id, *load_totals(table.ledger.read_batch(load_id)).first())
-    logger.log(
-        logging.WARNING if load.errors else logging.INFO,
-        "load %d of %s: %d files, %d rows loaded, %d records rejected",
-        load.load_id,
-        table.name,
-        load.files_processed,
-        load.rows_loaded,
-        load.errors,
-    )
-    return load

@@ -2,14 +2,19 @@
 
 from pyspark.sql import SparkSession
 
+# The jobs are correct without these, but faster or tidier with them.
+SETTINGS = {
+    # Split a skewed join even where that costs the next step a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join without sorting where every partition of one side is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Live jobs checkpoint in every micro-batch; let Spark drop what is no longer in use.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line of every expression slows the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(app_name: str = "wiredesk") -> SparkSession:
     """Return the application's session, leaving master, memory and partitions to the cluster."""
-    return (
-        SparkSession.builder.appName(app_name)
-        # Split a skewed join even where that costs the next step a shuffle.
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-        # Live jobs checkpoint in every micro-batch; let Spark drop what is no longer in use.
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(app_name).config(map=SETTINGS).getOrCreate()

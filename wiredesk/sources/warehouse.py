@@ -1,14 +1,15 @@
 """The warehouse: a namespace of Parquet tables in the session's catalog."""
 
 import hashlib
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from wiredesk.errors import MissingInputError, SetupError
-from wiredesk.schemas import ARTICLE, ARTICLE_TEXT
+from wiredesk.schemas import ARTICLE
 from wiredesk.sources import storage
 from wiredesk.sources.batches import BatchTable
 
@@ -28,7 +29,10 @@ _LEDGER = (
     "file_path STRING, status STRING, rows_parsed BIGINT, rows_loaded BIGINT, errors BIGINT, "
     "loaded_at TIMESTAMP_NTZ, load_id BIGINT"
 )
-_REJECTS = f"file_path STRING, {ARTICLE_TEXT}, reason STRING, load_id BIGINT"
+_REJECTS = (
+    "file_path STRING, title STRING, source STRING, time_text STRING, url STRING, reason STRING, "
+    "load_id BIGINT, accepted BOOLEAN"
+)
 
 # The ledger is folded into a snapshot after this many loads, so that it stays cheap to read.
 _LOADS_PER_SNAPSHOT = 250
@@ -38,7 +42,7 @@ _LOADS_PER_SNAPSHOT = 250
 class LoadedTable:
     """A table that grows by numbered loads, with a ledger of the files in each.
 
-    Load N overwrites the partition `load_id=N` and counts once the ledger has its batch N. A load
+    Load N is the table's partition `load_id=N`, and counts once the ledger has its batch N. A load
     that stops halfway is retried under the same number, so it replaces what it left behind. The
     ledger, the rejected records and the checkpoint lie beside the rows and are replaced with them.
     """
@@ -49,9 +53,9 @@ class LoadedTable:
     ledger: BatchTable
 
     @property
-    def columns(self) -> list[str]:
+    def schema(self) -> StructType:
         """The declared columns."""
-        return self.spark.table(self.name).drop("load_id").columns
+        return self.spark.table(self.name).drop("load_id").schema
 
     @property
     def checkpoint(self) -> str:
@@ -76,34 +80,52 @@ class LoadedTable:
 
     def rejects(self) -> DataFrame:
         """The records that finished loads have skipped, with their file, reason and load."""
-        rejects = self.spark.read.schema(_REJECTS).parquet(storage.child(self.folder, "rejects"))
-        return rejects.where(F.col("load_id") <= self.last_load())
+        stored = self.spark.read.schema(_REJECTS).parquet(storage.child(self.folder, "loads"))
+        set_aside = stored.where(~F.col("accepted") & (F.col("load_id") <= self.last_load()))
+        return set_aside.dropna(subset="reason").drop("accepted")
 
-    def append(
-        self, rows: DataFrame, files: DataFrame | None = None, rejects: DataFrame | None = None
-    ) -> int:
-        """Add rows as the next load, and return its number.
+    def write_next_load(self, rows: DataFrame, accepted: Column | bool = True) -> DataFrame:
+        """Write the files of the next load, and return all that they hold.
 
-        Declared columns that `rows` lacks take their default. `files` are the ledger rows of the
-        files that the load is made of, and `rejects` the records that it skipped.
+        One pass puts the accepted rows into the load's partition and the others beside it. Declared
+        columns that `rows` lacks take their default; undeclared ones are kept in the files only.
         """
         self.require_current()
+
+        def value(field: StructField) -> Column:
+            default = field.metadata.get("CURRENT_DEFAULT", "NULL")
+            given = F.col(field.name) if field.name in rows.columns else F.expr(default)
+            return given.cast(field.dataType)
+
+        declared = {field.name: value(field) for field in self.schema}
+        typed = rows.withColumns(declared | {"accepted": F.lit(accepted)})
+        folder = self._load_folder(self.last_load() + 1)
+        writer = typed.write.partitionBy("accepted").option("partitionOverwriteMode", "static")
+        writer.parquet(folder, mode="overwrite")
+        return self.spark.read.schema(typed.schema).parquet(folder)
+
+    def commit_next_load(self, files: DataFrame | None = None) -> int:
+        """Enter the written load in the ledger with the rows of its `files`; returns its number."""
         load_id = self.last_load() + 1
-        rows.sparkSession.sql(
-            f"INSERT OVERWRITE TABLE {self.name} PARTITION (load_id = {load_id}) "
-            "BY NAME SELECT * FROM {rows}",
-            rows=rows,
-        )
-        if rejects is not None:
-            folder = storage.child(self.folder, "rejects", f"load_id={load_id}")
-            rejects.write.mode("overwrite").parquet(folder)
-        if files is None:
-            files = self.ledger.read_batch(-1)
+        files = self.ledger.read_batch(-1) if files is None else files
+        self.register_loads([load_id])
         self.ledger.write(load_id, files.withColumn("load_id", F.lit(load_id)))
         if (load_id + 1) % _LOADS_PER_SNAPSHOT == 0:
             self.ledger.compact()
         return load_id
 
+    def register_loads(self, load_ids: Sequence[int]) -> None:
+        """Tell the catalog where the rows of these loads are."""
+        folders = {
+            f"at_{n}": storage.child(self._load_folder(n), "accepted=true") for n in load_ids
+        }
+        partitions = " ".join(f"PARTITION (load_id = {n}) LOCATION :at_{n}" for n in load_ids)
+        if partitions:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partitions}", folders)
+
+    def _load_folder(self, load_id: int) -> str:
+        return storage.child(self.folder, "loads", f"load_id={load_id}")
+
 
 class Warehouse:
     """The tables below one location, under one namespace.
@@ -162,23 +184,24 @@ class Warehouse:
         folder = storage.child(self.location, name, f"generation-{generation}")
         full_name = self._full_name(name)
         attached = _folder_in_catalog(self.spark, full_name)
-        if attached not in (None, folder):
-            if not attached.startswith(storage.child(self.location, name, "generation-")):
-                raise SetupError(f"{full_name} belongs to something else; choose another namespace")
-            # The table is external, so this removes only its catalog entry.
-            self.spark.sql(f"DROP TABLE {full_name}")
-        for part in ("rows", "rejects"):
-            storage.make_folder(self.spark, storage.child(folder, part))
-        self._create_namespace()
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {full_name} ({LOADED_TABLES[name]}, load_id BIGINT) "
-            "USING parquet PARTITIONED BY (load_id) LOCATION :rows COMMENT :folder",
-            {"rows": storage.child(folder, "rows"), "folder": folder},
-        )
+        if attached is not None and not attached.startswith(storage.child(self.location, name, "")):
+            raise SetupError(f"{full_name} belongs to something else; choose another namespace")
+
         ledger = BatchTable.create(self.spark, storage.child(folder, "ledger"), _LEDGER)
-        if ledger.last_batch() >= 0:
-            self.spark.catalog.recoverPartitions(full_name)
-        return LoadedTable(self.spark, full_name, folder, ledger)
+        table = LoadedTable(self.spark, full_name, folder, ledger)
+        if attached != folder:
+            loads = storage.child(folder, "loads")
+            storage.make_folder(self.spark, loads)
+            self._create_namespace()
+            # The tables are external, so this removes only the catalog entry of an older one.
+            self.spark.sql(f"DROP TABLE IF EXISTS {full_name}")
+            self.spark.sql(
+                f"CREATE TABLE {full_name} ({LOADED_TABLES[name]}, load_id BIGINT) "
+                "USING parquet PARTITIONED BY (load_id) LOCATION :loads COMMENT :folder",
+                {"loads": loads, "folder": folder},
+            )
+        table.register_loads(range(table.last_load() + 1))
+        return table
 
     def _create_namespace(self) -> None:
         self.spark.sql(
