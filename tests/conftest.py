@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from tests import awkward
 from wiredesk.session import SETTINGS
+from wiredesk.sources import batches
 
 
 @pytest.fixture(scope="session")
@@ -43,6 +44,12 @@ def awkward_dir(spark, tmp_path_factory) -> str:
     return awkward.write_dataset(tmp_path_factory.mktemp("awkward"), awkward.tables())
 
 
+@pytest.fixture
+def early_folds(monkeypatch):
+    """Make batch tables fold after every second batch."""
+    monkeypatch.setattr(batches, "FOLD_SIZE", 2)
+
+
 @pytest.fixture
 def many_tasks(spark):
     """Treat tiny inputs like large ones: keep every shuffle partition and broadcast nothing."""

@@ -1,36 +1,61 @@
 """Tables that grow by numbered batches."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.building import frame
 from tests.comparing import bag
+from tests.failures import stop_before_commit
 from wiredesk.errors import MissingInputError, SetupError
 from wiredesk.sources.batches import WITHDRAWN, BatchTable
 
 SCHEMA = f"key STRING, value INT, {WITHDRAWN} BOOLEAN"
 
+pytestmark = pytest.mark.usefixtures("early_folds")
+
+
+def folders_read(table):
+    return sorted({Path(path).parent.name for path in table.read().inputFiles()})
 
-def test_the_newest_row_of_a_key_counts_before_and_after_compaction(spark, tmp_path):
+
+def test_the_newest_row_of_a_key_counts_before_and_after_folds(spark, tmp_path):
     table = BatchTable.create(spark, str(tmp_path), SCHEMA, ["key"])
     assert table.read().collect() == []
-    table.write(0, frame(spark, SCHEMA, [("a", 1, False), ("b", 1, False), (None, 1, False)]))
-    table.write(1, frame(spark, SCHEMA, [("a", None, False), ("b", 0, True), (None, 2, False)]))
-    assert bag(table.read()) == bag([("a", None), (None, 2)])
+    steps = [
+        ([("a", 1, False), ("b", 1, False), (None, 1, False)], {"a": 1, "b": 1, None: 1}),
+        ([("a", None, False), (None, 2, False)], {"a": None, "b": 1, None: 2}),
+        ([], {"a": None, "b": 1, None: 2}),
+        ([("a", 0, True)], {"b": 1, None: 2}),
+        ([("b", 0, True)], {None: 2}),
+        ([("a", 3, False)], {"a": 3, None: 2}),
+    ]
+    for number, (changes, expected) in enumerate(steps):
+        table.write(number, frame(spark, SCHEMA, changes))
+        assert bag(BatchTable.open(spark, str(tmp_path)).read()) == bag(expected.items())
+    assert folders_read(table) == ["batches-0-3", "batches-4-5"]
+
 
-    assert table.compact() == 1
-    assert all("snapshot-1" in path for path in table.read().inputFiles())
-    table.write(2, frame(spark, SCHEMA, [("a", 3, False)]))
-    assert bag(BatchTable.open(spark, str(tmp_path)).read()) == bag([("a", 3), (None, 2)])
+def test_a_fold_that_stopped_is_made_up_for(spark, tmp_path):
+    table = BatchTable.create(spark, str(tmp_path), "id BIGINT")
+    table.write(0, spark.range(0, 1))
+    with stop_before_commit("batches-0-1"):
+        table.write(1, spark.range(1, 2))
+    assert bag(table.read()) == bag(spark.range(2))
+    for number in range(2, 5):
+        table.write(number, spark.range(number, number + 1))
+    assert bag(table.read()) == bag(spark.range(5))
+    assert folders_read(table) == ["batches-0-3", "batches-4-4"]
 
 
 def test_a_replayed_batch_is_ignored_and_a_foreign_number_refused(spark, tmp_path):
-    table = BatchTable.create(spark, str(tmp_path), "value INT")
-    for number in range(6):
+    table = BatchTable.create(spark, str(tmp_path), "id BIGINT")
+    for number in range(3):
         assert table.last_batch() == number - 1
-        assert table.write(number, frame(spark, "value INT", [(number,)]))
-    assert not table.write(5, frame(spark, "value INT", [(99,)]))
-    assert bag(table.read()) == bag((number,) for number in range(6))
-    for number in (0, 7):
+        assert table.write(number, spark.range(number, number + 1))
+    assert not table.write(2, spark.range(99))
+    assert bag(table.read()) == bag(spark.range(3))
+    for number in (0, 4):
         with pytest.raises(SetupError):
             table.write(number, table.read())
 

@@ -65,7 +65,6 @@ def test_the_flow_in_one_command_and_the_jobs_beside_it(spark, run, inputs, tmp_
     assert report_rows(report) == [("Mine", "u1", "2025-04-20 09:30:00")]
 
     run("live --view latest --topic ~/home/topic --output ~/latest")
-    run("live-compact --output ~/latest")
     assert open_result(spark, str(tmp_path / "latest")).read().count() == 2
     run("dead-letters --topic ~/home/topic --output ~/dead")
     (faulty,) = spark.read.parquet(str(tmp_path / "dead")).collect()

@@ -80,7 +80,9 @@ def test_a_load_that_stops_after_writing_rows_is_unseen_and_then_redone(warehous
     assert table.rejects().count() == table.ledger.read().count() == 3
 
 
-def test_a_streamed_load_survives_stops_and_takes_old_files(warehouse, stage_with, tmp_path):
+def test_a_streamed_load_survives_stops_and_takes_old_files(
+    warehouse, stage_with, early_folds, tmp_path
+):
     table = warehouse.create_table()
 
     def run(stage):

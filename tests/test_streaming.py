@@ -43,8 +43,8 @@ def thirds(table: str, shuffled: bool = True) -> list[list]:
 
 
 @pytest.mark.parametrize("name", LIVE_JOBS)
-def test_a_live_table_ignores_arrival_order_stops_and_compaction(
-    spark, awkward_dir, tmp_path, name
+def test_a_live_table_ignores_arrival_order_and_stops(
+    spark, awkward_dir, early_folds, tmp_path, name
 ):
     start_job, *tables = LIVE_JOBS[name]
     first, second, third = thirds("topic_messages", shuffled=name != "stream_late_messages")
@@ -55,7 +55,6 @@ def test_a_live_table_ignores_arrival_order_stops_and_compaction(
         finish(start_job(topic.stream(spark), *read_tables(spark, awkward_dir, *tables), location))
 
     run(first)
-    open_result(spark, location).compact()
     forget_last_commit(tmp_path / "job" / "checkpoint")
     with stop_before_commit("result"):
         run(second)
@@ -63,7 +62,7 @@ def test_a_live_table_ignores_arrival_order_stops_and_compaction(
     assert_matches_sql(open_result(spark, location).read(), statement(name), awkward_dir)
 
 
-def test_delivery_is_corrected_whichever_stream_is_ahead(spark, awkward_dir, tmp_path):
+def test_delivery_is_corrected_whichever_stream_is_ahead(spark, awkward_dir, early_folds, tmp_path):
     polls, messages = thirds("feed_responses"), thirds("topic_messages")
     location = str(tmp_path / "job")
 

@@ -21,7 +21,7 @@ from wiredesk.sources.topic import topic_at
 from wiredesk.sources.warehouse import NEWS_TABLE, WIDE_TABLE, Warehouse
 from wiredesk.streaming import alerts, articles, delivery, lateness, sessions, volume
 from wiredesk.streaming.landing import start_landing
-from wiredesk.streaming.running import finish, open_result
+from wiredesk.streaming.running import finish
 
 LIVE_VIEWS = {
     "versions": articles.start_new_versions,
@@ -183,11 +183,6 @@ def live_delivery(
     finish(delivery.start_poll_delivery(polls, messages, output, every))
 
 
-def live_compact(spark: SparkSession, output: str) -> None:
-    """Fold the batches of a live table into one snapshot, to keep reading it cheap."""
-    print(open_result(spark, output).compact())
-
-
 def compact(spark: SparkSession, stage: str, output: str, archived: bool = False) -> None:
     """Compact the stage into a typed archive with one folder per day."""
     archive.compact_stage(_stage(spark, stage, archived), output)
@@ -262,6 +257,6 @@ def _stage(
 
 
 _MAIN_FLOW = (fetch, ingest, land, rebuild, load, enrich, report, run, follow)
-_LIVE_TABLES = (live, live_volume, live_alerts, live_delivery, live_compact)
+_LIVE_TABLES = (live, live_volume, live_alerts, live_delivery)
 _UPKEEP = (compact, dedup, upsert, history, dead_letters, train, score)
 JOBS = (*_MAIN_FLOW, *_LIVE_TABLES, *_UPKEEP, query, queries)

@@ -1,8 +1,8 @@
 """A Parquet table that grows by numbered batches, each of which counts wholly or not at all."""
 
 import json
-from bisect import bisect_left
 from collections.abc import Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,9 @@ from wiredesk.sources import storage
 # In a keyed table, a row in which this optional column is true withdraws its key.
 WITHDRAWN = "_withdrawn"
 
+# This many folders that cover equally many batches are folded into one.
+FOLD_SIZE = 32
+
 _BATCH = "_batch"
 _MARKER = "_COMMITTED"
 _LAYOUT = "_layout.json"
@@ -22,10 +25,13 @@ _LAYOUT = "_layout.json"
 class BatchTable:
     """The sink that makes `foreachBatch` jobs and repeated loads exactly-once on plain Parquet.
 
-    Batch N is the folder `batch-N`, and counts once its marker file exists. A retry writes the
+    Batch N is the folder `batches-N-N`, and counts once its marker file exists. A retry writes the
     same folder again, so nothing is doubled. Without keys the table is the union of its batches.
     With keys a batch is an upsert: it holds only the changed rows, and a reader gets the newest row
     of each key. A write therefore costs what changed, not what is stored. One writer at a time.
+
+    Runs of batches are folded into folders such as `batches-0-31`, so a job that has run for years
+    still has few folders to read. A retention rule may expire the folders that a fold covers.
     """
 
     def __init__(self, spark: SparkSession, location: str, schema: StructType, keys: Sequence[str]):
@@ -55,8 +61,8 @@ class BatchTable:
         return cls(spark, location, StructType.fromJson(layout["schema"]), layout["keys"])
 
     def last_batch(self) -> int:
-        """Number of the newest committed batch, or -1. Takes a logarithmic number of lookups."""
-        return self._last_batch_after(self._last_snapshot())
+        """Number of the newest committed batch, or -1."""
+        return sum(map(len, self._committed())) - 1
 
     def write(self, number: int, rows: DataFrame) -> bool:
         """Commit `rows` as batch `number`. For a replayed batch, do nothing and return false."""
@@ -68,7 +74,9 @@ class BatchTable:
                 f"{self.location} is at batch {last} and cannot take batch {number}; "
                 "a table must stay with the checkpoint that filled it"
             )
-        self._commit(f"batch-{number}", number, rows)
+        self._commit(range(number, number + 1), rows)
+        if (number + 1) % FOLD_SIZE == 0:
+            self._fold()
         return True
 
     def read(self, where: Column | None = None) -> DataFrame:
@@ -77,64 +85,56 @@ class BatchTable:
         `where` is applied to the stored files, before the newest row of a key is chosen. On a keyed
         table it must hold for the newest row of a key whenever it holds for an older one.
         """
-        rows = self._current(self.last_batch(), where)
-        return rows.drop(WITHDRAWN)
+        rows = self._newest(self._committed(), where)
+        if WITHDRAWN in rows.columns:
+            rows = rows.where(~F.col(WITHDRAWN)).drop(WITHDRAWN)
+        return rows
 
     def read_batch(self, number: int) -> DataFrame:
-        """The rows written by one batch; none for a negative number."""
-        return self._scan([f"batch-{number}"] if number >= 0 else []).drop(_BATCH)
-
-    def compact(self) -> int:
-        """Fold all batches into one snapshot, and return the number of the last batch in it.
-
-        Readers then skip the folders with lower numbers, which a retention rule may expire.
-        """
-        last = self.last_batch()
-        if last > self._last_snapshot():
-            self._commit(f"snapshot-{last}", last, self._current(last).hint("rebalance"))
-        return last
-
-    def _current(self, last: int, where: Column | None = None) -> DataFrame:
-        snapshot = self._last_snapshot()
-        folders = [f"snapshot-{snapshot}"] if snapshot >= 0 else []
-        folders += [f"batch-{number}" for number in range(snapshot + 1, last + 1)]
-        rows = self._scan(folders)
+        """The rows written by one recent batch; none for a negative number."""
+        return self._newest([range(number, number + 1)] if number >= 0 else [])
+
+    def _committed(self) -> list[range]:
+        """The batches of the fewest committed folders that cover the table, oldest first."""
+        firsts = storage.matching(self.spark, self.location, "batches-0-*")
+        size = max((int(name.removeprefix("batches-0-")) + 1 for name in firsts), default=0)
+        runs, start = [], 0
+        while size:
+            run = range(start, start + size)
+            if storage.exists(self.spark, storage.child(self._folder(run), _MARKER)):
+                runs.append(run)
+                start = run.stop
+            else:
+                size //= FOLD_SIZE
+        return runs
+
+    def _fold(self) -> None:
+        for _, alike in groupby(self._committed(), len):
+            runs = list(alike)[:FOLD_SIZE]
+            if len(runs) == FOLD_SIZE:
+                together = range(runs[0].start, runs[-1].stop)
+                self._commit(together, self._newest(runs).hint("rebalance"))
+                self._fold()
+                return
+
+    def _newest(self, runs: list[range], where: Column | None = None) -> DataFrame:
+        reader = self.spark.read.schema(StructType(list(self.schema)).add(_BATCH, "long"))
+        rows = reader.parquet(*map(self._folder, runs))
+        if not runs:
+            # Known to be empty, so that the optimizer drops joins with it.
+            rows = rows.limit(0)
         if where is not None:
             rows = rows.where(where)
-        if self.keys and len(folders) > 1:
+        if self.keys and len(runs) > 1:
             values = F.struct(*(name for name in self.schema.names if name not in self.keys))
             newest = rows.groupBy(*self.keys).agg(F.max_by(values, _BATCH).alias("newest"))
             rows = newest.select(*self.keys, "newest.*")
-        if WITHDRAWN in self.schema.names:
-            rows = rows.where(~F.col(WITHDRAWN))
         return rows.select(*self.schema.names)
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        schema = StructType(list(self.schema)).add(_BATCH, "long")
-        paths = [storage.child(self.location, folder) for folder in folders]
-        rows = self.spark.read.schema(schema).parquet(*paths or [self.location])
-        return rows if paths else rows.limit(0)
-
-    def _commit(self, folder: str, number: int, rows: DataFrame) -> None:
-        path = storage.child(self.location, folder)
-        numbered = rows.to(self.schema).withColumn(_BATCH, F.lit(number).cast("long"))
-        numbered.write.mode("overwrite").parquet(path)
-        storage.write_text(self.spark, storage.child(path, _MARKER), "")
-
-    def _is_committed(self, folder: str) -> bool:
-        return storage.exists(self.spark, storage.child(self.location, folder, _MARKER))
-
-    def _last_snapshot(self) -> int:
-        folders = filter(
-            self._is_committed, storage.matching(self.spark, self.location, "snapshot-*")
-        )
-        return max((int(folder.removeprefix("snapshot-")) for folder in folders), default=-1)
-
-    def _last_batch_after(self, known: int) -> int:
-        def is_missing(number: int) -> bool:
-            return not self._is_committed(f"batch-{number}")
-
-        step = 1
-        while not is_missing(known + step):
-            known, step = known + step, step * 2
-        return known + bisect_left(range(known + 1, known + step), True, key=is_missing)
+    def _commit(self, run: range, rows: DataFrame) -> None:
+        numbered = rows.to(self.schema).withColumn(_BATCH, F.lit(run[-1]).cast("long"))
+        numbered.write.mode("overwrite").parquet(self._folder(run))
+        storage.write_text(self.spark, storage.child(self._folder(run), _MARKER), "")
+
+    def _folder(self, run: range) -> str:
+        return storage.child(self.location, f"batches-{run[0]}-{run[-1]}")

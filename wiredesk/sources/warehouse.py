@@ -34,9 +34,6 @@ _REJECTS = (
     "load_id BIGINT, accepted BOOLEAN"
 )
 
-# The ledger is folded into a snapshot after this many loads, so that it stays cheap to read.
-_LOADS_PER_SNAPSHOT = 250
-
 
 @dataclass(frozen=True)
 class LoadedTable:
@@ -110,8 +107,6 @@ class LoadedTable:
         files = self.ledger.read_batch(-1) if files is None else files
         self.register_loads([load_id])
         self.ledger.write(load_id, files.withColumn("load_id", F.lit(load_id)))
-        if (load_id + 1) % _LOADS_PER_SNAPSHOT == 0:
-            self.ledger.compact()
         return load_id
 
     def register_loads(self, load_ids: Sequence[int]) -> None:
@@ -200,7 +195,9 @@ class Warehouse:
                 "USING parquet PARTITIONED BY (load_id) LOCATION :loads COMMENT :folder",
                 {"loads": loads, "folder": folder},
             )
-        table.register_loads(range(table.last_load() + 1))
+        if (last := table.last_load()) >= 0:
+            registered = self.spark.sql(f"SHOW PARTITIONS {full_name}").count()
+            table.register_loads(range(registered, last + 1))
         return table
 
     def _create_namespace(self) -> None:
