@@ -86,7 +86,7 @@ def test_a_streamed_load_survives_stops_and_takes_old_files(
     table = warehouse.create_table()
 
     def run(stage):
-        finish(loading.start_loading(stage.stream(), table))
+        finish(loading.start_loading(stage, table))
 
     run(stage_with("a"))
     with stop_before_commit("ledger"):

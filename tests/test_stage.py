@@ -170,7 +170,9 @@ def test_salvage_recovers_whole_articles_only(spark):
         "slashes.csv": (
             f'{HEADER}"Said \\"yes\\", then left","Wire, Late",{time},u2\r\nPlain,NULL,,u3'
         ),
-        "stray.csv": f'{HEADER}"Said "no", twice",Wire,{time},u4\n"Never closed,Wire,{time},u5\n',
+        "stray.csv": (
+            f'Short,Wire\n"Said "no", twice",Wire,{time},u4\n"Never closed,Wire,{time},u5\n'
+        ),
     }
     assert bag(salvage_articles(staged(spark, files))) == bag(
         [

@@ -13,10 +13,13 @@ from wiredesk.sources.stage import CSV_PATTERN, matches
 UNFINISHED_PATTERN = r".*\.csv\.tmp"
 
 # Quotes cannot be trusted in a damaged file, so a record is recognised by its end instead: three
-# short fields after the title, of which the second is a time or missing.
+# simple fields after the title. Only a title that opens with a quote may run over several lines.
+_TITLE = r'[ \t]*+"(?s:.*?)|[^\n]*?'
 _SOURCE = r'[ \t]*+"[^"\n]*+"[ \t]*+|[^,"\n]*+'
-_TAIL = rf',({_SOURCE}),([^,\n]*+),([ \t]*+"[^"\n]*+"[ \t]*+|[ \t]*+[^,"\s]*+[ \t]*+)\r?(?:\n|\z)'
-_RECORD = rf"(?s)\G(.*?){_TAIL}"
+_TIME = r"[^,\n]*+"
+_URL = r'[ \t]*+(?:"[^"\n]*+"|[^,"\s]*+)[ \t]*+'
+_NO_RECORD = r'[ \t]*+"(?s:.*+)|[^\n]*+\n'
+_RECORD = rf"\G(?:({_TITLE}),({_SOURCE}),({_TIME}),({_URL})\r?(?:\n|\z)|{_NO_RECORD})"
 
 
 def salvage_articles(files: DataFrame) -> DataFrame:

@@ -13,32 +13,9 @@ from wiredesk.operators.reuse import checkpointed
 from wiredesk.operators.skew import join_per_key
 
 # English cues: words that end a firm's name, words that start a place's, and prepositions of place.
-FIRM_ENDINGS = (
-    "Bank",
-    "Co.",
-    "Corp",
-    "Group",
-    "Holdings",
-    "Inc",
-    "Labs",
-    "Ltd",
-    "Motors",
-    "Systems",
-)
-PLACE_OPENINGS = (
-    "Cape",
-    "East",
-    "Fort",
-    "Lake",
-    "Mount",
-    "New",
-    "North",
-    "Port",
-    "San",
-    "South",
-    "West",
-)
-PLACE_PREPOSITIONS = ("across", "around", "at", "from", "in", "near", "outside")
+FIRM_ENDINGS = "Bank Co. Corp Group Holdings Inc Labs Ltd Motors Systems".split()
+PLACE_OPENINGS = "Cape East Fort Lake Mount New North Port San South West".split()
+PLACE_PREPOSITIONS = "across around at from in near outside".split()
 
 # A name is a place if at least this share of its mentions follow one of the prepositions.
 _PLACE_SHARE = 0.2

@@ -37,6 +37,7 @@ def find_topics(articles: DataFrame, topics: int = 20, marking_words: int = 5) -
     titles = checkpointed(worded.where(F.size("words") > 0))
     placed = checkpointed(_place_titles(titles, _place_words(titles)))
     position = F.xxhash64(vector_to_array("position"))
+    # Spark's k-means fails unless at least two points differ.
     if placed.agg(F.min(position) < F.max(position)).first()[0]:
         k_means = KMeans(
             k=topics, featuresCol="position", predictionCol="topic_id", maxIter=10, seed=_SEED
@@ -58,9 +59,8 @@ def _place_words(titles: DataFrame) -> dict[str, np.ndarray]:
         return {}
     vectorizer = CountVectorizerModel.from_vocabulary(list(vocabulary), "words", "present")
     correlation = Correlation.corr(vectorizer.transform(titles), "present").first()[0].toArray()
-    return dict(
-        zip(vocabulary, _main_axes(correlation, np.array(list(vocabulary.values())) / size))
-    )
+    shares = np.array(list(vocabulary.values())) / size
+    return dict(zip(vocabulary, _main_axes(correlation, shares)))
 
 
 def _main_axes(correlation: np.ndarray, shares: np.ndarray) -> np.ndarray:
@@ -78,20 +78,16 @@ def _place_titles(titles: DataFrame, word_positions: dict[str, np.ndarray]) -> D
     """Add `position`, the direction of the sum of the title's words. Unknown words add nothing."""
     vocabulary = list(word_positions)
     positions = np.array(list(word_positions.values()) or [[0.0]])
-    positions = np.vstack([np.zeros_like(positions[0]), positions])
+    positions = np.vstack([positions, np.zeros_like(positions[0])])
 
     @F.arrow_udf("array<double>")
     def direction(words: pa.Array) -> pa.Array:
-        rows = (
-            pc.index_in(words.flatten(), pa.array(vocabulary, "string")).fill_null(-1).to_numpy()
-            + 1
-        )
+        places = pc.index_in(words.flatten(), pa.array(vocabulary, "string"))
+        rows = positions[places.fill_null(-1).to_numpy()]
         starts = words.offsets.to_numpy()[:-1]
-        sums = np.add.reduceat(positions[rows], starts - starts[:1])
+        sums = np.add.reduceat(rows, starts - starts[:1])
         units = sums / np.linalg.norm(sums, axis=1, keepdims=True).clip(min=1e-12)
-        return pa.FixedSizeListArray.from_arrays(units.ravel(), units.shape[1]).cast(
-            pa.list_(pa.float64())
-        )
+        return pa.ListArray.from_arrays(range(0, units.size + 1, units.shape[1]), units.ravel())
 
     return titles.withColumn("position", array_to_vector(direction("words")))
 

@@ -73,6 +73,7 @@ def novelty(responses: DataFrame) -> DataFrame:
     listings = polls.select(
         F.explode("listed").alias("url"), "feed_id", F.struct(*_POLL_ORDER, "feed_id").alias("poll")
     )
+    # The poll that first listed each url: once per feed, and once across all feeds.
     firsts = (
         listings.groupingSets([["url", "feed_id"], ["url"]], "url", "feed_id")
         .agg(F.min("poll").alias("first"), F.grouping("feed_id").cast("int").alias("new_overall"))
@@ -123,7 +124,8 @@ def list_spells(responses: DataFrame) -> DataFrame:
         feed_polls=overall(F.sum, F.lit(1)),
     )
     ranked = polls.select("*", F.posexplode("urls").alias("place", "url"))
-    listings = ranked.where(F.array_position("urls", F.col("url")) == F.col("place") + 1).select(
+    first_in_poll = F.array_position("urls", F.col("url")) == F.col("place") + 1
+    listings = ranked.where(first_in_poll).select(
         "feed_id", "url", *_POLL_ORDER, "poll_no", "feed_polls", "place", SLICE
     )
     # The number of earlier polls that lacked the url is the same throughout a spell.

@@ -50,7 +50,7 @@ class Flow:
         """
         outcomes = publish_polls(responses, self.topic, self.progress)
         finish(self._start_landing(self.topic.stream(self.stage.spark)))
-        finish(start_loading(self.stage.stream(), self.table))
+        finish(start_loading(self.stage, self.table))
 
         failed = outcomes.where(F.col("status") == "error").count()
         if failed:
@@ -72,7 +72,7 @@ class Flow:
         The loader follows the landing's commit log, so it never opens an unfinished file.
         """
         landing = self._start_landing(messages, every)
-        return landing, start_loading(self.stage.stream(), self.table, every)
+        return landing, start_loading(self.stage, self.table, every)
 
     def catch_up(self, messages: DataFrame) -> None:
         """Run landing and loading side by side until all waiting messages have been loaded."""

@@ -81,18 +81,18 @@ def run_scheduled_load(stage: Stage, warehouse: Warehouse, name: str = NEWS_TABL
     return totals.select(F.lit(staged).cast("long").alias("files_staged"), "*")
 
 
-def start_loading(scans: DataFrame, table: LoadedTable, every: str | None = None) -> StreamingQuery:
-    """Load a stage's stream of files as they arrive, one load per micro-batch.
+def start_loading(stage: Stage, table: LoadedTable, every: str | None = None) -> StreamingQuery:
+    """Load a stage's files as they arrive, one load per micro-batch.
 
     The checkpoint only saves opening files again. It is the ledger that makes loads exactly-once:
     a replayed batch finds its files listed there, even if the checkpoint has been lost.
     """
     table.require_current()
 
-    def load_batch(scan: DataFrame, _: int) -> None:
-        load_records(scan.join(_loaded_paths(table), "file_path", "anti"), table)
+    def load_batch(batch: DataFrame, _: int) -> None:
+        load_records(stage.scan_arrivals(batch, _loaded_paths(table)), table)
 
-    return start(scans.writeStream.foreachBatch(load_batch), table.checkpoint, every)
+    return start(stage.arrivals().writeStream.foreachBatch(load_batch), table.checkpoint, every)
 
 
 def rebuild_warehouse(stage: Stage, warehouse: Warehouse) -> list[Load]:

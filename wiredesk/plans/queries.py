@@ -226,4 +226,4 @@ def _adopt_news_table(warehouse: Warehouse, data_dir: str) -> LoadedTable:
 
 def _load_arrived_files(inbox: str, table: LoadedTable) -> None:
     stage = ArchivedStage(stream_files(table.spark, inbox, "parquet", STAGED_FILE))
-    finish(loading.start_loading(stage.stream(), table))
+    finish(loading.start_loading(stage, table))

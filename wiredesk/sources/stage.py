@@ -6,7 +6,7 @@ Fields are taken by position, and a wrong number of them is no error.
 """
 
 import hashlib
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,9 +62,13 @@ class ArchivedStage:
             files = files.join(skipped, "file_path", "anti")
         return split_fields(raw_records(files, self.skip_header))
 
-    def stream(self) -> DataFrame:
-        """The scan as a stream, for which `files` must be a stream."""
-        return self.scan()
+    def arrivals(self) -> DataFrame:
+        """The stream of what arrives in the stage, for which `files` must be a stream."""
+        return self.files
+
+    def scan_arrivals(self, batch: DataFrame, skipped: DataFrame) -> DataFrame:
+        """Like `scan`, for one micro-batch of `arrivals`."""
+        return replace(self, files=batch).scan(skipped)
 
 
 @dataclass(frozen=True)
@@ -79,6 +83,7 @@ class FolderStage:
     location: str
     pattern: str = CSV_PATTERN
     skip_header: bool = False
+    files_per_batch: int | None = None
 
     def listing(self) -> DataFrame:
         """Every file, with its size, MD5 digest and time, and whether a load would pick it.
@@ -112,13 +117,18 @@ class FolderStage:
         scan = self._as_scan(records).unionByName(every_file, allowMissingColumns=True)
         return scan if skipped is None else scan.join(skipped, "file_path", "anti")
 
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The scan as a stream that opens each file once. Files without records leave no row."""
+    def arrivals(self) -> DataFrame:
+        """The stream of what arrives in the stage. Files without records leave no trace in it."""
         storage.require(self.spark, self.location, "stage")
         options = _READER_OPTIONS | {"header": self.skip_header}
-        return self._as_scan(
-            stream_files(self.spark, self.location, "csv", ARTICLE_TEXT, files_per_batch, **options)
+        records = stream_files(
+            self.spark, self.location, "csv", ARTICLE_TEXT, self.files_per_batch, **options
         )
+        return self._as_scan(records)
+
+    def scan_arrivals(self, batch: DataFrame, skipped: DataFrame) -> DataFrame:
+        """Like `scan`, for one micro-batch of `arrivals`."""
+        return batch.join(skipped, "file_path", "anti")
 
     def _not_older_than_pending(self, skipped: DataFrame) -> Column:
         """A filter with which the scan opens no file that is older than all pending ones."""

@@ -74,6 +74,7 @@ def _merge(bursts: DataFrame, stored: DataFrame, gap: timedelta) -> DataFrame:
         "opened", F.max("opening").over(in_order)
     )
 
+    # A piece adds its messages to its session. A swallowed one also leaves 0 under its old key.
     swallowed = F.col("stored") & (start != F.col("opened"))
     shares = F.array(
         F.struct(F.col("opened").alias("session_start"), "messages"),
