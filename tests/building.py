@@ -34,8 +34,10 @@ def frame(spark, schema: str, rows) -> DataFrame:
 def add_file(folder: Path, table: str, rows) -> str:
     """Add one more Parquet file with rows of a dataset table to a folder, and return the folder."""
     folder.mkdir(parents=True, exist_ok=True)
-    number = len(list(folder.iterdir()))
-    pq.write_table(arrow_rows(DATASET_TABLES[table], rows), folder / f"part-{number}.parquet")
+    name = f"part-{len(list(folder.iterdir()))}.parquet"
+    # Hidden while it is written, since a stream may be watching the folder.
+    pq.write_table(arrow_rows(DATASET_TABLES[table], rows), folder / f"_{name}")
+    (folder / f"_{name}").rename(folder / name)
     return str(folder)
 
 

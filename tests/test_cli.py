@@ -5,9 +5,11 @@ import json
 
 import pytest
 
-from tests.building import add_file, article, poll, write_files
+from tests.building import START, add_file, article, message, poll, write_files
 from wiredesk import cli
 from wiredesk.cli.jobs import JOBS
+from wiredesk.curation.archive import read_archive
+from wiredesk.sources.batches import BatchTable
 from wiredesk.sources.warehouse import WIDE_TABLE, Warehouse
 from wiredesk.streaming.running import open_result
 
@@ -71,6 +73,43 @@ def test_the_flow_in_one_command_and_the_jobs_beside_it(spark, run, inputs, tmp_
     assert (faulty.reason, json.loads(faulty.msg_value)["url"]) == ("bad_time", "u2")
 
 
+def test_jobs_that_follow_a_topic(spark, run, inputs, tmp_path):
+    sent = {"title": "Storm ends", "source": "Wire", "publishedAt": "2025-04-21", "url": "u1"}
+    add_file(tmp_path / "topic", "topic_messages", [message(1, sent)])
+    add_file(tmp_path / "rules", "alert_rules", [(1, "storm", None)])
+
+    run("live-volume --topic ~/topic --directory ~/directory --output ~/volume")
+    run("live-alerts --topic ~/topic --rules ~/rules --output ~/alerts")
+    run("live-delivery --topic ~/topic --responses ~/responses --output ~/delivery")
+    live = [open_result(spark, str(tmp_path / name)) for name in ("volume", "alerts", "delivery")]
+    assert [table.read().count() for table in live] == [1, 1, 2]
+
+    run("follow --topic ~/topic --home ~/home")
+    run("compact --stage ~/home/stage --output ~/archive")
+    run("upsert --stage ~/home/stage --output ~/current")
+    run("history --topic ~/topic --warehouse ~/home/warehouse")
+    stored = [
+        read_archive(spark, str(tmp_path / "archive")),
+        BatchTable.open(spark, str(tmp_path / "current")).read(),
+        Warehouse(spark, str(tmp_path / "home" / "warehouse")).read("headline_history"),
+    ]
+    assert [row.title for rows in stored for row in rows.collect()] == ["Storm ends"] * 3
+
+
+def test_fetched_headlines_are_scored_by_a_trained_model(spark, run, tmp_path):
+    write_files(tmp_path, {"site/us.json": json.dumps({"articles": [article("u", "Cup final")]})})
+    add_file(tmp_path / "feeds", "feed_responses", [poll(1, None)])
+    labels = [(1, "Cup draw", "sports", None, START), (2, "Vote ends", "politics", None, START)]
+    add_file(tmp_path / "labels", "headline_labels", labels)
+
+    run("fetch --feeds ~/feeds --endpoint file://~/site/{country}.json --responses ~/polls")
+    run("run --responses ~/polls --home ~/home")
+    run("train --label category --labels ~/labels --cutoff 2025-05-01 --model ~/model")
+    run("score --label category --model ~/model --warehouse ~/home/warehouse")
+    scored = Warehouse(spark, str(tmp_path / "home" / "warehouse")).read("headline_category")
+    assert [(row.title, row.category) for row in scored.collect()] == [("Cup final", "sports")]
+
+
 def test_any_query_can_be_run_on_a_dataset_folder(spark, run, awkward_dir, tmp_path):
     assert "stage_file_count" in run("queries")
     run(f"query --name stage_file_count --data {awkward_dir} --output ~/out")

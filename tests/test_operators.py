@@ -158,10 +158,10 @@ def reworded_titles(seed: int) -> list[tuple]:
     return rows
 
 
-@pytest.mark.parametrize("crowded_above", [1, 4, 1_000])
-def test_stories_equal_those_from_comparing_all_pairs(spark, crowded_above):
-    rows = reworded_titles(seed=crowded_above)
-    linker = SetLinker(SAME_STORY.threshold, SAME_STORY.reach, crowded_above)
+@pytest.mark.parametrize("limits", [(1, 0), (1, 1_000), (2, 2), (1_000, 0)])
+def test_stories_equal_those_from_comparing_all_pairs(spark, limits):
+    rows = reworded_titles(seed=sum(limits))
+    linker = SetLinker(SAME_STORY.threshold, SAME_STORY.reach, *limits)
     assert (
         bag(cluster_titles(frame(spark, "news_articles", rows), linker))
         == bag(by_hand.stories(rows))

@@ -19,7 +19,7 @@ from wiredesk.streaming.articles import start_latest_articles, start_new_version
 from wiredesk.streaming.delivery import start_poll_delivery
 from wiredesk.streaming.landing import read_landed, start_landing
 from wiredesk.streaming.lateness import start_late_messages
-from wiredesk.streaming.running import finish, open_result
+from wiredesk.streaming.running import finish, open_result, stopping
 from wiredesk.streaming.sessions import start_url_sessions
 from wiredesk.streaming.volume import start_breaking_headlines, start_hourly_volume
 
@@ -102,6 +102,23 @@ def test_a_late_message_joins_two_sessions(spark, tmp_path):
     assert sessions_after(89, 500) == bag([session(0, 90.01, 5), session(500, 500, 1)])
 
 
+def test_a_running_job_updates_its_table_as_messages_arrive(spark, tmp_path):
+    topic, location = tmp_path / "topic", str(tmp_path / "job")
+    topic.mkdir()
+    query = start_latest_articles(
+        FolderTopic(str(topic)).stream(spark), location, "200 milliseconds"
+    )
+    with stopping(query):
+        for count, title in enumerate(["Newest", "Late"], 1):
+            add_file(
+                topic, "topic_messages", [message(count, {"url": "u", "title": title}, -count)]
+            )
+            query.processAllAvailable()
+            query.processAllAvailable()
+            (row,) = open_result(spark, location).read().collect()
+            assert (row.title, row.messages) == ("Newest", count)
+
+
 def test_landing_resumes_without_losing_or_doubling(spark, awkward_dir, tmp_path):
     stage, checkpoint = tmp_path / "stage", tmp_path / "checkpoint"
     for number, arrivals in enumerate([*thirds("topic_messages"), []]):

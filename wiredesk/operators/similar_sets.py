@@ -50,7 +50,9 @@ class SetLinker:
 
     threshold: Fraction
     reach: timedelta
+    # The most members of a block that is not a crowd, and the most outsiders that count as few.
     crowded_above: int = 100
+    mixed_above: int = 1_000
 
     def links(self, sets: DataFrame) -> DataFrame:
         """Links (`a`, `b`) between nodes. `sets` is read several times, so checkpoint it."""
@@ -95,7 +97,7 @@ class SetLinker:
 
         linked = (F.col("x.node") == F.col("a")) & (F.col("y.node") == F.col("b"))
         outsiders = checkpointed(pivoted.join(spokes, linked, "anti").select("block", "x"))
-        mixed = _keys_above(outsiders, "block", self.crowded_above)
+        mixed = _keys_above(outsiders, "block", self.mixed_above)
         everyone = pivoted.select("block", F.col("x").alias("y"))
 
         few = balanced_join(outsiders.join(mixed, "block", "anti"), everyone, "block")

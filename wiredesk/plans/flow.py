@@ -71,6 +71,7 @@ class Flow:
 
         The loader follows the landing's commit log, so it never opens an unfinished file.
         """
+        self.table.require_current()
         landing = self._start_landing(messages, every)
         return landing, start_loading(self.stage, self.table, every)
 
