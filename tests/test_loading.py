@@ -56,6 +56,14 @@ def test_a_scheduled_load_takes_only_pending_files_and_warns_of_rejects(
     )
 
 
+def test_files_older_than_all_pending_ones_are_not_opened(spark, stage_with, tmp_path):
+    stage, old = stage_with("old", "new"), tmp_path / "stage" / "old.csv"
+    os.utime(old, (1e9, 1e9))
+    scan = stage.scan(skipped=frame(spark, "file_path STRING", [("old.csv",)]))
+    old.unlink()
+    assert urls(scan.where("url = 'new'")) == ["new"]
+
+
 def test_a_scheduled_load_needs_a_table_a_stage_and_a_file(spark, warehouse, stage_with, tmp_path):
     with pytest.raises(MissingInputError, match="table"):
         loading.run_scheduled_load(stage_with("a"), warehouse)

@@ -10,6 +10,7 @@ from tests.comparing import assert_matches_sql, bag
 from tests.failures import forget_last_commit, stop_before_commit
 from wiredesk.plain_sql import statement
 from wiredesk.plans.flow import Flow
+from wiredesk.plans.loading import load_pending
 from wiredesk.sources.dataset import read_tables
 from wiredesk.sources.exports import read_export
 from wiredesk.sources.feed import stream_responses
@@ -140,7 +141,12 @@ def test_the_loader_never_opens_a_file_that_landing_has_not_committed(spark, tmp
         flow.catch_up(flow.topic.stream(spark))
         # Made up for the test: what a task that died while writing would leave behind.
         write_files(tmp_path / "stage", {"part-unfinished.csv": f"{HEADER}Cut off,Wire,,htt"})
-    assert bag(flow.table.rows()) == bag([("a\rb", None, None, "u")] * 2)
+    landed = [("a\rb", None, None, "u")] * 2
+    assert bag(flow.table.rows()) == bag(landed)
+
+    write_files(tmp_path / "stage", {"manual/a.csv": "By hand", "manual/day/b.csv": "By hand"})
+    assert load_pending(flow.stage, flow.table).files_processed == 2
+    assert bag(flow.table.rows()) == bag(landed + [("By hand", None, None, None)] * 2)
 
 
 def test_the_whole_flow_can_be_run_again_after_a_stop(spark, tmp_path, caplog):

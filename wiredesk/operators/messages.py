@@ -50,4 +50,4 @@ def sent_urls(messages: DataFrame) -> DataFrame:
 
 def offset_block() -> Column:
     """Number of the block of consecutive offsets that holds a message; a block is small."""
-    return F.shiftright("msg_offset", 16)
+    return F.shiftright("msg_offset", 14)

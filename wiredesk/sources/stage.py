@@ -7,8 +7,9 @@ Fields are taken by position, and a wrong number of them is no error.
 
 import hashlib
 from dataclasses import dataclass, replace
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from wiredesk.errors import MissingInputError
@@ -25,7 +26,6 @@ CSV_PATTERN = r".*\.csv"
 _READER_OPTIONS = CSV_READER | {
     "ignoreLeadingWhiteSpace": True,
     "ignoreTrailingWhiteSpace": True,
-    "recursiveFileLookup": True,
 }
 
 
@@ -75,8 +75,9 @@ class ArchivedStage:
 class FolderStage:
     """A stage of real files, subfolders included, read by Spark's CSV reader.
 
-    As everywhere in Spark, names that start with `.` or `_` are hidden. In a folder that a stream
-    lands in, only the files that it has committed are seen.
+    As everywhere in Spark, names that start with `.` or `_` are hidden. Where a stream lands in the
+    folder, its top level shows only the files that the stream has committed. Uploads then belong in
+    subfolders, which `listing` and `scan` cover but `arrivals` does not.
     """
 
     spark: SparkSession
@@ -90,12 +91,12 @@ class FolderStage:
 
         No file is opened unless the digest is selected. Spark reports no time for an empty file.
         """
-        files = self._files()
+        files = self._read(self.spark.read.format("binaryFile"))
         details = files.select(
             "file_path",
             F.col("length").alias("size_bytes"),
             F.md5("content").alias("content_md5"),
-            as_utc(F.col("modificationTime")).alias("modified_at"),
+            as_utc(F.col("modified")).alias("modified_at"),
         )
         return (
             self._paths(files)
@@ -106,48 +107,55 @@ class FolderStage:
 
     def scan(self, skipped: DataFrame | None = None) -> DataFrame:
         """The records of the files that match the pattern and have no `file_path` in `skipped`."""
-        storage.require(self.spark, self.location, "stage")
-        reader = self.spark.read.schema(ARTICLE_TEXT).options(**_READER_OPTIONS)
-        records = reader.csv(self.location, header=self.skip_header)
-        every_file = (
-            self._paths(records).where(matches(self.pattern)).withColumn("is_record", F.lit(False))
-        )
+        reader = self.spark.read.format("csv").schema(ARTICLE_TEXT)
+        records = self._read(reader.options(header=self.skip_header, **_READER_OPTIONS))
+        every_file = self._paths(records).withColumn("is_record", F.lit(False))
         if skipped is not None:
             records = records.where(self._not_older_than_pending(skipped))
-        scan = self._as_scan(records).unionByName(every_file, allowMissingColumns=True)
+        scan = self._as_scan(records).unionByName(
+            every_file.where(matches(self.pattern)), allowMissingColumns=True
+        )
         return scan if skipped is None else scan.join(skipped, "file_path", "anti")
 
     def arrivals(self) -> DataFrame:
         """The stream of what arrives in the stage. Files without records leave no trace in it."""
         storage.require(self.spark, self.location, "stage")
-        options = _READER_OPTIONS | {"header": self.skip_header}
+        options = _READER_OPTIONS | {"header": self.skip_header, "recursiveFileLookup": True}
         records = stream_files(
             self.spark, self.location, "csv", ARTICLE_TEXT, self.files_per_batch, **options
         )
-        return self._as_scan(records)
+        return self._as_scan(records.select("*", self._file_path("_metadata.file_path")))
 
     def scan_arrivals(self, batch: DataFrame, skipped: DataFrame) -> DataFrame:
         """Like `scan`, for one micro-batch of `arrivals`."""
         return batch.join(skipped, "file_path", "anti")
 
+    def _read(self, reader: DataFrameReader) -> DataFrame:
+        """What a reader finds in the stage, with each row's `file_path` and `modified` time."""
+        storage.require(self.spark, self.location, "stage")
+        places = [self.location]
+        uploads = storage.child(self.location, "[^_.]*", "*")
+        has_commit_log = storage.exists(self.spark, storage.child(self.location, "_spark_metadata"))
+        if has_commit_log and storage.has_match(self.spark, uploads):
+            places.append(uploads)
+
+        path = self._file_path("_metadata.file_path")
+        modified = F.col("_metadata.file_modification_time").alias("modified")
+        parts = [reader.load(place, recursiveFileLookup=True) for place in places]
+        return reduce(DataFrame.unionAll, (part.select("*", path, modified) for part in parts))
+
     def _not_older_than_pending(self, skipped: DataFrame) -> Column:
         """A filter with which the scan opens no file that is older than all pending ones."""
-        pending = self._files().where(matches(self.pattern)).join(skipped, "file_path", "anti")
-        oldest = pending.agg(F.unix_micros(F.min("modificationTime"))).first()[0]
-        return F.col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(oldest))
-
-    def _files(self) -> DataFrame:
-        storage.require(self.spark, self.location, "stage")
-        files = self.spark.read.format("binaryFile").load(self.location, recursiveFileLookup=True)
-        return files.select("*", self._file_path("_metadata.file_path"))
+        files = self._read(self.spark.read.format("binaryFile"))
+        pending = files.where(matches(self.pattern)).join(skipped, "file_path", "anti")
+        oldest = pending.agg(F.unix_micros(F.min("modified"))).first()[0]
+        return F.col("modified") >= F.timestamp_micros(F.lit(oldest))
 
     def _paths(self, rows: DataFrame) -> DataFrame:
         return storage.input_files(rows).select(self._file_path("address"))
 
     def _as_scan(self, records: DataFrame) -> DataFrame:
-        scan = records.select(
-            self._file_path("_metadata.file_path"), F.lit(True).alias("is_record"), *ARTICLE_COLUMNS
-        )
+        scan = records.select("file_path", F.lit(True).alias("is_record"), *ARTICLE_COLUMNS)
         return apply_null_tokens(scan.where(matches(self.pattern)))
 
     def _file_path(self, address: str) -> Column:

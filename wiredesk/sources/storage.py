@@ -74,6 +74,12 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries)
 
 
+def has_match(spark: SparkSession, glob: str) -> bool:
+    """Whether any file or folder matches a glob."""
+    file_system, path = _resolve(spark, glob)
+    return bool(file_system.globStatus(path))
+
+
 def input_files(rows: DataFrame) -> DataFrame:
     """The `address` of each file that a scan has listed, even of empty ones that it skips."""
     spark = rows.sparkSession
