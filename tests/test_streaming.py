@@ -5,7 +5,17 @@ import random
 import pytest
 
 from tests import awkward
-from tests.building import HEADER, add_file, article, extract, message, minutes, poll, write_files
+from tests.building import (
+    HEADER,
+    add_file,
+    article,
+    extract,
+    frame,
+    message,
+    minutes,
+    poll,
+    write_files,
+)
 from tests.comparing import assert_matches_sql, bag
 from tests.failures import forget_last_commit, stop_before_commit
 from wiredesk.plain_sql import statement
@@ -103,6 +113,15 @@ def test_a_late_message_joins_two_sessions(spark, tmp_path):
     assert sessions_after(89, 500) == bag([session(0, 90.01, 5), session(500, 500, 1)])
 
 
+def test_a_repeat_after_a_restart_writes_no_second_alert(spark, tmp_path):
+    rules, location = frame(spark, "alert_rules", [(1, "storm", None)]), str(tmp_path / "job")
+    for offset in (1, 2):
+        arrivals = [message(offset, {"url": "u", "title": "Storm ends"}, offset)]
+        topic = FolderTopic(add_file(tmp_path / "topic", "topic_messages", arrivals))
+        finish(start_keyword_alerts(topic.stream(spark), rules, location))
+    assert [open_result(spark, location).read_batch(number).count() for number in (0, 1)] == [1, 0]
+
+
 def test_a_running_job_updates_its_table_as_messages_arrive(spark, tmp_path):
     topic, location = tmp_path / "topic", str(tmp_path / "job")
     topic.mkdir()

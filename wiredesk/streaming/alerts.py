@@ -43,11 +43,19 @@ def start_keyword_alerts(
 ) -> StreamingQuery:
     """Keep one alert per rule and url, showing the earliest message that matched.
 
-    A late message that was sent earlier corrects the alert; it does not raise a second one.
+    Later matches write nothing. A late message that was sent earlier corrects the alert; it does
+    not raise a second one.
     """
     articles = decode_messages(messages).where(F.col("url").isNotNull())
-    first = F.min(F.struct(*MESSAGE_ORDER, "title", "source")).alias("first")
-    alerts = match_rules(articles, rules).groupBy("rule_id", "url").agg(first)
+    # In a stream this is the micro-batch's own time, which stays the same when it is replayed.
+    this_batch = F.current_timestamp()
+    alerts = (
+        match_rules(articles, rules)
+        .withColumn("batch", this_batch)
+        .groupBy("rule_id", "url")
+        .agg(F.min(F.struct(*MESSAGE_ORDER, "batch", "title", "source")).alias("first"))
+        .where(F.col("first.batch") == this_batch)
+    )
     shown = alerts.select(
         "rule_id", "url", "first.title", "first.source", F.col("first.sent_at").alias("matched_at")
     )
