@@ -11,18 +11,17 @@ from wiredesk.sources import storage
 @contextmanager
 def stop_before_commit(table_folder: str):
     """Expect the block to fail when a table has written a batch's files but not yet its marker."""
-    write_text = storage.write_text
+    mark_committed = storage.mark_committed
 
-    def fail_on_marker(spark, location, text):
-        if location.endswith("_COMMITTED") and f"/{table_folder}/" in location:
+    def fail_for_table(spark, folder):
+        if table_folder in folder.split("/"):
             raise RuntimeError("stopped on purpose")
-        write_text(spark, location, text)
+        mark_committed(spark, folder)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(
-        Exception, match="stopped on purpose"
-    ):
-        patch.setattr(storage, "write_text", fail_on_marker)
-        yield
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(storage, "mark_committed", fail_for_table)
+        with pytest.raises(Exception, match="stopped on purpose"):
+            yield
 
 
 def forget_last_commit(checkpoint) -> None:

@@ -158,6 +158,14 @@ def test_tables_are_found_again_without_their_catalog_entries(spark, warehouse,
     assert urls(later.store("result", frame(spark, "url STRING", [("second",)]))) == ["second"]
 
 
+def test_a_stored_result_is_replaced_only_by_a_finished_one(spark, warehouse):
+    warehouse.store("result", spark.range(1))
+    with stop_before_commit("result"):
+        warehouse.store("result", spark.range(2))
+    assert warehouse.read("result").count() == 1
+    assert warehouse.store("result", spark.range(0)).count() == 0
+
+
 def test_a_replaced_table_takes_no_more_loads(warehouse, stage_with):
     outdated = warehouse.create_table()
     warehouse.replace_table()

@@ -17,6 +17,7 @@ from wiredesk.operators import ordered, skew
 from wiredesk.operators.components import connected_components
 from wiredesk.operators.page_rank import page_rank
 from wiredesk.operators.similar_sets import SetLinker
+from wiredesk.operators.tiled_join import tiled_join
 
 SCHEMA = "key STRING, place INT, value INT"
 
@@ -100,10 +101,12 @@ def test_lookups_give_the_same_rows_broadcast_or_salted(spark, many_tasks):
 @pytest.mark.parametrize("left_copies", [1, 40])
 def test_a_key_of_identical_copies_is_joined_by_many_tasks(spark, left_copies):
     left = frame(
-        spark, "key STRING, a INT", [(None, 1)] * left_copies + [("calm", 2)] + [("alone", 3)] * 99
+        spark,
+        "key STRING, hash INT",
+        [(None, 1)] * left_copies + [("calm", 2)] + [("alone", 3)] * 99,
     )
-    right = frame(spark, "key STRING, b INT", [(None, 4)] * 2_003 + [("calm", 5)])
-    joined = skew.balanced_join(left, right, "key", rows_per_tile=50)
+    right = frame(spark, "key STRING, count INT", [(None, 4)] * 2_003 + [("calm", 5)])
+    joined = tiled_join(left, right, "key", rows_per_tile=50)
     assert bag(joined) == {(None, 1, 4): left_copies * 2_003, ("calm", 2, 5): 1}
     assert largest_share(joined, F.spark_partition_id()) < 0.3
 

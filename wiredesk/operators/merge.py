@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from wiredesk.errors import BadInputError
 from wiredesk.functions.values import named
-from wiredesk.operators.skew import ROWS_PER_TILE, balanced_join
+from wiredesk.operators.tiled_join import ROWS_PER_TILE, tiled_join
 
 # Added to a name that both sides have: the first on the left side, the second on the right.
 SUFFIXES = ("_x", "_y")
@@ -65,4 +65,4 @@ def merge_tables(
     left, right = align_sides(left, right, key)
     if not null_keys_match:
         left, right = (side.where(named(key).isNotNull()) for side in (left, right))
-    return balanced_join(left, right, key, rows_per_tile)
+    return tiled_join(left, right, key, rows_per_tile)

@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 
 from wiredesk.functions.times import span
 from wiredesk.operators.reuse import checkpointed
-from wiredesk.operators.skew import balanced_join, with_group_totals
+from wiredesk.operators.skew import with_group_totals
+from wiredesk.operators.tiled_join import tiled_join
 
 # Only this many of the commonest words are ranked, which bounds their broadcast. Any order of the
 # words gives the same links; a good one gives fewer candidates.
@@ -100,7 +101,7 @@ class SetLinker:
         mixed = _keys_above(outsiders, "block", self.mixed_above)
         everyone = pivoted.select("block", F.col("x").alias("y"))
 
-        few = balanced_join(outsiders.join(mixed, "block", "anti"), everyone, "block")
+        few = tiled_join(outsiders.join(mixed, "block", "anti"), everyone, "block")
         candidates = self._plausible(few)
         if not mixed.isEmpty():
             in_mixed = everyone.join(mixed, "block", "semi")
@@ -112,7 +113,7 @@ class SetLinker:
     def _pairs_of_long_sets(self, outsiders: DataFrame, everyone: DataFrame) -> DataFrame:
         largest = self._largest_short_set()
         smallest_partner = math.ceil((largest + 1) * self.threshold)
-        pairs = balanced_join(
+        pairs = tiled_join(
             outsiders.where(F.col("x.size") >= smallest_partner),
             everyone.where(F.col("y.size") >= smallest_partner),
             "block",

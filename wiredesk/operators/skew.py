@@ -1,24 +1,21 @@
-"""Joins and group totals that stay parallel when one key holds much of the data.
+"""Lookups and group totals that stay parallel when one key holds much of the data.
 
 Salts are always computed from the row's content, never drawn at random, so a task that is run
 again after an executor is lost sends each row where it went the first time.
 """
 
-import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wiredesk.functions.values import named, total
+from wiredesk.functions.values import total
 
 # An aggregate that can be applied again to its own results (sum, min or max), and its input.
 Mergeable = tuple[Callable[[Column | str], Column], Column | str]
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
-ROWS_PER_TILE = 250_000
 
-_MAX_HOT_KEYS = 10_000
 _DIMENSION_COPIES = 32
 _SALT = "_salt"
 
@@ -33,6 +30,11 @@ def salt(spread_by: Sequence[Column | str], count: int) -> Column:
     return F.pmod(F.xxhash64(*spread_by), F.lit(count)).cast("int")
 
 
+def count_up(count: Column) -> Column:
+    """One row for each of 0 to `count` - 1."""
+    return F.explode(F.sequence(F.lit(0), count - 1))
+
+
 def fits_broadcast(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
     """Measure the rows, uncompressed, and say whether they may be sent to every executor."""
     size = total(F.octet_length(F.to_json(F.struct("*"))))
@@ -54,7 +56,7 @@ def join_dimension(
     """
     if fits_broadcast(dimension, limit_bytes):
         return rows.join(F.broadcast(dimension), key, how)
-    copies = dimension.withColumn(_SALT, _count_up(F.lit(_DIMENSION_COPIES)))
+    copies = dimension.withColumn(_SALT, count_up(F.lit(_DIMENSION_COPIES)))
     salted = rows.withColumn(_SALT, salt(spread_by, _DIMENSION_COPIES))
     return salted.join(copies.hint("merge"), [key, _SALT], how).drop(_SALT)
 
@@ -90,98 +92,6 @@ def with_group_totals(
     return salted.join(whole, [key, _SALT]).drop(_SALT)
 
 
-def balanced_join(
-    left: DataFrame, right: DataFrame, key: str, rows_per_tile: int = ROWS_PER_TILE
-) -> DataFrame:
-    """Many-to-many inner join in which null equals null and no task produces a whole hot key.
-
-    Adaptive execution splits partitions by the size of their input, so it misses a key with
-    thousands of rows on each side and billions in the result. This join counts both sides first.
-    The pairs of a key that would produce more than `rows_per_tile` rows form a grid, which is cut
-    into tiles of about that size. Other keys take a plain join.
-
-    The sides must share no column but `key`. The result has the left columns, then the right ones.
-    """
-    columns = [named(name) for name in left.columns + [n for n in right.columns if n != key]]
-    grids = _hot_key_grids(left, right, key, rows_per_tile)
-    if not grids:
-        return _join_equal(left, right, [key]).select(*columns)
-
-    schema = "_hash BIGINT, _left_tiles BIGINT, _right_tiles BIGINT"
-    hot = F.broadcast(left.sparkSession.createDataFrame(grids, schema))
-    left, right = (side.withColumn("_hash", F.xxhash64(key)) for side in (left, right))
-    calm = _join_equal(*(side.join(hot, "_hash", "anti") for side in (left, right)), ["_hash", key])
-
-    paired = hot.where((F.col("_left_tiles") > 0) & (F.col("_right_tiles") > 0))
-    left_tiles = _tiles(left.join(paired, "_hash"), key, "_left", "_right")
-    right_tiles = _tiles(right.join(paired, "_hash"), key, "_right", "_left")
-    tiled = left_tiles.join(right_tiles.drop(key).hint("merge"), ["_tile", "_key"])
-    for side in ("_left", "_right"):
-        tiled = tiled.withColumn("_copy", _count_up(F.col(f"{side}_copies")))
-    return calm.select(*columns).unionAll(tiled.select(*columns))
-
-
 def _salt_count(rows: DataFrame) -> int:
     """Several salts per partition, so that a hot key's salts cover the partitions evenly."""
     return 4 * shuffle_width(rows)
-
-
-def _count_up(count: Column) -> Column:
-    """One row for each of 0 to `count` - 1."""
-    return F.explode(F.sequence(F.lit(0), count - 1))
-
-
-def _join_equal(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    twins = {key: f"_twin_{place}" for place, key in enumerate(keys)}
-    equal = [named(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
-    return left.join(right.withColumnsRenamed(twins), equal).drop(*twins.values())
-
-
-def _hot_key_grids(
-    left: DataFrame, right: DataFrame, key: str, rows_per_tile: int
-) -> list[tuple[int, int, int]]:
-    """The hash of each hot key, with the number of tiles along its left and its right side.
-
-    Only the heaviest `_MAX_HOT_KEYS` are tiled. Any other key holds less than that fraction of the
-    work, and is joined whole by the plain join.
-    """
-    marks = left.select(F.xxhash64(key).alias("hash"), F.lit(True).alias("is_left")).unionAll(
-        right.select(F.xxhash64(key), F.lit(False))
-    )
-    sizes = marks.groupBy("hash").agg(
-        F.count_if("is_left").alias("left"), F.count_if(~F.col("is_left")).alias("right")
-    )
-    work = F.greatest("left", F.lit(1.0)) * F.greatest("right", F.lit(1.0))
-    heaviest = sizes.where(work > rows_per_tile).orderBy(work.desc()).limit(_MAX_HOT_KEYS)
-
-    def tiles(own: int, other: int) -> int:
-        edge = max(math.isqrt(rows_per_tile), rows_per_tile // max(other, 1))
-        return math.ceil(own / edge)
-
-    return [
-        (size.hash, tiles(size.left, size.right), tiles(size.right, size.left))
-        for size in heaviest.collect()
-    ]
-
-
-def _tiles(rows: DataFrame, key: str, own: str, other: str) -> DataFrame:
-    """Send each row of one side to one strip of its key's grid, and so to every tile in it.
-
-    Equal rows hash alike, so they are counted first and their number is dealt out over the strips.
-    """
-    content = [named(name) for name in rows.columns]
-    counted = rows.groupBy(*content).agg(F.count("*").alias("_count"))
-    count, strips, share = F.col("_count"), F.col(f"{own}_tiles"), F.col("_share")
-    shares = F.least(count, strips)
-    dealt = counted.withColumn("_share", _count_up(shares)).withColumns(
-        {
-            f"{own}_copies": F.floor((count + share) / shares),
-            f"{own}_strip": (F.pmod(F.xxhash64(*content), strips) + share) % strips,
-        }
-    )
-    placed = dealt.withColumn(f"{other}_strip", _count_up(F.col(f"{other}_tiles")))
-    tile = F.col("_left_strip") * F.col("_right_tiles") + F.col("_right_strip")
-    # An empty array stands for the null key, so that a plain equality can match it.
-    tiled = placed.withColumns({"_tile": tile, "_key": F.array_compact(F.array(key))})
-    # The explicit width keeps these few rows from being coalesced into one task.
-    return tiled.repartition(shuffle_width(rows), "_tile", "_key")

@@ -18,7 +18,6 @@ WITHDRAWN = "_withdrawn"
 FOLD_SIZE = 32
 
 _BATCH = "_batch"
-_MARKER = "_COMMITTED"
 _LAYOUT = "_layout.json"
 
 
@@ -101,7 +100,7 @@ class BatchTable:
         runs, start = [], 0
         while size:
             run = range(start, start + size)
-            if storage.exists(self.spark, storage.child(self._folder(run), _MARKER)):
+            if storage.is_committed(self.spark, self._folder(run)):
                 runs.append(run)
                 start = run.stop
             else:
@@ -134,7 +133,7 @@ class BatchTable:
     def _commit(self, run: range, rows: DataFrame) -> None:
         numbered = rows.to(self.schema).withColumn(_BATCH, F.lit(run[-1]).cast("long"))
         numbered.write.mode("overwrite").parquet(self._folder(run))
-        storage.write_text(self.spark, storage.child(self._folder(run), _MARKER), "")
+        storage.mark_committed(self.spark, self._folder(run))
 
     def _folder(self, run: range) -> str:
         return storage.child(self.location, f"batches-{run[0]}-{run[-1]}")

@@ -45,6 +45,8 @@ def read_export(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _export_folder(rows: DataFrame, folder: str, name: str, options: dict) -> str:
+    if _FOLDER_KEY in map(str.lower, rows.columns):
+        raise BadInputError(f"a column named {_FOLDER_KEY} can only be exported as a single file")
     # A plain overwrite clears its folder before the job starts. Overwriting one dynamic partition
     # stages the files and swaps them in when the job commits.
     location = storage.child(folder, f"{_FOLDER_KEY}={name}")

@@ -14,6 +14,8 @@ from wiredesk.errors import MissingInputError, SetupError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_COMMIT_MARKER = "_COMMITTED"
+
 
 def child(folder: str, *names: str) -> str:
     """Join a location and names below it."""
@@ -104,6 +106,16 @@ def write_text(spark: SparkSession, location: str, text: str) -> None:
         stream.close()
 
 
+def mark_committed(spark: SparkSession, folder: str) -> None:
+    """Declare a folder complete. Creating one empty file is atomic even on object stores."""
+    write_text(spark, child(folder, _COMMIT_MARKER), "")
+
+
+def is_committed(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder has been declared complete."""
+    return exists(spark, child(folder, _COMMIT_MARKER))
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """Read a small text file."""
     file_system, path = _resolve(spark, location)

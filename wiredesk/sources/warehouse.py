@@ -25,6 +25,7 @@ LOADED_TABLES: Mapping[str, str] = {
     ),
 }
 
+_GENERATION = "generation-"
 _LEDGER = (
     "file_path STRING, status STRING, rows_parsed BIGINT, rows_loaded BIGINT, errors BIGINT, "
     "loaded_at TIMESTAMP_NTZ, load_id BIGINT"
@@ -125,8 +126,9 @@ class LoadedTable:
 class Warehouse:
     """The tables below one location, under one namespace.
 
-    Tables are attached to the catalog when they are opened, so jobs find them again in a later
-    application even without a metastore.
+    A table that is replaced gets a new folder, `NAME/generation-N`. The old one stays, for a
+    retention rule to expire. Tables are attached to the catalog when they are opened, so jobs find
+    them again in a later application even without a metastore.
     """
 
     def __init__(self, spark: SparkSession, location: str, namespace: str | None = None):
@@ -136,82 +138,91 @@ class Warehouse:
             namespace or "news_" + hashlib.sha256(self.location.encode()).hexdigest()[:12]
         )
 
-    def has_table(self, name: str) -> bool:
-        """Whether one of `LOADED_TABLES` has been created here."""
-        return self._generation(name) > 0
-
     def table(self, name: str = NEWS_TABLE) -> LoadedTable:
         """Open one of `LOADED_TABLES`, which must exist."""
-        if not self.has_table(name):
-            raise MissingInputError(f"table {name} not found at {self.location}")
-        return self._attach(name, self._generation(name))
+        return self._open_loaded(name, self._require_folder(name))
 
     def create_table(self, name: str = NEWS_TABLE) -> LoadedTable:
         """Open one of `LOADED_TABLES`, creating it empty if it does not exist."""
-        return self._attach(name, max(self._generation(name), 1))
+        folder = self._current_folder(name)
+        return self._open_loaded(name, folder) if folder else self.replace_table(name)
 
     def replace_table(self, name: str = NEWS_TABLE) -> LoadedTable:
-        """Point the name at a new, empty table that has loaded no file.
-
-        The files of the old table stay in their own folder, for a retention rule to expire.
-        """
-        return self._attach(name, self._generation(name) + 1)
+        """Point the name at a new, empty table that has loaded no file."""
+        folder = self._next_folder(name)
+        storage.make_folder(self.spark, storage.child(folder, "loads"))
+        storage.mark_committed(self.spark, folder)
+        return self._open_loaded(name, folder)
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store a result as a table, over any earlier one of that name, and read it back."""
-        self._create_namespace()
-        writer = rows.write.format("parquet").mode("overwrite")
-        writer.saveAsTable(self._full_name(name), path=storage.child(self.location, name))
+        """Store a result as a table and read it back. An earlier one serves until it is written."""
+        if name in LOADED_TABLES:
+            raise SetupError(f"{name} is filled by loads and cannot hold a result")
+        folder = self._next_folder(name)
+        rows.write.parquet(folder)
+        storage.mark_committed(self.spark, folder)
         return self.read(name)
 
     def read(self, name: str) -> DataFrame:
         """Read any table of the warehouse by name."""
         if name in LOADED_TABLES:
             return self.table(name).rows()
-        if not self.spark.catalog.tableExists(self._full_name(name)):
-            folder = storage.child(self.location, name)
-            storage.require(self.spark, folder, f"table {name}")
-            self._create_namespace()
-            self.spark.catalog.createTable(self._full_name(name), folder, "parquet")
-        return self.spark.table(self._full_name(name))
-
-    def _attach(self, name: str, generation: int) -> LoadedTable:
-        folder = storage.child(self.location, name, f"generation-{generation}")
-        full_name = self._full_name(name)
-        attached = _folder_in_catalog(self.spark, full_name)
-        if attached is not None and not attached.startswith(storage.child(self.location, name, "")):
-            raise SetupError(f"{full_name} belongs to something else; choose another namespace")
+        folder = self._require_folder(name)
+        return self.spark.table(self._attach(name, folder, "USING parquet", folder))
 
+    def _open_loaded(self, name: str, folder: str) -> LoadedTable:
+        layout = f"({LOADED_TABLES[name]}, load_id BIGINT) USING parquet PARTITIONED BY (load_id)"
+        full_name = self._attach(name, folder, layout, storage.child(folder, "loads"))
         ledger = BatchTable.create(self.spark, storage.child(folder, "ledger"), _LEDGER)
         table = LoadedTable(self.spark, full_name, folder, ledger)
-        if attached != folder:
-            loads = storage.child(folder, "loads")
-            storage.make_folder(self.spark, loads)
-            self._create_namespace()
-            # The tables are external, so this removes only the catalog entry of an older one.
-            self.spark.sql(f"DROP TABLE IF EXISTS {full_name}")
-            self.spark.sql(
-                f"CREATE TABLE {full_name} ({LOADED_TABLES[name]}, load_id BIGINT) "
-                "USING parquet PARTITIONED BY (load_id) LOCATION :loads COMMENT :folder",
-                {"loads": loads, "folder": folder},
-            )
         if (last := table.last_load()) >= 0:
             registered = self.spark.sql(f"SHOW PARTITIONS {full_name}").count()
             table.register_loads(range(registered, last + 1))
         return table
 
-    def _create_namespace(self) -> None:
-        self.spark.sql(
-            f"CREATE NAMESPACE IF NOT EXISTS `{self.namespace}` LOCATION :location",
-            {"location": self.location},
-        )
+    def _attach(self, name: str, folder: str, layout: str, data: str) -> str:
+        """Make the catalog's entry for a table that of this generation, and return its name."""
+        full_name, attached = self._own_entry(name)
+        if attached == folder:
+            return full_name
+        if attached is None:
+            create = f"CREATE NAMESPACE IF NOT EXISTS `{self.namespace}` LOCATION :location"
+            self.spark.sql(create, {"location": self.location})
+        else:
+            # The tables are external, so this removes only the older generation's catalog entry.
+            self.spark.sql(f"DROP TABLE {full_name}")
+        create = f"CREATE TABLE {full_name} {layout} LOCATION :data COMMENT :folder"
+        self.spark.sql(create, {"data": data, "folder": folder})
+        return full_name
+
+    def _own_entry(self, name: str) -> tuple[str, str | None]:
+        """A table's name in the catalog and the folder attached to it; stops if it is not ours."""
+        full_name = f"`{self.namespace}`.`{name}`"
+        attached = _folder_in_catalog(self.spark, full_name)
+        if attached is not None and not attached.startswith(storage.child(self.location, name, "")):
+            raise SetupError(f"{full_name} belongs to something else; choose another namespace")
+        return full_name, attached
 
-    def _full_name(self, name: str) -> str:
-        return f"`{self.namespace}`.`{name}`"
+    def _generations(self, name: str) -> list[int]:
+        found = storage.matching(self.spark, storage.child(self.location, name), f"{_GENERATION}*")
+        return sorted(int(folder.removeprefix(_GENERATION)) for folder in found)
 
-    def _generation(self, name: str) -> int:
-        folders = storage.matching(self.spark, storage.child(self.location, name), "generation-*")
-        return max((int(folder.removeprefix("generation-")) for folder in folders), default=0)
+    def _folder(self, name: str, generation: int) -> str:
+        return storage.child(self.location, name, f"{_GENERATION}{generation}")
+
+    def _next_folder(self, name: str) -> str:
+        self._own_entry(name)
+        return self._folder(name, max(self._generations(name), default=0) + 1)
+
+    def _current_folder(self, name: str) -> str | None:
+        newest_first = (self._folder(name, number) for number in reversed(self._generations(name)))
+        return next((f for f in newest_first if storage.is_committed(self.spark, f)), None)
+
+    def _require_folder(self, name: str) -> str:
+        folder = self._current_folder(name)
+        if folder is None:
+            raise MissingInputError(f"table {name} not found at {self.location}")
+        return folder
 
 
 def _folder_in_catalog(spark: SparkSession, name: str) -> str | None:
