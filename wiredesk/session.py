@@ -10,6 +10,9 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Live jobs checkpoint in every micro-batch; let Spark drop what is no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Reuse compiled code from batch to batch and, as the application has one user, across streams.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python line of every expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
