@@ -111,16 +111,13 @@ def test_a_key_of_identical_copies_is_joined_by_many_tasks(spark, left_copies):
     assert largest_share(joined, F.spark_partition_id()) < 0.3
 
 
-@pytest.mark.parametrize("remainder_links", [0, 1_000])
-def test_components_follow_long_chains_and_big_stars(spark, remainder_links):
+def test_components_follow_long_chains_and_big_stars(spark):
     links = (
         [(n, n + 1) for n in range(150)]
         + [(500, n) for n in range(501, 600)]
         + [(700, 701), (701, 700)]
     )
-    found = connected_components(
-        frame(spark, "a BIGINT, b BIGINT", [*links, (800, 800)]), remainder_links
-    )
+    found = connected_components(frame(spark, "a BIGINT, b BIGINT", [*links, (800, 800)]))
     members = found.groupBy("component").agg(F.collect_list("node")).collect()
     assert sorted(sorted(row[1]) for row in members) == [
         list(range(151)),

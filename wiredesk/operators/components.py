@@ -7,43 +7,39 @@ included, by a constant factor, and a component that has become one node takes n
 
 from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wiredesk.operators.reuse import checkpointed, written
-from wiredesk.operators.skew import Mergeable, with_group_totals
-from wiredesk.sources.storage import child, scratch_folder
+from wiredesk.operators.reuse import checkpointed, stored
+from wiredesk.operators.skew import HeavyKeys, Mergeable, with_group_totals
 
-# Contraction goes on until at most this many links are left, which one task then resolves.
-REMAINDER_LINKS = 200_000
+# While the hash stays the same, a star or clique vanishes in two steps, whatever its size.
+_STEPS_PER_HASH = 4
 
 
-def connected_components(links: DataFrame, remainder_links: int = REMAINDER_LINKS) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """Give each `node` that has a link (`a`, `b`) to another the id of its `component`.
 
-    Ids should be short, such as numbers or digests. Both sides of every join are stored tables, the
-    case in which adaptive execution splits the partition of a node with very many links.
+    Ids should be short, such as numbers or digests. The links of a hub are split among tasks.
     """
-    work = scratch_folder(links.sparkSession, "components")
-    links = written(_distinct_links(links), child(work, "links"))
+    links = stored(_distinct_links(links), "links")
     merges = []
     for step in count():
-        merge = written(_merge_targets(links, step), child(work, f"merge-{step}"))
-        merges.append(merge)
-        for end in ("a", "b"):
-            moved = links.join(merge.withColumnRenamed("node", end), end)
-            links = moved.drop(end).withColumnRenamed("target", end)
-        links = written(_distinct_links(links), child(work, f"links-{step}"))
-        if links.count() <= remainder_links:
+        merge = stored(_merge_targets(links, step // _STEPS_PER_HASH), "merges")
+        hubs = HeavyKeys(merge, "node")
+        merges.append((merge, hubs))
+        for end, other in ("ab", "ba"):
+            targets = merge.select(F.col("node").alias(end), F.col("target").alias(f"new_{end}"))
+            links = hubs.join(links, targets, end, [other])
+        links = stored(_distinct_links(links.select("new_a", "new_b").toDF("a", "b")), "links")
+        if links.isEmpty():
             break
 
-    labels = _resolve_remainder(links)
-    for step, merge in reversed(list(enumerate(merges))):
-        later = merge.join(labels.withColumnRenamed("node", "target"), "target", "left")
+    labels = merges.pop()[0].select("node", F.col("target").alias("component"))
+    for merge, hubs in reversed(merges):
+        later = hubs.join(merge, labels.toDF("target", "component"), "target", ["node"], "left")
         labels = later.select("node", F.coalesce("component", "target").alias("component"))
-        labels = written(labels, child(work, f"labels-{step}"))
-    return labels
+    return stored(labels, "components")
 
 
 def with_component_totals(rows: DataFrame, links: DataFrame, **totals: Mergeable) -> DataFrame:
@@ -58,33 +54,13 @@ def _distinct_links(links: DataFrame) -> DataFrame:
     return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
-def _merge_targets(links: DataFrame, step: int) -> DataFrame:
+def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
     def ranked(end: str) -> Column:
-        return F.struct(F.xxhash64(end, F.lit(step)).alias("rank"), F.col(end).alias("node"))
+        return F.struct(F.xxhash64(end, F.lit(seed)).alias("rank"), F.col(end).alias("node"))
 
     ends = links.select(
         F.explode(F.array("a", "b")).alias("node"), F.least(ranked("a"), ranked("b")).alias("best")
     )
-    return ends.groupBy("node").agg(F.min("best")["node"].alias("target"))
-
-
-def _resolve_remainder(links: DataFrame) -> DataFrame:
-    # Nested, and free of this package's names, so that executors need not have it installed.
-    def union_find(batches):
-        parent = {}
-
-        def root(node):
-            while (above := parent.setdefault(node, node)) != node:
-                parent[node] = parent[above]
-                node = above
-            return node
-
-        for batch in batches:
-            id_type = batch.schema.field("a").type
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                parent[root(a)] = root(b)
-        if parent:
-            columns = [pa.array(ids, id_type) for ids in (list(parent), list(map(root, parent)))]
-            yield pa.record_batch(columns, names=["node", "component"])
-
-    return links.coalesce(1).mapInArrow(union_find, links.toDF("node", "component").schema)
+    return ends.groupBy("node").agg(
+        F.min("best")["node"].alias("target"), F.count("*").alias("members")
+    )

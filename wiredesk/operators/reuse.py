@@ -34,6 +34,11 @@ def written(rows: DataFrame, location: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """The rows, `written` to a new working folder in the shared folder."""
+    return written(rows, storage.child(storage.scratch_folder(rows.sparkSession, label), "rows"))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors for the length of a block; lost parts are recomputed."""

@@ -17,6 +17,8 @@ Mergeable = tuple[Callable[[Column | str], Column], Column | str]
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
 _DIMENSION_COPIES = 32
+_LEAST_PART_ROWS = 100
+_PARTS = "_parts"
 _SALT = "_salt"
 
 
@@ -25,7 +27,7 @@ def shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def salt(spread_by: Sequence[Column | str], count: int) -> Column:
+def salt(spread_by: Sequence[Column | str], count: Column | int) -> Column:
     """A number below `count` that is fixed by the given columns."""
     return F.pmod(F.xxhash64(*spread_by), F.lit(count)).cast("int")
 
@@ -73,6 +75,45 @@ def join_per_key(
     return salted.join(copies, [key, _SALT], "left").drop(_SALT)
 
 
+class HeavyKeys:
+    """The keys that hold more than their share of some rows, and joins that split just those.
+
+    `counts` is a stored table that gives each `key` its number of `members`. A share is a quarter
+    of a partition, so there are at most four heavy keys per partition, few enough to broadcast.
+    """
+
+    def __init__(self, counts: DataFrame, key: str):
+        members, most = counts.agg(total("members"), F.max("members")).first()
+        share = max(members // _salt_count(counts) + 1, _LEAST_PART_ROWS)
+        parts = F.ceil(F.col("members") / share).cast("int")
+        heavy = counts.where(F.col("members") > share).select(key, parts)
+        self._heavy = heavy if (most or 0) > share else None
+
+    def join(
+        self,
+        rows: DataFrame,
+        per_key: DataFrame,
+        key: str,
+        spread_by: Sequence[str],
+        how: str = "inner",
+    ) -> DataFrame:
+        """Inner- or left-join a table with a row per key; `spread_by` divides a key's rows."""
+        if self._heavy is None:
+            return rows.join(per_key, key, how)
+        heavy = F.broadcast(self._heavy.toDF(key, _PARTS))
+        parts = F.coalesce(_PARTS, F.lit(1))
+        salted = rows.join(heavy, key, "left").withColumn(_SALT, salt(spread_by, parts))
+        copies = per_key.join(heavy, key, "left").withColumn(_SALT, count_up(parts))
+        return salted.drop(_PARTS).join(copies.drop(_PARTS), [key, _SALT], how).drop(_SALT)
+
+
+def join_counted(
+    rows: DataFrame, counts: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows with a stored aggregate of them that counts each key's `members`."""
+    return HeavyKeys(counts, key).join(rows, counts, key, spread_by, how)
+
+
 def with_group_totals(
     rows: DataFrame, key: str, spread_by: Sequence[str], **totals: Mergeable
 ) -> DataFrame:
