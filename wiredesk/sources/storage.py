@@ -96,16 +96,21 @@ def make_folder(spark: SparkSession, location: str) -> None:
     file_system.mkdirs(path)
 
 
-def write_text(spark: SparkSession, location: str, text: str) -> None:
-    """Write a small text file."""
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write a small file."""
     file_system, path = _resolve(spark, location)
     stream = file_system.create(path)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Write a small text file."""
+    write_bytes(spark, location, text.encode())
+
+
 def mark_committed(spark: SparkSession, folder: str) -> None:
     """Declare a folder complete. Creating one empty file is atomic even on object stores."""
     write_text(spark, child(folder, _COMMIT_MARKER), "")
