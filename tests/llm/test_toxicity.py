@@ -17,7 +17,9 @@ def scores(spark, model, texts):
 def test_counterfactuals_swap_whole_words_within_their_group():
     groups = [("men", "women"), ("deaf", "blind", "disabled")]
     assert list(counterfactuals("Deaf men, mending", groups)) == [
+        "deaf mending",
         "deaf women mending",
+        "men mending",
         "blind men mending",
         "disabled men mending",
     ]

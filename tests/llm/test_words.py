@@ -5,7 +5,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from wiredesk.llm.batches import text_slices
-from wiredesk.llm.words import ngrams, plain_words, spaced_words
+from wiredesk.llm.words import ngrams, plain_words, spaced_words, words_and_stems
 
 TEXTS = st.lists(
     st.lists(st.sampled_from(["a", "B", "é", "É", "12345678", " ", "\n", " ", ".", "—"])).map(
@@ -38,6 +38,12 @@ def test_ngrams_stay_within_their_text(texts):
     assert_same_up_to_names(ngrams(hashed, 3, keep_short=True), with_short)
 
 
+def test_stems_hash_like_the_words_that_they_spell():
+    hashed = words_and_stems(pa.array(["Clownishness, clown", "", "clowns"]), (5, 7))
+    expected = [["clown", "clownis", "clownishness", "clown"], [], ["clown", "clowns"]]
+    assert_same_up_to_names(hashed, expected)
+
+
 def test_slices_are_bounded_but_never_cut_a_text():
     batch = pa.record_batch({"text": ["abc", None, "de", "too long for one", "f"]})
     slices = [texts.to_pylist() for _, texts in text_slices([batch], limit=5)]

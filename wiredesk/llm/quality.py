@@ -12,6 +12,7 @@ The model is linear in signals of a text's form that do not depend on its langua
 
 import string
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -40,9 +41,10 @@ _SIGNAL_COUNT = len(_CHARACTER_KINDS) + 3
 # Shares are taken as if a text were this much longer, so that very short ones are not extreme.
 _EXTRA_BYTES, _EXTRA_WORDS = 40, 8
 
+# All signals are shares, so they have one unit. Standardising each would magnify the noisy ones.
+_UNIT = 0.1
 _STEPS = 400
-_STEP_SIZE = 0.05
-_SHRINKAGE = 1e-4
+_STEP_SIZE = 0.1
 _SCORE_BINS = 1000
 
 
@@ -92,11 +94,9 @@ def fit_quality(
     if not len(positives):
         return QualityModel((), np.inf)
     problem = _Samples(positives, unlabelled)
-    ranking = problem.descend(problem.separation_slopes)
     if prior is None:
-        prior = _estimate_prior(good, signals, problem.model(ranking))
-    weights = problem.descend(lambda *margins: _risk_slopes(*margins, prior), ranking)
-    return problem.model(weights)._replace(prior=prior)
+        prior = _estimate_prior(good, signals, problem.fit(_separation_slopes, shrinkage=1.0))
+    return problem.fit(partial(_risk_slopes, prior=prior), shrinkage=0.05)._replace(prior=prior)
 
 
 def text_signals(texts: pa.Array) -> np.ndarray:
@@ -131,53 +131,52 @@ def _matrix(rows: DataFrame) -> np.ndarray:
 
 
 class _Samples:
-    """The trusted and the unlabelled sample, standardised, with a column of ones for the bias."""
+    """The trusted and the unlabelled sample, centred, with a column of ones for the bias."""
 
     def __init__(self, positives: np.ndarray, unlabelled: np.ndarray):
-        both = np.vstack([positives, unlabelled])
-        self._centre, self._spread = both.mean(axis=0), both.std(axis=0) + 0.01
+        self._centre = np.vstack([positives, unlabelled]).mean(axis=0)
         self._parts = [
-            np.column_stack([(part - self._centre) / self._spread, np.ones(len(part))])
+            np.column_stack([(part - self._centre) / _UNIT, np.ones(len(part))])
             for part in (positives, unlabelled)
         ]
 
-    @staticmethod
-    def separation_slopes(positive: np.ndarray, unlabelled: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Slopes of the logistic loss of telling the two samples apart."""
-        return -logistic(-positive) / len(positive), logistic(unlabelled) / len(unlabelled)
-
-    def descend(self, slopes: Callable, start: np.ndarray | None = None) -> np.ndarray:
+    def fit(self, slopes: Callable, shrinkage: float) -> QualityModel:
         """Minimise, with Adam, a loss given by its slopes at the margins of the two samples."""
-        weights = np.zeros(_SIGNAL_COUNT + 1) if start is None else start
+        weights = np.zeros(_SIGNAL_COUNT + 1)
         mean = square = 0.0
         for step in range(1, _STEPS + 1):
             by_row = slopes(*(part @ weights for part in self._parts))
             gradient = sum(map(np.matmul, by_row, self._parts))
-            gradient[:-1] += _SHRINKAGE * weights[:-1]
+            gradient[:-1] += shrinkage / len(self._parts[0]) * weights[:-1]
             mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
             direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-            weights = weights - _STEP_SIZE * (1 - step / _STEPS) * direction
-        return weights
-
-    def model(self, weights: np.ndarray) -> QualityModel:
-        """The model that applies these weights to signals as they are."""
-        plain = weights[:-1] / self._spread
+            weights -= _STEP_SIZE * (1 - step / _STEPS) * direction
+        plain = weights[:-1] / _UNIT
         return QualityModel(tuple(plain.tolist()), float(weights[-1] - plain @ self._centre))
 
 
+def _separation_slopes(positive: np.ndarray, unlabelled: np.ndarray) -> tuple:
+    """Slopes of the logistic loss of telling the two samples apart, which ranks texts well."""
+    return -logistic(-positive) / len(positive), logistic(unlabelled) / len(unlabelled)
+
+
 def _risk_slopes(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> tuple:
-    """Slopes of the non-negative risk, with the sigmoid loss, at each sample's margins."""
+    """Slopes of  prior * P[rejecting] + max(0, U[accepting] - prior * P[accepting]).
+
+    P and U are means over the two samples. Rejecting costs the logistic loss, which never gives up
+    on a trusted text. Accepting costs the sigmoid loss, whose bound keeps the difference stable.
+    """
     good, mixed = logistic(positive), logistic(unlabelled)
-    on_good, on_mixed = prior * good * (1 - good) / len(good), mixed * (1 - mixed) / len(mixed)
-    if mixed.mean() - prior * good.mean() < 0:
-        return -on_good, 0 * on_mixed
-    return -2 * on_good, on_mixed
+    rejecting = -prior * (1 - good) / len(good)
+    if mixed.mean() < prior * good.mean():
+        return rejecting, np.zeros_like(mixed)
+    return rejecting - prior * good * (1 - good) / len(good), mixed * (1 - mixed) / len(mixed)
 
 
 def _estimate_prior(good: DataFrame, corpus: DataFrame, ranking: QualityModel) -> float:
     """The corpus's share above a score, over that of good text, where only good text is that high.
 
-    Of all cut-offs it takes the one at which an upper confidence bound of that ratio is lowest.
+    Of the cut-offs that most good text passes, that with the lowest upper confidence bound counts.
     """
     score_bin = F.floor((1 - ranking.score(F.col("signals"))) * _SCORE_BINS)
     shares, noise = [], 0.0
@@ -185,6 +184,6 @@ def _estimate_prior(good: DataFrame, corpus: DataFrame, ranking: QualityModel) -
         bins, counts = np.array(rows.groupBy(score_bin).count().collect()).T
         shares.append(np.bincount(bins, counts, _SCORE_BINS + 1).cumsum() / counts.sum())
         noise += np.sqrt(np.log(40) / (2 * counts.sum()))
-    of_good, of_corpus = (share[shares[0] > 0] for share in shares)
+    of_good, of_corpus = (share[shares[0] >= 0.5] for share in shares)
     best = np.argmin((of_corpus + noise) / of_good)
     return float(min(of_corpus[best] / of_good[best], 1))

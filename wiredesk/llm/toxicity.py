@@ -2,9 +2,9 @@
 
 Words for groups are frequent in abuse, so a plain classifier learns to flag any mention of them.
 Following Garg et al., "Counterfactual fairness in text classification through robustness" (2019),
-each labelled sentence that names a group is rewritten to name another, and training penalises the
-squared change of the log-odds. The model is a sparse logistic regression on hashed words whose
-weights are never negative, so no amount of harmless text hides a toxic passage.
+each labelled sentence that names a group is rewritten to name another or none, and training
+penalises the squared change of the log-odds. The model is a sparse logistic regression on hashed
+words whose weights are never negative, so no amount of harmless text hides a toxic passage.
 """
 
 import re
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from wiredesk.llm.batches import from_text, text_slices
 from wiredesk.llm.ragged import Ragged
 from wiredesk.llm.training import labelled_ids, logistic, sample
-from wiredesk.llm.words import plain_words
+from wiredesk.llm.words import words_and_stems
 from wiredesk.operators.reuse import stored
 
 # Words that name groups of people. Those of one line can stand in for each other.
@@ -43,6 +43,8 @@ IDENTITY_TERMS = (
 )
 
 _WORD = re.compile(r"[^\W_]+")
+# Beginnings of words count as words too, so that what is learnt carries over to related forms.
+_STEM_BYTES = (5, 7)
 _FEATURE_BITS = 30
 _MAX_SWEEPS = 60
 _SETTLED = 1e-3
@@ -133,18 +135,19 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, how: Training = Training())
 
 
 def counterfactuals(sentence: str, identity_terms: Sequence[Sequence[str]]) -> Iterator[str]:
-    """The sentence with one of its identity terms replaced, in every way that the terms allow."""
+    """The sentence with one of its identity terms left out or replaced, in every possible way."""
     words = _WORD.findall(sentence.lower())
     present = set(words)
     for group in identity_terms:
         for term in filter(present.__contains__, group):
+            yield " ".join(word for word in words if word != term)
             for other in filter(term.__ne__, group):
                 yield " ".join(other if word == term else word for word in words)
 
 
 def _word_values(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
     """Each text's distinct hashed words, and a value that grows slowly with their counts."""
-    words = plain_words(texts)
+    words = words_and_stems(texts, _STEM_BYTES)
     hashed = (words.values >> np.uint64(64 - _FEATURE_BITS)).astype(np.int32)
     features, counts = Ragged(hashed, words.offsets).counted()
     return features, (2 - 1 / counts).astype(np.float32)
@@ -228,23 +231,18 @@ class _Regression:
 
     def solve(self, sparsity: float, shrinkage: float) -> tuple[np.ndarray, float]:
         """Non-negative weights and the bias, by Newton steps on one weight at a time."""
-        offsets = self.users.offsets
         weights = np.zeros(self.users.row_count)
         bias = float(np.log(self.labels.sum() / (len(self.labels) + 1 - self.labels.sum())))
         margins = np.full(len(self.labels), bias)
         for _ in range(_MAX_SWEEPS):
-            errors = self.labels - logistic(margins)
-            pulls = self.users.reduce(np.add, errors[self.users.values] * self.values)
-            active = np.flatnonzero((weights > 0) | (pulls > max(sparsity, pulls.max(initial=0) / 4)))
             before = margins.copy()
-            for feature in dict.fromkeys([*active[np.argsort(-pulls[active])], *self.coupling]):
-                uses = slice(offsets[feature], offsets[feature + 1])
+            for feature in self._worth_a_step(weights, margins, sparsity):
+                uses = slice(*self.users.offsets[feature : feature + 2])
                 rows, values = self.users.values[uses], self.values[uses]
-                chances = logistic(margins[rows])
-                coupled = self.coupling.get(feature, {})
-                slope = values @ (chances - self.labels[rows]) + sparsity + shrinkage * weights[feature]
-                slope += 2 * sum(weights[other] * factor for other, factor in coupled.items())
-                bend = values**2 @ (chances * (1 - chances)) + shrinkage + 2 * coupled.get(feature, 0)
+                chances, coupled = logistic(margins[rows]), self.coupling.get(feature, {})
+                slope = values @ (chances - self.labels[rows]) + shrinkage * weights[feature]
+                slope += sparsity + 2 * sum(weights[other] * by for other, by in coupled.items())
+                bend = values**2 @ (chances - chances**2) + shrinkage + 2 * coupled.get(feature, 0)
                 reach = 1 / values.max()
                 step = max(min(-slope / bend, reach), -reach, -weights[feature])
                 weights[feature] += step
@@ -255,3 +253,12 @@ class _Regression:
             if np.abs(margins - before).max() < _SETTLED:
                 break
         return weights, float(bias)
+
+    def _worth_a_step(self, weights: np.ndarray, margins: np.ndarray, sparsity: float) -> list[int]:
+        """The features in use, and those unused ones on which the loss pulls hardest."""
+        errors = self.labels - logistic(margins)
+        pulls = self.users.reduce(np.add, errors[self.users.values] * self.values)
+        in_use = weights > 0
+        in_use[list(self.coupling)] = True
+        chosen = np.flatnonzero(in_use | (pulls > max(sparsity, pulls[~in_use].max(initial=0) / 4)))
+        return chosen[np.argsort(-pulls[chosen], kind="stable")].tolist()

@@ -27,12 +27,23 @@ def scramble(keys: np.ndarray, draw: np.ndarray | int = 0) -> np.ndarray:
 
 def plain_words(texts: pa.Array) -> Ragged:
     """Each text's runs of letters and digits, in lower case."""
-    return _hash_runs(texts, _IS_ALPHANUMERIC, r"[^\x00-\x7f\pL\pN\pM]")
+    runs = _alphanumeric_runs(texts)
+    return Ragged(runs.hashes(runs.starts, runs.lengths), runs.offsets)
+
+
+def words_and_stems(texts: pa.Array, stem_bytes: tuple[int, ...]) -> Ragged:
+    """Each of the `plain_words`, and its beginnings of these ascending lengths, hashed as words."""
+    runs = _alphanumeric_runs(texts)
+    forms = 1 + np.searchsorted(stem_bytes, runs.lengths)
+    cuts = np.array([*stem_bytes, np.iinfo(np.int64).max])[ranges(0, forms)]
+    starts, lengths = np.repeat(runs.starts, forms), np.repeat(runs.lengths, forms)
+    return Ragged(runs.hashes(starts, np.minimum(lengths, cuts)), offsets_of(forms)[runs.offsets])
 
 
 def spaced_words(texts: pa.Array) -> Ragged:
     """What stands between white space in each text, punctuation included, in lower case."""
-    return _hash_runs(texts, _IS_VISIBLE, r"[^\x00-\x7f\PZ]|\x{85}")
+    runs = _Runs(texts, _IS_VISIBLE, r"[^\x00-\x7f\PZ]|\x{85}")
+    return Ragged(runs.hashes(runs.starts, runs.lengths), runs.offsets)
 
 
 def ngrams(words: Ragged, size: int, keep_short: bool = False) -> Ragged:
@@ -50,20 +61,32 @@ def ngrams(words: Ragged, size: int, keep_short: bool = False) -> Ragged:
     return Ragged(scramble(rolled[ranges(starts, counts)]), offsets_of(counts))
 
 
-def _hash_runs(texts: pa.Array, is_inside: bytes, other_separators: str) -> Ragged:
-    texts = pc.replace_substring_regex(pc.utf8_lower(texts), other_separators, " ")
-    text = Ragged.of_bytes(pc.binary_join_element_wise(texts.cast(pa.string()), "", " "))
-    content = text.values.tobytes() + b" " * 8
-    inside = np.frombuffer(content.translate(is_inside), bool)
-    edges = np.flatnonzero(np.diff(inside, prepend=False))
-    starts, lengths = edges[::2], edges[1::2] - edges[::2]
-
-    # Words are read eight bytes at a time. Most need one read.
-    eight_bytes = np.ndarray(len(content) - 7, "<u8", content, strides=(1,))
-    hashes = scramble(eight_bytes[starts] & _LOW_BYTES[np.minimum(lengths, 8)], lengths)
-    long = np.flatnonzero(lengths > 8)
-    reads = (lengths[long] - 1) // 8
-    word, place = np.repeat(long, reads), 8 * ranges(1, reads)
-    rest = eight_bytes[starts[word] + place] & _LOW_BYTES[np.minimum(lengths[word] - place, 8)]
-    np.add.at(hashes, word, scramble(rest, -place))
-    return Ragged(hashes, np.searchsorted(starts, text.offsets))
+class _Runs:
+    """Where the texts have runs of the bytes that `is_inside` marks, once in lower case."""
+
+    def __init__(self, texts: pa.Array, is_inside: bytes, other_separators: str):
+        texts = pc.replace_substring_regex(pc.utf8_lower(texts), other_separators, " ")
+        text = Ragged.of_bytes(pc.binary_join_element_wise(texts.cast(pa.string()), "", " "))
+        content = text.values.tobytes() + b" " * 8
+        inside = np.frombuffer(content.translate(is_inside), bool)
+        edges = np.flatnonzero(np.diff(inside, prepend=False))
+        self.starts, self.lengths = edges[::2], edges[1::2] - edges[::2]
+        self.offsets = np.searchsorted(self.starts, text.offsets)
+        self._eight_bytes = np.ndarray(len(content) - 7, "<u8", content, strides=(1,))
+
+    def hashes(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The hash of each stretch. They are read eight bytes at a time, and most need one read."""
+        hashes = scramble(self._read(starts, lengths), lengths)
+        long = np.flatnonzero(lengths > 8)
+        reads = (lengths[long] - 1) // 8
+        word, place = np.repeat(long, reads), 8 * ranges(1, reads)
+        rest = self._read(starts[word] + place, lengths[word] - place)
+        np.add.at(hashes, word, scramble(rest, -place))
+        return hashes
+
+    def _read(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        return self._eight_bytes[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
+
+
+def _alphanumeric_runs(texts: pa.Array) -> _Runs:
+    return _Runs(texts, _IS_ALPHANUMERIC, r"[^\x00-\x7f\pL\pN\pM]")
