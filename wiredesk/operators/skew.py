@@ -4,6 +4,7 @@ Salts are always computed from the row's content, never drawn at random, so a ta
 again after an executor is lost sends each row where it went the first time.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,7 +19,6 @@ BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
 _DIMENSION_COPIES = 32
 _LEAST_PART_ROWS = 100
-_PARTS = "_parts"
 _SALT = "_salt"
 
 
@@ -79,15 +79,17 @@ class HeavyKeys:
     """The keys that hold more than their share of some rows, and joins that split just those.
 
     `counts` is a stored table that gives each `key` its number of `members`. A share is a quarter
-    of a partition, so there are at most four heavy keys per partition, few enough to broadcast.
+    of a partition, so there are at most four heavy keys per partition. Their hashes become
+    constants of the plan, and finding a row's salt takes no lookup table.
     """
 
     def __init__(self, counts: DataFrame, key: str):
-        members, most = counts.agg(total("members"), F.max("members")).first()
-        share = max(members // _salt_count(counts) + 1, _LEAST_PART_ROWS)
-        parts = F.ceil(F.col("members") / share).cast("int")
-        heavy = counts.where(F.col("members") > share).select(key, parts)
-        self._heavy = heavy if (most or 0) > share else None
+        fair = counts.agg(total("members")).scalar() / _salt_count(counts)
+        shares = F.col("members") / F.greatest(fair, F.lit(_LEAST_PART_ROWS))
+        heavy = counts.where(shares > 1).select(F.xxhash64(key), F.ceil(F.log2(shares)))
+        self._hashes_by_parts = defaultdict(list)
+        for key_hash, doublings in sorted(heavy.collect()):
+            self._hashes_by_parts[1 << doublings].append(f"{key_hash}L")
 
     def join(
         self,
@@ -98,13 +100,14 @@ class HeavyKeys:
         how: str = "inner",
     ) -> DataFrame:
         """Inner- or left-join a table with a row per key; `spread_by` divides a key's rows."""
-        if self._heavy is None:
-            return rows.join(per_key, key, how)
-        heavy = F.broadcast(self._heavy.toDF(key, _PARTS))
-        parts = F.coalesce(_PARTS, F.lit(1))
-        salted = rows.join(heavy, key, "left").withColumn(_SALT, salt(spread_by, parts))
-        copies = per_key.join(heavy, key, "left").withColumn(_SALT, count_up(parts))
-        return salted.drop(_PARTS).join(copies.drop(_PARTS), [key, _SALT], how).drop(_SALT)
+        cases = (
+            f"WHEN xxhash64(`{key}`) IN ({', '.join(hashes)}) THEN {parts}"
+            for parts, hashes in self._hashes_by_parts.items()
+        )
+        parts = F.expr(f"CASE WHEN `{key}` IS NULL THEN 1 {' '.join(cases)} ELSE 1 END")
+        salted = rows.withColumn(_SALT, salt(spread_by, parts))
+        copies = per_key.withColumn(_SALT, count_up(parts))
+        return salted.join(copies, [key, _SALT], how).drop(_SALT)
 
 
 def join_counted(
