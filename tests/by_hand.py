@@ -25,10 +25,7 @@ def json_object(text):
 def as_text(value):
     if value is None or isinstance(value, str):
         return value
-    compact = json.dumps(value, separators=(",", ":"), ensure_ascii=False)
-    return re.sub(
-        r"[^\x00-\uffff]", lambda wide: json.dumps(wide[0])[1:-1].upper().replace("U", "u"), compact
-    )
+    return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
 
 
 def poll_articles(body):

@@ -127,6 +127,23 @@ def test_only_one_whole_json_object_is_read(spark):
         check(spark, lambda t: reader(t)["a"], read | dict.fromkeys(refused))
 
 
+def test_the_end_of_a_text_cannot_be_forged(spark):
+    forged = ['{"a":"x"},{"end_of_json_text":""}]} junk', '{"a":"x"}],"items":[{"a":"y"}']
+    check(spark, json_text.json_members, dict.fromkeys(forged))
+    check(spark, json_text.is_json, dict.fromkeys(forged, False))
+
+
+def test_values_that_are_not_strings_keep_their_spelling(spark):
+    cases = {
+        **{f'{{"a": {n} }}': n for n in ("12345678901234567890.5", "1e999", "1745314200.5", "-0")},
+        '{"b": "1", "a": [1.50, "2.50", {"c": -1E2}]}': '[1.50,"2.50",{"c":-1E2}]',
+        r'{"a": ["🚨", "\ud83d\udea8", "\\uD83D\n\""]}': r'["🚨","🚨","\\uD83D\n\""]',
+        r'{"a": "[\"\\uD83D\\uDEA8\", 1.50]"}': r'["\uD83D\uDEA8", 1.50]',
+    }
+    for reader in (lambda t: json_text.json_texts(t, ("a",)), json_text.json_members):
+        check(spark, lambda t: reader(t)["a"], cases)
+
+
 def test_is_json(spark):
     cases = dict.fromkeys(["null", "7", '""', " [1] ", "{}"], True)
     check(

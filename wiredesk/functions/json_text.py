@@ -4,10 +4,14 @@
 value, accepts single quotes and keeps what it read before an error. The functions here accept a
 text only if all of it is one JSON object. Of a repeated key the last counts.
 
-A value that is not a string is read as compact JSON text, in which Spark escapes the characters
-beyond U+FFFF.
+A value that is not a string is read as compact JSON text. Spark respells such text: it rounds
+numbers and escapes the characters beyond U+FFFF. The few texts where that may have happened are
+read a second time, `protected`, and their values are then `restored`.
 """
 
+import secrets
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,22 +23,27 @@ _STRICT = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
-# The text is parsed as the first element of an array whose second element is this marker. The
-# parser arrives at the marker only if nothing follows the text's first value.
-_END = "end_of_json_text"
+# Drawn anew in each application, so that no input can hold it. It never reaches a result.
+_MARK = "m" + secrets.token_hex(8)
+
+# The text is parsed as the first element of an array whose second element has this last key. The
+# parser arrives at that key only if nothing follows the text's first value.
+_ITEMS, _END = f"{_MARK}_items", f"{_MARK}_end"
 
 # Put in front of every string, keys included, by `tag_strings`.
 STRING_TAG = "s"
 _STRING = r'"((?:[^"\\]++|\\.)*+"?)'
+_NEXT_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)([0-9-][0-9.eE+-]*+)'
+_RESPELLED = r'\n(?:[\[{]|"-?Infinity"|-?[0-9]++\.|0\n)'
 
 
 def _framed(text: Column, element_type: str) -> Column:
-    framed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END}":""}}]}}'))
-    return F.from_json(framed, f"items ARRAY<{element_type}>, corrupt STRING", _STRICT)
+    framed = F.concat(F.lit(f'{{"{_ITEMS}":['), text, F.lit(f',{{"{_END}":""}}]}}'))
+    return F.from_json(framed, f"{_ITEMS} ARRAY<{element_type}>, corrupt STRING", _STRICT)
 
 
 def _sole_item(parsed: Column) -> Column:
-    items = parsed["items"]
+    items = parsed[_ITEMS]
     whole = parsed["corrupt"].isNull() & (F.size(items) == 2) & F.get(items, 1)[_END].isNotNull()
     return F.when(whole, F.get(items, 0))
 
@@ -47,7 +56,7 @@ def utf8_text(raw: Column) -> Column:
 def is_json(text: Column) -> Column:
     """Whether the text is exactly one JSON value of any type."""
     return let(
-        _framed(text, "STRING")["items"],
+        _framed(text, "STRING")[_ITEMS],
         lambda items: F.get(items, 1).eqNullSafe(f'{{"{_END}":""}}') & (F.size(items) == 2),
     )
 
@@ -56,13 +65,57 @@ def json_object(text: Column, fields: str) -> Column:
     """The named members of a JSON object as a struct; `fields` is a DDL list such as `a STRING`.
 
     The result is null if the text is not one object or a member does not fit its type. A STRING
-    field takes any value: one that is not a string arrives as compact JSON text.
+    field takes any value: one that is not a string arrives as compact JSON text, maybe respelled.
     """
     return let(_framed(text, f"STRUCT<{fields}, {_END} STRING>"), _sole_item)
 
 
+def json_texts(text: Column, keys: tuple[str, ...]) -> Column:
+    """The text of the named members of a JSON object, as a struct; null if it is not one object."""
+    fields = ", ".join(f"{key} STRING" for key in keys)
+
+    def named(change: Callable[[Column], Column], found: Column) -> Column:
+        return F.when(found.isNotNull(), F.struct(*(change(found[key]).alias(key) for key in keys)))
+
+    def as_written(found: Column) -> Column:
+        again = let(json_object(protected(text), fields), lambda marked: named(restored, marked))
+        respelled = may_be_respelled(*(found[key] for key in keys))
+        return F.when(respelled, again).otherwise(named(lambda value: value, found))
+
+    return let(json_object(text, fields), as_written)
+
+
 def json_members(text: Column) -> Column:
     """All members of a JSON object as a map to their text; null if the text is not one object."""
+
+    def as_written(members: Column) -> Column:
+        again = F.transform_values(_members(protected(text)), lambda _, value: restored(value))
+        again = F.transform_keys(again, lambda key, _: F.replace(key, F.lit(f"{_MARK}!")))
+        return F.when(may_be_respelled(F.map_values(members)), again).otherwise(members)
+
+    return let(_members(text), as_written)
+
+
+def may_be_respelled(*values: Column) -> Column:
+    """Whether any of these texts, or arrays of texts, looks like a value that Spark respells."""
+    return F.concat_ws("\n", F.lit(""), *values, F.lit("")).rlike(_RESPELLED)
+
+
+def protected(text: Column) -> Column:
+    """Valid JSON text with each number as a marked string, and a mark after escaped backslashes."""
+    numbers = F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_MARK}<$2>{_MARK}"')
+    return F.regexp_replace(numbers, r"\\(?:\\|u005[cC])", f"$0{_MARK}!")
+
+
+def restored(value: Column) -> Column:
+    """A value read from `protected` text, with its numbers and characters as they were written."""
+    # Every backslash of the content is followed by the mark, so these escapes are Spark's own.
+    quoted = F.format_string('["%s"]', F.regexp_replace(value, r'\\(?!uD[89A-F])|"', r"\\$0"))
+    whole = F.when(value.contains("\\uD"), F.get_json_object(quoted, "$[0]")).otherwise(value)
+    return F.regexp_replace(whole, f'{_MARK}!|"?{_MARK}<|>{_MARK}"?', "")
+
+
+def _members(text: Column) -> Column:
     return let(let(_framed(text, "MAP<STRING, STRING>"), _sole_item), _last_of_repeated_keys)
 
 
@@ -108,7 +161,7 @@ def tagged_type(value: Column) -> Column:
 def json_member_types(text: Column) -> Column:
     """The `field_name` and `value_type` of each member of a JSON object, as an array of structs."""
     return F.transform(
-        F.map_entries(json_members(tag_strings(text))),
+        F.map_entries(_members(tag_strings(text))),
         lambda entry: F.struct(
             F.substr(entry["key"], F.lit(len(STRING_TAG) + 1)).alias("field_name"),
             tagged_type(entry["value"]).alias("value_type"),

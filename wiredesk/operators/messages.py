@@ -3,15 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wiredesk.functions.json_text import STRING_TAG, json_object, tag_strings, utf8_text
+from wiredesk.functions.json_text import STRING_TAG, json_object, json_texts, tag_strings, utf8_text
 from wiredesk.operators.reuse import with_costly_column
 from wiredesk.schemas import ARTICLE_COLUMNS, ARTICLE_KEYS
 
 # The order of messages across partitions: the producer's clock, then the place in the topic.
 MESSAGE_ORDER = ("sent_at", "msg_partition", "msg_offset")
 
-_FIELDS = ", ".join(f"{key} STRING" for key in ARTICLE_KEYS)
-
 
 def encoded_article() -> Column:
     """The message value for a row's article columns. Null fields are written, not left out."""
@@ -23,7 +21,7 @@ def encoded_article() -> Column:
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Add the struct `article`, which is null unless `msg_value` is one JSON object in UTF-8."""
-    article = json_object(utf8_text(F.col("msg_value")), _FIELDS)
+    article = json_texts(utf8_text(F.col("msg_value")), ARTICLE_KEYS)
     return with_costly_column(messages, "article", article)
 
 

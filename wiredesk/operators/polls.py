@@ -8,7 +8,14 @@ An explicit null is not absent. A poll that is not good gives no article at all.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wiredesk.functions.json_text import STRING_TAG, json_object, tag_strings
+from wiredesk.functions.json_text import (
+    STRING_TAG,
+    json_object,
+    may_be_respelled,
+    protected,
+    restored,
+    tag_strings,
+)
 from wiredesk.functions.values import let
 from wiredesk.operators.reuse import with_costly_column
 
@@ -33,7 +40,8 @@ def judge_polls(responses: DataFrame) -> DataFrame:
         .when(plainly_good, None)
         .otherwise(_shape_fault(body))
     )
-    articles = F.coalesce(typed, _articles_of_any_shape(body), F.array())
+    respelled = F.exists(typed, lambda article: may_be_respelled(*_texts(article).values()))
+    articles = F.coalesce(F.when(~respelled, typed), _articles_of_any_shape(body), F.array())
     return (
         with_costly_column(parsed, "failure", failure)
         .withColumn("articles", F.when(F.col("failure").isNull(), articles))
@@ -65,12 +73,16 @@ def flatten_articles(unnested: DataFrame) -> DataFrame:
     ).drop("article")
 
 
-def polled_articles(responses: DataFrame, page_size: int | None = None) -> DataFrame:
-    """One flat row per article of each good poll, or per article among its first `page_size`."""
-    polls = good_polls(responses)
+def listed_articles(judged: DataFrame, page_size: int | None = None) -> DataFrame:
+    """One flat row per article of each judged poll, or per article among its first `page_size`."""
     if page_size is not None:
-        polls = polls.withColumn("articles", F.slice("articles", 1, page_size))
-    return flatten_articles(unnest_articles(polls))
+        judged = judged.withColumn("articles", F.slice("articles", 1, page_size))
+    return flatten_articles(unnest_articles(judged))
+
+
+def polled_articles(responses: DataFrame, page_size: int | None = None) -> DataFrame:
+    """The `listed_articles` of the good polls."""
+    return listed_articles(good_polls(responses), page_size)
 
 
 def listed_urls() -> Column:
@@ -80,16 +92,29 @@ def listed_urls() -> Column:
 
 def poll_outcomes(responses: DataFrame) -> DataFrame:
     """Per poll: status 200 with the number of articles it sends, or 500 with the cause."""
-    good = F.col("failure").isNull()
-    return judge_polls(responses).select(
+    return outcomes_of(judge_polls(responses)).drop("failed_step")
+
+
+def outcomes_of(judged: DataFrame, publish_error: str | None = None) -> DataFrame:
+    """The outcomes of judged polls, with their `failed_step`. A `publish_error` fails them all."""
+    message = F.coalesce("failure", F.lit(publish_error))
+    good = message.isNull()
+    return judged.select(
         "poll_id",
         F.when(good, 200).otherwise(500).alias("status_code"),
         F.when(good, "success").otherwise("error").alias("status"),
-        F.array_size("articles").cast("long").alias("articles_sent"),
-        F.col("failure").alias("message"),
+        F.when(F.col("failure").isNotNull(), "fetch").when(~good, "publish").alias("failed_step"),
+        F.when(good, F.array_size("articles")).cast("long").alias("articles_sent"),
+        message.alias("message"),
     )
 
 
+def _texts(article: Column) -> dict[str, Column]:
+    """The text fields of an article, by their paths."""
+    own = {name: article[name] for name in ("title", "publishedAt", "url")}
+    return own | {"source.name": article["source"]["name"]}
+
+
 def _shape_fault(body: Column) -> Column:
     """Why a body is not a sound reply, or null if it is one."""
     # With strings tagged and nulls turned into booleans, every value that is present is read as
@@ -115,9 +140,16 @@ def _shape_fault(body: Column) -> Column:
 
 
 def _articles_of_any_shape(body: Column) -> Column:
-    """Read level by level, for a sound body that repeats a key with a wrongly typed first value."""
-    articles = json_object(body, "articles STRING")["articles"]
-    return F.transform(
+    """Read slowly but surely, for a body with a repeated key or with fields that are not text."""
+
+    def as_written(article: Column) -> Column:
+        for path, text in _texts(article).items():
+            article = article.withField(path, restored(text))
+        return article
+
+    articles = json_object(protected(body), "articles STRING")["articles"]
+    nested = F.transform(
         F.from_json(articles, _ARTICLES.removeprefix("articles ").format(source="STRING")),
         lambda article: article.withField("source", F.from_json(article["source"], _SOURCE)),
     )
+    return F.transform(nested, as_written)
