@@ -6,9 +6,12 @@ from datetime import datetime, timezone
 from itertools import product
 from urllib.error import HTTPError
 
+import pytest
+
 from tests import by_hand
 from tests.building import add_file, article, frame, message, poll, write_files
 from tests.comparing import bag
+from tests.failures import stop_before_commit
 from wiredesk.operators.messages import decode_messages
 from wiredesk.operators.polls import poll_outcomes, polled_articles
 from wiredesk.plans import steps
@@ -22,6 +25,7 @@ from wiredesk.sources.feed import (
     read_responses,
     stream_responses,
 )
+from wiredesk.sources.files import BATCH_BYTES_SETTING
 from wiredesk.sources.topic import FolderTopic, KafkaTopic, from_kafka, topic_at
 
 SOURCES = [
@@ -118,9 +122,53 @@ def test_single_steps_agree_with_reading_the_polls_by_hand(spark, awkward_dir):
     nested = steps.unnest_articles(spark, awkward_dir).collect()
     urls = {(row.poll_id, row.list_rank): json.loads(row.article).get("url") for row in nested}
     assert urls == {place: row[3] for place, row in expected.items()}
-    for step in (steps.encode_message, steps.topic_publish):
-        sent = step(spark, awkward_dir).collect()
-        assert {row[:2]: tuple(json.loads(row.message_text).values()) for row in sent} == expected
+    encoded = steps.encode_message(spark, awkward_dir).collect()
+    assert {row[:2]: tuple(json.loads(row.message_text).values()) for row in encoded} == expected
+    published = steps.topic_publish(spark, awkward_dir).collect()
+    assert bag(row[2:] for row in published) == bag(row[2:] for row in encoded)
+
+
+def test_numbers_in_a_reply_keep_their_spelling(spark):
+    body = '{"articles":[{"publishedAt":1745314200.50,"source":{"name":["🚨"]}}]}'
+    articles = polled_articles(frame(spark, "feed_responses", [poll(1, body)]))
+    assert bag(articles.select("source", "publishedat")) == bag([('["🚨"]', "1745314200.50")])
+
+
+def test_a_failed_publish_logs_no_success_and_a_stop_doubles_nothing(spark, tmp_path):
+    topic = FolderTopic(str(tmp_path / "topic"))
+    down = FolderTopic(write_files(tmp_path, {"a file": ""}) + "/a file/topic")
+
+    def publish(target, *polls):
+        inbox = add_file(tmp_path / "responses", "feed_responses", polls)
+        return publish_polls(stream_responses(spark, inbox), target, str(tmp_path / "job"))
+
+    with stop_before_commit("receipts"):
+        publish(topic, poll(1, [article("a"), article("b")]))
+    with stop_before_commit("poll_outcomes"):
+        publish(topic)
+    publish(down, poll(2, [article("lost")]), poll(3, []), poll(4, "{oops"))
+    log = publish(topic, poll(5, [article("c")]))
+    assert bag(log.select("poll_id", "failed_step", "articles_sent")) == bag(
+        [(1, None, 2), (2, "publish", None), (3, "publish", None), (4, "fetch", None), (5, None, 1)]
+    )
+    sent = decode_messages(topic.read(spark)).select("msg_partition", "msg_offset", "url")
+    assert bag(sent) == bag([(0, 0, "a"), (0, 1, "b"), (0, 2, "c")])
+
+
+@pytest.fixture
+def tiny_batches(spark):
+    spark.conf.set(BATCH_BYTES_SETTING, 1)
+    yield
+    spark.conf.unset(BATCH_BYTES_SETTING)
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, tmp_path, tiny_batches):
+    for number in range(3):
+        inbox = add_file(tmp_path / "responses", "feed_responses", [poll(number, [article("u")])])
+    topic = FolderTopic(str(tmp_path / "topic"))
+    publish_polls(stream_responses(spark, inbox), topic, str(tmp_path / "job"))
+    assert topic.read(spark).count() == len(list((tmp_path / "job" / "receipts").iterdir())) == 3
+    assert int(KafkaTopic("one:9092", "headlines").stream_options(spark)["maxOffsetsPerTrigger"])
 
 
 def test_fetching_saves_replies_and_failures(spark, tmp_path):
@@ -164,6 +212,17 @@ def test_reply_files_may_span_lines(spark, tmp_path):
     assert bag(outcomes.select("status", "articles_sent")) == bag([("success", 2), ("error", None)])
 
 
+def test_empty_refused_and_undecodable_replies_are_failed_polls(spark, tmp_path):
+    refusal = 'HTTP/1.1 503 Busy\r\nRetry-After: 5\r\n\r\n{"articles":[]}'
+    folder = write_files(tmp_path, {"_empty": "", "refused": refusal})
+    (tmp_path / "latin").write_bytes('{"articles":[{"title":"É"}]}'.encode("latin-1"))
+    assert bag(read_reply_files(spark, folder).drop("poll_id")) == bag(
+        [("_empty", None, None), ("refused", 503, '{"articles":[]}'), ("latin", 200, None)]
+    )
+    fetched = fetch_replies(frame(spark, "poll_id BIGINT", [(1,)]), f"file://{folder}/latin", 1)
+    assert bag(fetched) == bag([(1, 200, None)])
+
+
 def test_a_kafka_address_gives_a_reader_that_starts_at_the_oldest_message():
     topic = topic_at("kafka://one:9092,two:9092/headlines")
     assert topic == KafkaTopic("one:9092,two:9092", "headlines")

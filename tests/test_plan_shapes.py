@@ -12,6 +12,7 @@ from wiredesk.operators.messages import decode_messages
 from wiredesk.plans.reporting import build_report
 from wiredesk.sources import storage
 from wiredesk.sources.dataset import read_stage, read_table, read_tables
+from wiredesk.sources.stage import FolderStage
 
 UNSCALABLE = re.compile("EvalPython|CartesianProduct|NestedLoopJoin|Exchange SinglePartition")
 
@@ -49,13 +50,22 @@ def test_the_report_is_an_equi_join(spark, awkward_dir, plan_of, many_tasks):
 
 def test_messages_are_parsed_once_whatever_filters_follow(spark, awkward_dir, plan_of):
     articles = decode_messages(read_table(spark, awkward_dir, "topic_messages"))
-    assert plan_of(articles.where(F.col("url") != F.col("title"))).count("from_json") == 1
+    # The second parser in the plan is in the branch for values that Spark would respell.
+    for rows in (articles, articles.where(F.col("url") != F.col("title"))):
+        assert plan_of(rows).count("from_json") == 2
 
 
 def test_a_large_stage_is_parsed_without_a_shuffle(spark, awkward_dir, plan_of):
     assert "Exchange" not in plan_of(read_stage(spark, awkward_dir, for_parsing=False).scan())
 
 
+def test_a_folder_load_shuffles_paths_but_no_record(spark, tmp_path, plan_of, many_tasks):
+    loaded = spark.range(3).select(F.col("id").cast("string").alias("file_path"))
+    plan = plan_of(FolderStage(spark, str(tmp_path)).scan(skipped=loaded))
+    above_reading, _, below = plan.partition("MapInArrow")
+    assert "Exchange" not in above_reading and "LeftAnti" in below
+
+
 @pytest.mark.parametrize(
     ("name", "unused"),
     [

@@ -6,6 +6,10 @@ optional double quotes that are doubled inside, no other escape, and padding tha
 All quantifiers are possessive, which keeps matching linear in time and constant in stack depth.
 """
 
+import re
+from collections.abc import Iterator
+from typing import BinaryIO
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +19,24 @@ _ENCLOSED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf"[ \t]*+(?:{_ENCLOSED})?+[^,\n]*+"
 _SOUND_FIELD = rf'[ \t]*+(?:{_ENCLOSED}[ \t]*+\r?+|(?!")[^,\n]*+)'
 
+# Records whose end is certain however the text goes on: every quote that opens a field closes.
+_CLOSED_FIELD = rf'[ \t]*+(?:{_ENCLOSED}|(?!"))[^,\n]*+'
+_WHOLE_RECORDS = re.compile(rf"(?>{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\n)*+".encode())
+
+PIECE_BYTES = 4 << 20
+
+
+def csv_pieces(file: BinaryIO, piece_bytes: int = PIECE_BYTES) -> Iterator[bytes]:
+    """A file cut at ends of records into pieces of about `piece_bytes`. There is at least one."""
+    held = file.read(piece_bytes)
+    while more := file.read(max(piece_bytes, len(held) // 2)):
+        end = _WHOLE_RECORDS.match(held).end()
+        if held[:end].strip(b" \t\r\n"):
+            yield held[:end]
+            held = held[end:]
+        held += more
+    yield held
+
 
 def csv_records(text: Column) -> Column:
     """The raw records of a file, blank ones included. Line breaks inside quotes end none."""

@@ -15,11 +15,15 @@ from wiredesk.schemas import ARTICLE_COLUMNS
 
 
 def raw_records(files: DataFrame, skip_header: bool = False) -> DataFrame:
-    """Cut files, held as rows of `file_path` and `file_text`, into one row per raw `record`."""
+    """Cut files, held as rows of `file_path` and `file_text`, into one row per raw `record`.
+
+    A row in which the optional column `continues` is true is a later piece of its file.
+    """
     records = csv_records(F.col("file_text"))
     if skip_header:
         filled = F.filter(records, lambda record: ~is_blank(record))
-        records = F.filter(filled, lambda _, place: place > 0)
+        continues = F.col("continues") if "continues" in files.columns else F.lit(False)
+        records = F.filter(filled, lambda _, place: continues | (place > 0))
     lines = files.select("file_path", F.explode_outer(records).alias("record"))
     is_record = F.coalesce(~is_blank(F.col("record")), F.lit(False))
     return lines.withColumn("is_record", is_record)

@@ -17,6 +17,7 @@ Mergeable = tuple[Callable[[Column | str], Column], Column | str]
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
+_COPIES_PER_PART = 100_000
 _DIMENSION_COPIES = 32
 _LEAST_PART_ROWS = 100
 _SALT = "_salt"
@@ -37,6 +38,14 @@ def count_up(count: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), count - 1))
 
 
+def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
+    """Each row as often as its positive column `times` says. Many copies are made by many tasks."""
+    parts = rows.withColumn(_SALT, count_up(F.ceil(F.col(times) / _COPIES_PER_PART)))
+    copies = F.least(F.col(times) - F.col(_SALT) * _COPIES_PER_PART, F.lit(_COPIES_PER_PART))
+    spread = parts.repartition(shuffle_width(rows), *parts.columns)
+    return spread.withColumn(_SALT, count_up(copies)).drop(_SALT)
+
+
 def fits_broadcast(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
     """Measure the rows, uncompressed, and say whether they may be sent to every executor."""
     size = total(F.octet_length(F.to_json(F.struct("*"))))

@@ -1,14 +1,16 @@
 """The steps of the main flow, chained."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wiredesk.plans.ingest import publish_polls
-from wiredesk.plans.loading import start_loading
+from wiredesk.plans.loading import load_if_pending, load_pending
 from wiredesk.plans.reporting import build_report, export_report
 from wiredesk.sources import storage
 from wiredesk.sources.stage import FolderStage
@@ -46,11 +48,12 @@ class Flow:
     def run(self, responses: DataFrame) -> DataFrame:
         """Publish, land and load the new polls of a stream; each step ends before the next starts.
 
+        The load takes every new CSV file in the stage, also those that others have put there.
         Returns the outcome of every poll so far. The totals of each load are in the table's ledger.
         """
         outcomes = publish_polls(responses, self.topic, self.progress)
         finish(self._start_landing(self.topic.stream(self.stage.spark)))
-        finish(start_loading(self.stage, self.table))
+        load_pending(self.stage, self.table)
 
         failed = outcomes.where(F.col("status") == "error").count()
         if failed:
@@ -64,25 +67,27 @@ class Flow:
         self.run(responses)
         return export_report(build_report(lines, self.table.rows()), folder, single_file)
 
-    def start_following(
-        self, messages: DataFrame, every: str
-    ) -> tuple[StreamingQuery, StreamingQuery]:
-        """Start landing and loading side by side, until they are stopped.
-
-        The loader follows the landing's commit log, so it never opens an unfinished file.
+    def follow(
+        self,
+        messages: DataFrame,
+        every: str | None = None,
+        after_load: Callable[[], object] = lambda: None,
+        pause_seconds: int = 5,
+    ) -> None:
+        """Land and load side by side: with `every` until stopped, else until the topic is drained.
+
+        `after_load` is called after each load while landing goes on, and once after the first look
+        in any case, to finish what an earlier run left between a load and that call.
         """
         self.table.require_current()
         landing = self._start_landing(messages, every)
-        return landing, start_loading(self.stage, self.table, every)
-
-    def catch_up(self, messages: DataFrame) -> None:
-        """Run landing and loading side by side until all waiting messages have been loaded."""
-        landing, loading = self.start_following(messages, "100 milliseconds")
-        with stopping(landing, loading):
-            landing.processAllAvailable()
-            # The first wait may be ended by a look at the stage from before the last file landed.
-            loading.processAllAvailable()
-            loading.processAllAvailable()
+        with stopping(landing):
+            for look in count():
+                has_ended = landing.awaitTermination(pause_seconds)
+                if load_if_pending(self.stage, self.table) or look == 0:
+                    after_load()
+                if has_ended:
+                    return
 
     def _start_landing(self, messages: DataFrame, every: str | None = None) -> StreamingQuery:
         checkpoint = storage.child(self.progress, "landing")

@@ -1,15 +1,35 @@
 """The fetch job: poll the feed, save the replies and publish their articles."""
 
+import hashlib
+import json
+from typing import NamedTuple
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wiredesk.operators.messages import encoded_article
-from wiredesk.operators.polls import poll_outcomes, polled_articles
+from wiredesk.operators.polls import judge_polls, listed_articles, outcomes_of
+from wiredesk.operators.reuse import cached
 from wiredesk.sources import storage
+from wiredesk.sources.batches import BatchTable
 from wiredesk.sources.feed import due_polls, fetch_replies
 from wiredesk.sources.topic import Topic
 from wiredesk.streaming.running import finish, start
 
+_OUTCOME = (
+    "poll_id BIGINT, status_code INT, status STRING, failed_step STRING, articles_sent BIGINT, "
+    "message STRING"
+)
+
+
+class _Receipt(NamedTuple):
+    """What became of a batch: why it was not sent, if so, and each partition's next offset."""
+
+    error: str | None = None
+    next_offsets: tuple[int, ...] = ()
+
 
 def poll_feeds(
     feeds: DataFrame, endpoint: str, responses: str, connections: int | None = None
@@ -18,17 +38,12 @@ def poll_feeds(
     fetch_replies(due_polls(feeds), endpoint, connections).write.parquet(responses, mode="append")
 
 
-def article_messages(responses: DataFrame, page_size: int | None = None) -> DataFrame:
-    """One keyless message per article of each good poll.
-
-    A message's place is its poll and its rank in that poll, which needs no counter shared between
-    tasks and is the same on a retry. A broker replaces it with its own.
-    """
-    return polled_articles(responses, page_size).select(
-        F.col("list_rank").cast("long").alias("msg_offset"),
-        F.col("poll_id").alias("msg_partition"),
+def article_messages(judged: DataFrame, page_size: int | None = None) -> DataFrame:
+    """One message value per article of each good poll, with the poll and the article's rank."""
+    return listed_articles(judged, page_size).select(
+        "poll_id",
+        "list_rank",
         F.col("polled_at").alias("sent_at"),
-        F.lit(None).cast("binary").alias("msg_key"),
         encoded_article().alias("msg_value"),
     )
 
@@ -38,17 +53,40 @@ def publish_polls(
 ) -> DataFrame:
     """Publish the articles of the polls that are new in the stream `responses`.
 
-    A failed poll publishes nothing and does not stop the others. The outcome of every poll is
-    appended to a log under `location`, beside the job's checkpoints. Returns that log.
+    Each poll is judged once, and gets a row in a log under `location`, which is returned. Its
+    `failed_step` is `fetch` if its reply was bad, and `publish` if the topic refused its batch.
+    Such polls are not sent later, and stop no others. Success is logged only after the sending.
     """
-    log = storage.child(location, "poll_outcomes")
-    outcomes = poll_outcomes(responses)
-    log_writer = outcomes.writeStream.format("parquet").option("path", log)
-    finish(
-        start(
-            topic.sink(article_messages(responses, page_size)),
-            storage.child(location, "publishing"),
-        ),
-        start(log_writer, storage.child(location, "logging")),
-    )
-    return responses.sparkSession.read.schema(outcomes.schema).parquet(log)
+    spark = responses.sparkSession
+    log = BatchTable.create(spark, storage.child(location, "poll_outcomes"), _OUTCOME)
+    producer = hashlib.sha256(storage.qualified(spark, location).encode()).hexdigest()[:16]
+
+    def receipt_of(number: int) -> _Receipt | None:
+        folder = storage.child(location, "receipts", str(number))
+        note = storage.commit_note(spark, folder)
+        return None if note is None else _Receipt(*json.loads(note))
+
+    def send(judged: DataFrame, number: int) -> _Receipt:
+        receipt = _Receipt(None, (receipt_of(number - 1) or _Receipt()).next_offsets)
+        messages = article_messages(judged, page_size)
+        try:
+            offsets = topic.prepare(messages, f"{producer}-{number}", receipt.next_offsets)
+            receipt = receipt._replace(next_offsets=offsets)
+        except (Py4JJavaError, PySparkException) as error:
+            cause = str(getattr(error, "java_exception", error)).partition("\n")[0]
+            receipt = receipt._replace(error=f"the topic could not be written: {cause}")
+        folder = storage.child(location, "receipts", str(number))
+        storage.commit_with_note(spark, folder, json.dumps(receipt))
+        return receipt
+
+    def publish(batch: DataFrame, number: int) -> None:
+        with cached(judge_polls(batch)) as judged:
+            # A batch that is replayed after a stop keeps the outcome of its first attempt.
+            receipt = receipt_of(number) or send(judged, number)
+            if receipt.error is None:
+                topic.release(spark, f"{producer}-{number}")
+            log.write(number, outcomes_of(judged, receipt.error))
+
+    writer = responses.writeStream.foreachBatch(publish)
+    finish(start(writer, storage.child(location, "publishing")))
+    return log.read()

@@ -4,7 +4,7 @@ A table loads each file path once. An article that stands in two files loads twi
 """
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -13,10 +13,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wiredesk.functions.times import instant, utc_now
 from wiredesk.operators.articles import with_source_details
-from wiredesk.operators.records import file_results, is_accepted, judge_records, load_totals
-from wiredesk.schemas import ARTICLE_COLUMNS
-from wiredesk.sources.stage import Stage, count_staged_files
-from wiredesk.sources.warehouse import LOADED_TABLES, NEWS_TABLE, LoadedTable, Warehouse
+from wiredesk.operators.records import (
+    file_results,
+    is_accepted,
+    judge_records,
+    load_totals,
+    loadable_records,
+)
+from wiredesk.operators.reuse import stored
+from wiredesk.operators.skew import repeat_rows
+from wiredesk.schemas import ARTICLE, ARTICLE_COLUMNS
+from wiredesk.sources import storage
+from wiredesk.sources.stage import ArchivedStage, Stage, count_staged_files, pending_files
+from wiredesk.sources.warehouse import NEWS_TABLE, WIDE_TABLE, LoadedTable, Warehouse
 from wiredesk.streaming.running import start
 
 logger = logging.getLogger(__name__)
@@ -38,31 +47,7 @@ def load_records(scan: DataFrame, table: LoadedTable, use_defaults: bool = False
     Rejected records are kept beside the table and cause a warning, not a failure. Columns beyond
     the four that the files have are padded with null, or take their default with `use_defaults`.
     """
-    rows = judge_records(scan).withColumns(
-        {
-            "publishedat": F.col("published_time"),
-            "time_text": F.when(~is_accepted(), F.col("publishedat")),
-        }
-    )
-    if not use_defaults:
-        rows = rows.withColumns(
-            {name: F.lit(None) for name in table.schema.names if name not in rows.columns}
-        )
-    # The ledger is counted from what was written, so the two cannot disagree.
-    written = table.write_next_load(rows.drop("published_time"), is_accepted())
-    load_id = table.commit_next_load(file_results(written).withColumn("loaded_at", utc_now()))
-
-    load = Load(load_id, *load_totals(table.ledger.read_batch(load_id)).first())
-    logger.log(
-        logging.WARNING if load.errors else logging.INFO,
-        "load %d of %s: %d files, %d rows loaded, %d records rejected",
-        load.load_id,
-        table.name,
-        load.files_processed,
-        load.rows_loaded,
-        load.errors,
-    )
-    return load
+    return _commit_load(_write_load(_load_rows(scan), table, use_defaults), table)
 
 
 def load_pending(stage: Stage, table: LoadedTable) -> Load:
@@ -70,54 +55,102 @@ def load_pending(stage: Stage, table: LoadedTable) -> Load:
     return load_records(stage.scan(skipped=_loaded_paths(table)), table)
 
 
+def load_if_pending(stage: Stage, table: LoadedTable) -> Load | None:
+    """Like `load_pending`, but a look that finds no new file leaves no load behind."""
+    stage = stage.snapshot()
+    if pending_files(stage.paths(), stage.pattern, _loaded_paths(table)).isEmpty():
+        return None
+    return load_pending(stage, table)
+
+
 def run_scheduled_load(stage: Stage, warehouse: Warehouse, name: str = NEWS_TABLE) -> DataFrame:
     """Check that the table exists and the stage has files, load what is pending, and give totals.
 
     The result is one row: `files_staged`, `files_processed`, `rows_loaded` and `errors`.
     """
-    table = warehouse.table(name)
+    table, stage = warehouse.table(name), stage.snapshot()
     staged = count_staged_files(stage)
     totals = load_totals(table.ledger.read_batch(load_pending(stage, table).load_id))
     return totals.select(F.lit(staged).cast("long").alias("files_staged"), "*")
 
 
-def start_loading(stage: Stage, table: LoadedTable, every: str | None = None) -> StreamingQuery:
-    """Load a stage's files as they arrive, one load per micro-batch.
+def start_loading(
+    stage: ArchivedStage, table: LoadedTable, every: str | None = None
+) -> StreamingQuery:
+    """Load an archived stage whose `files` are a stream, one load per micro-batch.
 
-    The checkpoint only saves opening files again. It is the ledger that makes loads exactly-once:
+    The checkpoint only saves reading files again. It is the ledger that makes loads exactly-once:
     a replayed batch finds its files listed there, even if the checkpoint has been lost.
     """
     table.require_current()
 
     def load_batch(batch: DataFrame, _: int) -> None:
-        load_records(stage.scan_arrivals(batch, _loaded_paths(table)), table)
+        load_pending(replace(stage, files=batch), table)
 
-    return start(stage.arrivals().writeStream.foreachBatch(load_batch), table.checkpoint, every)
+    return start(stage.files.writeStream.foreachBatch(load_batch), table.checkpoint, every)
 
 
 def rebuild_warehouse(stage: Stage, warehouse: Warehouse) -> list[Load]:
-    """Replace the news table and the wide table with empty ones, then load the whole stage."""
-    scan = stage.scan()
-    tables = [warehouse.replace_table(name) for name in LOADED_TABLES]
-    return [load_records(scan, table) for table in tables]
+    """Start the namespace over: both tables hold just the stage, and stored results are dropped.
+
+    The stage is parsed once. The old tables serve until the new ones are filled.
+    """
+    with warehouse.replacing(NEWS_TABLE) as news, warehouse.replacing(WIDE_TABLE) as wide:
+        parsed = _write_load(_load_rows(stage.scan()), news)
+        loads = [_commit_load(parsed, news), _commit_load(_write_load(parsed, wide), wide)]
+    warehouse.drop_results()
+    return loads
 
 
 def adopt_table(
-    warehouse: Warehouse, name: str, rows: DataFrame, ledger: DataFrame | None = None
+    warehouse: Warehouse, name: str, rows: DataFrame | str, ledger: DataFrame | None = None
 ) -> LoadedTable:
-    """Start a table from rows that were loaded elsewhere.
+    """Start a table from rows that were loaded elsewhere, or from their Parquet location.
 
+    A folder of Parquet files is used where it lies, and must stay there. Other rows are copied.
     `ledger` (`file_path`, `target_table`, `loaded_at`) tells which files must not load again.
     """
     table = warehouse.replace_table(name)
     if ledger is not None:
         own = ledger.where(F.col("target_table") == name)
         ledger = own.groupBy("file_path").agg(F.max("loaded_at").alias("loaded_at"))
-    table.write_next_load(rows)
+    if isinstance(rows, DataFrame):
+        table.write_next_load(rows)
+    elif storage.is_file(warehouse.spark, rows):
+        table.write_next_load(warehouse.spark.read.schema(ARTICLE).parquet(rows))
+    else:
+        table.adopt_folder(rows)
     table.commit_next_load(ledger)
     return table
 
 
+def backfill_table(stage: Stage, table: LoadedTable) -> DataFrame:
+    """Append the rows that the table lacks although its ledger calls their staged files loaded.
+
+    Returns each such row with its `expected_copies`, `table_copies` and `added_copies`. They are
+    added as one load, so a retry neither loses nor doubles them, and a second run finds none.
+    """
+    stage = stage.snapshot()
+    unloaded = pending_files(stage.paths(), stage.pattern, _loaded_paths(table))
+    expected, present = (
+        rows.select(*ARTICLE_COLUMNS, F.lit(is_expected).alias("is_expected"))
+        for rows, is_expected in (
+            (loadable_records(stage.scan(skipped=unloaded)), True),
+            (table.rows(), False),
+        )
+    )
+    copies = expected.union(present).groupBy(*ARTICLE_COLUMNS).agg(
+        F.count_if("is_expected").alias("expected_copies"),
+        F.count_if(~F.col("is_expected")).alias("table_copies"),
+    )
+    lacking = copies.withColumn("added_copies", F.col("expected_copies") - F.col("table_copies"))
+    lacking = stored(lacking.where(F.col("added_copies") > 0), "backfill")
+    if not lacking.isEmpty():
+        table.write_next_load(repeat_rows(lacking, "added_copies").select(*ARTICLE_COLUMNS))
+        table.commit_next_load()
+    return lacking
+
+
 def fill_wide_table(
     articles: DataFrame,
     directory: DataFrame,
@@ -134,5 +167,37 @@ def fill_wide_table(
     table.commit_next_load()
 
 
+def _load_rows(scan: DataFrame) -> DataFrame:
+    """The judged records with their typed time; a rejected one keeps its `time_text`."""
+    times = {
+        "publishedat": F.col("published_time"),
+        "time_text": F.when(~is_accepted(), F.col("publishedat")),
+    }
+    return judge_records(scan).withColumns(times).drop("published_time")
+
+
+def _write_load(rows: DataFrame, table: LoadedTable, use_defaults: bool = False) -> DataFrame:
+    if not use_defaults:
+        absent = [name for name in table.schema.names if name not in rows.columns]
+        rows = rows.withColumns(dict.fromkeys(absent, F.lit(None)))
+    return table.write_next_load(rows, is_accepted())
+
+
+def _commit_load(written: DataFrame, table: LoadedTable) -> Load:
+    # The ledger is counted from what was written, so the two cannot disagree.
+    load_id = table.commit_next_load(file_results(written).withColumn("loaded_at", utc_now()))
+    load = Load(load_id, *load_totals(table.ledger.read_batch(load_id)).first())
+    logger.log(
+        logging.WARNING if load.errors else logging.INFO,
+        "load %d of %s: %d files, %d rows loaded, %d records rejected",
+        load.load_id,
+        table.name,
+        load.files_processed,
+        load.rows_loaded,
+        load.errors,
+    )
+    return load
+
+
 def _loaded_paths(table: LoadedTable) -> DataFrame:
     return table.ledger.read().select("file_path")

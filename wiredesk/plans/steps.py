@@ -50,7 +50,8 @@ def flatten_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_message(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text of the message that each polled article becomes."""
-    return _as_text(article_messages(read_table(spark, data_dir, "feed_responses")))
+    messages = article_messages(polls.judge_polls(read_table(spark, data_dir, "feed_responses")))
+    return messages.withColumn("message_text", utf8_text(F.col("msg_value"))).drop("msg_value")
 
 
 def topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,16 +181,15 @@ def lenient_int(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the news rows into a warehouse, and read the table by name."""
     warehouse = scratch_warehouse(spark)
-    loading.adopt_table(warehouse, NEWS_TABLE, read_table(spark, data_dir, "news_articles"))
+    loading.adopt_table(warehouse, NEWS_TABLE, table_path(spark, data_dir, "news_articles"))
     return warehouse.read(NEWS_TABLE)
 
 
 def table_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the news table, which forgets its rows and ledger, and load what is then pending."""
     warehouse = scratch_warehouse(spark)
-    loading.adopt_table(
-        warehouse, NEWS_TABLE, *read_tables(spark, data_dir, "news_articles", "load_ledger")
-    )
+    ledger = read_table(spark, data_dir, "load_ledger")
+    loading.adopt_table(warehouse, NEWS_TABLE, table_path(spark, data_dir, "news_articles"), ledger)
     loading.load_pending(read_stage(spark, data_dir), warehouse.replace_table(NEWS_TABLE))
     return warehouse.read(NEWS_TABLE)
 

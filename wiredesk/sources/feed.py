@@ -2,23 +2,28 @@
 
 import http.client
 import os
+import re
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wiredesk.functions.json_text import utf8_text
 from wiredesk.functions.times import utc_now
 from wiredesk.schemas import FEED_RESPONSE
 from wiredesk.sources import storage
 from wiredesk.sources.files import stream_files
+from wiredesk.sources.folders import list_files, read_files, root_of
 
 KEY_VARIABLE = "WIREDESK_FEED_KEY"
 TIMEOUT_SECONDS = 30
 
+_HTTP_HEAD = re.compile(rb"HTTP/[0-9.]+ ([0-9]{3})\b.*?\r?\n\r?\n", re.DOTALL)
+
 
 def read_responses(spark: SparkSession, location: str, file_format: str = "parquet") -> DataFrame:
     """Read saved polls, one row each, from Parquet or JSON Lines."""
@@ -33,14 +38,16 @@ def stream_responses(spark: SparkSession, location: str, file_format: str = "par
 
 
 def read_reply_files(spark: SparkSession, location: str) -> DataFrame:
-    """Read bare reply bodies, one per file, as polls that were answered with status 200."""
+    """Read saved replies, one per file, as polls with their `file_path`.
+
+    A file holds a whole HTTP reply, as `curl --include` saves it, or just a body, which counts as
+    status 200. An empty file is a request that got no reply. A body that is not UTF-8 is null.
+    """
     storage.require(spark, location, "saved replies")
-    bodies = spark.read.text(location, wholetext=True, recursiveFileLookup=True)
-    return bodies.select(
-        F.xxhash64("_metadata.file_path").alias("poll_id"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.lit(200).alias("http_status"),
-        F.col("value").alias("body"),
+    files = list_files(spark, location).select("file_path")
+    replies = read_files(files, root_of(spark, location), _reply, "http_status INT, body BINARY")
+    return replies.withColumns(
+        {"poll_id": F.xxhash64("file_path"), "body": utf8_text(F.col("body"))}
     )
 
 
@@ -67,11 +74,11 @@ def fetch_replies(
     `endpoint` is an address in which `{country}`, `{page_size}` or any other column name in braces
     is filled in from the poll. `{key}` is the secret key, which each executor reads from its own
     environment so that it appears in no plan, log or table. An error status is kept with its body;
-    a request that gets no reply has nulls. Neither stops the other polls. At most `connections`
-    requests are open at a time. `open_url` may be replaced to add headers or a proxy.
+    a request that gets no reply has nulls, and a body that is not UTF-8 is null. None of these
+    stops the other polls. At most `connections` requests are open at a time. `open_url` may be
+    replaced to add headers or a proxy.
     """
 
-    # Nested, and free of this package's names, so that executors need not have it installed.
     def fetch(batches):
         secret = {"key": os.environ[key_variable]} if "{key}" in endpoint else {}
 
@@ -83,7 +90,7 @@ def fetch_replies(
                 except urllib.error.HTTPError as refusal:
                     reply = refusal
                 with reply:
-                    return reply.status or 200, reply.read().decode(errors="replace")
+                    return reply.status or 200, reply.read()
             except (OSError, http.client.HTTPException):
                 return None, None
 
@@ -93,10 +100,19 @@ def fetch_replies(
                 row = batch.slice(place, 1).append_column(
                     "http_status", pa.array([status], "int32")
                 )
-                yield row.append_column("body", pa.array([body], "string"))
+                yield row.append_column("body", pa.array([body], "binary"))
 
     schema = polls.withColumns(
-        {"http_status": F.lit(None).cast("int"), "body": F.lit(None).cast("string")}
+        {"http_status": F.lit(None).cast("int"), "body": F.lit(None).cast("binary")}
     ).schema
     connections = connections or polls.sparkSession.sparkContext.defaultParallelism
-    return polls.repartition(connections, "poll_id").mapInArrow(fetch, schema)
+    replies = polls.repartition(connections, "poll_id").mapInArrow(fetch, schema)
+    return replies.withColumn("body", utf8_text(F.col("body")))
+
+
+def _reply(file: pa.NativeFile) -> Iterator[dict]:
+    content = file.read()
+    if head := _HTTP_HEAD.match(content):
+        yield {"http_status": int(head[1]), "body": content[head.end() :]}
+    else:
+        yield {"http_status": 200, "body": content} if content else {}

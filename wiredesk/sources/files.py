@@ -20,6 +20,9 @@ CSV_READER = {
 # Spark ignores files that are a week older than the newest it has seen. Late uploads must count.
 _ANY_AGE = "36500d"
 
+# A long backlog is worked off in micro-batches of this size, each of which commits.
+BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.wiredesk.maxBytesPerBatch", 32 * 1024**3
+
 
 def stream_files(
     spark: SparkSession,
@@ -34,6 +37,9 @@ def stream_files(
     reader = reader.options(maxFileAge=_ANY_AGE, **options)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        limit = spark.conf.get(BATCH_BYTES_SETTING, str(_BATCH_BYTES))
+        reader = reader.option("maxBytesPerTrigger", limit)
     if storage.is_file(spark, location):
         # The file source refuses a plain file but takes a glob that matches only that file.
         location = re.sub(r"(.)\Z", r"[\1]", location)

@@ -1,33 +1,28 @@
 """The stage: CSV files waiting to be loaded, in a folder or archived as the rows of a table.
 
-Both kinds read one dialect. Fields are split at commas and may be enclosed in double quotes, which
+One parser reads both kinds. Fields are split at commas and may be enclosed in double quotes, which
 are doubled inside. Padding around a field goes, backslashes are plain, and blank lines are skipped.
 Fields are taken by position, and a wrong number of them is no error.
 """
 
 import hashlib
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wiredesk.errors import MissingInputError
-from wiredesk.functions.times import as_utc
-from wiredesk.operators.records import apply_null_tokens, raw_records, split_fields
-from wiredesk.schemas import ARTICLE_COLUMNS, ARTICLE_TEXT
+from wiredesk.functions.csv_text import PIECE_BYTES, csv_pieces
+from wiredesk.operators.records import raw_records, split_fields
+from wiredesk.operators.reuse import stored
 from wiredesk.sources import storage
-from wiredesk.sources.files import CSV_READER, stream_files
+from wiredesk.sources.folders import list_files, read_files, root_of
 
 # A load takes the files whose whole path, relative to the stage, matches this.
 CSV_PATTERN = r".*\.csv"
 
-# A carriage return before the line feed counts as padding, so one file may mix both line endings.
-_READER_OPTIONS = CSV_READER | {
-    "ignoreLeadingWhiteSpace": True,
-    "ignoreTrailingWhiteSpace": True,
-}
-
 
 def matches(pattern: str) -> Column:
     """Whether the whole of `file_path` matches a regular expression."""
@@ -55,126 +50,89 @@ class ArchivedStage:
             matches(self.pattern).alias("matches_pattern"),
         )
 
+    def paths(self) -> DataFrame:
+        """The `file_path` of every file."""
+        return self.files.select("file_path")
+
+    def snapshot(self) -> "ArchivedStage":
+        """The stage as it is now, for several looks that must agree."""
+        return self
+
     def scan(self, skipped: DataFrame | None = None) -> DataFrame:
         """The records of the files that match the pattern and have no `file_path` in `skipped`."""
-        files = self.files.where(matches(self.pattern))
-        if skipped is not None:
-            files = files.join(skipped, "file_path", "anti")
+        files = pending_files(self.files, self.pattern, skipped)
         return split_fields(raw_records(files, self.skip_header))
 
-    def arrivals(self) -> DataFrame:
-        """The stream of what arrives in the stage, for which `files` must be a stream."""
-        return self.files
-
-    def scan_arrivals(self, batch: DataFrame, skipped: DataFrame) -> DataFrame:
-        """Like `scan`, for one micro-batch of `arrivals`."""
-        return replace(self, files=batch).scan(skipped)
-
 
 @dataclass(frozen=True)
 class FolderStage:
-    """A stage of real files, subfolders included, read by Spark's CSV reader.
+    """A stage of real files at any depth, whatever their names and whoever wrote them.
 
-    As everywhere in Spark, names that start with `.` or `_` are hidden. Where a stream lands in the
-    folder, its top level shows only the files that the stream has committed. Uploads then belong in
-    subfolders, which `listing` and `scan` cover but `arrivals` does not.
+    Only files that a stream is still landing in it do not count. Large files are parsed in pieces
+    of about `piece_bytes`.
     """
 
     spark: SparkSession
     location: str
     pattern: str = CSV_PATTERN
     skip_header: bool = False
-    files_per_batch: int | None = None
+    piece_bytes: int = PIECE_BYTES
+    listed: DataFrame | None = None
 
     def listing(self) -> DataFrame:
-        """Every file, with its size, MD5 digest and time, and whether a load would pick it.
+        """Every file, with its size, MD5 digest and time, and whether a load would pick it."""
+        files = read_files(self._files(), self._root(), _digest, "content_md5 STRING")
+        picked = matches(self.pattern).alias("matches_pattern")
+        return files.select("file_path", "size_bytes", "content_md5", "modified_at", picked)
 
-        No file is opened unless the digest is selected. Spark reports no time for an empty file.
-        """
-        files = self._read(self.spark.read.format("binaryFile"))
-        details = files.select(
-            "file_path",
-            F.col("length").alias("size_bytes"),
-            F.md5("content").alias("content_md5"),
-            as_utc(F.col("modified")).alias("modified_at"),
-        )
-        return (
-            self._paths(files)
-            .join(details, "file_path", "left")
-            .fillna({"size_bytes": 0, "content_md5": hashlib.md5().hexdigest()})
-            .withColumn("matches_pattern", matches(self.pattern))
-        )
+    def paths(self) -> DataFrame:
+        """The `file_path` of every file. None is opened."""
+        return self._files().select("file_path")
+
+    def snapshot(self) -> "FolderStage":
+        """The stage as it is now, for several looks that must agree. It is listed only once."""
+        return replace(self, listed=stored(self._files(), "listing"))
 
     def scan(self, skipped: DataFrame | None = None) -> DataFrame:
-        """The records of the files that match the pattern and have no `file_path` in `skipped`."""
-        reader = self.spark.read.format("csv").schema(ARTICLE_TEXT)
-        records = self._read(reader.options(header=self.skip_header, **_READER_OPTIONS))
-        every_file = self._paths(records).withColumn("is_record", F.lit(False))
-        if skipped is not None:
-            records = records.where(self._not_older_than_pending(skipped))
-        scan = self._as_scan(records).unionByName(
-            every_file.where(matches(self.pattern)), allowMissingColumns=True
-        )
-        return scan if skipped is None else scan.join(skipped, "file_path", "anti")
+        """The records of the files that match the pattern and have no `file_path` in `skipped`.
 
-    def arrivals(self) -> DataFrame:
-        """The stream of what arrives in the stage. Files without records leave no trace in it."""
-        storage.require(self.spark, self.location, "stage")
-        options = _READER_OPTIONS | {"header": self.skip_header, "recursiveFileLookup": True}
-        records = stream_files(
-            self.spark, self.location, "csv", ARTICLE_TEXT, self.files_per_batch, **options
-        )
-        return self._as_scan(records.select("*", self._file_path("_metadata.file_path")))
+        Only paths are joined and shuffled, and only the files that remain are opened.
+        """
+        piece_bytes = self.piece_bytes
+
+        def pieces(file: pa.NativeFile) -> Iterator[dict]:
+            for number, piece in enumerate(csv_pieces(file, piece_bytes)):
+                text = piece.decode("utf-8" if number else "utf-8-sig", errors="replace")
+                yield {"file_text": text, "continues": number > 0}
 
-    def scan_arrivals(self, batch: DataFrame, skipped: DataFrame) -> DataFrame:
-        """Like `scan`, for one micro-batch of `arrivals`."""
-        return batch.join(skipped, "file_path", "anti")
+        pending = pending_files(self.paths(), self.pattern, skipped)
+        files = read_files(pending, self._root(), pieces, "file_text STRING, continues BOOLEAN")
+        return split_fields(raw_records(files, self.skip_header))
 
-    def _read(self, reader: DataFrameReader) -> DataFrame:
-        """What a reader finds in the stage, with each row's `file_path` and `modified` time."""
+    def _files(self) -> DataFrame:
         storage.require(self.spark, self.location, "stage")
-        places = [self.location]
-        uploads = storage.child(self.location, "[^_.]*", "*")
-        has_commit_log = storage.exists(self.spark, storage.child(self.location, "_spark_metadata"))
-        if has_commit_log and storage.has_match(self.spark, uploads):
-            places.append(uploads)
-
-        path = self._file_path("_metadata.file_path")
-        modified = F.col("_metadata.file_modification_time").alias("modified")
-        parts = [reader.load(place, recursiveFileLookup=True) for place in places]
-        return reduce(DataFrame.unionAll, (part.select("*", path, modified) for part in parts))
-
-    def _not_older_than_pending(self, skipped: DataFrame) -> Column:
-        """A filter with which the scan opens no file that is older than all pending ones."""
-        files = self._read(self.spark.read.format("binaryFile"))
-        pending = files.where(matches(self.pattern)).join(skipped, "file_path", "anti")
-        oldest = pending.agg(F.unix_micros(F.min("modified"))).first()[0]
-        return F.col("modified") >= F.timestamp_micros(F.lit(oldest))
-
-    def _paths(self, rows: DataFrame) -> DataFrame:
-        return storage.input_files(rows).select(self._file_path("address"))
-
-    def _as_scan(self, records: DataFrame) -> DataFrame:
-        scan = records.select("file_path", F.lit(True).alias("is_record"), *ARTICLE_COLUMNS)
-        return apply_null_tokens(scan.where(matches(self.pattern)))
-
-    def _file_path(self, address: str) -> Column:
-        """A file's path below the stage, from the column that has its encoded address."""
-        root = storage.absolute_path(self.spark, self.location)
-        if storage.is_file(self.spark, self.location):
-            root = root.rpartition("/")[0]
-        encoded = F.regexp_replace(address, r"\A[^/]*+(?://[^/]*+)?", "")
-        # In a path a plus sign is itself, not the encoded space that `url_decode` takes it for.
-        path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-        return F.substr(path, F.lit(len(root.rstrip("/")) + 2)).alias("file_path")
+        return list_files(self.spark, self.location) if self.listed is None else self.listed
+
+    def _root(self) -> str:
+        return root_of(self.spark, self.location)
 
 
 Stage = ArchivedStage | FolderStage
 
 
+def pending_files(files: DataFrame, pattern: str, skipped: DataFrame | None) -> DataFrame:
+    """The files that match the pattern and have no `file_path` in `skipped`."""
+    chosen = files.where(matches(pattern))
+    return chosen if skipped is None else chosen.join(skipped, "file_path", "anti")
+
+
 def count_staged_files(stage: Stage) -> int:
     """The number of files before the pattern applies. A stage without any stops the job."""
-    count = stage.listing().count()
+    count = stage.paths().count()
     if count == 0:
         raise MissingInputError("the stage holds no file")
     return count
+
+
+def _digest(file: pa.NativeFile) -> Iterator[dict]:
+    yield {"content_md5": hashlib.file_digest(file, "md5").hexdigest()}

@@ -8,13 +8,14 @@ import tempfile
 import uuid
 
 from py4j.java_gateway import JavaClass, JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from wiredesk.errors import MissingInputError, SetupError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _COMMIT_MARKER = "_COMMITTED"
+_COMMIT_NOTE = "_note"
 
 
 def child(folder: str, *names: str) -> str:
@@ -61,12 +62,6 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
-def absolute_path(spark: SparkSession, location: str) -> str:
-    """The location's path from the root of its file system, without scheme and host."""
-    file_system, path = _resolve(spark, location)
-    return file_system.makeQualified(path).toUri().getPath()
-
-
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """Sorted names of the folder's entries that match a glob; none if the folder is missing."""
     file_system, path = _resolve(spark, folder)
@@ -76,20 +71,6 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries)
 
 
-def has_match(spark: SparkSession, glob: str) -> bool:
-    """Whether any file or folder matches a glob."""
-    file_system, path = _resolve(spark, glob)
-    return bool(file_system.globStatus(path))
-
-
-def input_files(rows: DataFrame) -> DataFrame:
-    """The `address` of each file that a scan has listed, even of empty ones that it skips."""
-    spark = rows.sparkSession
-    # Fetched as one text, because each element of a Java array would cost a call of its own.
-    listed = _hadoop(spark, "util.StringUtils").join("\n", rows._jdf.inputFiles())
-    return spark.createDataFrame(zip(listed.splitlines()), "address STRING")
-
-
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create a folder and its parents if they are not there."""
     file_system, path = _resolve(spark, location)
@@ -121,6 +102,17 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
     return exists(spark, child(folder, _COMMIT_MARKER))
 
 
+def commit_with_note(spark: SparkSession, folder: str, note: str) -> None:
+    """Leave a short text in a folder, then declare the folder complete."""
+    write_text(spark, child(folder, _COMMIT_NOTE), note)
+    mark_committed(spark, folder)
+
+
+def commit_note(spark: SparkSession, folder: str) -> str | None:
+    """The text of `commit_with_note`, or None if the folder is not complete."""
+    return read_text(spark, child(folder, _COMMIT_NOTE)) if is_committed(spark, folder) else None
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """Read a small text file."""
     file_system, path = _resolve(spark, location)
@@ -131,21 +123,25 @@ def read_text(spark: SparkSession, location: str) -> str:
         stream.close()
 
 
-def concatenate(spark: SparkSession, parts: list[str], target: str) -> None:
-    """Join files into `target`, which appears, or changes, only once all bytes are written."""
+def move_parts(spark: SparkSession, source: str, target: str) -> None:
+    """Move the data files that Spark wrote below `source` to the same places below `target`.
+
+    A call that is stopped halfway can be repeated. It then moves the rest.
+    """
+    file_system, _ = _resolve(spark, target)
+    for name in matching(spark, source, "*=*"):
+        move_parts(spark, child(source, name), child(target, name))
+    for name in matching(spark, source, "part-*"):
+        make_folder(spark, target)
+        old, new = (_resolve(spark, child(folder, name))[1] for folder in (source, target))
+        if not file_system.rename(old, new):
+            raise OSError(f"{name} could not be moved from {source} to {target}")
+
+
+def replace_file(spark: SparkSession, source: str, target: str) -> None:
+    """Give a finished file the name `target`, in one step even if a file has that name."""
     file_system, final = _resolve(spark, target)
-    draft = _hadoop(spark, "fs.Path")(final.getParent(), f"_{final.getName()}.{uuid.uuid4().hex}")
-    output = file_system.create(draft)
-    try:
-        for part in parts:
-            part_system, path = _resolve(spark, part)
-            source = part_system.open(path)
-            try:
-                source.transferTo(output)
-            finally:
-                source.close()
-    finally:
-        output.close()
+    _, draft = _resolve(spark, source)
     modes = _hadoop(spark, "fs.Options").Rename
     overwrite = spark.sparkContext._gateway.new_array(modes, 1)
     overwrite[0] = modes.OVERWRITE
@@ -158,7 +154,7 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder, reachable from every executor, that holds checkpoints and working files.
 
     It is the cluster's `spark.checkpoint.dir`. Only a local session may leave that unset, and then
-    gets a temporary folder.
+    gets a temporary folder that goes away when the application ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -166,6 +162,8 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise SetupError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="wiredesk-")
+        file_system, path = _resolve(spark, folder)
+        file_system.deleteOnExit(path)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

@@ -3,8 +3,9 @@
 Both give the columns `msg_offset`, `msg_partition`, `sent_at`, `msg_key` and `msg_value`.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import zip_longest
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,12 @@ from wiredesk.schemas import TOPIC_MESSAGE
 from wiredesk.sources import storage
 from wiredesk.sources.files import stream_files
 
+# The most messages that one micro-batch takes from Kafka. The rest wait for the next.
+BATCH_MESSAGES_SETTING, _BATCH_MESSAGES = "spark.wiredesk.maxMessagesPerBatch", 200_000_000
+
+# `monotonically_increasing_id` counts a task's rows in this many low bits.
+_ROW_BITS = 33
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -37,6 +44,11 @@ class KafkaTopic:
             **self.options,
         }
 
+    def stream_options(self, spark: SparkSession) -> dict[str, str]:
+        """The reader's options, and the session's bound on a micro-batch."""
+        limit = spark.conf.get(BATCH_MESSAGES_SETTING, str(_BATCH_MESSAGES))
+        return {"maxOffsetsPerTrigger": limit, **self.reader_options()}
+
     def writer_options(self) -> dict[str, str]:
         """Options of the sink."""
         return {"kafka.bootstrap.servers": self.brokers, "topic": self.name, **self.options}
@@ -47,7 +59,17 @@ class KafkaTopic:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages as a stream."""
-        return from_kafka(spark.readStream.format("kafka").options(**self.reader_options()).load())
+        reader = spark.readStream.format("kafka").options(**self.stream_options(spark))
+        return from_kafka(reader.load())
+
+    def prepare(self, messages: DataFrame, key: str, next_offsets: Sequence[int]) -> Sequence[int]:
+        """Send the values without keys. Kafka has no drafts, and assigns the places itself."""
+        values = messages.select(F.col("msg_value").alias("value"))
+        values.write.format("kafka").options(**self.writer_options()).save()
+        return next_offsets
+
+    def release(self, spark: SparkSession, key: str) -> None:
+        """Nothing is left to do, as `prepare` has sent the messages."""
 
     def sink(self, messages: DataFrame) -> DataStreamWriter:
         """A writer that publishes the values without keys; the broker assigns their places."""
@@ -57,7 +79,7 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet files, for runs without a broker. It publishes exactly once."""
+    """A topic kept as Parquet files, for one producer and no broker. It publishes exactly once."""
 
     location: str
     files_per_batch: int | None = None
@@ -79,10 +101,36 @@ class FolderTopic:
             ignoreMissingFiles=True,
         )
 
+    def prepare(self, messages: DataFrame, key: str, next_offsets: Sequence[int]) -> Sequence[int]:
+        """Write `sent_at` and `msg_value` as a hidden draft; return the partitions' next offsets.
+
+        Each task continues the partition with its own number, so offsets need no shuffle.
+        """
+        partition = F.spark_partition_id()
+        first = F.coalesce(F.get(F.lit([*next_offsets, 0]), partition), F.lit(0))
+        placed = messages.select(
+            (first + F.monotonically_increasing_id() % (1 << _ROW_BITS)).alias("msg_offset"),
+            partition.cast("long").alias("msg_partition"),
+            "sent_at",
+            F.lit(None).cast("binary").alias("msg_key"),
+            "msg_value",
+        )
+        placed.write.parquet(self._draft(key), mode="overwrite")
+        sent = dict(placed.groupBy("msg_partition").count().collect())
+        counts = [sent.get(number, 0) for number in range(max(sent, default=-1) + 1)]
+        return [sum(both) for both in zip_longest(next_offsets, counts, fillvalue=0)]
+
+    def release(self, spark: SparkSession, key: str) -> None:
+        """Put a prepared draft on the topic. Doing so again adds nothing."""
+        storage.move_parts(spark, self._draft(key), self.location)
+
     def sink(self, messages: DataFrame) -> DataStreamWriter:
-        """A writer that appends the messages, with the places that the producer gave them."""
+        """A writer that fills a new topic with the messages, in the places that they have."""
         return messages.writeStream.format("parquet").option("path", self.location)
 
+    def _draft(self, key: str) -> str:
+        return storage.child(self.location, "_drafts", key)
+
 
 Topic = KafkaTopic | FolderTopic
 

@@ -1,7 +1,8 @@
 """The warehouse: a namespace of Parquet tables in the session's catalog."""
 
 import hashlib
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +27,8 @@ LOADED_TABLES: Mapping[str, str] = {
 }
 
 _GENERATION = "generation-"
+_ADOPTED = "_adopted"
+_DROPPED = "_DROPPED"
 _LEDGER = (
     "file_path STRING, status STRING, rows_parsed BIGINT, rows_loaded BIGINT, errors BIGINT, "
     "loaded_at TIMESTAMP_NTZ, load_id BIGINT"
@@ -102,6 +105,11 @@ class LoadedTable:
         writer.parquet(folder, mode="overwrite")
         return self.spark.read.schema(typed.schema).parquet(folder)
 
+    def adopt_folder(self, location: str) -> None:
+        """Make the Parquet files in a folder the rows of the first load, leaving them in place."""
+        note = storage.qualified(self.spark, location)
+        storage.commit_with_note(self.spark, storage.child(self.folder, _ADOPTED), note)
+
     def commit_next_load(self, files: DataFrame | None = None) -> int:
         """Enter the written load in the ledger with the rows of its `files`; returns its number."""
         load_id = self.last_load() + 1
@@ -115,6 +123,9 @@ class LoadedTable:
         folders = {
             f"at_{n}": storage.child(self._load_folder(n), "accepted=true") for n in load_ids
         }
+        if 0 in load_ids:
+            adopted = storage.commit_note(self.spark, storage.child(self.folder, _ADOPTED))
+            folders["at_0"] = adopted or folders["at_0"]
         partitions = " ".join(f"PARTITION (load_id = {n}) LOCATION :at_{n}" for n in load_ids)
         if partitions:
             self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partitions}", folders)
@@ -154,6 +165,28 @@ class Warehouse:
         storage.mark_committed(self.spark, folder)
         return self._open_loaded(name, folder)
 
+    @contextmanager
+    def replacing(self, name: str) -> Iterator[LoadedTable]:
+        """A new, empty table to fill. It takes the name only if the block ends without an error."""
+        folder = self._next_folder(name)
+        storage.make_folder(self.spark, storage.child(folder, "loads"))
+        draft = self._open_loaded(name, folder, suffix="_next")
+        try:
+            yield draft
+        finally:
+            self.spark.sql(f"DROP TABLE {draft.name}")
+        storage.mark_committed(self.spark, folder)
+        self._open_loaded(name, folder)
+
+    def drop_results(self) -> None:
+        """Withdraw every stored result, by giving it a generation that holds no table."""
+        for name in set(storage.matching(self.spark, self.location, "*")) - set(LOADED_TABLES):
+            if self._current_folder(name):
+                folder = self._next_folder(name)
+                storage.write_text(self.spark, storage.child(folder, _DROPPED), "")
+                self.spark.sql(f"DROP TABLE IF EXISTS {self._own_entry(name)[0]}")
+                storage.mark_committed(self.spark, folder)
+
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a result as a table and read it back. An earlier one serves until it is written."""
         if name in LOADED_TABLES:
@@ -170,9 +203,9 @@ class Warehouse:
         folder = self._require_folder(name)
         return self.spark.table(self._attach(name, folder, "USING parquet", folder))
 
-    def _open_loaded(self, name: str, folder: str) -> LoadedTable:
+    def _open_loaded(self, name: str, folder: str, suffix: str = "") -> LoadedTable:
         layout = f"({LOADED_TABLES[name]}, load_id BIGINT) USING parquet PARTITIONED BY (load_id)"
-        full_name = self._attach(name, folder, layout, storage.child(folder, "loads"))
+        full_name = self._attach(name, folder, layout, storage.child(folder, "loads"), suffix)
         ledger = BatchTable.create(self.spark, storage.child(folder, "ledger"), _LEDGER)
         table = LoadedTable(self.spark, full_name, folder, ledger)
         if (last := table.last_load()) >= 0:
@@ -180,9 +213,9 @@ class Warehouse:
             table.register_loads(range(registered, last + 1))
         return table
 
-    def _attach(self, name: str, folder: str, layout: str, data: str) -> str:
+    def _attach(self, name: str, folder: str, layout: str, data: str, suffix: str = "") -> str:
         """Make the catalog's entry for a table that of this generation, and return its name."""
-        full_name, attached = self._own_entry(name)
+        full_name, attached = self._own_entry(name, suffix)
         if attached == folder:
             return full_name
         if attached is None:
@@ -195,9 +228,9 @@ class Warehouse:
         self.spark.sql(create, {"data": data, "folder": folder})
         return full_name
 
-    def _own_entry(self, name: str) -> tuple[str, str | None]:
+    def _own_entry(self, name: str, suffix: str = "") -> tuple[str, str | None]:
         """A table's name in the catalog and the folder attached to it; stops if it is not ours."""
-        full_name = f"`{self.namespace}`.`{name}`"
+        full_name = f"`{self.namespace}`.`{name}{suffix}`"
         attached = _folder_in_catalog(self.spark, full_name)
         if attached is not None and not attached.startswith(storage.child(self.location, name, "")):
             raise SetupError(f"{full_name} belongs to something else; choose another namespace")
@@ -216,7 +249,9 @@ class Warehouse:
 
     def _current_folder(self, name: str) -> str | None:
         newest_first = (self._folder(name, number) for number in reversed(self._generations(name)))
-        return next((f for f in newest_first if storage.is_committed(self.spark, f)), None)
+        folder = next((f for f in newest_first if storage.is_committed(self.spark, f)), None)
+        is_dropped = folder and storage.exists(self.spark, storage.child(folder, _DROPPED))
+        return None if is_dropped else folder
 
     def _require_folder(self, name: str) -> str:
         folder = self._current_folder(name)

@@ -38,19 +38,20 @@ def ship_package(spark: SparkSession) -> None:
 
 def open_file(location: str) -> pa.NativeFile:
     """Open a file for reading at any position. The location must name its scheme."""
-    file_system, path = _resolve(location)
+    file_system, path = resolve(location)
     return file_system.open_input_file(path)
 
 
 @contextmanager
 def new_file(folder: str, name: str) -> Iterator[pa.NativeFile]:
     """Write a file that gets its name only when complete, so a lost task leaves no half of it."""
-    file_system, path = _resolve(folder)
+    file_system, path = resolve(folder)
     draft = storage.child(path, f"_draft-{uuid.uuid4().hex}")
     with file_system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
         yield stream
     file_system.move(draft, storage.child(path, name))
 
 
-def _resolve(location: str) -> tuple[fs.FileSystem, str]:
+def resolve(location: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a location that names its scheme, and the path in it."""
     return fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", location), safe="/:@"))
