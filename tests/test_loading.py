@@ -6,12 +6,15 @@ from datetime import datetime, timedelta, timezone
 
 import pytest
 
-from tests.building import HEADER, START, frame, staged, write_files
+from tests.building import HEADER, START, add_file, frame, staged, write_files
 from tests.comparing import bag
 from tests.failures import forget_last_commit, stop_before_commit
 from wiredesk.curation.versions import merge_articles
 from wiredesk.errors import MissingInputError, SetupError
 from wiredesk.plans import loading
+from wiredesk.schemas import STAGED_FILE
+from wiredesk.sources.catalog_table import CatalogTable
+from wiredesk.sources.files import stream_files
 from wiredesk.sources.stage import ArchivedStage, FolderStage
 from wiredesk.sources.warehouse import NEWS_TABLE, WIDE_TABLE, Warehouse
 from wiredesk.streaming.running import finish
@@ -56,12 +59,12 @@ def test_a_scheduled_load_takes_only_pending_files_and_warns_of_rejects(
     )
 
 
-def test_files_older_than_all_pending_ones_are_not_opened(spark, stage_with, tmp_path):
-    stage, old = stage_with("old", "new"), tmp_path / "stage" / "old.csv"
-    os.utime(old, (1e9, 1e9))
-    scan = stage.scan(skipped=frame(spark, "file_path STRING", [("old.csv",)]))
-    old.unlink()
-    assert urls(scan.where("url = 'new'")) == ["new"]
+def test_loaded_files_are_not_opened_even_if_a_pending_one_is_older(spark, stage_with, tmp_path):
+    stage = stage_with("loaded", "old").snapshot()
+    os.utime(tmp_path / "stage" / "old.csv", (1e9, 1e9))
+    (tmp_path / "stage" / "loaded.csv").unlink()
+    scan = stage.scan(skipped=frame(spark, "file_path STRING", [("loaded.csv",)]))
+    assert urls(scan) == ["old", "url"]
 
 
 def test_a_scheduled_load_needs_a_table_a_stage_and_a_file(spark, warehouse, stage_with, tmp_path):
@@ -89,22 +92,25 @@ def test_a_load_that_stops_after_writing_rows_is_unseen_and_then_redone(warehous
 
 
 def test_a_streamed_load_survives_stops_and_takes_old_files(
-    warehouse, stage_with, early_folds, tmp_path
+    spark, warehouse, early_folds, tmp_path
 ):
-    table = warehouse.create_table()
-
-    def run(stage):
+    table, inbox = warehouse.create_table(), tmp_path / "inbox"
+
+    def run(*urls):
+        files = [(f"{url}.csv", START, f"{HEADER}A title,Wire,2025-04-21,{url}\n") for url in urls]
+        add_file(inbox, "staged_files", files)
+        if "c" in urls:
+            os.utime(max(inbox.iterdir()), (1e9, 1e9))
+        stage = ArchivedStage(stream_files(spark, str(inbox), "parquet", STAGED_FILE))
         finish(loading.start_loading(stage, table))
 
-    run(stage_with("a"))
+    run("a")
     with stop_before_commit("ledger"):
-        run(stage_with("b"))
-    run(stage_with())
+        run("b")
+    run()
     forget_last_commit(table.checkpoint)
-    stage = stage_with("c")
-    os.utime(tmp_path / "stage" / "c.csv", (1e9, 1e9))
-    run(stage)
-    run(stage)
+    run("c")
+    run()
 
     assert urls(table.rows()) == ["a", "b", "c"]
     counts = table.ledger.read().select("status", "rows_parsed", "rows_loaded", "errors")
@@ -133,6 +139,67 @@ def test_rebuilding_forgets_old_rows_and_loaded_files(spark, warehouse, stage_wi
     assert urls(spark.sql(f"SELECT url FROM {warehouse.namespace}.{NEWS_TABLE}")) == ["a"]
 
 
+def test_rebuilding_drops_the_stored_results(spark, warehouse, stage_with):
+    warehouse.store("final_report", spark.range(1))
+    loading.rebuild_warehouse(stage_with("a"), warehouse)
+    assert {table.name for table in spark.catalog.listTables(warehouse.namespace)} == {
+        NEWS_TABLE,
+        WIDE_TABLE,
+    }
+    with pytest.raises(MissingInputError):
+        Warehouse(spark, warehouse.location, "after_rebuild").read("final_report")
+    assert warehouse.store("final_report", spark.range(2)).count() == 2
+
+
+def test_a_table_serves_until_its_replacement_is_filled(spark, warehouse, stage_with):
+    loading.load_pending(stage_with("old"), warehouse.create_table(WIDE_TABLE))
+    new = ArchivedStage(staged(spark, {"a.csv": ",,,new"}))
+    with stop_before_commit("ledger"), warehouse.replacing(WIDE_TABLE) as table:
+        loading.load_pending(new, table)
+    with warehouse.replacing(WIDE_TABLE) as table:
+        loading.load_pending(new, table)
+        assert urls(warehouse.read(WIDE_TABLE)) == ["old"]
+    assert urls(warehouse.read(WIDE_TABLE)) == ["new"]
+
+
+def test_an_adopted_folder_is_read_where_it_lies(spark, warehouse, stage_with, tmp_path):
+    folder = add_file(tmp_path / "earlier", "news_articles", [(None, None, None, "old")])
+    loading.load_pending(stage_with("a"), loading.adopt_table(warehouse, NEWS_TABLE, folder))
+    assert not list(tmp_path.glob("**/load_id=0"))
+    assert urls(Warehouse(spark, warehouse.location, "adopter").read(NEWS_TABLE)) == ["a", "old"]
+
+
+def test_a_backfill_adds_only_the_missing_copies_of_loaded_files(spark, warehouse):
+    stage = ArchivedStage(staged(spark, {"a.csv": ",,,u\n" * 3 + ",,,v", "pending.csv": ",,,w"}))
+    rows = frame(spark, "news_articles", [(None, None, None, url) for url in "uvv"])
+    ledger = frame(spark, "load_ledger", [("a.csv", NEWS_TABLE, START)] * 2)
+    table = loading.adopt_table(warehouse, NEWS_TABLE, rows, ledger)
+    with stop_before_commit("ledger"):
+        loading.backfill_table(stage, table)
+    assert bag(loading.backfill_table(stage, table)) == bag([(None, None, None, "u", 3, 1, 2)])
+    assert loading.backfill_table(stage, table).isEmpty()
+    assert urls(table.rows()) == list("uuuvv")
+
+
+@pytest.mark.parametrize("layout", ["parquet", "orc PARTITIONED BY (source)"])
+def test_a_catalog_table_gets_each_load_once(spark, warehouse, stage_with, layout):
+    name = f"their_{layout[:3]}"
+    columns = "URL STRING, note STRING, title STRING, publishedAt TIMESTAMP_NTZ, source STRING"
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING {layout}")
+    spark.sql(f"INSERT INTO {name} (url) VALUES ('old')")
+    table, target = warehouse.create_table(), CatalogTable(spark, name)
+    for url in "ab":
+        loading.load_pending(stage_with(url), table)
+        with stop_before_commit("_drafts"):
+            target.catch_up(table)
+        target.catch_up(table)
+    assert bag(target.rows()) == bag(
+        [("old", *[None] * 4), *((url, None, "A title", START, "Wire") for url in "ab")]
+    )
+    with pytest.raises(MissingInputError):
+        CatalogTable(spark, "absent")
+
+
 def test_rows_without_a_given_time_are_stamped_with_the_utc_clock(spark, warehouse, stage_with):
     table = warehouse.create_table(WIDE_TABLE)
     loading.load_records(stage_with("a").scan(), table, use_defaults=True)

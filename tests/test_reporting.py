@@ -18,7 +18,7 @@ from wiredesk.plans import queries, reporting, steps
 from wiredesk.plans.loading import load_pending
 from wiredesk.schemas import REPORT_COLUMNS
 from wiredesk.sources import exports
-from wiredesk.sources.extract import describe_extract, extract_articles, read_lines
+from wiredesk.sources.extract import describe_extract, extract_articles, read_lines, typed_extract
 from wiredesk.sources.stage import ArchivedStage
 from wiredesk.sources.warehouse import Warehouse
 
@@ -127,10 +127,40 @@ def test_a_single_file_has_one_header_and_doubled_quotes(spark, tmp_path):
     assert [path.name for path in tmp_path.glob("[!.]*")] == ["report.csv"]
 
 
-def test_a_single_file_is_refused_above_its_size_limit(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(exports, "SINGLE_FILE_LIMIT_BYTES", 4)
-    with pytest.raises(BadInputError, match="too many"):
-        exports.export_csv(news(spark, "u"), str(tmp_path), "report", single_file=True)
+def test_an_extract_may_have_thousands_of_keys(spark):
+    lines = extract(spark, {"url": "u"} | {f"key{n}": n for n in range(2_001)})
+    (row,) = reporting.build_report(lines, news(spark, "u")).collect()
+    assert (row.key0, row.key2000, row.title_y) == ("0", "2000", "stored")
+
+
+@pytest.mark.parametrize("job", [reporting.build_core_report, reporting.preview_report])
+def test_stored_report_and_preview_match_keys_in_any_case(spark, job):
+    lines = extract(spark, {"URL": "u", "Title": "a"}, " ", {"url": "x", "Url": "u", "title": "b"})
+    assert bag(job(lines, news(spark, "u")).select("title_x")) == bag([("a",), ("b",)])
+    for unusable, complaint in (([{"url": "u"}, "{oops"], "line 2"), ([{"link": "u"}], "no url")):
+        with pytest.raises(BadInputError, match=complaint):
+            job(extract(spark, *unusable), news(spark, "u"))
+
+
+def test_a_typed_extract_alters_no_value(spark):
+    lines = [{"n": 1, "huge": 1, "x": 1, "ok": True}, {"huge": 10**30, "x": 1.5, "n": None}]
+    typed = typed_extract(extract(spark, *lines))
+    assert [kind for _, kind in typed.dtypes] == ["bigint", "string", "double", "boolean"]
+    assert bag(typed) == bag([(1, "1", 1.0, True), (None, str(10**30), 1.5, None)])
+    with pytest.raises(BadInputError, match="line 3"):
+        typed_extract(extract(spark, *lines, "{oops"))
+
+
+def test_input_previews_show_the_keys_of_all_lines(spark):
+    lines = extract(spark, '{"a": 1.50}', "", {"a": None}, {"A": "third"})
+    table = frame(spark, "at TIMESTAMP_NTZ", [(None,), (datetime(2025, 1, 2, 3, 4, 5, 999_999),)])
+    assert bag(reporting.preview_inputs(lines, table, rows=2)) == bag(
+        [
+            *[("extract", 1, "a", "1.50"), ("extract", 1, "A", None)],
+            *[("extract", 2, "a", None), ("extract", 2, "A", None)],
+            *[("table", 1, "at", "2025-01-02 03:04:05"), ("table", 2, "at", None)],
+        ]
+    )
 
 
 @pytest.mark.parametrize("single_file", [False, True])

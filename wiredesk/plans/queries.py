@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from wiredesk.operators.messages import decode_messages
 from wiredesk.operators.polls import PAGE_SIZE, poll_outcomes, polled_articles
 from wiredesk.operators.records import file_results, judge_records, rejected_records
-from wiredesk.operators.reuse import checkpointed, written
+from wiredesk.operators.reuse import stored
 from wiredesk.plans import loading, reporting
 from wiredesk.plans.flow import Flow
 from wiredesk.plans.ingest import publish_polls
 from wiredesk.schemas import ARTICLE_COLUMNS, REPORT_COLUMNS, STAGED_FILE
 from wiredesk.sources.backfill import deliver_in_portions
-from wiredesk.sources.dataset import read_stage, read_table, stream_table
+from wiredesk.sources.catalog_table import CatalogTable
+from wiredesk.sources.dataset import read_stage, read_table, stream_table, table_path
 from wiredesk.sources.exports import export_csv, read_export
 from wiredesk.sources.extract import describe_extract
 from wiredesk.sources.feed import stream_responses
@@ -86,7 +87,7 @@ def bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the records that a load skips, and return them with their file and reason."""
     rejects = rejected_records(judge_records(read_stage(spark, data_dir).scan()))
-    return written(rejects, child(scratch_folder(spark, "rejects"), "quarantine"))
+    return stored(rejects, "quarantine")
 
 
 def load_file_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +99,7 @@ def warehouse_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace both filled tables, load the whole stage into each, and return the rows of both."""
     warehouse = scratch_warehouse(spark)
     for name in LOADED_TABLES:
-        loading.adopt_table(warehouse, name, read_table(spark, data_dir, "news_articles"))
+        loading.adopt_table(warehouse, name, table_path(spark, data_dir, "news_articles"))
     loading.rebuild_warehouse(read_stage(spark, data_dir), warehouse)
     tables = [
         warehouse.read(name).select(F.lit(name).alias("table_name"), "*") for name in LOADED_TABLES
@@ -124,6 +125,12 @@ def incremental_load(spark: SparkSession, data_dir: str, runs: int = 2) -> DataF
     return table.rows()
 
 
+def warehouse_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the rows of loaded files that the news table lacks, and return what was added."""
+    table = _adopt_news_table(scratch_warehouse(spark), data_dir)
+    return loading.backfill_table(read_stage(spark, data_dir), table)
+
+
 def source_enrich(
     spark: SparkSession, data_dir: str, generated_at: datetime | None = REPORT_TIME
 ) -> DataFrame:
@@ -143,14 +150,14 @@ def extract_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def news_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the extract with the news table on url, export the result as CSV, and return it."""
-    report = checkpointed(reporting.build_report(*_report_sides(spark, data_dir)))
+    report = stored(reporting.build_report(*_report_sides(spark, data_dir)), "report")
     reporting.export_report(report, scratch_folder(spark, "report"))
     return report.select(*REPORT_COLUMNS)
 
 
 def report_writeback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the report as a warehouse table for dashboards, and return that table."""
-    report = reporting.build_report(*_report_sides(spark, data_dir)).select(*REPORT_COLUMNS)
+    report = reporting.build_core_report(*_report_sides(spark, data_dir))
     return scratch_warehouse(spark).store(reporting.REPORT_NAME, report)
 
 
@@ -159,11 +166,17 @@ def report_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return reporting.preview_report(*_report_sides(spark, data_dir))
 
 
+def report_input_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five rows of the extract and of the news table, cell by cell."""
+    table = _catalog_news_table(spark, data_dir)
+    return reporting.preview_inputs(read_table(spark, data_dir, "extract_lines"), table.rows())
+
+
 def report_per_article(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export a report with one row per article and its source's description, and return it."""
     directory = read_table(spark, data_dir, "source_directory")
-    report = checkpointed(
-        reporting.build_article_report(*_report_sides(spark, data_dir), directory)
+    report = stored(
+        reporting.build_article_report(*_report_sides(spark, data_dir), directory), "report"
     )
     export_csv(report, scratch_folder(spark, "report"), reporting.ARTICLE_REPORT_NAME)
     return report
@@ -208,10 +221,29 @@ def feed_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_topic_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land and load the topic side by side, and return the news table."""
     flow = Flow.under(spark, scratch_folder(spark, "flow"))
-    flow.catch_up(stream_table(spark, data_dir, "topic_messages"))
+    flow.follow(stream_table(spark, data_dir, "topic_messages"))
     return flow.table.rows()
 
 
+def stream_topic_to_report(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
+    """Follow the topic into an existing table, export the report after each load, and return it."""
+    home = scratch_folder(spark, "flow")
+    flow, lines = Flow.under(spark, home), read_table(spark, data_dir, "extract_lines")
+    target = _catalog_news_table(spark, data_dir)
+    refresh = reporting.report_refresher(lines, flow.table, child(home, "report"), target=target)
+    messages, exports = read_table(spark, data_dir, "topic_messages"), []
+    for _ in deliver_in_portions(messages, "sent_at", flow.topic.location, runs):
+        flow.follow(flow.topic.stream(spark), after_load=lambda: exports.append(refresh()))
+    return read_export(spark, exports[-1]).select(*REPORT_COLUMNS)
+
+
+def _catalog_news_table(spark: SparkSession, data_dir: str) -> CatalogTable:
+    """An ordinary catalog table with the dataset's news rows, which a job may add to."""
+    warehouse = scratch_warehouse(spark)
+    warehouse.store("news", read_table(spark, data_dir, "news_articles"))
+    return CatalogTable(spark, f"{warehouse.namespace}.news")
+
+
 def _report_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "extract_lines"), read_table(
         spark, data_dir, "news_articles"
@@ -219,7 +251,7 @@ def _report_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
 
 
 def _adopt_news_table(warehouse: Warehouse, data_dir: str) -> LoadedTable:
-    rows = read_table(warehouse.spark, data_dir, "news_articles")
+    rows = table_path(warehouse.spark, data_dir, "news_articles")
     ledger = read_table(warehouse.spark, data_dir, "load_ledger")
     return loading.adopt_table(warehouse, NEWS_TABLE, rows, ledger)
 

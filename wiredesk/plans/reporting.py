@@ -1,15 +1,23 @@
 """The report jobs: joining the extract with the news table on url."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wiredesk.operators.articles import current_articles, with_source_details
 from wiredesk.operators.merge import align_sides, lowercase_columns, merge_tables
-from wiredesk.operators.reuse import checkpointed
+from wiredesk.operators.reuse import stored
 from wiredesk.schemas import ARTICLE_COLUMNS, REPORT_COLUMNS
 from wiredesk.sources.batches import BatchTable
+from wiredesk.sources.catalog_table import CatalogTable
 from wiredesk.sources.exports import export_csv
-from wiredesk.sources.extract import extract_articles, extract_table
+from wiredesk.sources.extract import (
+    checked_articles,
+    extract_articles,
+    extract_cells,
+    extract_table,
+)
 from wiredesk.sources.warehouse import LoadedTable
 
 REPORT_NAME = "final_report"
@@ -32,6 +40,29 @@ def build_report(lines: DataFrame, articles: DataFrame, null_urls_match: bool =
     return merge_tables(report_extract(lines), articles, "url", null_urls_match)
 
 
+def build_core_report(lines: DataFrame, articles: DataFrame) -> DataFrame:
+    """The report's seven article columns only, for which the extract's keys match in any case."""
+    return merge_tables(checked_articles(lines), articles).select(*REPORT_COLUMNS)
+
+
+def preview_inputs(lines: DataFrame, table: DataFrame, rows: int = 5) -> DataFrame:
+    """The cells of the extract's first lines, and of the table's first rows in column order."""
+    shown = table.toDF(*(f"c{place}" for place in range(len(table.columns))))
+    order = [F.asc_nulls_last(name) for name in shown.columns]
+    texts = [
+        F.substring_index(F.col(name).cast("string"), ".", 1)
+        if kind.startswith("timestamp")
+        else F.col(name).cast("string")
+        for name, kind in shown.dtypes
+    ]
+    first = shown.orderBy(*order).limit(rows)
+    cells = first.withColumn("row_no", F.row_number().over(Window.orderBy(*order))).select(
+        "row_no", F.explode(F.map_from_arrays(F.lit(table.columns), F.array(*texts)))
+    )
+    extract = extract_cells(lines, rows).select(F.lit("extract").alias("input_name"), "*")
+    return extract.union(cells.select(F.lit("table"), "*"))
+
+
 def export_report(report: DataFrame, folder: str, single_file: bool = False) -> str:
     """Export the report under its fixed name in `folder`, and return its location."""
     return export_csv(report, folder, REPORT_NAME, single_file)
@@ -43,7 +74,7 @@ def preview_report(lines: DataFrame, articles: DataFrame, rows: int = 5) -> Data
     The order starts with the extract's columns, so these rows come from the first few extract lines
     that have a match. Only those lines are joined; the report itself is never made.
     """
-    extract, table = align_sides(report_extract(lines), articles, "url")
+    extract, table = align_sides(checked_articles(lines), articles, "url")
     table = table.withColumnRenamed("url", "table_url")
     same_url = F.col("url").eqNullSafe(F.col("table_url"))
     extract_order = [name for name in REPORT_COLUMNS if name in extract.columns]
@@ -73,7 +104,7 @@ class GrowingReport:
     """A stored report of a fixed extract that follows a table, one batch for each of its loads."""
 
     def __init__(self, lines: DataFrame, table: LoadedTable, location: str):
-        self.extract = checkpointed(extract_articles(lines).select(*ARTICLE_COLUMNS))
+        self.extract = stored(extract_articles(lines).select(*ARTICLE_COLUMNS), "extract")
         self.table = table
         left, right = align_sides(self.extract, table.rows().select(*ARTICLE_COLUMNS), "url")
         schema = left.join(right, "url").select(*REPORT_COLUMNS).schema
@@ -87,3 +118,24 @@ class GrowingReport:
     def rows(self) -> DataFrame:
         """The report as of the last refresh."""
         return self.stored.read()
+
+
+def report_refresher(
+    lines: DataFrame,
+    table: LoadedTable,
+    folder: str,
+    single_file: bool = False,
+    target: CatalogTable | None = None,
+) -> Callable[[], str]:
+    """A function that exports the report as the table then stands. The extract is parsed once.
+
+    With a `target`, the table's loads are first passed on to it, and the report is that table's.
+    """
+    extract = report_extract(lines)
+
+    def refresh() -> str:
+        if target:
+            target.catch_up(table)
+        return export_report(merge_tables(extract, (target or table).rows()), folder, single_file)
+
+    return refresh

@@ -1,14 +1,20 @@
 """CSV exports for dashboards and spreadsheets."""
 
+import shutil
+import uuid
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wiredesk.errors import BadInputError
 from wiredesk.sources import storage
 from wiredesk.sources.files import CSV_READER, CSV_WRITER
+from wiredesk.sources.folders import list_files
+from wiredesk.workers import new_file, open_file
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-SINGLE_FILE_LIMIT_BYTES = 2 * 1024**3
 
 _FOLDER_KEY = "export_name"
 _WRITER_OPTIONS = CSV_WRITER | {
@@ -30,11 +36,11 @@ def export_csv(
     Values are written unchanged, with doubled quotes, a header and no index column. Null and empty
     text both give an empty field. The previous export is replaced only once every row is written,
     so it survives a job that fails. The export is a folder of files, written in parallel. With
-    `single_file` these are joined into `NAME.csv`, which is refused above a size limit.
+    `single_file` one task then copies their bytes into `NAME.csv`, which takes time in proportion.
     """
     options = _WRITER_OPTIONS | {"timestampNTZFormat": time_format, "timestampFormat": time_format}
     if single_file:
-        return _export_file(rows, storage.child(folder, f"{name}.csv"), options)
+        return _export_file(rows, folder, f"{name}.csv", options)
     return _export_folder(rows, folder, name, options)
 
 
@@ -61,19 +67,25 @@ def _export_folder(rows: DataFrame, folder: str, name: str, options: dict) -> st
     return location
 
 
-def _export_file(rows: DataFrame, location: str, options: dict) -> str:
+def _export_file(rows: DataFrame, folder: str, name: str, options: dict) -> str:
     spark = rows.sparkSession
     scratch = storage.scratch_folder(spark, "export")
-    header, body = storage.child(scratch, "header"), storage.child(scratch, "body")
-    rows.limit(0).write.options(**options).csv(header, header=True)
-    rows.write.options(**options).csv(body)
-    size = storage.size_in_bytes(spark, body)
-    if size > SINGLE_FILE_LIMIT_BYTES:
-        raise BadInputError(f"{size} bytes are too many for a single file; export a folder instead")
-    parts = [
-        storage.child(folder, name)
-        for folder in (header, body)
-        for name in storage.matching(spark, folder, "part-*")
-    ]
-    storage.concatenate(spark, parts, location)
+    rows.limit(0).write.options(**options).csv(storage.child(scratch, "1-header"), header=True)
+    rows.write.options(**options).csv(storage.child(scratch, "2-body"))
+    storage.make_folder(spark, folder)
+    target, draft = storage.qualified(spark, folder), f"_{name}.{uuid.uuid4().hex}"
+
+    def concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with new_file(target, draft) as output:
+            for batch in batches:
+                for path in batch["file_path"].to_pylist():
+                    with open_file(storage.child(scratch, path)) as part:
+                        shutil.copyfileobj(part, output)
+                yield batch
+
+    parts = list_files(spark, scratch).where(F.col("file_path").rlike(r"\A[^/]+/part-"))
+    in_order = parts.select("file_path").repartition(1).sortWithinPartitions("file_path")
+    in_order.mapInArrow(concatenate, in_order.schema).write.format("noop").mode("append").save()
+    location = storage.child(folder, name)
+    storage.replace_file(spark, storage.child(folder, draft), location)
     return location

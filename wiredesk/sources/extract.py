@@ -1,17 +1,16 @@
 """The extract: a JSON Lines file of articles that the report is joined with."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wiredesk.errors import BadInputError
 from wiredesk.functions.json_text import json_member_types, json_members
+from wiredesk.functions.values import named
 from wiredesk.operators.merge import SUFFIXES, require_distinct
-from wiredesk.operators.reuse import checkpointed, with_costly_column
+from wiredesk.operators.reuse import checkpointed, stored, with_costly_column
 from wiredesk.schemas import ARTICLE_COLUMNS
 from wiredesk.sources import storage
 
-MAX_COLUMNS = 2_000
-
 
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
     """Read a JSON Lines file as `line_no` and `line_text`. Line numbers rise but have gaps."""
@@ -27,25 +26,58 @@ def extract_table(lines: DataFrame) -> DataFrame:
     Values that are not strings become compact JSON text, so nothing is altered on its way to the
     report. Blank lines are skipped. Any other line that is not a JSON object stops the job.
     """
-    filled = lines.where(~F.col("line_text").rlike(r"\A\s*+\z"))
-    parsed = checkpointed(
-        filled.select("line_no", json_members(F.col("line_text")).alias("members"))
-    )
+    parsed = _parsed_members(lines)
     names = _key_names(parsed)
     require_distinct(map(str.lower, names), "the extract's keys collide in lower case")
     return parsed.select(*(F.col("members")[name].alias(name) for name in names))
 
 
+def typed_extract(lines: DataFrame) -> DataFrame:
+    """The `extract_table`, with the number and boolean types that `describe_extract` finds.
+
+    Whole numbers stay text if any of them is too large for 64 bits, so that none is altered.
+    """
+    table = extract_table(lines)
+    found = describe_extract(lines).where(F.col("field_type").isin("bigint", "double", "boolean"))
+    types = dict(found.select("field_name", "field_type").collect())
+    casts = {name: named(name).try_cast(types.get(name, "string")) for name in table.columns}
+    if not types:
+        return table
+    fits = table.agg(*((F.count(casts[n]) == F.count(named(n))).alias(n) for n in types)).first()
+    return table.withColumns({name: casts[name] for name in types if fits[name]})
+
+
+def extract_cells(lines: DataFrame, rows: int) -> DataFrame:
+    """`row_no`, `column_name` and `cell_text` of the first lines, under the keys of all lines."""
+    parsed = _parsed_members(lines)
+    _refuse_broken_line(parsed.where(F.col("members").isNull()).agg(F.min("line_no")).first()[0])
+    keys = parsed.select(F.explode(F.map_keys("members")).alias("column_name")).distinct()
+    row_no = F.row_number().over(Window.orderBy("line_no")).alias("row_no")
+    first = checkpointed(parsed.orderBy("line_no").limit(rows).select(row_no, "members"))
+    cells = first.select("row_no", F.explode("members").alias("column_name", "cell_text"))
+    grid = keys.withColumn("row_no", F.explode(F.sequence(F.lit(1), F.lit(first.count()))))
+    return grid.join(cells, ["row_no", "column_name"], "left")
+
+
 def extract_articles(lines: DataFrame) -> DataFrame:
     """`line_no` and article fields of each line that is a JSON object; keys match in any case."""
-    parsed = with_costly_column(lines, "members", F.map_entries(json_members(F.col("line_text"))))
+    return _article_fields(lines).where("is_object").select("line_no", *ARTICLE_COLUMNS)
 
-    def member(name: str) -> Column:
-        found = F.filter("members", lambda entry: F.lower(entry["key"]) == name)
-        return F.try_element_at(found, F.lit(-1))["value"].alias(name)
 
-    objects = parsed.where(F.col("members").isNotNull())
-    return objects.select("line_no", *map(member, ARTICLE_COLUMNS))
+def checked_articles(lines: DataFrame) -> DataFrame:
+    """The article fields of all lines, whose keys match in any case. No other key is looked at.
+
+    Blank lines are skipped. Any other line that is not a JSON object stops the job, and so does an
+    extract in which no line has a url key.
+    """
+    parsed = stored(_article_fields(_filled(lines)), "extract")
+    broken, has_url = parsed.agg(
+        F.min(F.when(~F.col("is_object"), F.col("line_no"))), F.bool_or("has_url")
+    ).first()
+    _refuse_broken_line(broken)
+    if not has_url:
+        raise BadInputError("the extract has no url column")
+    return parsed.select(*ARTICLE_COLUMNS)
 
 
 def describe_extract(lines: DataFrame) -> DataFrame:
@@ -90,11 +122,37 @@ def _key_names(parsed: DataFrame) -> list[str]:
         .groupBy("key")
         .agg(F.min(F.struct("line_no", "place")).alias("first"))
         .orderBy(F.col("key").isNotNull(), "first")
-        .limit(MAX_COLUMNS + 1)
         .collect()
     )
     if found and found[0].key is None:
-        raise BadInputError(f"line {found[0].first.line_no} of the extract is not a JSON object")
-    if len(found) > MAX_COLUMNS:
-        raise BadInputError(f"the extract has more than {MAX_COLUMNS} different keys")
+        _refuse_broken_line(found[0].first.line_no)
     return [row.key for row in found]
+
+
+def _filled(lines: DataFrame) -> DataFrame:
+    return lines.where(~F.col("line_text").rlike(r"\A\s*+\z"))
+
+
+def _parsed_members(lines: DataFrame) -> DataFrame:
+    members = json_members(F.col("line_text")).alias("members")
+    return checkpointed(_filled(lines).select("line_no", members))
+
+
+def _article_fields(lines: DataFrame) -> DataFrame:
+    parsed = with_costly_column(lines, "members", F.map_entries(json_members(F.col("line_text"))))
+
+    def member(name: str) -> Column:
+        found = F.filter("members", lambda entry: F.lower(entry["key"]) == name)
+        return F.try_element_at(found, F.lit(-1))
+
+    return parsed.select(
+        "line_no",
+        F.col("members").isNotNull().alias("is_object"),
+        member("url").isNotNull().alias("has_url"),
+        *(member(name)["value"].alias(name) for name in ARTICLE_COLUMNS),
+    )
+
+
+def _refuse_broken_line(line_no: int | None) -> None:
+    if line_no is not None:
+        raise BadInputError(f"line {line_no} of the extract is not a JSON object")
