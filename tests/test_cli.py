@@ -5,7 +5,7 @@ import json
 
 import pytest
 
-from tests.building import START, add_file, article, message, poll, write_files
+from tests.building import START, add_file, article, frame, message, poll, write_files
 from wiredesk import cli
 from wiredesk.cli.jobs import JOBS
 from wiredesk.curation.archive import read_archive
@@ -96,6 +96,23 @@ def test_jobs_that_follow_a_topic(spark, run, inputs, tmp_path):
     assert [row.title for rows in stored for row in rows.collect()] == ["Storm ends"] * 3
 
 
+def test_following_a_topic_into_an_existing_table_and_its_report(spark, run, inputs, tmp_path):
+    old = frame(spark, "news_articles", [("Old", "Wire", START, "u1")])
+    old.write.saveAsTable("desk_news")
+    add_file(tmp_path / "topic", "topic_messages", [message(1, {"title": "New", "url": "u1"})])
+    sides = "--catalog-table desk_news --extract ~/extract.json"
+    expected = [("Mine", "u1", ""), ("Mine", "u1", "2025-04-21 00:00:00")]
+    for command in ["follow --topic ~/topic --home ~/home"] * 2 + ["report --output ~/out"]:
+        exports = run(f"{command} {sides} --single-file").splitlines()
+        assert sorted(report_rows(exports[-1])) == expected
+    assert {"extract\t1\tTitle\tMine", "table\t2\ttitle\tOld"} <= set(
+        run(f"preview {sides}").splitlines()
+    )
+    run("preview --catalog-table absent --extract ~/extract.json", exit_code=1)
+    added = run("backfill --stage ~/home/stage --warehouse ~/home/warehouse")
+    assert json.loads(added) == {"rows_added": 0}
+
+
 def test_fetched_headlines_are_scored_by_a_trained_model(spark, run, tmp_path):
     write_files(tmp_path, {"site/us.json": json.dumps({"articles": [article("u", "Cup final")]})})
     add_file(tmp_path / "feeds", "feed_responses", [poll(1, None)])

@@ -1,6 +1,8 @@
 """The streaming jobs reach one result however their input is cut into runs, also after stops."""
 
 import random
+import uuid
+from datetime import timedelta
 
 import pytest
 
@@ -20,18 +22,20 @@ from tests.comparing import assert_matches_sql, bag
 from tests.failures import forget_last_commit, stop_before_commit
 from wiredesk.plain_sql import statement
 from wiredesk.plans.flow import Flow
-from wiredesk.plans.loading import load_pending
+from wiredesk.sources.batches import BatchTable
 from wiredesk.sources.dataset import read_tables
 from wiredesk.sources.exports import read_export
 from wiredesk.sources.feed import stream_responses
 from wiredesk.sources.topic import FolderTopic
 from wiredesk.streaming.alerts import start_keyword_alerts
 from wiredesk.streaming.articles import start_latest_articles, start_new_versions
+from wiredesk.streaming.bounded import start_bounded_volume
 from wiredesk.streaming.delivery import start_poll_delivery
 from wiredesk.streaming.landing import read_landed, start_landing
 from wiredesk.streaming.lateness import start_late_messages
 from wiredesk.streaming.running import finish, open_result, stopping
 from wiredesk.streaming.sessions import start_url_sessions
+from wiredesk.streaming.spans import near_batch
 from wiredesk.streaming.volume import start_breaking_headlines, start_hourly_volume
 
 LIVE_JOBS = {
@@ -153,19 +157,52 @@ def test_landing_resumes_without_losing_or_doubling(spark, awkward_dir, tmp_path
 
 def test_the_loader_never_opens_a_file_that_landing_has_not_committed(spark, tmp_path):
     flow = Flow.under(spark, str(tmp_path))
+    unfinished = f"part-00000-{uuid.uuid4()}-c000.csv"
     for offset in (1, 2):
         add_file(
             tmp_path / "topic", "topic_messages", [message(offset, {"title": "a\rb", "url": "u"})]
         )
-        flow.catch_up(flow.topic.stream(spark))
+        flow.follow(flow.topic.stream(spark))
         # Made up for the test: what a task that died while writing would leave behind.
-        write_files(tmp_path / "stage", {"part-unfinished.csv": f"{HEADER}Cut off,Wire,,htt"})
+        write_files(tmp_path / "stage", {unfinished: f"{HEADER}Cut off,Wire,,htt"})
     landed = [("a\rb", None, None, "u")] * 2
     assert bag(flow.table.rows()) == bag(landed)
 
-    write_files(tmp_path / "stage", {"manual/a.csv": "By hand", "manual/day/b.csv": "By hand"})
-    assert load_pending(flow.stage, flow.table).files_processed == 2
-    assert bag(flow.table.rows()) == bag(landed + [("By hand", None, None, None)] * 2)
+    uploads = ["top.csv", "part-2.csv", "_late.csv", ".h.csv", "manual/a.csv", "_up/day/b.csv"]
+    write_files(tmp_path / "stage", dict.fromkeys(uploads, "By hand"))
+    for _ in range(2):
+        flow.run(stream_responses(spark, add_file(tmp_path / "polls", "feed_responses", [])))
+        assert bag(flow.table.rows()) == bag(landed + [("By hand", None, None, None)] * 6)
+
+
+def test_a_message_that_is_a_week_late_does_not_reread_the_week(spark):
+    def times(*days):
+        return frame(spark, "at TIMESTAMP_NTZ", [(minutes(24 * 60 * day),) for day in days])
+
+    wanted = near_batch(times(0, 7, 7.01), "at", "at", timedelta(hours=1))
+    assert bag(times(-1, 0.04, 0.05, 3, 6.9, 7, 7.05).where(wanted)) == bag(times(0.04, 7, 7.05))
+
+
+def test_an_hour_closes_once_every_partition_has_passed_it(spark, tmp_path):
+    directory, location = frame(spark, "source_directory", []), str(tmp_path / "job")
+
+    def run(*sent):
+        arrivals = [message(offset, {"url": url}, at, part) for part, offset, at, url in sent]
+        topic = FolderTopic(add_file(tmp_path / "topic", "topic_messages", arrivals))
+        finish(start_bounded_volume(topic.stream(spark), directory, location, partitions=2))
+        remembered = BatchTable.open(spark, f"{location}/open_urls")
+        return {row.url for row in remembered.read_batch(remembered.last_batch()).collect()}
+
+    assert run((0, 1, 5, "a"), (0, 2, 69.9, "b"), (0, 3, 59, None), (0, 4, 70, "b")) == {"a", "b"}
+    with stop_before_commit("result"):
+        run((0, 5, 59, "late"), (1, 1, 6, "a"), (1, 2, 70, "c"))
+    assert run((1, 3, 0, "a")) == {"b", "c"}
+    assert bag(open_result(spark, location).read()) == bag(
+        [(minutes(0), None, 3, 1, 1, 2), (minutes(60), None, 3, 2, 0, 0)]
+    )
+    assert bag(BatchTable.open(spark, f"{location}/too_late").read().drop("sent_at")) == bag(
+        [(0, 5, b'{"url": "late"}'), (1, 3, b'{"url": "a"}')]
+    )
 
 
 def test_the_whole_flow_can_be_run_again_after_a_stop(spark, tmp_path, caplog):

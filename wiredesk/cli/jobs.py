@@ -1,12 +1,14 @@
 """The jobs of the command line. Each only opens locations and hands them to the library."""
 
 import json
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wiredesk.catalog import QUERIES
 from wiredesk.curation import archive, versions
+from wiredesk.errors import SetupError
+from wiredesk.functions.values import total
 from wiredesk.models import classifier
 from wiredesk.monitoring.topic import faulty_messages
 from wiredesk.operators.records import loadable_records
@@ -14,12 +16,13 @@ from wiredesk.plans import loading, reporting
 from wiredesk.plans.flow import Flow
 from wiredesk.plans.ingest import poll_feeds, publish_polls
 from wiredesk.sources import storage
+from wiredesk.sources.catalog_table import CatalogTable
 from wiredesk.sources.extract import read_lines
 from wiredesk.sources.feed import stream_responses
 from wiredesk.sources.stage import CSV_PATTERN, ArchivedStage, FolderStage, Stage
 from wiredesk.sources.topic import topic_at
 from wiredesk.sources.warehouse import NEWS_TABLE, WIDE_TABLE, Warehouse
-from wiredesk.streaming import alerts, articles, delivery, lateness, sessions, volume
+from wiredesk.streaming import alerts, articles, bounded, delivery, lateness, sessions, volume
 from wiredesk.streaming.landing import start_landing
 from wiredesk.streaming.running import finish
 
@@ -97,26 +100,56 @@ def enrich(
     """Replace the wide table with the news rows and their sources' descriptions."""
     tables = Warehouse(spark, warehouse, namespace)
     news, sources = tables.read(NEWS_TABLE), _parquet(spark, directory)
-    loading.fill_wide_table(news, sources, tables.replace_table(WIDE_TABLE), generated_at)
+    with tables.replacing(WIDE_TABLE) as wide:
+        loading.fill_wide_table(news, sources, wide, generated_at)
+
+
+def backfill(
+    spark: SparkSession,
+    stage: str,
+    warehouse: str,
+    namespace: str | None = None,
+    archived: bool = False,
+) -> None:
+    """Append the rows that the news table lacks of files that it has loaded."""
+    table = Warehouse(spark, warehouse, namespace).table()
+    added = loading.backfill_table(_stage(spark, stage, archived), table)
+    print(json.dumps({"rows_added": added.agg(total("added_copies")).first()[0]}))
+
+
+def preview(
+    spark: SparkSession,
+    extract: str,
+    warehouse: str | None = None,
+    namespace: str | None = None,
+    catalog_table: str | None = None,
+) -> None:
+    """Show the first rows of the extract, of the news table and of their report."""
+    sides = read_lines(spark, extract), _news(spark, warehouse, namespace, catalog_table)
+    cells = reporting.preview_inputs(*sides).orderBy("input_name", "row_no", "column_name")
+    for cell in cells.toLocalIterator():
+        print(*cell, sep="\t")
+    reporting.preview_report(*sides).show()
 
 
 def report(
     spark: SparkSession,
     extract: str,
-    warehouse: str,
     output: str,
+    warehouse: str | None = None,
     namespace: str | None = None,
+    catalog_table: str | None = None,
     single_file: bool = False,
     skip_null_urls: bool = False,
     store: bool = False,
 ) -> None:
-    """Join the extract with the news table and export the report."""
-    tables = Warehouse(spark, warehouse, namespace)
-    rows = reporting.build_report(
-        read_lines(spark, extract), tables.read(NEWS_TABLE), not skip_null_urls
-    )
+    """Join the extract with the news table, or with any catalog table, and export the report."""
+    if store and not warehouse:
+        raise SetupError("--store needs --warehouse")
+    news = _news(spark, warehouse, namespace, catalog_table)
+    rows = reporting.build_report(read_lines(spark, extract), news, not skip_null_urls)
     if store:
-        rows = tables.store(reporting.REPORT_NAME, rows)
+        rows = Warehouse(spark, warehouse, namespace).store(reporting.REPORT_NAME, rows)
     print(reporting.export_report(rows, output, single_file))
 
 
@@ -139,13 +172,28 @@ def run(
         print(flow.run_with_report(polls, read_lines(spark, extract), folder, single_file))
 
 
-def follow(spark: SparkSession, topic: str, home: str, every: str | None = None) -> None:
-    """Land and load the topic side by side."""
+def follow(
+    spark: SparkSession,
+    topic: str,
+    home: str,
+    every: str | None = None,
+    catalog_table: str | None = None,
+    extract: str | None = None,
+    output: str | None = None,
+    single_file: bool = False,
+) -> None:
+    """Land and load the topic side by side; given an extract, export a report after each load."""
+    target = CatalogTable(spark, catalog_table) if catalog_table else None
     flow = Flow.under(spark, home, topic_at(topic))
-    if every:
-        finish(*flow.start_following(flow.topic.stream(spark), every))
+    messages = flow.topic.stream(spark)
+    if extract:
+        lines, folder = read_lines(spark, extract), output or storage.child(home, "report")
+        refresh = reporting.report_refresher(lines, flow.table, folder, single_file, target)
+        flow.follow(messages, every, lambda: print(refresh()))
+    elif target:
+        flow.follow(messages, every, lambda: target.catch_up(flow.table))
     else:
-        flow.catch_up(flow.topic.stream(spark))
+        flow.follow(messages, every)
 
 
 def live(spark: SparkSession, view: str, topic: str, output: str, every: str | None = None) -> None:
@@ -154,14 +202,21 @@ def live(spark: SparkSession, view: str, topic: str, output: str, every: str | N
 
 
 def live_volume(
-    spark: SparkSession, topic: str, directory: str, output: str, every: str | None = None
+    spark: SparkSession,
+    topic: str,
+    directory: str,
+    output: str,
+    every: str | None = None,
+    partitions: int | None = None,
+    late_minutes: int = 10,
 ) -> None:
-    """Maintain hourly counts for each category of source."""
-    finish(
-        volume.start_hourly_volume(
-            topic_at(topic).stream(spark), _parquet(spark, directory), output, every
-        )
-    )
+    """Maintain hourly counts for each category of source; given partitions, behind a watermark."""
+    inputs = topic_at(topic).stream(spark), _parquet(spark, directory), output
+    if partitions is None:
+        finish(volume.start_hourly_volume(*inputs, every))
+    else:
+        allowed = timedelta(minutes=late_minutes)
+        finish(bounded.start_bounded_volume(*inputs, partitions, every, allowed))
 
 
 def live_alerts(
@@ -244,6 +299,16 @@ def _parquet(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.parquet(location)
 
 
+def _news(
+    spark: SparkSession, warehouse: str | None, namespace: str | None, catalog_table: str | None
+) -> DataFrame:
+    if catalog_table:
+        return CatalogTable(spark, catalog_table).rows()
+    if not warehouse:
+        raise SetupError("give --warehouse or --catalog-table")
+    return Warehouse(spark, warehouse, namespace).read(NEWS_TABLE)
+
+
 def _stage(
     spark: SparkSession,
     location: str,
@@ -256,7 +321,7 @@ def _stage(
     return FolderStage(spark, location, pattern, skip_header)
 
 
-_MAIN_FLOW = (fetch, ingest, land, rebuild, load, enrich, report, run, follow)
+_MAIN_FLOW = (fetch, ingest, land, rebuild, load, enrich, preview, report, run, follow)
 _LIVE_TABLES = (live, live_volume, live_alerts, live_delivery)
-_UPKEEP = (compact, dedup, upsert, history, dead_letters, train, score)
+_UPKEEP = (backfill, compact, dedup, upsert, history, dead_letters, train, score)
 JOBS = (*_MAIN_FLOW, *_LIVE_TABLES, *_UPKEEP, query, queries)

@@ -12,6 +12,7 @@ OPTIONS = {
         "action": "store_true",
         "help": "the stage is a Parquet table of files, not a folder of them",
     },
+    "catalog_table": {"help": "name of an existing table with title, source, publishedat and url"},
     "checkpoint": {"help": "folder in which the job keeps its progress"},
     "connections": {"type": int, "help": "most requests open at a time"},
     "cutoff": {
@@ -33,6 +34,7 @@ OPTIONS = {
     "home": {"help": "folder for the flow's stage, warehouse and progress"},
     "label": {"choices": list(SCORERS), "help": "what the model predicts"},
     "labels": {"help": "Parquet table of editors' judgements"},
+    "late_minutes": {"type": int, "help": "lateness that still counts (default: %(default)s)"},
     "model": {"help": "folder of the model"},
     "name": {
         "choices": sorted(QUERIES),
@@ -44,6 +46,7 @@ OPTIONS = {
     },
     "output": {"help": "where the result goes"},
     "page_size": {"type": int, "help": "publish only this many articles of each poll"},
+    "partitions": {"type": int, "help": "how many partitions the topic has"},
     "pattern": {"help": "regular expression for the paths to load (default: %(default)s)"},
     "responses": {"help": "Parquet folder of saved polls"},
     "rules": {"help": "Parquet table of watched phrases"},

@@ -112,7 +112,10 @@ class BatchTable:
             runs = list(alike)[:FOLD_SIZE]
             if len(runs) == FOLD_SIZE:
                 together = range(runs[0].start, runs[-1].stop)
-                self._commit(together, self._newest(runs).hint("rebalance"))
+                rows = self._newest(runs).hint("rebalance")
+                # Readers ask for stretches of time, and can skip pages only where time is in order.
+                times = [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]
+                self._commit(together, rows.sortWithinPartitions(times) if times else rows)
                 self._fold()
                 return
 

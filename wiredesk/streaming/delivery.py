@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wiredesk.functions.times import instant, span, time_slot
+from wiredesk.functions.times import span, time_slot
 from wiredesk.operators.messages import sent_urls
 from wiredesk.operators.ordered import after, along
 from wiredesk.operators.polls import good_polls, listed_urls
 from wiredesk.sources import storage
 from wiredesk.sources.batches import BatchTable
 from wiredesk.streaming.running import result_table, start_batches
+from wiredesk.streaming.spans import near_batch
 
 DEADLINE = timedelta(minutes=10)
 
@@ -45,7 +46,7 @@ def start_poll_delivery(
     history = BatchTable.create(spark, storage.child(location, "events"), _EVENT)
 
     def confirm(batch: DataFrame, number: int) -> None:
-        history.write(number, batch.distinct())
+        history.write(number, batch.distinct().sortWithinPartitions("at"))
         arrived = history.read_batch(number)
         events = arrived if number == 0 else _events_around(arrived, history, deadline)
         deliveries.write(number, _match(events, deadline))
@@ -64,12 +65,7 @@ def _events_around(arrived: DataFrame, history: BatchTable, deadline: timedelta)
     With time cut into slots of one deadline, a listing can be answered only from its own slot or
     the next.
     """
-    first, last = arrived.agg(F.min("at"), F.max("at")).first()
-    if first is None:
-        return arrived
-    reach = span(2 * deadline)
-    nearby = history.read(where=F.col("at").between(instant(first) - reach, instant(last) + reach))
-
+    nearby = history.read(where=near_batch(arrived, "at", "at", 2 * deadline))
     slot = time_slot(F.col("at"), deadline)
     wanted = [(-1, False), (0, False), (-1, True), (0, True), (1, True)]
     cells = [

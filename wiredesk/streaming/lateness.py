@@ -16,18 +16,28 @@ from wiredesk.streaming.running import result_table, start_batches
 
 TOLERANCE = timedelta(minutes=10)
 
-_PLACE = "msg_partition BIGINT, msg_offset BIGINT, sent_at TIMESTAMP_NTZ"
-_LATE = f"{_PLACE}, newest_before TIMESTAMP_NTZ, late_by_s BIGINT"
+PLACE = "msg_partition BIGINT, msg_offset BIGINT, sent_at TIMESTAMP_NTZ"
+_LATE = f"{PLACE}, newest_before TIMESTAMP_NTZ, late_by_s BIGINT"
 
 
-def late_messages(places: DataFrame, tolerance: timedelta = TOLERANCE) -> DataFrame:
-    """The messages sent more than `tolerance` before the newest one at a lower offset."""
+def with_newest_before(places: DataFrame) -> DataFrame:
+    """Add `newest_before`: the newest `sent_at` at a lower offset of the message's partition."""
     sliced = places.withColumn(SLICE, offset_block())
-    placed = along(
-        sliced, ["msg_partition"], ["msg_offset"], newest_before=before(F.max, "sent_at")
+    newest = before(F.max, "sent_at")
+    return along(sliced, ["msg_partition"], ["msg_offset"], newest_before=newest).drop(SLICE)
+
+
+def partition_marks(places: DataFrame) -> DataFrame:
+    """For each partition one stand-in message with its last offset and its newest time."""
+    return places.groupBy("msg_partition").agg(
+        F.max("msg_offset").alias("msg_offset"), F.max("sent_at").alias("sent_at")
     )
+
+
+def late_messages(places: DataFrame, tolerance: timedelta = TOLERANCE) -> DataFrame:
+    """The messages sent more than `tolerance` before the newest one at a lower offset."""
     sent_at, newest = F.col("sent_at"), F.col("newest_before")
-    late = placed.where(sent_at < newest - span(tolerance)).drop(SLICE)
+    late = with_newest_before(places).where(sent_at < newest - span(tolerance))
     return late.withColumn("late_by_s", seconds_between(sent_at, newest))
 
 
@@ -41,14 +51,11 @@ def start_late_messages(
     """
     spark = messages.sparkSession
     late = result_table(spark, location, _LATE)
-    marks = BatchTable.create(spark, storage.child(location, "marks"), _PLACE)
+    marks = BatchTable.create(spark, storage.child(location, "marks"), PLACE)
 
     def flag_late(batch: DataFrame, number: int) -> None:
         with cached(batch.unionAll(marks.read_batch(number - 1))) as places:
-            newest = places.groupBy("msg_partition").agg(
-                F.max("msg_offset").alias("msg_offset"), F.max("sent_at").alias("sent_at")
-            )
-            marks.write(number, newest)
+            marks.write(number, partition_marks(places))
             late.write(number, late_messages(places, tolerance))
 
     places = messages.select("msg_partition", "msg_offset", "sent_at")

@@ -1,6 +1,7 @@
 """The live jobs, run over a dataset folder until they have caught up. Each returns its table."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -9,6 +10,7 @@ from wiredesk.sources.dataset import read_table, stream_table
 from wiredesk.sources.storage import scratch_folder
 from wiredesk.streaming.alerts import start_keyword_alerts
 from wiredesk.streaming.articles import start_latest_articles, start_new_versions
+from wiredesk.streaming.bounded import start_bounded_volume
 from wiredesk.streaming.delivery import start_poll_delivery
 from wiredesk.streaming.lateness import start_late_messages
 from wiredesk.streaming.running import finish, open_result
@@ -32,6 +34,14 @@ def stream_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return _caught_up(start_hourly_volume, _messages(spark, data_dir), directory)
 
 
+def stream_bounded_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly counts behind a watermark, with the messages that came too late counted apart."""
+    directory = read_table(spark, data_dir, "source_directory")
+    topic = read_table(spark, data_dir, "topic_messages", for_parsing=False)
+    job = partial(start_bounded_volume, partitions=topic.select("msg_partition").distinct().count())
+    return _caught_up(job, _messages(spark, data_dir), directory)
+
+
 def stream_breaking_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headlines that at least three sources carry within one sliding hour."""
     return _caught_up(start_breaking_headlines, _messages(spark, data_dir))

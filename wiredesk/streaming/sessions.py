@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wiredesk.functions.times import instant, span, time_slot
+from wiredesk.functions.times import span, time_slot
 from wiredesk.operators.messages import decode_messages
 from wiredesk.operators.reuse import cached
 from wiredesk.sources.batches import WITHDRAWN, BatchTable
 from wiredesk.streaming.running import result_table, start_batches
+from wiredesk.streaming.spans import near_batch
 
 SESSION_GAP = timedelta(minutes=30)
 
@@ -33,7 +34,7 @@ def start_url_sessions(
     def extend_sessions(batch: DataFrame, number: int) -> None:
         with cached(_bursts(batch, gap)) as bursts:
             nearby = _stored_nearby(sessions, bursts, gap)
-            sessions.write(number, _merge(bursts, nearby, gap))
+            sessions.write(number, _merge(bursts, nearby, gap).sortWithinPartitions("session_end"))
 
     sendings = decode_messages(messages).where(F.col("url").isNotNull()).select("url", "sent_at")
     return start_batches(sendings, location, extend_sessions, every)
@@ -53,12 +54,11 @@ def _bursts(sendings: DataFrame, gap: timedelta) -> DataFrame:
 
 
 def _stored_nearby(sessions: BatchTable, bursts: DataFrame, gap: timedelta) -> DataFrame:
-    """The stored sessions that the bursts could extend. Files of older sessions are skipped."""
-    earliest = bursts.agg(F.min("session_start")).first()[0] if sessions.last_batch() >= 0 else None
-    if earliest is None:
+    """The stored sessions that the bursts could extend. Pages of other times are skipped."""
+    if sessions.last_batch() < 0:
         return bursts.limit(0)
-    recent = sessions.read(where=F.col("session_end") >= instant(earliest) - span(gap))
-    return recent.join(bursts, "url", "semi")
+    nearby = sessions.read(where=near_batch(bursts, "session_start", "session_end", gap))
+    return nearby.join(bursts, "url", "semi")
 
 
 def _merge(bursts: DataFrame, stored: DataFrame, gap: timedelta) -> DataFrame:
