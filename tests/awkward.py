@@ -182,6 +182,7 @@ def tables(seed: int = 5) -> dict[str, list[tuple]]:
             )
             for n in range(40)
         ],
+        "damaged_files": [("_held.csv", _NIGHT, '"Never closed,Wire,2025-01-02,u\n')],
         "source_directory": [
             (
                 source,

@@ -2,6 +2,7 @@
 
 import hashlib
 from datetime import datetime
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -11,7 +12,7 @@ from tests.building import HEADER, minutes, staged, write_files
 from tests.comparing import bag
 from wiredesk.curation.archive import archive_days, compact_stage, read_archive
 from wiredesk.curation.repair import repair_rejects
-from wiredesk.curation.salvage import salvage_articles
+from wiredesk.curation.salvage import salvage_articles, salvage_records
 from wiredesk.operators.records import (
     file_results,
     judge_records,
@@ -42,7 +43,8 @@ def make_stage(request, spark, tmp_path):
     def make(texts, **options):
         if request.param == "archive":
             return ArchivedStage(staged(spark, texts), **options)
-        return FolderStage(spark, write_files(tmp_path / "the stage", texts), **options)
+        folder = write_files(tmp_path / "the stage", texts)
+        return FolderStage(spark, folder, piece_bytes=64, **options)
 
     return make
 
@@ -72,7 +74,7 @@ def test_headers_can_be_skipped_instead_of_rejected(make_stage):
 
 
 def test_files_are_chosen_by_their_whole_path(make_stage):
-    chosen = ["a.csv", "day=1/desk export+100%.csv"]
+    chosen = ["a.csv", "day=1/desk export+100%.csv", "_late.csv", "_up/c.csv", ".h.csv"]
     stage = make_stage(
         dict.fromkeys([*chosen, "b.CSV", "c.csv.tmp", "notes_csv", "d.csv/e"], "é\n")
     )
@@ -80,12 +82,17 @@ def test_files_are_chosen_by_their_whole_path(make_stage):
     assert bag(results) == bag((path, 1) for path in chosen)
 
     listing = stage.listing().collect()
-    assert len(listing) == 6
+    assert len(listing) == 9
     assert {row.file_path for row in listing if row.matches_pattern} == set(chosen)
     checksum = hashlib.md5("é\n".encode()).hexdigest()
     assert {(row.size_bytes, row.content_md5) for row in listing} == {(3, checksum)}
 
 
+def test_only_spaces_and_tabs_are_padding(make_stage):
+    scan = make_stage({"a.csv": " \t\x01a\x0b\t ,Wire"}).scan()
+    assert bag(scan.select("title")) == bag([("\x01a\x0b",)])
+
+
 def test_broken_quoting_does_not_reach_other_files(make_stage):
     texts = {
         "open.csv": '"never closed,Wire,,u1\nnext,Wire,,u2',
@@ -142,7 +149,7 @@ def test_both_readers_return_the_values_that_were_written(spark, tmp_path_factor
     }
     expected = bag(([value for value, _ in record] + [None] * 2)[:4] for record, _ in records)
     folder = write_files(tmp_path_factory.mktemp("stage"), texts)
-    for stage in (ArchivedStage(staged(spark, texts)), FolderStage(spark, folder)):
+    for stage in (ArchivedStage(staged(spark, texts)), FolderStage(spark, folder, piece_bytes=9)):
         assert bag(stage.scan().where("is_record").select(*ARTICLE_COLUMNS)) == expected
 
 
@@ -179,12 +186,47 @@ def test_salvage_recovers_whole_articles_only(spark):
             ("cut.csv.tmp", 'One, two\nand "three"', "Wire", TIME, "u1", "none"),
             ("slashes.csv", 'Said "yes", then left', "Wire, Late", TIME, "u2", "backslash_quotes"),
             ("slashes.csv", "Plain", None, None, "u3", "none"),
+            ("stray.csv", "Short", "Wire", None, None, "none"),
             ("stray.csv", 'Said "no", twice', "Wire", TIME, "u4", "stray_quotes"),
             ("stray.csv", "Never closed", "Wire", TIME, "u5", "stray_quotes"),
         ]
     )
 
 
+SOUND_RECORDS = {
+    '"Short, row",W': ("Short, row", "W", None, None),
+    "Five,W,2025-01-02T03:04:05Z,u,extra": ("Five", "W", TIME, "u"),
+    "No url,W,2025-01-02T03:04:05Z,": ("No url", "W", TIME, None),
+    '"Two\nlines, ""quoted""","W",,u': ('Two\nlines, "quoted"', "W", None, "u"),
+    'A 5" disk,"W, Late",2025-01-02T03:04:05Z,u': ('A 5" disk', "W, Late", TIME, "u"),
+    '"C:\\",\\N,,"u"': ("C:\\", None, None, "u"),
+    ",,,": (None,) * 4,
+}
+DAMAGED_RECORDS = {
+    '"Lost, quote,W,2025-01-02T03:04:05Z,d': ("Lost, quote", "W", TIME, "d"),
+    '"Said "no", twice",W,,d': ('Said "no", twice', "W", None, "d"),
+    '"Said \\"no\\", twice",W,,d': ('Said "no", twice', "W", None, "d"),
+    '"Closed" (updated),W,2025-01-02T03:04:05Z,d': ("Closed (updated)", "W", TIME, "d"),
+    'T,"W, Late,2025-01-02T03:04:05Z,d': ("T", "W, Late", TIME, "d"),
+    'T,W,2025-01-02T03:04:05Z,"d': ("T", "W", TIME, "d"),
+    '"Two\n"broken" lines",W,2025-01-02T03:04:05Z,d': ('Two\n"broken" lines', "W", TIME, "d"),
+    '"Just"this': (None,) * 4,
+}
+
+
+@settings(max_examples=4, deadline=None, database=None)
+@given(st.permutations(list(SOUND_RECORDS)), st.sampled_from(["\n", "\r\n"]))
+def test_one_damaged_record_changes_no_other(spark, sound, end):
+    files, expected = {}, []
+    for number, (damaged, at) in enumerate(product(DAMAGED_RECORDS, range(len(sound) + 1))):
+        files[f"{number}.csv"] = end.join([*sound[:at], damaged, *sound[at:], ""])
+        articles = [*SOUND_RECORDS.values(), DAMAGED_RECORDS[damaged]]
+        expected += [(f"{number}.csv", *article) for article in articles]
+    found = salvage_records(staged(spark, files)).collect()
+    assert bag(row[:5] for row in found) == bag(expected)
+    assert {row[5:] for row in found if row.lost_text} == {("beyond_repair", '"Just"this' + end)}
+
+
 def test_rejected_records_are_repaired_where_their_time_is_clear(spark):
     text = HEADER + (
         "Sound,Wire,2025-01-02,u0\n"

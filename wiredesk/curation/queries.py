@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wiredesk.curation import addresses, archive, repair, salvage, versions
 from wiredesk.operators.records import loadable_records
-from wiredesk.sources.dataset import read_stage, read_table
+from wiredesk.sources.dataset import read_stage, read_table, read_tables
 from wiredesk.sources.storage import scratch_folder
 from wiredesk.sources.warehouse import scratch_warehouse
 
@@ -37,8 +37,9 @@ def stage_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def broken_quote_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The articles that can be recovered from cut-off or wrongly quoted staged files."""
-    return salvage.salvage_articles(read_table(spark, data_dir, "staged_files"))
+    """What can be recovered from cut-off or wrongly quoted files, staged or held back."""
+    staged, held_back = read_tables(spark, data_dir, "staged_files", "damaged_files")
+    return salvage.salvage_records(staged.union(held_back))
 
 
 def load_reject_repair(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,79 +1,142 @@
-"""Recovering articles from staged files that a load skips or would misread."""
+"""Recovering articles from staged files that a load skips or would misread.
+
+A damaged file is read record by record. Sound records are read by the load's own rules. Where none
+starts, only that line is taken as broken, so damage never spreads to its neighbours. The fields of
+a broken line are found from its publication time, the one field with a known shape.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wiredesk.functions.csv_text import has_sound_quoting
-from wiredesk.functions.times import wall_clock
-from wiredesk.operators.records import apply_null_tokens
+from wiredesk.functions.csv_text import csv_fields, field_value, has_sound_quoting, is_blank
+from wiredesk.operators.records import apply_null_tokens, judge_records
 from wiredesk.operators.reuse import with_costly_column
+from wiredesk.schemas import ARTICLE_COLUMNS
 from wiredesk.sources.stage import CSV_PATTERN, matches
 
 # A writer that is interrupted leaves its file under a temporary name.
 UNFINISHED_PATTERN = r".*\.csv\.tmp"
 
-# Quotes cannot be trusted in a damaged file, so a record is recognised by its end instead: three
-# simple fields after the title. Only a title that opens with a quote may run over several lines.
-_TITLE = r'[ \t]*+"(?s:.*?)|[^\n]*?'
-_SOURCE = r'[ \t]*+"[^"\n]*+"[ \t]*+|[^,"\n]*+'
-_TIME = r"[^,\n]*+"
-_URL = r'[ \t]*+(?:"[^"\n]*+"|[^,"\s]*+)[ \t]*+'
-_NO_RECORD = r'[ \t]*+"(?s:.*+)|[^\n]*+\n'
-_RECORD = rf"\G(?:({_TITLE}),({_SOURCE}),({_TIME}),({_URL})\r?(?:\n|\z)|{_NO_RECORD})"
+_PAD = r"[ \t]*+"
+_TIME = rf'{_PAD}"?[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[^,\n]*+'
+_NO_TIME = rf'(?!.*,{_TIME}){_PAD}"?(?:NULL|\\N)?"?{_PAD}(?=,)'
 
 
-def salvage_articles(files: DataFrame) -> DataFrame:
-    """The whole articles in damaged files, typed, with their `file_path` and the `repair` made.
+def _field(inside_quotes: str) -> str:
+    return rf'{_PAD}(?:"(?:{inside_quotes})*+"{_PAD}\r?+|(?!")[^,\n]*+)'
 
-    Damaged are the unfinished files, and the CSV files whose quoting is broken. `repair` is `none`
-    for a title that was sound, `backslash_quotes` for one whose quotes were escaped with
-    backslashes, and `stray_quotes` for one whose quotes were not escaped or not closed. The last
-    record of an unfinished file is left out unless its line ends, since its url may be cut short.
-    """
-    text = F.col("file_text")
-    unfinished = matches(UNFINISHED_PATTERN)
-    is_damaged = unfinished | (matches(CSV_PATTERN) & ~has_sound_quoting(text))
-    damaged = with_costly_column(files, "is_damaged", is_damaged).where("is_damaged")
-    records = damaged.select(
-        "file_path", F.explode(F.regexp_extract_all(text, F.lit(_RECORD), 0)).alias("record")
-    ).where(~unfinished | F.col("record").endswith("\n"))
 
-    def part(number: int) -> Column:
-        return F.btrim(F.regexp_extract("record", _RECORD, number), F.lit(" \t\r\n"))
+def _record(field: str) -> str:
+    return rf"{field}(?:,{field})*+(?:\n|\z)"
+
+
+_ONE_LINE_FIELD = _field(r'[^"\n]++|""')
+# A field that seems to hold a line break and a time field has lost its quote and swallowed records.
+_MULTI_LINE_FIELD = _field(rf'[^",]++|""|,(?!{_TIME})')
+_BACKSLASH_FIELD = _field(rf'[^",\\]++|\\["\\]|,(?!{_TIME})')
+_AFTER_TITLE = rf"{_PAD},{_ONE_LINE_FIELD},{_TIME}"
+# The second line belongs to the first if its title ends in a quote that it did not open.
+_BROKEN_TWO_LINE_TITLE = (
+    rf'{_PAD}"(?![^\n]*,{_TIME})[^\n]*+\n'
+    rf'(?:[^"\n]*+"(?!{_AFTER_TITLE})[^"\n]*+")*+[^"\n]*+"{_AFTER_TITLE}[^\n]*+\n?'
+)
+_NEXT_RECORD = r"(?!\z)(?:{})".format(
+    "|".join(
+        [
+            *map(_record, (_ONE_LINE_FIELD, _BACKSLASH_FIELD, _MULTI_LINE_FIELD)),
+            _BROKEN_TWO_LINE_TITLE,
+            r"[^\n]*+\n?",
+        ]
+    )
+)
+# A file in which all quotes inside fields are escaped by backslashes, up to where it is cut off.
+_BACKSLASH_FILE = rf'\A(?:{_BACKSLASH_FIELD}[,\n])*+(?:{_BACKSLASH_FIELD}|"(?:[^"\\]++|\\.?)*+)\z'
+_TAIL = rf',({_TIME}|{_NO_TIME})(?:,({_PAD}"[^"]*+"{_PAD}(?![^,])|[^,]*+))?'
+_SOUND_TITLE = rf'(?s)\A({_ONE_LINE_FIELD}),({_PAD}".*?|[^,]*+){_TAIL}'
+_BROKEN_TITLE = rf"(?s)\A(.*?),({_ONE_LINE_FIELD}|[^,]*+){_TAIL}"
 
-    def plain(number: int) -> Column:
-        return F.btrim(part(number), F.lit('"'))
 
-    raw = with_costly_column(records, "raw_title", part(1))
-    repaired = raw.select(
+def salvage_records(files: DataFrame) -> DataFrame:
+    """Every record of the damaged files but their headers, with its `file_path` and `repair`.
+
+    Damaged are the unfinished files, and the CSV files whose quoting is broken. A recovered record
+    has the typed article columns, and the repair `none`, `backslash_quotes` or `stray_quotes`. Any
+    other has only its `lost_text`, and says why: `cut_off` if the file ends inside it, `bad_time`
+    if a load would reject it anyway, or `beyond_repair`.
+    """
+    text, record = F.col("file_text"), F.col("record")
+    is_damaged = matches(UNFINISHED_PATTERN) | (matches(CSV_PATTERN) & ~has_sound_quoting(text))
+    damaged = with_costly_column(files, "is_damaged", is_damaged).where("is_damaged")
+    escapes = text.rlike(r'\\"[^",\r\n]') & text.rlike(_BACKSLASH_FILE)
+    records = with_costly_column(damaged, "escapes", escapes).select(
         "file_path",
-        _repaired_title(F.col("raw_title")).alias("repaired"),
-        plain(2).alias("source"),
-        plain(3).alias("publishedat"),
-        plain(4).alias("url"),
+        "escapes",
+        F.explode(F.regexp_extract_all(text, F.lit(_NEXT_RECORD), 0)).alias("record"),
     )
-    articles = apply_null_tokens(repaired.select("*", "repaired.*"))
-    time = F.col("publishedat")
-    is_article = F.col("url").isNotNull() & (time.isNull() | wall_clock(time).isNotNull())
-    return articles.where(is_article).select(
-        "file_path", "title", "source", wall_clock(time).alias("publishedat"), "url", "repair"
+    judged = with_costly_column(records.where(~is_blank(record)), "repair", _repair(record))
+    split = with_costly_column(judged, "fields", _values(record, F.col("repair")))
+    fields = {name: F.get("fields", place) for place, name in enumerate(ARTICLE_COLUMNS)}
+    rows = judge_records(apply_null_tokens(split.withColumns(fields)))
+
+    is_recovered = F.col("fields").isNotNull() & F.col("reason").isNull()
+    typed = rows.where(~F.col("reason").eqNullSafe("header")).withColumn(
+        "publishedat", F.col("published_time")
+    )
+    return typed.select(
+        "file_path",
+        *(F.when(is_recovered, F.col(name)).alias(name) for name in ARTICLE_COLUMNS),
+        F.coalesce("reason", "repair").alias("repair"),
+        F.when(~is_recovered, record).alias("lost_text"),
     )
 
 
-def _repaired_title(raw: Column) -> Column:
-    def outcome(title: Column, repair: str) -> Column:
-        return F.struct(title.alias("title"), F.lit(repair).alias("repair"))
+def salvage_articles(files: DataFrame) -> DataFrame:
+    """Those of the `salvage_records` that were recovered."""
+    return salvage_records(files).where(F.col("lost_text").isNull()).drop("lost_text")
+
+
+def _repair(record: Column) -> Column:
+    is_sound = has_sound_quoting(record)
+    is_escaped = record.contains("\\") & record.rlike(rf"\A{_record(_BACKSLASH_FIELD)}\z")
+    has_escape = record.rlike(r'\\["\\]')
+    ends_open = ~is_sound & record.rlike(rf'(?:\A|,){_PAD}"(?:[^"]++|"")*+\z')
+    is_cut = ~record.endswith("\n") & (matches(UNFINISHED_PATTERN) | ends_open)
+    return (
+        F.when(is_cut, "cut_off")
+        .when(is_escaped & has_escape & (F.col("escapes") | ~is_sound), "backslash_quotes")
+        .when(is_sound, "none")
+        .when(record.rlike(_BROKEN_TITLE), "stray_quotes")
+        .otherwise("beyond_repair")
+    )
+
 
-    inner = F.regexp_replace(raw, r'\A"|"\z', "")
+def _values(record: Column, repair: Column) -> Column:
+    """The texts of a record's fields; null if it cannot be recovered."""
+    line = F.regexp_replace(record, r"\r?\n\z", "")
+    escaped = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_BACKSLASH_FIELD}),"), 1)
+
+    def around_time(pattern: str) -> Column:
+        return F.array(*(F.regexp_extract(line, pattern, group) for group in (1, 2, 3, 4)))
+
+    broken = F.when(line.rlike(_SOUND_TITLE), around_time(_SOUND_TITLE))
+    broken = broken.otherwise(around_time(_BROKEN_TITLE))
     return (
-        F.when(~raw.startswith('"'), outcome(raw, "none"))
-        .when(
-            raw.rlike(r'\A"(?:[^"]++|"")*+"\z'),
-            outcome(F.replace(inner, F.lit('""'), F.lit('"')), "none"),
-        )
-        .when(
-            raw.rlike(r'(?s)\A"(?:[^"\\]++|\\.)*+"\z'),
-            outcome(F.regexp_replace(inner, r'\\(["\\])', "$1"), "backslash_quotes"),
-        )
-        .otherwise(outcome(inner, "stray_quotes"))
+        F.when(repair == "none", F.transform(csv_fields(line), field_value))
+        .when(repair == "backslash_quotes", F.transform(escaped, _unescaped))
+        .when(repair == "stray_quotes", F.transform(broken, _unquoted))
     )
+
+
+def _unescaped(field: Column) -> Column:
+    bare = F.btrim(field, F.lit(" \t"))
+    inner = F.regexp_replace(bare, r'\\(["\\])|"', "$1")
+    return F.when(bare.startswith('"'), inner).otherwise(bare)
+
+
+def _unquoted(field: Column) -> Column:
+    """Drop a field's opening quote, and its closing quote if it has one that is not doubled."""
+    bare = F.btrim(field, F.lit(" \t"))
+    rest = F.substr(bare, F.lit(2))
+    is_unclosed = rest.rlike(r'\A(?:[^"]++|"")*+\z')
+    inner = F.when(is_unclosed, rest).otherwise(F.regexp_replace(rest, r'"(?=[^"]*+\z)', ""))
+    return F.when(bare.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(bare)

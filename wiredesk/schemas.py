@@ -33,6 +33,7 @@ DATASET_TABLES = {
     "feed_responses": FEED_RESPONSE,
     "topic_messages": TOPIC_MESSAGE,
     "staged_files": STAGED_FILE,
+    "damaged_files": STAGED_FILE,
     "load_ledger": "file_path STRING, target_table STRING, loaded_at TIMESTAMP_NTZ",
     "load_results": "load_id BIGINT, loaded_at TIMESTAMP_NTZ, result_fields ARRAY<STRING>",
     "news_articles": ARTICLE,

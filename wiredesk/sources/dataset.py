@@ -12,6 +12,7 @@ _RAW_TEXT_TABLES = {
     "feed_responses": ["poll_id"],
     "topic_messages": ["msg_partition", "msg_offset"],
     "staged_files": ["file_path"],
+    "damaged_files": ["file_path"],
     "extract_lines": ["line_no"],
 }
 _SMALL_BYTES_PER_CORE = 12 * 1024 * 1024
