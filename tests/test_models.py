@@ -113,6 +113,18 @@ def test_topics_follow_the_editors_categories(spark, sample):
     )
 
 
+def test_no_topic_swallows_titles_from_many_vocabularies(spark, sample):
+    titles = read_table(spark, sample, "news_articles").select("title").distinct().collect()
+    rows = [
+        (" ".join(f"{word}x{language}" for word in by_hand.words(title)),)
+        for language in range(40)
+        for (title,) in titles[language % 4 :: 4]
+    ]
+    sizes = topics.find_topics(frame(spark, "news_articles", rows)).groupBy("topic_id").count()
+    sizes = [size for _, size in sizes.collect()]
+    assert max(sizes) < sum(sizes) / 4
+
+
 @pytest.mark.parametrize(
     "titles", [[], ["One"], ["One", "ONE", "two words"], [f"w{n} w{n // 2}x" for n in range(30)]]
 )
@@ -192,7 +204,7 @@ def test_entities_are_told_from_ordinary_words_and_typed(spark):
     news = frame(
         spark,
         "news_articles",
-        [(title, "Wire", START, f"u{n}") for n, title in enumerate(titles)] * 2,
+        [(title, "Harbour Daily", START, f"u{n}") for n, title in enumerate(titles)] * 2,
     )
     assert bag(entities.daily_mentions(news).drop("published_day")) == bag(
         [
@@ -203,3 +215,28 @@ def test_entities_are_told_from_ordinary_words_and_typed(spark):
             ("Tarn & Co.", "firm", 1),
         ]
     )
+
+
+def test_titles_in_any_case_mention_the_names_that_others_show(spark):
+    title = "Mira Olsen backs Vexa Labs in Brimton"
+    titles = [title] * 50 + [title.lower(), title.upper(), title.title()]
+    titles += ["Stocks Fall As Rates Rise Again", "The budget is late - Vexa Labs"]
+    news = [(title, "Wire", START, f"u{n}") for n, title in enumerate(titles)]
+    found = entities.daily_mentions(frame(spark, "news_articles", news)).drop("published_day")
+    assert bag(found) == bag(
+        [("Mira Olsen", "person", 53), ("Vexa Labs", "firm", 54), ("Brimton", "place", 53)]
+    )
+
+
+def test_entities_agree_with_the_editors_marks(spark, sample):
+    marks = spark.read.parquet(f"{sample}/entity_labels.parquet").dropna()
+    news = read_table(spark, sample, "news_articles").dropna()
+    marked = {
+        word
+        for row in marks.join(news, "title", "semi").collect()
+        for mark in row.marks
+        for word in by_hand.words(mark.name)
+    }
+    found = entities.daily_mentions(news.join(marks, "title", "semi")).select("entity").collect()
+    named = {word for (entity,) in found for word in by_hand.words(entity)}
+    assert len(named & marked) > 0.9 * max(len(named), len(marked))

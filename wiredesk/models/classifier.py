@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, RegexTokenizer, StringIndexer
+from pyspark.ml.feature import HashingTF, RegexTokenizer, StringIndexer, VarianceThresholdSelector
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +21,8 @@ logger = logging.getLogger(__name__)
 
 TONES = ("negative", "neutral", "positive")
 
-# Bounds the model that is sent to every task.
-_VOCABULARY_SIZE = 1 << 18
+# Every word is hashed to one of these, which bounds the model without leaving any word out.
+_FEATURES = 1 << 18
 
 
 class HeadlineClassifier:
@@ -40,9 +40,9 @@ class HeadlineClassifier:
         stages = [
             StringIndexer(inputCol="label", outputCol="label_no", stringOrderType="alphabetAsc"),
             RegexTokenizer(inputCol="title", outputCol="words", pattern=WORD_PATTERN, gaps=False),
-            CountVectorizer(
-                inputCol="words", outputCol="features", vocabSize=_VOCABULARY_SIZE, binary=True
-            ),
+            HashingTF(inputCol="words", outputCol="hashed", numFeatures=_FEATURES, binary=True),
+            # Features that no example has would only dilute the smoothing.
+            VarianceThresholdSelector(featuresCol="hashed", outputCol="features"),
             NaiveBayes(labelCol="label_no", smoothing=0.5),
         ]
         return cls(Pipeline(stages=stages).fit(examples))

@@ -1,21 +1,25 @@
 """The people, firms and places that headlines name.
 
-No dictionary of names is used. A mention is a run of capitalised words, and the whole collection
-decides what it is: whether its first word is merely an ordinary word that opens a sentence, whether
-it tends to follow prepositions of place, and whose surname it is.
+No dictionary of names is given; it is learnt from the titles in sentence case. There a mention is a
+run of capitalised words, and the whole collection decides what it is: whether its first word is
+merely an ordinary word that opens a sentence, whether it tends to follow prepositions of place, and
+whose surname it is. Titles in upper, lower or title case are then searched for the learnt names.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wiredesk.functions.values import digest
-from wiredesk.operators.reuse import checkpointed
+from wiredesk.operators.reuse import stored, with_costly_column
 from wiredesk.operators.skew import join_per_key
 
-# English cues: words that end a firm's name, words that start a place's, and prepositions of place.
+# English cues: words that end a firm's name, words that start a place's, prepositions of place,
+# words that title case leaves small, and words that often open a headline but are no name.
 FIRM_ENDINGS = "Bank Co. Corp Group Holdings Inc Labs Ltd Motors Systems".split()
 PLACE_OPENINGS = "Cape East Fort Lake Mount New North Port San South West".split()
 PLACE_PREPOSITIONS = "across around at from in near outside".split()
+MINOR_WORDS = "a an and as at but by for from in into of on or over the to with".split()
+OPENERS = "after analysis breaking exclusive how inside live opinion what when who why".split()
 
 # A name is a place if at least this share of its mentions follow one of the prepositions.
 _PLACE_SHARE = 0.2
@@ -23,69 +27,114 @@ _PLACE_SHARE = 0.2
 _LETTER = r"[\p{L}\p{M}\p{N}]"
 _NAME_WORD = r"\p{Lu}[\p{L}\p{M}]++(?:-\p{Lu}[\p{L}\p{M}]++)*+"
 _PREPOSITION = "|".join(PLACE_PREPOSITIONS)
-_MENTION = rf"(?<!{_LETTER})(?:(?:{_PREPOSITION}) )?{_NAME_WORD}(?: {_NAME_WORD})*+(?: & Co\.)?"
-_LOWER_CASE_WORD = rf"(?<!{_LETTER})\p{{Ll}}[\p{{L}}\p{{M}}]*+"
+# A caret is put before each word that would be capitalised anyway, as it opens a sentence.
+_SENTENCE_START = r"""(?:\A[^\p{L}\p{N}]*+|(?<! Co)[:.!?] ["“']?+|["“])(?=\p{Lu})"""
+_MENTION = rf"(?<!{_LETTER})(?:\^|(?:{_PREPOSITION}) )?{_NAME_WORD}(?: {_NAME_WORD})*+(?: & Co\.)?"
+_SENTENCE_CASE = rf"(?s)\A(?=.*\p{{Lu}}).* (?!(?:{'|'.join(MINOR_WORDS)})\b)\p{{Ll}}"
+_INNER_WORD = rf"(?<!{_LETTER}|\^)\p{{L}}[\p{{L}}\p{{M}}]*+"
+_TOKEN = rf"{_LETTER}++|\S"
 
 
 def daily_mentions(articles: DataFrame) -> DataFrame:
     """Per day and `entity`: its `entity_type` and the number of articles that `mentions` it.
 
     The type is `person`, `firm`, `place` or `other`. A surname counts for the full name if only one
-    person bears it. Titles without a lower-case letter do not show where names are, and give none.
+    person bears it. A source's name that closes a title is no mention.
     """
-    titles = _titles(articles)
+    titles = stored(_titles(articles), "titles")
+    marked = titles.where("in_sentence_case").withColumn(
+        "title", F.regexp_replace("title", _SENTENCE_START, "$0^")
+    )
     found = F.explode(F.regexp_extract_all("title", F.lit(_MENTION), 0))
-    mentions = checkpointed(titles.select("published_day", "article", found.alias("found")))
-    spellings = checkpointed(_names(mentions.groupBy("found").count(), _ordinary_words(titles)))
-    meanings = join_per_key(spellings, _entities(spellings), "name", ["found"])
+    runs = stored(marked.select("published_day", "article", found.alias("found")), "mentions")
+    spellings = stored(_names(runs.groupBy("found").count(), _ordinary_words(marked)), "names")
+
+    shown = join_per_key(runs, spellings.select("found", "name"), "found", ["article"])
+    searched = _search(titles.where("NOT in_sentence_case"), spellings.where("NOT is_ambiguous"))
+    mentions = shown.select(searched.columns).dropna(subset="name").union(searched)
     return (
-        join_per_key(
-            mentions, meanings.select("found", "entity", "entity_type"), "found", ["article"]
-        )
-        .where(F.col("entity").isNotNull())
+        join_per_key(stored(mentions, "mentions"), _entities(spellings), "name", ["article"])
         .groupBy("published_day", "entity", "entity_type")
         .agg(F.count_distinct("article").alias("mentions"))
     )
 
 
 def _titles(articles: DataFrame) -> DataFrame:
-    """The distinct dated titles, without a closing " - Source" and with plain single spaces."""
+    """The distinct dated titles, with plain single spaces and without a closing " - Source"."""
     rows = articles.dropna(subset=["title", "publishedat", "url"])
-    distinct = rows.select(
-        F.to_date("publishedat").alias("published_day"), "url", "title"
-    ).distinct()
+    day, article = F.to_date("publishedat").alias("published_day"), digest("url").alias("article")
     spaced = F.trim(F.regexp_replace("title", r"[\s\u00a0]{2,}+|[\t-\r\u00a0]", " "))
-    unsigned = F.regexp_replace(spaced, r" -(?: [^\p{Ll} -][^ ]*+)++\z", "")
-    titles = distinct.select(
-        "published_day", digest("url").alias("article"), unsigned.alias("title")
+    titles = rows.select(day, article, "title").distinct().withColumn("title", spaced)
+
+    ending = F.substring_index("title", " - ", -1)
+    sources = articles.select(F.lower(F.trim("source")).alias("ending")).distinct()
+    titles = join_per_key(
+        stored(titles.withColumn("ending", F.lower(ending)), "titles"),
+        sources.withColumn("signed", F.lit(True)),
+        "ending",
+        ["article"],
     )
-    return checkpointed(titles).where(F.col("title").rlike(r"\p{Ll}"))
-
-
-def _ordinary_words(titles: DataFrame) -> DataFrame:
-    """The words that some title writes in lower case."""
-    word = F.explode(F.regexp_extract_all("title", F.lit(_LOWER_CASE_WORD), 0))
-    ordinary = titles.select(word.alias("word"), F.lit(True).alias("is_ordinary")).distinct()
+    unsigned = F.left("title", F.length("title") - F.length(ending) - len(" - "))
+    title = F.when(F.col("signed"), unsigned).otherwise(F.col("title"))
+    in_sentence_case = title.rlike(_SENTENCE_CASE).alias("in_sentence_case")
+    return titles.select("published_day", "article", title.alias("title"), in_sentence_case)
+
+
+def _ordinary_words(marked: DataFrame) -> DataFrame:
+    """The words that are more often small than capitalised where they open no sentence."""
+    uses = marked.select(F.explode(F.regexp_extract_all("title", F.lit(_INNER_WORD), 0)))
+    cues = marked.sparkSession.range(1).select(F.explode(F.lit(MINOR_WORDS + OPENERS)))
+    is_small = (F.col("col") == F.lower("col")).cast("int")
+    words = uses.union(cues).groupBy(F.lower("col").alias("word"))
+    ordinary = words.agg((F.avg(is_small) > 0.5).alias("is_ordinary")).where("is_ordinary")
     return ordinary.where(~F.col("word").isin(*map(str.lower, PLACE_OPENINGS)))
 
 
 def _names(found: DataFrame, ordinary: DataFrame) -> DataFrame:
-    """Cut each text that was `found` down to its `name`: no preposition, no ordinary first word."""
-    name = F.regexp_replace("found", r"\A\p{Ll}++ ", "")
+    """Cut each text that was `found` down to its `name`: no preposition, no ordinary opening word.
+
+    A name that is also an ordinary word `is_ambiguous`: only its capital shows that it is a name.
+    """
+    name = F.regexp_replace("found", r"\A(?:\^|\p{Ll}++ )", "")
     candidates = found.withColumns(
         {
             "name": name,
-            "located": F.when(name != F.col("found"), F.col("count")).otherwise(0),
+            "located": F.when(F.col("found").rlike(r"\A\p{Ll}"), F.col("count")).otherwise(0),
             "word": F.lower(F.substring_index(name, " ", 1)),
         }
     )
+    is_ordinary = F.col("is_ordinary").isNotNull()
     rest = F.regexp_extract("name", r" (\p{Lu}.*)", 1)
+    cut = F.when(is_ordinary & F.col("found").startswith("^"), rest).otherwise(F.col("name"))
     return (
         join_per_key(candidates, ordinary, "word", ["found"])
-        .withColumn("name", F.when(F.col("is_ordinary"), rest).otherwise(F.col("name")))
+        .withColumns({"name": cut, "is_ambiguous": is_ordinary & ~F.col("name").contains(" ")})
         .where(~F.col("name").isin("", *FIRM_ENDINGS, *PLACE_OPENINGS))
-        .select("found", "name", "count", "located")
+        .select("found", "name", "count", "located", "is_ambiguous")
+    )
+
+
+def _search(titles: DataFrame, spellings: DataFrame) -> DataFrame:
+    """The learnt names in titles whose case does not show them, except those inside longer ones."""
+    own_tokens = F.regexp_extract_all(F.lower("name"), F.lit(_TOKEN), 0)
+    names = spellings.groupBy(own_tokens.alias("run")).agg(
+        F.max(F.struct("count", "name"))["name"].alias("name")
+    )
+    sizes = [size for (size,) in names.select(F.size("run")).distinct().collect()]
+
+    tokens = F.regexp_extract_all(F.lower("title"), F.lit(_TOKEN), 0)
+    starts = with_costly_column(titles, "tokens", tokens).select(
+        "published_day", "article", digest("title").alias("title"), "tokens", F.posexplode("tokens")
     )
+    run = F.explode(F.array(*(F.slice("tokens", F.col("pos") + 1, size) for size in sizes or [1])))
+    runs = starts.select("published_day", "article", "title", "pos", run.alias("run"))
+    hits = join_per_key(runs, names, "run", ["article"]).dropna(subset="name")
+
+    end = F.col("pos") + F.size("run")
+    in_order = Window.partitionBy("published_day", "article", "title").orderBy("pos", end.desc())
+    reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    longest = hits.withColumn("is_longest", end > F.coalesce(reached, F.lit(0)))
+    return longest.where("is_longest").select("published_day", "article", "name")
 
 
 def _entities(spellings: DataFrame) -> DataFrame:

@@ -1,28 +1,25 @@
 """Topics of headlines, found without labels.
 
 Headlines are too short for methods that model each text on its own, so the signal is taken from the
-whole collection: words get a position from how they correlate across titles, a title lies where its
-words do, and k-means groups the titles. Only the word-by-word matrix, whose size is fixed by the
-vocabulary limit, is factored outside Spark.
+whole collection. Words that stand near each other more often than chance get an *affinity*. Block
+power iteration over the table of affinities gives every word a position. A title lies where its
+words do, and k-means groups the titles. All words take part, however many there are.
 """
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wiredesk.functions.text import distinct_words
-from wiredesk.operators.reuse import checkpointed, with_costly_column
+from wiredesk.functions.values import digest
+from wiredesk.operators.reuse import checkpointed, stored, with_costly_column
+from wiredesk.operators.skew import HeavyKeys
+from wiredesk.operators.spectral import community_positions, random_position, vector_sum
 
-_VOCABULARY_SIZE = 1_000
-# Words in a larger share of the titles say little about the subject; rarer ones are too noisy.
-_COMMONEST_SHARE = 0.1
-_RAREST_SHARE = 0.003
+# Two words of a title stand near each other if fewer than this many others lie between them.
+_NEAR = 12
 # Two words form a name or a set phrase if the rarer one comes with the other this often.
 _PHRASE_SHARE = 0.3
 _DIMENSIONS = 20
@@ -34,62 +31,54 @@ def find_topics(articles: DataFrame, topics: int = 20, marking_words: int = 5) -
     worded = with_costly_column(
         articles.select("title").distinct(), "words", distinct_words("title")
     )
-    titles = checkpointed(worded.where(F.size("words") > 0))
-    placed = checkpointed(_place_titles(titles, _place_words(titles)))
+    titles = stored(worded.where(F.size("words") > 0), "titles")
+    uses = titles.select(F.explode("words").alias("word"))
+    counts = stored(uses.groupBy("word").agg(F.count("*").alias("members")), "words")
+    common = HeavyKeys(counts, "word")
+    positions = community_positions(_affinities(titles, counts, common), _DIMENSIONS)
+    placed = checkpointed(_place_titles(titles, positions.toDF("word", "position"), common))
     position = F.xxhash64(vector_to_array("position"))
-    # Spark's k-means fails unless at least two points differ.
+    # Spark's k-means fails unless two points differ, and its block solver unless `topics` do.
     if placed.agg(F.min(position) < F.max(position)).first()[0]:
         k_means = KMeans(
             k=topics, featuresCol="position", predictionCol="topic_id", maxIter=10, seed=_SEED
         )
-        assigned = checkpointed(k_means.fit(placed).transform(placed).drop("position"))
+        model = k_means.setSolver("row").fit(placed)
+        assigned = checkpointed(model.transform(placed).drop("position"))
     else:
         assigned = placed.withColumn("topic_id", F.lit(0))
     one_per_topic = F.broadcast(_marking_words(assigned, marking_words))
     return assigned.join(one_per_topic, "topic_id").select("title", "topic_id", "topic_words")
 
 
-def _place_words(titles: DataFrame) -> dict[str, np.ndarray]:
-    """A position for each word of the vocabulary."""
-    size = titles.count()
-    counts = titles.select(F.explode("words").alias("word")).groupBy("word").count()
-    telling = counts.where(F.col("count").between(_RAREST_SHARE * size, _COMMONEST_SHARE * size))
-    vocabulary = dict(telling.orderBy(F.desc("count"), "word").limit(_VOCABULARY_SIZE).collect())
-    if not vocabulary:
-        return {}
-    vectorizer = CountVectorizerModel.from_vocabulary(list(vocabulary), "words", "present")
-    correlation = Correlation.corr(vectorizer.transform(titles), "present").first()[0].toArray()
-    shares = np.array(list(vocabulary.values())) / size
-    return dict(zip(vocabulary, _main_axes(correlation, shares)))
-
-
-def _main_axes(correlation: np.ndarray, shares: np.ndarray) -> np.ndarray:
-    """The leading eigenvectors of the modularity matrix of the words' affinities."""
-    deviation = np.sqrt(shares * (1 - shares))
-    together = correlation * np.outer(deviation, deviation) + np.outer(shares, shares)
-    is_phrase = together >= _PHRASE_SHARE * np.minimum.outer(shares, shares)
-    affinity = np.where(is_phrase, 0, correlation.clip(min=0))
-    degree = affinity.sum(axis=1)
-    strengths, axes = np.linalg.eigh(affinity - np.outer(degree, degree) / (degree.sum() or 1))
-    return axes[:, -_DIMENSIONS:] * strengths[-_DIMENSIONS:].clip(min=0)
-
-
-def _place_titles(titles: DataFrame, word_positions: dict[str, np.ndarray]) -> DataFrame:
-    """Add `position`, the direction of the sum of the title's words. Unknown words add nothing."""
-    vocabulary = list(word_positions)
-    positions = np.array(list(word_positions.values()) or [[0.0]])
-    positions = np.vstack([positions, np.zeros_like(positions[0])])
-
-    @F.arrow_udf("array<double>")
-    def direction(words: pa.Array) -> pa.Array:
-        places = pc.index_in(words.flatten(), pa.array(vocabulary, "string"))
-        rows = positions[places.fill_null(-1).to_numpy()]
-        starts = words.offsets.to_numpy()[:-1]
-        sums = np.add.reduceat(rows, starts - starts[:1])
-        units = sums / np.linalg.norm(sums, axis=1, keepdims=True).clip(min=1e-12)
-        return pa.ListArray.from_arrays(range(0, units.size + 1, units.shape[1]), units.ravel())
-
-    return titles.withColumn("position", array_to_vector(direction("words")))
+def _affinities(titles: DataFrame, counts: DataFrame, common: HeavyKeys) -> DataFrame:
+    """Words `a` and `b`, and as `weight` their correlation less what noise could explain."""
+    firsts = titles.select("words", F.posexplode("words").alias("place", "first"))
+    near = firsts.select("first", F.explode(F.slice("words", F.col("place") + 2, _NEAR)))
+    ends = F.least("first", "col").alias("a"), F.greatest("first", "col").alias("b")
+    pairs = near.groupBy(*ends).count().where("count > 1")
+    for end, other in ("ab", "ba"):
+        pairs = common.join(pairs, counts.toDF(end, f"{end}_titles"), end, [other])
+    together, product = F.col("count"), F.col("a_titles").cast("double") * F.col("b_titles")
+    weight = (together - product / max(titles.count(), 1) - F.sqrt(together)) / F.sqrt(product)
+    is_phrase = together >= _PHRASE_SHARE * F.least("a_titles", "b_titles")
+    return pairs.where(~is_phrase & (weight > 0)).select("a", "b", weight.alias("weight"))
+
+
+def _place_titles(titles: DataFrame, positions: DataFrame, common: HeavyKeys) -> DataFrame:
+    """Add `position`, the direction of the sum of the title's words.
+
+    A word without affinities has a tiny position of its own, so that titles made only of such
+    words are grouped by the words they share rather than all in one topic.
+    """
+    keyed = titles.withColumn("wording", digest(F.array_join("words", " ")))
+    uses = keyed.select("wording", F.explode("words").alias("word"))
+    faint = F.transform(random_position("word", _DIMENSIONS), lambda value: value * 1e-9)
+    found = common.join(uses, positions, "word", ["wording"], "left")
+    summed = vector_sum(F.col("position"), _DIMENSIONS)
+    sums = found.withColumn("position", F.coalesce("position", faint)).groupBy("wording")
+    placed = keyed.join(sums.agg(array_to_vector(summed).alias("sum")), "wording")
+    return Normalizer(inputCol="sum", outputCol="position").transform(placed).drop("wording", "sum")
 
 
 def _marking_words(assigned: DataFrame, how_many: int) -> DataFrame:
