@@ -98,6 +98,16 @@ def test_lookups_give_the_same_rows_broadcast_or_salted(spark, many_tasks):
     assert bag(skew.join_per_key(facts, lookup, "key", ["place"])) == expected
 
 
+def test_a_counted_join_splits_only_the_heavy_key(spark, many_tasks):
+    rows = [row for row in skewed_rows(4_000) if row[0]]
+    sizes, facts = Counter(key for key, _, _ in rows), frame(spark, SCHEMA, rows)
+    counts = frame(spark, "key STRING, members BIGINT", sizes.items())
+    joined = skew.join_counted(facts, counts, "key", ["place"])
+    assert bag(joined) == bag((*row, sizes[row[0]]) for row in rows)
+    assert largest_share(joined.where("key = 'hot'"), F.spark_partition_id()) < 0.35
+    assert largest_share(joined.where("key = 'k1'"), F.spark_partition_id()) == 1
+
+
 @pytest.mark.parametrize("left_copies", [1, 40])
 def test_a_key_of_identical_copies_is_joined_by_many_tasks(spark, left_copies):
     left = frame(
@@ -126,15 +136,14 @@ def test_components_follow_long_chains_and_big_stars(spark):
     ]
 
 
-@pytest.mark.parametrize("block_size", [1_000, 12])
-def test_page_rank_is_the_same_in_one_block_or_several(spark, block_size):
+def test_page_rank_equals_the_stationary_distribution(spark):
     weights = {(n, n // 3): 1 + n % 4 for n in range(3, 14)} | {(n, 0): 1 for n in range(3, 14)}
     weights |= {(0, 1): 1, (0, 2): 30, (1, 0): 1, (1, 2): 40}
     nodes = range(16)
     edges = frame(
         spark, "src INT, dst INT, weight INT", [(*ends, weight) for ends, weight in weights.items()]
     )
-    ranks = page_rank(frame(spark, "node INT", zip(nodes)), edges, block_size=block_size)
+    ranks = page_rank(frame(spark, "node INT", zip(nodes)), edges)
     assert dict(ranks.collect()) == pytest.approx(by_hand.page_rank(nodes, weights), rel=1e-8)
 
 
@@ -166,3 +175,19 @@ def test_stories_equal_those_from_comparing_all_pairs(spark, limits):
         bag(cluster_titles(frame(spark, "news_articles", rows), linker))
         == bag(by_hand.stories(rows))
     )
+
+
+def test_long_template_titles_are_not_compared_in_all_pairs(spark, monkeypatch):
+    compared, pairs_of_long_sets = [], SetLinker._pairs_of_long_sets
+
+    def counted(*inputs):
+        pairs = pairs_of_long_sets(*inputs)
+        compared.append(pairs.where("x.node != y.node").count())
+        return pairs
+
+    monkeypatch.setattr(SetLinker, "_pairs_of_long_sets", counted)
+    draw, words = random.Random(1), [f"w{n}" for n in range(44)]
+    rows = [(" ".join(draw.sample(words, 22)), None, START, None) for _ in range(2_000)]
+    linker = SetLinker(SAME_STORY.threshold, SAME_STORY.reach, 50, 50)
+    cluster_titles(frame(spark, "news_articles", rows), linker)
+    assert 0 < compared[0] < 10 * len(rows)

@@ -1,79 +1,41 @@
-"""Weighted PageRank by block iteration.
+"""Weighted PageRank by power iteration: each step is one join and one aggregation."""
 
-With jumps and dead ends spread evenly, PageRank is the solution of x = 1 + d P'x scaled to sum to
-one (Del Corso, Gulli and Romani, "Fast PageRank computation via a sparse linear system", 2005).
-Nodes are hashed into blocks of bounded size. In each sweep Spark sums what flows between blocks,
-and a task per block settles what flows within it, which saves most of the sweeps on a small graph.
-"""
-
-import math
-from itertools import count
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wiredesk.operators.reuse import checkpointed, written
-from wiredesk.operators.skew import salt, with_group_totals
-from wiredesk.sources.storage import child, scratch_folder
-
-# There is one block for this many nodes and edges.
-BLOCK_SIZE = 2_000_000
+from wiredesk.operators.reuse import stored
+from wiredesk.operators.skew import HeavyKeys
 
 
 def page_rank(
-    nodes: DataFrame,
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-11,
-    block_size: int = BLOCK_SIZE,
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10
 ) -> DataFrame:
-    """The converged `rank` of each distinct `node`, given edges (`src`, `dst`, `weight`).
+    """The `rank` of each distinct `node`, given edges (`src`, `dst`, `weight`).
 
-    Both inputs are read several times, so they should be stored or checkpointed.
+    Jumps and dead ends are spread evenly. Steps go on until one changes the ranks by at most
+    `tolerance` in all. Both inputs are read several times, so they should be stored.
     """
-    blocks = max(1, math.ceil((nodes.count() + edges.count()) / block_size))
-    shares = checkpointed(
-        with_group_totals(edges, "src", ["dst"], outgoing=(F.sum, "weight")).select(
-            "src",
-            "dst",
-            (damping * F.col("weight") / F.col("outgoing")).alias("share"),
-            salt(["dst"], blocks).alias("block"),
-            (salt(["src"], blocks) == salt(["dst"], blocks)).alias("is_inner"),
-        )
+    outgoing = edges.groupBy("src").agg(
+        F.sum("weight").alias("outgoing"), F.count("*").alias("members")
     )
-    inner, outer = shares.where("is_inner"), shares.where(~F.col("is_inner"))
-    inner_steps = math.ceil(math.log(tolerance / 1000, damping))
-
-    work = scratch_folder(nodes.sparkSession, "page-rank")
-    inflow = base = nodes.select("node", F.lit(1.0).alias("score"))
-    mass = 0.0
-    for sweep in count():
-        scores = written(
-            _settle_blocks(inflow, inner, blocks, inner_steps), child(work, f"sweep-{sweep}")
-        )
-        # Scores only grow, so the growth of their sum is the whole change of this sweep.
-        previous, mass = mass, scores.agg(F.sum("score")).first()[0]
-        if blocks == 1 or mass - previous <= tolerance * mass:
-            return scores.select(
-                "node", (F.col("score") / F.lit(mass).cast("double")).alias("rank")
-            )
-        crossing = outer.join(scores, F.col("src") == F.col("node"))
-        arriving = crossing.select("dst", F.col("share") * F.col("score"))
-        inflow = base.unionAll(arriving).groupBy("node").agg(F.sum("score").alias("score"))
-
-
-def _settle_blocks(inflow: DataFrame, inner: DataFrame, blocks: int, steps: int) -> DataFrame:
-    # Nested, and free of this package's names, so that executors need not have it installed.
-    def settle(members, edges):
-        src, dst = (pc.index_in(edges[end], members["node"]).to_numpy() for end in ("src", "dst"))
-        share = edges["share"].to_numpy()
-        score = given = members["score"].to_numpy()
-        for _ in range(steps):
-            score = given + np.bincount(dst, share * score[src], len(given))
-        return pa.table({"node": members["node"], "score": score})
-
-    members = inflow.withColumn("block", salt(["node"], blocks)).groupBy("block")
-    return members.cogroup(inner.groupBy("block")).applyInArrow(settle, inflow.schema.toNullable())
+    outgoing = stored(outgoing, "outgoing")
+    hubs = HeavyKeys(outgoing, "src")
+    share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
+    shares = hubs.join(edges, outgoing, "src", ["dst"]).select("src", "dst", share)
+    shares = stored(shares, "shares")
+
+    size = max(nodes.count(), 1)
+    # `passes` is the part of a node's rank that follows its edges. The rest jumps.
+    passes = F.when(F.col("src").isNotNull(), damping).otherwise(0.0).alias("passes")
+    ranks = nodes.join(outgoing, F.col("node") == F.col("src"), "left").select(
+        "node", passes, F.lit(0.0).alias("before"), F.lit(1 / size).alias("rank")
+    )
+    while True:
+        ranks = stored(ranks, "ranks")
+        change, passed = ranks.selectExpr("sum(abs(rank - before))", "sum(rank * passes)").first()
+        if (change or 0) <= tolerance:
+            return ranks.select("node", "rank")
+        flows = hubs.join(shares, ranks.select(F.col("node").alias("src"), "rank"), "src", ["dst"])
+        jumps = ranks.select("node", "passes", "rank", F.lit((1 - passed) / size).alias("gain"))
+        parts = jumps.union(flows.selectExpr("dst", "0D", "0D", "share * rank"))
+        ranks = parts.groupBy("node").sum("passes", "rank", "gain").toDF(*ranks.columns)

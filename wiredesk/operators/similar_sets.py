@@ -11,7 +11,8 @@ fixed size, is not expanded into its pairs:
    not meet each other. This settles the usual crowd, one text in many variants.
 2. If few *outsiders* remain, they are compared with the whole crowd, in tiles.
 3. If many remain, the short sets are connected through the subsets that they share, which takes
-   linear time. Only outsiders too long for that are still compared in tiles.
+   linear time. For longer sets the block is split again, by *signatures* of which alike sets must
+   share one (Arasu, Ganti and Kaushik, "Efficient exact set-similarity joins", 2006).
 
 The result is therefore not every link, but enough to connect exactly what all links would connect.
 """
@@ -21,23 +22,29 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 from fractions import Fraction
-from itertools import count, takewhile
+from itertools import combinations, count, takewhile
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wiredesk.functions.times import span
-from wiredesk.operators.reuse import checkpointed
-from wiredesk.operators.skew import with_group_totals
+from wiredesk.operators.reuse import checkpointed, with_costly_column
+from wiredesk.operators.skew import count_up, with_group_totals
 from wiredesk.operators.tiled_join import tiled_join
 
 # Only this many of the commonest words are ranked, which bounds their broadcast. Any order of the
 # words gives the same links; a good one gives fewer candidates.
 _RANKED_WORDS = 200_000
+# A ranked word's hash ends in its rank, so that words of like frequency are dealt out evenly.
+_RANK_MASK = (1 << _RANKED_WORDS.bit_length()) - 1
 # Sets of this size and above are blocked by single words, as they have too many pairs of words.
 _HUGE_SET = 100
 # A set is *short* if at most this many of its subsets are large enough to be alike to it.
 _SUBSETS_OF_SHORT_SET = 1_200
+# Words are dealt into parts, and each part into groups. If two sets differ in at most this many
+# words of a part, they agree wholly in the remaining number of its groups.
+_PART_DIFFERENCES, _GROUPS = 5, 10
 
 
 @dataclass(frozen=True)
@@ -105,20 +112,62 @@ class SetLinker:
         candidates = self._plausible(few)
         if not mixed.isEmpty():
             in_mixed = everyone.join(mixed, "block", "semi")
-            short = profiles.join(in_mixed.select("y.node"), "node", "semi")
-            long = self._pairs_of_long_sets(outsiders.join(mixed, "block", "semi"), in_mixed)
-            candidates = candidates.unionAll(self._stars_of_short_sets(short)).unionAll(long)
+            involved = profiles.join(in_mixed.select("y.node"), "node", "semi")
+            unsettled = outsiders.join(mixed, "block", "semi")
+            long = self._plausible(self._pairs_of_long_sets(unsettled, in_mixed, involved))
+            candidates = candidates.unionAll(self._stars_of_short_sets(involved)).unionAll(long)
         return spokes.unionAll(self._verified(candidates, sets))
 
-    def _pairs_of_long_sets(self, outsiders: DataFrame, everyone: DataFrame) -> DataFrame:
-        largest = self._largest_short_set()
-        smallest_partner = math.ceil((largest + 1) * self.threshold)
-        pairs = tiled_join(
-            outsiders.where(F.col("x.size") >= smallest_partner),
-            everyone.where(F.col("y.size") >= smallest_partner),
-            "block",
-        )
-        return self._plausible(pairs.where(F.greatest("x.size", "y.size") > largest))
+    def _pairs_of_long_sets(
+        self, outsiders: DataFrame, everyone: DataFrame, profiles: DataFrame
+    ) -> DataFrame:
+        """The members `x` and `y` that share both a block and a signature."""
+        smallest = math.ceil((self._largest_short_set() + 1) * self.threshold)
+        signed = checkpointed(self._signatures(profiles.where(F.col("size") >= smallest)))
+        shared = signed.join(_keys_above(signed, "signature", 1), "signature", "semi")
+        gathered = F.collect_set(F.struct("signature", "is_own")).alias("signatures")
+        shared = checkpointed(shared.groupBy("node").agg(gathered))
+
+        def refined(members: DataFrame, side: str, y_is_own: Column) -> DataFrame:
+            rows = members.join(shared, F.col(side)["node"] == F.col("node"))
+            rows = rows.select(side, "block", F.inline("signatures")).withColumn("role", y_is_own)
+            return rows.select(F.xxhash64("block", "signature", "role").alias("cell"), side)
+
+        # Two sets need not meet under a signature that both have only for larger partners.
+        wanted = F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("is_own"))))
+        sides = refined(outsiders, "x", wanted), refined(everyone, "y", F.col("is_own"))
+        return tiled_join(*sides, "cell")
+
+    def _signatures(self, profiles: DataFrame) -> DataFrame:
+        """Each `node` with a `signature` for every few groups in which a partner may agree with it.
+
+        The larger set of a pair fixes the number of parts, so that some part holds few differences.
+        A signature `is_own` if it is made with the number that the set itself would fix.
+        """
+
+        def doublings(size: Column) -> Column:
+            most = 2 * (1 - self.threshold) / (1 + self.threshold)
+            differences = F.floor(size * most.numerator / most.denominator)
+            return F.ceil(F.log2(F.floor(differences / (_PART_DIFFERENCES + 1)) + 1)).cast("int")
+
+        largest = F.floor(F.col("size") * self.threshold.denominator / self.threshold.numerator)
+        schemes = F.explode(F.sequence(doublings(F.col("size")), doublings(largest)))
+        rows = profiles.select("node", "size", "tokens", schemes.alias("doublings"))
+        rows = rows.withColumn("parts", F.expr("shiftleft(1, doublings)"))
+        rows = rows.withColumn("part", count_up(F.col("parts")))
+
+        def content(group: Column) -> Column:
+            number, groups = F.col("part") * _GROUPS + group, F.col("parts") * _GROUPS
+            dealt = F.filter("tokens", lambda token: token.bitwiseAND(_RANK_MASK) % groups == number)
+            return F.xxhash64(number, groups, dealt)
+
+        rows = with_costly_column(rows, "groups", F.transform(F.lit(list(range(_GROUPS))), content))
+        choices = combinations(range(_GROUPS), _GROUPS - _PART_DIFFERENCES)
+        masks = F.lit(np.array([sum(1 << group for group in chosen) for chosen in choices]))
+        chosen = F.filter("groups", lambda _, group: F.bit_get("mask", group) == 1)
+        is_own = (F.col("doublings") == doublings(F.col("size"))).alias("is_own")
+        rows = rows.withColumn("mask", F.explode(masks))
+        return rows.select("node", F.xxhash64(chosen).alias("signature"), is_own)
 
     def _stars_of_short_sets(self, profiles: DataFrame) -> DataFrame:
         """Two sets are alike exactly if dropping few enough words from each leaves one subset.
@@ -217,9 +266,12 @@ def _profiles(sets: DataFrame) -> DataFrame:
     words = sets.select(*kept, F.explode("words").alias("word"))
     tokens = words.select(*kept, F.xxhash64("word").alias("token"))
     common = tokens.groupBy("token").count().orderBy(F.desc("count"), "token").limit(_RANKED_WORDS)
+    rank = F.row_number().over(Window.orderBy(F.desc("count"), "token"))
+    common = common.withColumn("with_rank", F.col("token").bitwiseAND(~_RANK_MASK) + rank)
     ranked = F.struct(F.coalesce("count", F.lit(0)), "token")
     return (
         tokens.join(F.broadcast(common), "token", "left")
+        .withColumn("token", F.coalesce("with_rank", "token"))
         .groupBy(*kept)
         .agg(
             F.sort_array(F.collect_list(ranked))["token"].alias("tokens"),
