@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import awkward
+from tests.comparing import bag
 from wiredesk.session import SETTINGS
 from wiredesk.sources import batches
 
@@ -44,6 +45,18 @@ def awkward_dir(spark, tmp_path_factory) -> str:
     return awkward.write_dataset(tmp_path_factory.mktemp("awkward"), awkward.tables())
 
 
+@pytest.fixture
+def answer(spark, tmp_path_factory):
+    """Run a query on just the given tables. Returns a bag of its rows, with rounded fractions."""
+
+    def run(query, **tables):
+        data_dir = awkward.write_dataset(tmp_path_factory.mktemp("data"), tables)
+        rows = query(spark, data_dir).collect()
+        return bag([round(v, 6) if isinstance(v, float) else v for v in row] for row in rows)
+
+    return run
+
+
 @pytest.fixture
 def early_folds(monkeypatch):
     """Make batch tables fold after every second batch."""
