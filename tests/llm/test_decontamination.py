@@ -34,7 +34,8 @@ def test_alignments_equal_the_textbook_table(pairs):
         lengths = np.array([len(row) for row in rows])
         return Spans(np.concatenate(rows), offsets_of(lengths)[:-1], lengths)
 
-    for (item, passage), (score, start, end) in zip(pairs, local_alignments(*map(spans, zip(*pairs)))):
+    found = local_alignments(*map(spans, zip(*pairs)))
+    for (item, passage), (score, start, end) in zip(pairs, found):
         assert score == score_by_brute_force(item, passage)
         assert score == score_by_brute_force(item, passage[start:end])
 
@@ -51,7 +52,7 @@ def test_edited_copies_are_found_and_clean_documents_stay(spark, shard_bytes):
     }
     near_misses = [(30, " ".join(words[:12])), (31, " ".join(reversed(words)))]
     clean = [*odd_rows(), *near_misses]
-    wrapped = [(doc_id, f"{prose(50, 5000)} {text} {prose(51, 9)}") for doc_id, text in leaks.items()]
+    wrapped = [(n, f"{prose(50, 5000)} {text} {prose(51, 9)}") for n, text in leaks.items()]
     docs = documents(spark, [*clean, *wrapped, (None, ITEM), (None, ITEM)])
     items = benchmark(spark, [(1, ITEM), (1, ITEM), (None, LONG_ITEM), (3, None), (4, "One.")])
     matching = Matching(shard_bytes=shard_bytes)

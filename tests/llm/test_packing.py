@@ -48,7 +48,8 @@ def test_packing_is_one_pass_over_all_pieces(spark, many_tasks):
     lengths = [rng.choice([37, rng.randint(1, 100), rng.randint(1, 100)]) for _ in range(1500)]
     rows = [(doc_id // 2, 0, length) for doc_id, length in enumerate(lengths)]
     pieces = with_clashes(frame(spark, "doc_id LONG, number INT, size LONG", rows))
-    packed = pack_pieces(pieces.withColumns({"piece": pieces.number, "length": pieces["size"]}), 100)
+    pieces = pieces.withColumns({"piece": pieces["number"], "length": pieces["size"]})
+    packed = pack_pieces(pieces, 100)
     assert bag(packed.select("doc_id", "piece", "length")) == bag(rows)
     assert bag(packed.select("rank", "cell", "row").distinct()) == bag([("mine",) * 3])
     places = packed.select("sequence_id", "offset", "length").collect()

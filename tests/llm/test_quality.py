@@ -33,7 +33,8 @@ def test_a_corpus_without_junk_is_kept(spark):
 
 def test_odd_rows(spark):
     signals = quality_signals(documents(spark, odd_rows()))
-    found = score_quality(signals, fit_quality(signals, ids(spark, [0, 6, 7, 7, None, 99]))).collect()
+    model = fit_quality(signals, ids(spark, [0, 6, 7, 7, None, 99]))
+    found = score_quality(signals, model).collect()
     assert len(found) == len(odd_rows())
     assert all(0 <= row.score <= 1 for row in found)
     assert dict(found)[0] == dict(found)[1]

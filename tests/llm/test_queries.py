@@ -33,7 +33,10 @@ def test_matches_plain_sql(spark, sample_dir, query):
 
 @pytest.mark.parametrize(
     "query, label, folds, fold, least_accuracy",
-    [(queries.toxicity_scores, "toxic", 4, 2, 0.96), (queries.quality_scores, "quality", 3, 1, 0.98)],
+    [
+        (queries.toxicity_scores, "toxic", 4, 2, 0.96),
+        (queries.quality_scores, "quality", 3, 1, 0.98),
+    ],
 )
 def test_held_out_accuracy(spark, sample_dir, query, label, folds, fold, least_accuracy):
     scored = query(spark, sample_dir).toPandas()

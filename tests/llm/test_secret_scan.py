@@ -26,13 +26,15 @@ PLAIN_PATTERNS = [
     ("hex", "[0-9a-f]+", 0, 24),
 ]
 FRAGMENTS = [
-    *"token TOKEN secre Secret passw ord d api_key ApiKey AKIA akia ZZZZ9999 0123abcdef ABCDEF".split(),
+    *"token TOKEN secre Secret passw ord d api_key ApiKey".split(),
+    *"AKIA akia ZZZZ9999 0123abcdef ABCDEF".split(),
     *"=:\"' \n😀Kſ",
 ]
 
 
 def digits(number: int, alphabet: str, count: int) -> str:
-    return "".join(alphabet[number // len(alphabet) ** at % len(alphabet)] for at in range(count))[::-1]
+    base = len(alphabet)
+    return "".join(alphabet[number // base**at % base] for at in reversed(range(count)))
 
 
 def crc_token(prefix: str) -> str:

@@ -19,7 +19,8 @@ FRAGMENTS = [
     *" \n\t\r\x00\x1c\x85  　'.,",
     *["  ", "\n\n", " " * 17],
 ]
-TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join), min_size=1)
+TEXT = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join)
+TEXTS = st.lists(TEXT, min_size=1)
 
 
 @cache

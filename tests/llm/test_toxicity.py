@@ -55,5 +55,6 @@ def test_nothing_to_learn_from(spark):
     model = fit_toxicity(documents(spark, []), labels(spark, []))
     assert scores(spark, model, ["idiot", None]) == [0, 0]
     assert scores(spark, model, []) == []
-    only_empty = fit_toxicity(documents(spark, [(1, None), (2, "")]), labels(spark, [(1, 1), (2, 0)]))
+    wordless = documents(spark, [(1, None), (2, "")])
+    only_empty = fit_toxicity(wordless, labels(spark, [(1, 1), (2, 0)]))
     assert 0.4 < scores(spark, only_empty, ["any text"])[0] < 0.6

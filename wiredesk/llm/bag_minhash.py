@@ -1,4 +1,4 @@
-"""Signatures of multisets that agree, place by place, as often as their weighted Jaccard similarity.
+"""Signatures of multisets whose places agree as often as their weighted Jaccard similarity says.
 
 After Ertl, "BagMinHash: minwise hashing algorithm for weighted sets" (2018). Each unit of an
 element's weight is a *level* with a Poisson process of its own, seeded by element and level, whose
@@ -29,8 +29,8 @@ def signatures(elements: Ragged, weights: np.ndarray, size: int) -> np.ndarray:
     pending = totals > 0
     while pending.any():
         chosen = np.flatnonzero(pending[owners])
-        bags = owners[chosen]
-        element, keys, times = _first_points(elements.values[chosen], weights[chosen], horizon[bags])
+        bags, keys = owners[chosen], elements.values[chosen]
+        element, keys, times = _first_points(keys, weights[chosen], horizon[bags])
         _place_points(earliest, bags[element], keys, times, horizon)
         pending &= (earliest == _EMPTY).any(axis=1)
         horizon *= 2

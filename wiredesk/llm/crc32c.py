@@ -39,7 +39,7 @@ def checksums(records: Sequence[bytes]) -> np.ndarray:
 
 
 def masked_checksums(records: Sequence[bytes]) -> list[int]:
-    """Checksums rotated and shifted, so that data which embeds its own checksum is still guarded."""
+    """Checksums rotated and shifted, so that they guard even data which embeds its own."""
     sums = checksums(records)
     return ((sums >> 15 | sums << 17) + np.uint32(_MASK_DELTA)).tolist()
 

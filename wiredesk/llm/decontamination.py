@@ -110,7 +110,8 @@ class SeedIndex:
         grams = ngrams(words, matching.seed_words)
         items, places = grams.owners(), ranges(0, grams.lengths)
         rarest_first = np.lexsort((holders, items))
-        last_seed = grams.offsets[:-1] + np.ceil(matching.seed_share * grams.lengths).astype(int) - 1
+        seed_counts = np.ceil(matching.seed_share * grams.lengths).astype(int)
+        last_seed = grams.offsets[:-1] + seed_counts - 1
         is_seed = holders <= holders[rarest_first[last_seed[items]]]
         # No stretch of an item goes without a seed, even if only that stretch has leaked.
         is_seed |= _is_local_minimum(holders, matching.always_words - matching.seed_words + 1)

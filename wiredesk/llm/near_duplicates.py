@@ -141,8 +141,9 @@ def _links(docs: DataFrame, originals: DataFrame, similarity: Similarity) -> Dat
     crowded = F.col("members") > similarity.crowd_size
     placed = stored(placed.select("bucket", "id", crowded.alias("crowded")), "placed")
 
-    wanted = placed.groupBy("id").agg(F.bool_or("crowded").alias("crowded"), F.count("*").alias("n"))
-    wanted = stored(wanted.where(F.col("n") >= _LEAST_SHARED_BANDS).drop("n"), "wanted")
+    may_link = (F.count("*") >= _LEAST_SHARED_BANDS).alias("may_link")
+    wanted = placed.groupBy("id").agg(F.bool_or("crowded").alias("crowded"), may_link)
+    wanted = stored(wanted.where("may_link").drop("may_link"), "wanted")
     if fits_broadcast(wanted):
         wanted = F.broadcast(wanted)
     texts = docs.select(F.col("doc_id").alias("id"), "text").join(wanted, "id").distinct()

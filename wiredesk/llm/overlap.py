@@ -93,15 +93,16 @@ def _unsettled_pairs(members: DataFrame, spokes: DataFrame) -> DataFrame:
     led = members.join(leaders, "id", "left").select("token", "id", "size", "room", leader)
     led = stored(led, "leaders")
     mixed = led.groupBy("token").agg(
-        F.count("*").alias("members"), F.max("leader").alias("chief"), F.min("leader").alias("least")
+        F.count("*").alias("members"),
+        F.max("leader").alias("chief"),
+        F.min("leader").alias("least"),
     )
     mixed = stored(mixed.where("chief != least").drop("least"), "mixed")
     unsettled = join_counted(led, mixed, "token", ["id"])
 
     tiles = F.ceil(F.col("members") / _TILE_MEMBERS).cast("int")
-    outsiders = unsettled.where("leader != chief").select(
-        "token", count_up(tiles).alias("tile"), F.struct("id", "size", "room", "leader").alias("out")
-    )
+    outsider, tile = F.struct("id", "size", "room", "leader").alias("out"), count_up(tiles)
+    outsiders = unsettled.where("leader != chief").select("token", tile.alias("tile"), outsider)
     met = unsettled.withColumn("tile", salt(["id"], tiles)).join(outsiders, ["token", "tile"])
     met = met.where((F.col("out.leader") < F.col("leader")) & _may_match(F.col("out")))
     return met.select(F.col("out.id").alias("a"), F.col("id").alias("b")).distinct()

@@ -28,7 +28,7 @@ _PIECES = "doc_id LONG, piece INT, start LONG, length LONG, token_ids BINARY"
 
 
 class Run(NamedTuple):
-    """The pieces of a length from `first_rank` on fill consecutive sequences from `first_offset`."""
+    """Pieces of a length, from `first_rank` on, fill consecutive sequences from `first_offset`."""
 
     length: int
     first_rank: int

@@ -36,7 +36,7 @@ _CHARACTER_KINDS = (
     " \t",
     "\n",
 )
-_IS_KIND = np.array([[chr(byte) in kind for kind in _CHARACTER_KINDS] for byte in range(256)], float)
+_IS_KIND = np.array([[chr(byte) in kind for kind in _CHARACTER_KINDS] for byte in range(256)])
 _SIGNAL_COUNT = len(_CHARACTER_KINDS) + 3
 # Shares are taken as if a text were this much longer, so that very short ones are not extreme.
 _EXTRA_BYTES, _EXTRA_WORDS = 40, 8

@@ -80,7 +80,7 @@ class Ragged(NamedTuple):
         return pa.Array.from_buffers(pa.binary(), self.row_count, buffers)
 
     def cut(self, starts_piece: np.ndarray) -> tuple[pa.Array, "Ragged"]:
-        """Cut rows of bytes where a mask says: the distinct pieces, and the rows as their numbers."""
+        """Cut rows of bytes by a mask. Gives the distinct pieces, and the rows as their numbers."""
         bounds = np.append(starts_piece, True)
         bounds[self.offsets] = True
         bounds = np.flatnonzero(bounds)

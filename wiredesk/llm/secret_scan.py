@@ -61,7 +61,7 @@ def _is_bech32(key: str) -> bool:
 
 
 class Rule(NamedTuple):
-    """A kind of secret. Every match starts with a keyword; its last group, if any, is the secret."""
+    """A kind of secret. A match starts with a keyword; its last group, if any, is the secret."""
 
     kind: str
     keywords: tuple[str, ...]
@@ -88,7 +88,12 @@ CHECKSUM_RULES = (
         checksum=_ends_in_crc32,
     ),
     Rule("npm", ("npm_",), r"npm_[A-Za-z0-9]{36}", checksum=_ends_in_crc32),
-    Rule("wallet", ("xprv", "yprv", "zprv"), rf"[xyz]prv[{_BASE58}]{{107}}", checksum=_is_base58check),
+    Rule(
+        "wallet",
+        ("xprv", "yprv", "zprv"),
+        rf"[xyz]prv[{_BASE58}]{{107}}",
+        checksum=_is_base58check,
+    ),
     Rule(
         "age",
         ("AGE-SECRET-KEY-1",),
@@ -126,7 +131,8 @@ def redact_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFram
     changed = from_text(docs.sparkSession, changed_texts, "STRING")
     columns = {"text": F.coalesce(changed, "text")}
     if "n_chars" in docs.columns:
-        columns["n_chars"] = F.coalesce(F.length(changed).cast(dict(docs.dtypes)["n_chars"]), "n_chars")
+        length = F.length(changed).cast(docs.schema["n_chars"].dataType)
+        columns["n_chars"] = F.coalesce(length, "n_chars")
     return docs.withColumns(columns)
 
 

@@ -2,7 +2,7 @@
 
 Texts are cut into pre-tokens wherever no piece of the vocabulary could span the cut. The distinct
 pre-tokens of a batch lie in one ragged array of symbols. In each step every one of them merges its
-own lowest-ranked pair, the leftmost of equals, until none has a pair left. What survives is counted.
+own lowest-ranked pair, the leftmost of equals, until none has a pair left. The survivors count.
 """
 
 import heapq
@@ -23,7 +23,7 @@ from wiredesk.llm.ragged import Ragged, offsets_of
 
 _SPACE_MARK = "▁"
 _SLICE_BYTES = 4 << 20
-# A pre-token takes a step for each merge. Longer ones keep their pairs in a heap, in the same order.
+# A pre-token takes a step for each merge. Longer ones take the same merges from a heap.
 _LONGEST_IN_STEP = 256
 
 

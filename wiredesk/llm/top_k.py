@@ -31,7 +31,7 @@ _MARGIN = 1e-9
 
 
 class Vectors(NamedTuple):
-    """Vectors with their lengths and their `heads`: first rotated components, and the rest's length."""
+    """Vectors, their lengths, and `heads`: the first rotated components and the rest's length."""
 
     ids: np.ndarray
     exact: np.ndarray
@@ -143,7 +143,8 @@ def _routed(queries: DataFrame, banded: DataFrame, basis: Basis, k: int) -> Data
             least_norms = np.divide(floors, asked.norms, np.zeros(len(batch)), where=floors > 0)
             reached = np.searchsorted(-top_norms * (1 + _MARGIN), -least_norms, "right")
             ends = np.append(0, bands + 1).astype(np.int32)[reached]
-            yield pa.record_batch([*batch.columns, floors, ends], [*batch.schema.names, "floor", "end"])
+            names = [*batch.schema.names, "floor", "end"]
+            yield pa.record_batch([*batch.columns, floors, ends], names)
 
     routed = queries.mapInArrow(route, f"{queries.schema.toDDL()}, floor DOUBLE, end INT")
     return routed.select("vec_id", "vector", "floor", count_up(F.col("end")).alias("band"))

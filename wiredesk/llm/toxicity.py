@@ -87,7 +87,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A null or empty text gets the lowest score that the model gives. Repeated rows and null ids are
     kept; other columns are ignored.
     """
-    return docs.select("doc_id", from_text(docs.sparkSession, model.scores, "DOUBLE").alias("score"))
+    score = from_text(docs.sparkSession, model.scores, "DOUBLE")
+    return docs.select("doc_id", score.alias("score"))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, how: Training = Training()) -> ToxicityModel:
@@ -211,7 +212,7 @@ def _swap_products(
 
 
 def _changes(sentence: str, swapped: list[str]) -> Iterator[tuple[tuple, tuple]]:
-    """For each counterfactual, the features whose values differ from the sentence's, and by what."""
+    """For each counterfactual, the features that differ from the sentence's, and by how much."""
     features, values = _word_values(pa.array([" ".join(_WORD.findall(sentence.lower())), *swapped]))
     words, column = np.unique(features.values, return_inverse=True)
     table = np.zeros((features.row_count, len(words)))
