@@ -108,7 +108,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int)
     encode = token_ids.document_encoder(docs.sparkSession, tokenizer_path, end_id)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in text_slices(batches, token_ids.SLICE_BYTES):
+        for rows, texts in text_slices(batches):
             ids = encode(texts)
             counts = -(-ids.lengths // capacity)
             document, piece = np.repeat(np.arange(len(rows)), counts), ranges(0, counts)

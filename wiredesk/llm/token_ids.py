@@ -4,8 +4,7 @@ import json
 import os
 import string
 from collections.abc import Callable, Container
-from functools import lru_cache
-from itertools import islice
+from functools import lru_cache, reduce
 from pathlib import Path
 
 import numpy as np
@@ -16,14 +15,14 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from wiredesk.errors import SetupError
-from wiredesk.llm.ragged import Ragged, offsets_of
+from wiredesk.llm.ragged import Ragged, offsets_of, ranges
+from wiredesk.llm.words import scramble
 
 # Columns named `token_ids` are binaries of this type, which NumPy reads without a copy.
 ID_TYPE = np.dtype("<u4")
-SLICE_BYTES = 2 << 20
 
-_REMEMBERED_WORDS = 600_000
-_REMEMBERED_BYTES = 64
+# The table of known words: its slots, and the bytes and ids that a slot can hold.
+_SLOTS, _SLOT_BYTES, _SLOT_IDS = 750_000, 23, 10
 _WORDS_PER_CALL = 256
 # In UTF-8, every white space character starts with one of these bytes.
 _MAY_START_SPACE = bytes(range(33)) + b"\xc2\xe1\xe2\xe3"
@@ -53,7 +52,7 @@ def document_encoder(spark: SparkSession, path: str, end_id: int) -> Callable[[p
 
 
 class Encoder:
-    """Gives the library's ids, but asks it about each distinct word only once.
+    """Gives the library's ids, but seldom asks it about a word twice.
 
     A plain byte-level tokenizer never merges across the start of a word or the end of its letters,
     so texts may be cut there. Any other kind of tokenizer is given whole texts.
@@ -65,7 +64,6 @@ class Encoder:
         self._tokenizer.no_padding()
         settings = json.loads(definition)
         self._by_word = _is_plain_byte_level(settings)
-        self._known: dict[str, bytes] = {}
         added = {token["id"]: token["content"] for token in settings["added_tokens"]}
         # No cut may fall inside an added token, nor in the white space that ends before one.
         strings = [content.encode() for content in added.values()]
@@ -75,6 +73,7 @@ class Encoder:
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         for token, number in vocabulary.items():
             self._token_bytes[number] = len(token.encode() if number in added else token)
+        self._known = _KnownWords(np.min_scalar_type(len(self._token_bytes)))
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text."""
@@ -83,7 +82,7 @@ class Encoder:
             return Ragged.of_lists(pa.array([each.ids for each in whole], pa.list_(pa.uint32())))
         text = Ragged.of_bytes(texts)
         words, numbers = text.cut(self._word_starts(text))
-        ids = Ragged.of_bytes(self._word_ids(words).take(numbers.values))
+        ids = Ragged.of_bytes(self._known.ids(words, self._ask).take(numbers.values))
         return Ragged(ids.values.view(ID_TYPE), ids.offsets[numbers.offsets] // ID_TYPE.itemsize)
 
     def _word_starts(self, text: Ragged) -> np.ndarray:
@@ -100,35 +99,55 @@ class Encoder:
         starts[1:] |= is_in(string.ascii_letters.encode())[:-1] & is_in(self._closers)[1:]
         return starts
 
-    def _word_ids(self, words: pa.Array) -> pa.Array:
-        if len(self._known) > _REMEMBERED_WORDS:
-            # Frequent words were met early, so the older half is the better one to keep.
-            self._known = dict(islice(self._known.items(), _REMEMBERED_WORDS // 2))
-        words = words.to_numpy(zero_copy_only=False)
-        ids = pa.array(list(map(self._known.get, words)), pa.binary())
-        is_new = ids.is_null()
-        new = words[is_new.to_numpy(zero_copy_only=False)].tolist()
-        learnt = self._ask(new)
-        self._known.update(
-            entry
-            for entry in zip(new, learnt.to_numpy(zero_copy_only=False))
-            if len(entry[1]) <= _REMEMBERED_BYTES
-        )
-        return pc.replace_with_mask(ids, is_new, learnt)
-
-    def _ask(self, words: list[str]) -> pa.Array:
+    def _ask(self, words: pa.Array) -> Ragged:
         """The library's ids of each word, told apart by the number of bytes that they cover."""
-        ids = []
+        parts = [np.zeros(0, ID_TYPE)]
         for start in range(0, len(words), _WORDS_PER_CALL):
-            some = [words[start : start + _WORDS_PER_CALL]]
+            some = [words[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()]
             (encoded,) = self._tokenizer.encode_batch_fast(
                 some, is_pretokenized=True, add_special_tokens=False
             )
-            ids += encoded.ids
-        ids = np.array(ids, ID_TYPE)
-        word_offsets = Ragged.of_bytes(pa.array(words, pa.string())).offsets
-        offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), word_offsets)
-        return Ragged(ids, offsets).to_binary()
+            parts.append(np.array(encoded.ids, ID_TYPE))
+        ids = np.concatenate(parts)
+        covered = offsets_of(self._token_bytes[ids])
+        return Ragged(ids, np.searchsorted(covered, Ragged.of_bytes(words).offsets))
+
+
+class _KnownWords:
+    """A table of fixed size, in which a short word's ids stay until another takes the slot."""
+
+    def __init__(self, id_type: np.dtype):
+        self._keys = np.zeros((_SLOTS, (_SLOT_BYTES + 1) // 8), np.uint64)
+        self._ids = np.zeros((_SLOTS, _SLOT_IDS), id_type)
+        self._counts = np.zeros(_SLOTS, np.uint8)
+
+    def ids(self, words: pa.Array, ask: Callable[[pa.Array], Ragged]) -> pa.Array:
+        """The ids of each word as a binary, from the table or else from `ask`."""
+        content = Ragged.of_bytes(words)
+        # A key is the whole word and its length. That of a word too long for it is never stored.
+        sizes = np.minimum(content.lengths, _SLOT_BYTES + 1).astype(np.uint8)
+        keys = np.column_stack([_padded(content, _SLOT_BYTES), sizes]).view(np.uint64)
+        slots = (scramble(reduce(scramble, keys.T)) % np.uint64(_SLOTS)).view(np.int64)
+        is_new = (self._keys[slots] != keys).any(axis=1)
+        counts = self._counts[slots]
+        held = self._ids[slots][np.arange(_SLOT_IDS) < counts[:, None]].astype(ID_TYPE)
+
+        new = np.flatnonzero(is_new)
+        learnt = ask(words.take(new))
+        fits = np.flatnonzero((sizes[new] <= _SLOT_BYTES) & (learnt.lengths <= _SLOT_IDS))
+        taken, first = np.unique(slots[new[fits]], return_index=True)
+        self._keys[taken] = keys[new[fits[first]]]
+        self._ids[taken] = _padded(learnt, _SLOT_IDS)[fits[first]]
+        self._counts[taken] = learnt.lengths[fits[first]]
+        known = Ragged(held, offsets_of(counts)).to_binary()
+        return pc.replace_with_mask(known, is_new, learnt.to_binary())
+
+
+def _padded(rows: Ragged, width: int) -> np.ndarray:
+    lengths = np.minimum(rows.lengths, width)
+    matrix = np.zeros((rows.row_count, width), rows.values.dtype)
+    matrix[np.arange(width) < lengths[:, None]] = rows.values[ranges(rows.offsets[:-1], lengths)]
+    return matrix
 
 
 @lru_cache(maxsize=1)

@@ -61,7 +61,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int
         name = f"tokens-{TaskContext.get().partitionId():08d}.records"
         tokens = 0
         with new_file(folder, name) as file:
-            for rows, texts in text_slices(chain([first], batches), token_ids.SLICE_BYTES):
+            for rows, texts in text_slices(chain([first], batches)):
                 ids = encode(texts)
                 records = _framed(list(map(_payload, rows["doc_id"].to_pylist(), ids.rows())))
                 sizes = np.array([len(record) for record in records])
