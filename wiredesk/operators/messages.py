@@ -1,5 +1,7 @@
 """Articles as topic messages: keyless UTF-8 JSON objects with four keys."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +23,7 @@ def encoded_article() -> Column:
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Add the struct `article`, which is null unless `msg_value` is one JSON object in UTF-8."""
-    article = json_texts(utf8_text(F.col("msg_value")), ARTICLE_KEYS)
-    return with_costly_column(messages, "article", article)
+    return with_costly_column(messages, "article", _article())
 
 
 def expand_article(parsed: DataFrame) -> DataFrame:
@@ -49,3 +50,8 @@ def sent_urls(messages: DataFrame) -> DataFrame:
 def offset_block() -> Column:
     """Number of the block of consecutive offsets that holds a message; a block is small."""
     return F.shiftright("msg_offset", 14)
+
+
+@cache
+def _article() -> Column:
+    return json_texts(utf8_text(F.col("msg_value")), ARTICLE_KEYS)

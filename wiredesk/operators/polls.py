@@ -5,6 +5,8 @@ whose `articles` is absent or an array of objects, each with a `source` that is
 An explicit null is not absent. A poll that is not good gives no article at all.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,21 +29,8 @@ _SOURCE = "STRUCT<name STRING>"
 
 def judge_polls(responses: DataFrame) -> DataFrame:
     """Replace `body` by `failure` and `articles`, of which exactly one is null in each row."""
-    body, status, typed = F.col("body"), F.col("http_status"), F.col("_typed")
-    parsed = with_costly_column(
-        responses, "_typed", json_object(body, _ARTICLES.format(source=_SOURCE))["articles"]
-    )
-    # One typed parse settles nearly every poll. It cannot tell null from absent, so the polls in
-    # which it found either get a closer look.
-    plainly_good = F.forall(typed, lambda article: article["source"].isNotNull())
-    failure = (
-        F.when(status.isNull(), "the feed did not reply")
-        .when(~status.between(200, 299), F.format_string("HTTP status %d", status))
-        .when(plainly_good, None)
-        .otherwise(_shape_fault(body))
-    )
-    respelled = F.exists(typed, lambda article: may_be_respelled(*_texts(article).values()))
-    articles = F.coalesce(F.when(~respelled, typed), _articles_of_any_shape(body), F.array())
+    typed, failure, articles = _judgement()
+    parsed = with_costly_column(responses, "_typed", typed)
     return (
         with_costly_column(parsed, "failure", failure)
         .withColumn("articles", F.when(F.col("failure").isNull(), articles))
@@ -109,6 +98,24 @@ def outcomes_of(judged: DataFrame, publish_error: str | None = None) -> DataFram
     )
 
 
+@cache
+def _judgement() -> tuple[Column, Column, Column]:
+    """A poll's `_typed` articles, failure and final articles. Built once, not in every batch."""
+    body, status, typed = F.col("body"), F.col("http_status"), F.col("_typed")
+    # One typed parse settles nearly every poll. It cannot tell null from absent, so the polls in
+    # which it found either get a closer look.
+    plainly_good = F.forall(typed, lambda article: article["source"].isNotNull())
+    failure = (
+        F.when(status.isNull(), "the feed did not reply")
+        .when(~status.between(200, 299), F.format_string("HTTP status %d", status))
+        .when(plainly_good, None)
+        .otherwise(_shape_fault(body))
+    )
+    respelled = F.exists(typed, lambda article: may_be_respelled(*_texts(article).values()))
+    articles = F.coalesce(F.when(~respelled, typed), _articles_of_any_shape(body), F.array())
+    return json_object(body, _ARTICLES.format(source=_SOURCE))["articles"], failure, articles
+
+
 def _texts(article: Column) -> dict[str, Column]:
     """The text fields of an article, by their paths."""
     own = {name: article[name] for name in ("title", "publishedAt", "url")}

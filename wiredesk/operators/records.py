@@ -4,6 +4,8 @@ A *scan* has the columns `file_path`, `is_record` and the four article fields as
 `is_record` false holds no record; it keeps a file without records from vanishing from the results.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,11 +33,9 @@ def raw_records(files: DataFrame, skip_header: bool = False) -> DataFrame:
 
 def split_fields(lines: DataFrame) -> DataFrame:
     """Replace the raw `record` by its first four fields. Missing ones are null, extras dropped."""
-    fields = with_costly_column(lines, "_fields", csv_fields(F.col("record")))
-    values = fields.withColumns(
-        {name: field_value(F.get("_fields", place)) for place, name in enumerate(ARTICLE_COLUMNS)}
-    )
-    return apply_null_tokens(values.drop("record", "_fields"))
+    fields, values = _field_columns()
+    split = with_costly_column(lines, "_fields", fields).withColumns(values)
+    return apply_null_tokens(split.drop("record", "_fields"))
 
 
 def apply_null_tokens(records: DataFrame) -> DataFrame:
@@ -102,3 +102,10 @@ def load_totals(results: DataFrame) -> DataFrame:
         total("rows_loaded").alias("rows_loaded"),
         total("errors").alias("errors"),
     )
+
+
+@cache
+def _field_columns() -> tuple[Column, dict[str, Column]]:
+    """A record's raw `_fields`, and the value of each. Built once, not in every load."""
+    values = {name: field_value(F.get("_fields", at)) for at, name in enumerate(ARTICLE_COLUMNS)}
+    return csv_fields(F.col("record")), values

@@ -1,5 +1,7 @@
 """The extract: a JSON Lines file of articles that the report is joined with."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -133,13 +135,17 @@ def _filled(lines: DataFrame) -> DataFrame:
     return lines.where(~F.col("line_text").rlike(r"\A\s*+\z"))
 
 
+@cache
+def _members() -> Column:
+    return json_members(F.col("line_text"))
+
+
 def _parsed_members(lines: DataFrame) -> DataFrame:
-    members = json_members(F.col("line_text")).alias("members")
-    return checkpointed(_filled(lines).select("line_no", members))
+    return checkpointed(_filled(lines).select("line_no", _members().alias("members")))
 
 
 def _article_fields(lines: DataFrame) -> DataFrame:
-    parsed = with_costly_column(lines, "members", F.map_entries(json_members(F.col("line_text"))))
+    parsed = with_costly_column(lines, "members", F.map_entries(_members()))
 
     def member(name: str) -> Column:
         found = F.filter("members", lambda entry: F.lower(entry["key"]) == name)
