@@ -7,6 +7,7 @@ import pytest
 
 from tests.comparing import bag
 from tests.llm.corpus import documents, edited, odd_rows, prose
+from wiredesk.llm import overlap
 from wiredesk.llm.bag_minhash import signatures
 from wiredesk.llm.near_duplicates import Similarity, drop_near_duplicates, duplicate_classes
 from wiredesk.llm.ragged import Ragged, offsets_of
@@ -67,6 +68,15 @@ def test_classes_equal_those_of_all_pairs(spark, many_tasks, crowd_size):
     assert {row.doc_id: row.class_id for row in found.collect()} == classes_by_brute_force(texts)
 
 
+def test_a_crowd_of_near_misses_is_not_verified_pair_by_pair(spark, monkeypatch):
+    checked, verify = [], overlap.verified
+    monkeypatch.setattr(overlap, "verified", lambda *a: checked.append(a[0].count()) or verify(*a))
+    rng, original = random.Random(6), prose(1, 400)
+    texts = [edited(original, rng.sample(range(5, 395, 5), 7), f"c{n}x") for n in range(1500)]
+    assert duplicate_classes(documents(spark, enumerate(texts))).count() == len(texts)
+    assert sum(checked) < 15 * len(texts)
+
+
 def test_the_threshold_itself_links(spark):
     words = [prose(seed, 104).split() for seed in (1, 2)]
     texts = [" ".join(part) for part in (words[0], words[0][:84], words[1], words[1][:83])]

@@ -11,6 +11,7 @@ from wiredesk.operators.reuse import stored
 from wiredesk.operators.skew import HeavyKeys, count_up, join_counted, salt
 
 _TILE_MEMBERS = 256
+_PARITY_WORDS = 16
 _ROUNDING = 1e-7
 
 
@@ -31,14 +32,16 @@ def crowd_links(bags: DataFrame, threshold: float) -> DataFrame:
     Two similar bags share one of their rarest tokens, so they meet in that token's *block*. Bags
     that only share a common passage meet nowhere. Each member of a block is compared with its most
     typical member, which settles a crowd of near copies in linear time. Only the members that this
-    leaves outside are compared with the others.
+    leaves outside meet the others, in tiles, where a few parity bits rule out most pairs.
     """
-    members = stored(_block_members(bags, threshold), "blocks")
+    entries = stored(_rarest_tokens(bags, threshold), "rarest")
+    members = stored(_block_members(entries), "blocks")
     to_pivot = members.where((F.col("id") != F.col("pivot.id")) & _may_match(F.col("pivot")))
     pairs = to_pivot.select("pivot.id", "id", "pivot.typical").toDF("a", "b", "typical").distinct()
     spokes = stored(verified(stored(pairs, "pairs"), bags, threshold), "links")
-    rest = verified(stored(_unsettled_pairs(members, spokes), "pairs"), bags, threshold)
-    return spokes.select("a", "b").union(rest)
+    profiles = entries.where("profile IS NOT NULL").select("id", "profile")
+    rest = _plausible_pairs(_unsettled(members, spokes).join(profiles, "id"), threshold)
+    return spokes.select("a", "b").union(verified(stored(rest, "pairs"), bags, threshold))
 
 
 def _largest_partner(size: Column, overlap: Column, threshold: float) -> Column:
@@ -50,10 +53,11 @@ def _may_match(other: Column) -> Column:
     return (other["size"] <= F.col("room")) & (F.col("size") <= other["room"])
 
 
-def _block_members(bags: DataFrame, threshold: float) -> DataFrame:
+def _rarest_tokens(bags: DataFrame, threshold: float) -> DataFrame:
     """Each bag under the tokens that can be the rarest it shares with a similar bag.
 
-    `room` is the size of the largest such partner, and `pivot` the block's most typical member.
+    `room` is the size of the largest such partner. A bag's first entry has its `profile`: how many
+    tokens it shares with any bag, and the parity of their number in each of many hashed cells.
     """
     held = bags.select(
         "id",
@@ -63,17 +67,26 @@ def _block_members(bags: DataFrame, threshold: float) -> DataFrame:
     ).select("id", "variant", "size", F.explode("tokens").alias("token"))
     holders = held.groupBy("token").agg(F.count("*").alias("members")).where("members > 1")
     shared = join_counted(held, stored(holders, "tokens"), "token", ["id"])
-    ranked = shared.groupBy("id", "variant", "size").agg(
+    bit, word = F.expr("shiftleft(1L, int(token & 63))"), F.pmod(F.hash("token"), _PARITY_WORDS)
+    parities = (F.bit_xor(bit * (F.col("word") == n).cast("long")) for n in range(_PARITY_WORDS))
+    ranked = shared.withColumn("word", word).groupBy("id", "variant", "size").agg(
         F.sort_array(F.collect_list(F.struct("members", "token")))["token"].alias("shared"),
         (F.sum(F.floor(8 * F.log2("members"))) / F.col("size")).alias("typical"),
         F.count("*").alias("n_shared"),
+        F.array(*parities).alias("parities"),
     )
     spare = F.col("n_shared") - F.ceil(threshold * F.col("size") - _ROUNDING)
     rarest = F.posexplode(F.slice("shared", 1, F.greatest(spare + 1, F.lit(0)).cast("int")))
-    entries = ranked.select("id", "size", "typical", "n_shared", rarest.alias("place", "token"))
     room = _largest_partner(F.col("size"), F.col("n_shared") - F.col("place"), threshold)
-    entries = stored(entries.select("token", "id", "size", "typical", room.alias("room")), "rarest")
+    profile = F.when(F.col("place") == 0, F.struct("n_shared", "parities"))
+    return ranked.select("*", rarest.alias("place", "token")).select(
+        "token", "id", "size", "typical", room.alias("room"), profile.alias("profile")
+    )
+
 
+def _block_members(entries: DataFrame) -> DataFrame:
+    """The entries that may match another in their block, with its most typical one as `pivot`."""
+    entries = entries.drop("profile")
     blocks = entries.groupBy("token").agg(
         F.count("*").alias("members"),
         F.max(F.struct("typical", "id", "size", "room")).alias("pivot"),
@@ -84,8 +97,8 @@ def _block_members(bags: DataFrame, threshold: float) -> DataFrame:
     return members.where(_may_match(F.col("easiest"))).drop("easiest", "members")
 
 
-def _unsettled_pairs(members: DataFrame, spokes: DataFrame) -> DataFrame:
-    """The pairs in a block that may be similar and are not yet linked through one pivot."""
+def _unsettled(members: DataFrame, spokes: DataFrame) -> DataFrame:
+    """The blocks whose members are not all linked to one `leader`. The best leader is `chief`."""
     leaders = spokes.groupBy(F.col("b").alias("id")).agg(
         F.max(F.struct("typical", F.col("a").alias("id"))).alias("leader")
     )
@@ -98,11 +111,25 @@ def _unsettled_pairs(members: DataFrame, spokes: DataFrame) -> DataFrame:
         F.min("leader").alias("least"),
     )
     mixed = stored(mixed.where("chief != least").drop("least"), "mixed")
-    unsettled = join_counted(led, mixed, "token", ["id"])
+    return join_counted(led, mixed, "token", ["id"])
+
 
+def _plausible_pairs(unsettled: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of a block that have different leaders, and that no exact bound rules out."""
     tiles = F.ceil(F.col("members") / _TILE_MEMBERS).cast("int")
-    outsider, tile = F.struct("id", "size", "room", "leader").alias("out"), count_up(tiles)
-    outsiders = unsettled.where("leader != chief").select("token", tile.alias("tile"), outsider)
+    outsiders = unsettled.where("leader != chief").select(
+        "token",
+        count_up(tiles).alias("tile"),
+        F.struct("id", "size", "room", "leader", "profile").alias("out"),
+    )
     met = unsettled.withColumn("tile", salt(["id"], tiles)).join(outsiders, ["token", "tile"])
-    met = met.where((F.col("out.leader") < F.col("leader")) & _may_match(F.col("out")))
+    # Each cell whose parities differ holds a shared token that only one of the two bags has.
+    own, other = F.col("profile"), F.col("out.profile")
+    differing = sum(
+        F.bit_count(own["parities"][word].bitwiseXOR(other["parities"][word]))
+        for word in range(_PARITY_WORDS)
+    )
+    most_overlap = (own["n_shared"] + other["n_shared"] - differing) / 2
+    is_close = F.col("out.size") <= _largest_partner(F.col("size"), most_overlap, threshold)
+    met = met.where((F.col("out.leader") < F.col("leader")) & _may_match(F.col("out")) & is_close)
     return met.select(F.col("out.id").alias("a"), F.col("id").alias("b")).distinct()
