@@ -153,7 +153,8 @@ def tables(seed: int = 5) -> dict[str, list[tuple]]:
             for n in range(400)
         ],
         "staged_files": [(path, recent(), file_text()) for path in paths]
-        + [("output/_empty.csv", _NIGHT, "")],
+        + [("output/_empty.csv", _NIGHT, "")]
+        + [(f"output/{name}.csv", _NIGHT, "Twice,,,twice") for name in ("sent", "resent")],
         "load_ledger": [
             (
                 draw.choice([*paths, "output/gone.csv"]),
@@ -171,7 +172,8 @@ def tables(seed: int = 5) -> dict[str, list[tuple]]:
             for _ in range(60)
         ],
         "news_articles": [row for _ in range(500) for row in [news_row()] * draw.choice([1, 1, 3])],
-        "extract_lines": [(3 * n, line()) for n in range(50)],
+        "extract_lines": [(3 * n, line()) for n in range(50)]
+        + [(200, json.dumps({"URL": f"{URLS[-1]}#only-in-the-extract"}))],
         "headline_labels": [
             (
                 n,

@@ -29,10 +29,10 @@ def run_sql(sql: str, data_dir):
         return columns, connection.execute(sql).fetchall()
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir, may_be_empty=False) -> None:
+def assert_matches_sql(result: DataFrame, sql: str, data_dir) -> None:
     """The result has the statement's columns, types and rows, in any order."""
     columns, expected = run_sql(sql, data_dir)
-    assert expected or may_be_empty, "two empty results prove nothing"
+    assert expected, "two empty results prove nothing"
     assert result.dtypes == columns
     inexact = [place for place, (_, kind) in enumerate(columns) if kind == "double"]
 

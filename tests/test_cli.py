@@ -130,7 +130,7 @@ def test_fetched_headlines_are_scored_by_a_trained_model(spark, run, tmp_path):
 def test_any_query_can_be_run_on_a_dataset_folder(spark, run, awkward_dir, tmp_path):
     assert "stage_file_count" in run("queries")
     run(f"query --name stage_file_count --data {awkward_dir} --output ~/out")
-    assert spark.read.parquet(str(tmp_path / "out")).first().files_staged == 31
+    assert spark.read.parquet(str(tmp_path / "out")).first().files_staged == 33
     run("query --name stage_file_count --data ~/absent", exit_code=1)
 
 

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from wiredesk.functions.times import span
 from wiredesk.operators.reuse import checkpointed, with_costly_column
-from wiredesk.operators.skew import count_up, with_group_totals
+from wiredesk.operators.skew import HeavyKeys, count_up, with_group_totals
 from wiredesk.operators.tiled_join import tiled_join
 
 # Only this many of the commonest words are ranked, which bounds their broadcast. Any order of the
@@ -101,7 +101,7 @@ class SetLinker:
         earliest = F.min, F.when(F.col("x.at_home"), F.col("x"))
         pivoted = with_group_totals(crowds, "block", ["x.node"], y=earliest)
         pivoted = checkpointed(pivoted.where(self._in_reach() & (F.col("x") != F.col("y"))))
-        spokes = checkpointed(self._verified(self._plausible(pivoted), sets))
+        spokes = checkpointed(self._verified(self._plausible(pivoted), sets, has_hubs=True))
 
         linked = (F.col("x.node") == F.col("a")) & (F.col("y.node") == F.col("b"))
         outsiders = checkpointed(pivoted.join(spokes, linked, "anti").select("block", "x"))
@@ -116,7 +116,7 @@ class SetLinker:
             unsettled = outsiders.join(mixed, "block", "semi")
             long = self._plausible(self._pairs_of_long_sets(unsettled, in_mixed, involved))
             candidates = candidates.unionAll(self._stars_of_short_sets(involved)).unionAll(long)
-        return spokes.unionAll(self._verified(candidates, sets))
+        return spokes.unionAll(self._verified(candidates, sets, has_hubs=True))
 
     def _pairs_of_long_sets(
         self, outsiders: DataFrame, everyone: DataFrame, profiles: DataFrame
@@ -231,11 +231,15 @@ class SetLinker:
         close = (differing * allowed.denominator <= sizes * allowed.numerator) & self._in_reach()
         return pairs.where(close).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
 
-    def _verified(self, candidates: DataFrame, sets: DataFrame) -> DataFrame:
-        pairs = candidates.where(F.col("a") != F.col("b")).distinct()
-        for end in ("a", "b"):
+    def _verified(self, pairs: DataFrame, sets: DataFrame, has_hubs: bool = False) -> DataFrame:
+        pairs = pairs.where(F.col("a") != F.col("b")).distinct()
+        if has_hubs:
+            pairs = checkpointed(pairs)
+            ends = pairs.select(F.explode(F.array("a", "b")).alias("node"))
+            hubs = HeavyKeys(ends.groupBy("node").agg(F.count("*").alias("members")), "node")
+        for end, other in ("ab", "ba"):
             words = sets.select(F.col("node").alias(end), F.col("words").alias(f"{end}_words"))
-            pairs = pairs.join(words, end)
+            pairs = hubs.join(pairs, words, end, [other]) if has_hubs else pairs.join(words, end)
         shared = F.size(F.array_intersect("a_words", "b_words"))
         together = F.size("a_words") + F.size("b_words")
         needed = self.threshold / (1 + self.threshold)

@@ -1,7 +1,9 @@
 """The fetch job: poll the feed, save the replies and publish their articles."""
 
-import hashlib
 import json
+import re
+import uuid
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
@@ -22,13 +24,16 @@ _OUTCOME = (
     "poll_id BIGINT, status_code INT, status STRING, failed_step STRING, articles_sent BIGINT, "
     "message STRING"
 )
+# How Spark words a job that was stopped. That is no outage: the batch is sent after the restart.
+_WAS_STOPPED = re.compile(r"Job \d+ cancelled|InterruptedException|SparkContext")
 
 
 class _Receipt(NamedTuple):
-    """What became of a batch: why it was not sent, if so, and each partition's next offset."""
+    """Each partition's next offset after a batch, and the batch's draft or why it has none."""
 
+    next_offsets: Sequence[int] = ()
+    draft: str | None = None
     error: str | None = None
-    next_offsets: tuple[int, ...] = ()
 
 
 def poll_feeds(
@@ -59,7 +64,6 @@ def publish_polls(
     """
     spark = responses.sparkSession
     log = BatchTable.create(spark, storage.child(location, "poll_outcomes"), _OUTCOME)
-    producer = hashlib.sha256(storage.qualified(spark, location).encode()).hexdigest()[:16]
 
     def receipt_of(number: int) -> _Receipt | None:
         folder = storage.child(location, "receipts", str(number))
@@ -67,14 +71,15 @@ def publish_polls(
         return None if note is None else _Receipt(*json.loads(note))
 
     def send(judged: DataFrame, number: int) -> _Receipt:
-        receipt = _Receipt(None, (receipt_of(number - 1) or _Receipt()).next_offsets)
+        offsets, draft = (receipt_of(number - 1) or _Receipt()).next_offsets, uuid.uuid4().hex
         messages = article_messages(judged, page_size)
         try:
-            offsets = topic.prepare(messages, f"{producer}-{number}", receipt.next_offsets)
-            receipt = receipt._replace(next_offsets=offsets)
+            receipt = _Receipt(topic.prepare(messages, draft, offsets), draft)
         except (Py4JJavaError, PySparkException) as error:
             cause = str(getattr(error, "java_exception", error)).partition("\n")[0]
-            receipt = receipt._replace(error=f"the topic could not be written: {cause}")
+            if _WAS_STOPPED.search(cause):
+                raise
+            receipt = _Receipt(offsets, error=f"the topic could not be written: {cause}")
         folder = storage.child(location, "receipts", str(number))
         storage.commit_with_note(spark, folder, json.dumps(receipt))
         return receipt
@@ -83,8 +88,8 @@ def publish_polls(
         with cached(judge_polls(batch)) as judged:
             # A batch that is replayed after a stop keeps the outcome of its first attempt.
             receipt = receipt_of(number) or send(judged, number)
-            if receipt.error is None:
-                topic.release(spark, f"{producer}-{number}")
+            if receipt.draft:
+                topic.release(spark, receipt.draft)
             log.write(number, outcomes_of(judged, receipt.error))
 
     writer = responses.writeStream.foreachBatch(publish)

@@ -1,6 +1,7 @@
 """A table in the session's catalog that something else has created, known only by its name."""
 
 import hashlib
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ class CatalogTable:
     name: str
 
     def __post_init__(self):
+        # This also refuses any text that is more than a name, so the name is safe in statements.
         if not self.spark.catalog.tableExists(self.name):
             raise MissingInputError(f"table {self.name} not found in the catalog")
 
@@ -41,10 +43,12 @@ class CatalogTable:
         drafts = storage.child(location, "_drafts", key)
         begun = max(map(int, storage.matching(self.spark, drafts, "[0-9]*")), default=0)
         for load_id in range(begun, source.last_load() + 1):
-            draft = storage.child(drafts, str(load_id))
-            if not storage.is_committed(self.spark, draft):
-                self._write_draft(source.rows(load_id), f"wiredesk_draft_{key}", draft)
-            storage.move_parts(self.spark, draft, location)
+            folder = storage.child(drafts, str(load_id))
+            if not (draft := storage.commit_note(self.spark, folder)):
+                draft = f"wiredesk_draft_{uuid.uuid4().hex}"
+                self._write_draft(source.rows(load_id), draft, storage.child(folder, draft))
+                storage.commit_with_note(self.spark, folder, draft)
+            storage.move_parts(self.spark, storage.child(folder, draft), location)
         if any(column.isPartition for column in self.spark.catalog.listColumns(self.name)):
             self.spark.catalog.recoverPartitions(self.name)
 
@@ -52,18 +56,17 @@ class CatalogTable:
         names = [name.lower() for name in self.spark.table(self.name).columns]
         if not set(ARTICLE_COLUMNS) <= set(names):
             raise BadInputError(f"{self.name} needs the columns {', '.join(ARTICLE_COLUMNS)}")
-        # The draft's entry is external, so dropping it leaves its files.
-        forget = f"DROP TABLE IF EXISTS {draft_name}"
-        self.spark.sql(forget)
-        create = f"CREATE TABLE {draft_name} LIKE IDENTIFIER(:name) LOCATION :folder"
-        self.spark.sql(create, {"name": self.name, "folder": folder})
         in_order = rows.select(*(name if name in rows.columns else F.lit(None) for name in names))
-        in_order.write.insertInto(draft_name, overwrite=True)
-        self.spark.sql(forget)
-        storage.mark_committed(self.spark, folder)
+        create = f"CREATE TABLE {draft_name} LIKE {self.name} LOCATION :folder"
+        self.spark.sql(create, {"folder": folder})
+        try:
+            in_order.write.insertInto(draft_name)
+        finally:
+            # The draft's entry is external, so dropping it leaves its files.
+            self.spark.sql(f"DROP TABLE {draft_name}")
 
     def _location(self) -> str:
-        described = self.spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name)", {"name": self.name})
+        described = self.spark.sql(f"DESCRIBE EXTENDED {self.name}")
         details = {row[0]: row[1] for row in described.collect()}
         if details.get("Provider", "").lower() not in _FILE_FORMATS:
             raise SetupError(f"{self.name} must be a table of {' or '.join(_FILE_FORMATS)} files")

@@ -115,7 +115,7 @@ class FolderTopic:
             F.lit(None).cast("binary").alias("msg_key"),
             "msg_value",
         )
-        placed.write.parquet(self._draft(key), mode="overwrite")
+        placed.write.parquet(self._draft(key))
         sent = dict(placed.groupBy("msg_partition").count().collect())
         counts = [sent.get(number, 0) for number in range(max(sent, default=-1) + 1)]
         return [sum(both) for both in zip_longest(next_offsets, counts, fillvalue=0)]
