@@ -158,7 +158,7 @@ class SetLinker:
 
         def content(group: Column) -> Column:
             number, groups = F.col("part") * _GROUPS + group, F.col("parts") * _GROUPS
-            dealt = F.filter("tokens", lambda token: token.bitwiseAND(_RANK_MASK) % groups == number)
+            dealt = F.filter("tokens", lambda word: word.bitwiseAND(_RANK_MASK) % groups == number)
             return F.xxhash64(number, groups, dealt)
 
         rows = with_costly_column(rows, "groups", F.transform(F.lit(list(range(_GROUPS))), content))
