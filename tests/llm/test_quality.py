@@ -20,7 +20,7 @@ def junk(seed: int) -> str:
 def test_learns_what_is_bad_without_a_bad_label(spark, good_count):
     rows = [(n, prose(n, 20 + n % 90) if n < good_count else junk(n)) for n in range(1000)]
     docs = documents(spark, rows)
-    model = fit_quality(quality_signals(docs), ids(spark, range(0, good_count, 2)), max_rows=800)
+    model = fit_quality(quality_signals(docs), ids(spark, range(0, good_count, 2)))
     assert model.prior == pytest.approx(good_count / 1000, abs=0.03)
     assert bag(keep_good(docs, model)) == bag(documents(spark, rows[:good_count]))
 
@@ -31,6 +31,28 @@ def test_a_corpus_without_junk_is_kept(spark):
     assert keep_good(docs, model).count() == 600
 
 
+def test_few_trusted_documents_give_a_fair_prior(spark):
+    rows = [(n, prose(n, 20 + n % 90) if n < 170 else junk(n)) for n in range(200)]
+    model = fit_quality(quality_signals(documents(spark, rows)), ids(spark, range(0, 170, 4)))
+    assert model.prior == pytest.approx(0.85, abs=0.06)
+
+
+def test_the_model_follows_from_every_text_and_not_from_ids_or_order(spark):
+    rows = [(n, prose(n, 20 + n % 90) if n < 170 else junk(n)) for n in range(200)]
+    signals, trusted = quality_signals(documents(spark, rows)), range(0, 170, 2)
+    model = fit_quality(signals, ids(spark, trusted))
+    renumbered = signals.selectExpr("-doc_id AS doc_id", "signals").repartition(7)
+    assert fit_quality(renumbered, ids(spark, [-n for n in trusted])) == model
+    assert fit_quality(signals.where("doc_id != 199"), ids(spark, trusted)) != model
+
+
+def test_one_trusted_document_is_kept(spark):
+    docs = documents(spark, [(n, prose(n, 50)) for n in range(20)])
+    model = fit_quality(quality_signals(docs), ids(spark, [3]))
+    assert model.prior == 1
+    assert keep_good(docs, model).where("doc_id = 3").count() == 1
+
+
 def test_odd_rows(spark):
     signals = quality_signals(documents(spark, odd_rows()))
     model = fit_quality(signals, ids(spark, [0, 6, 7, 7, None, 99]))

@@ -7,7 +7,9 @@ Kiryo et al., "Positive-unlabeled learning with non-negative risk estimator" (20
 estimated from the corpus's best-looking part, after Garg et al., "Mixture proportion estimation and
 PU learning" (2021).
 
-The model is linear in signals of a text's form that do not depend on its language.
+The model is linear in signals of a text's form that do not depend on its language. Spark counts all
+texts into *cells* of alike signals, whose number does not grow with the corpus, and the risk is
+minimised over these counts. So every document takes part, and nothing is sampled.
 """
 
 import string
@@ -21,10 +23,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wiredesk.llm.batches import from_text
-from wiredesk.llm.ragged import Ragged
-from wiredesk.llm.training import logistic, sample
+from wiredesk.llm.ragged import Ragged, offsets_of
+from wiredesk.llm.training import logistic
 from wiredesk.llm.words import ngrams, spaced_words
 from wiredesk.operators.reuse import stored
+from wiredesk.operators.skew import salt
 
 # The kinds of character whose shares of a text are signals.
 _CHARACTER_KINDS = (
@@ -45,7 +48,13 @@ _EXTRA_BYTES, _EXTRA_WORDS = 40, 8
 _UNIT = 0.1
 _STEPS = 400
 _STEP_SIZE = 0.1
-_SCORE_BINS = 1000
+_FOLDS = 5
+_CUT_OFFS = np.linspace(0, 1, 1001)
+
+# A signal departs from its mean by up to this many levels either way: under 125,000 cells in all.
+_LEVELS = 24
+# Signals are summed as whole multiples of this, so that the order of the rows changes nothing.
+_GRAIN = 2.0**-20
 
 
 class QualityModel(NamedTuple):
@@ -80,23 +89,20 @@ def keep_good(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> D
     return docs.where(model.score(_signal_column(docs)) >= threshold)
 
 
-def fit_quality(
-    signals: DataFrame, trusted: DataFrame, prior: float | None = None, max_rows: int = 50_000
-) -> QualityModel:
+def fit_quality(signals: DataFrame, trusted: DataFrame, prior: float | None = None) -> QualityModel:
     """Learn from the corpus's `quality_signals` and the `doc_id`s of `trusted` good documents.
 
-    The weights are fitted on at most `max_rows` trusted and `max_rows` unlabelled rows. The prior,
-    unless given, is estimated from all rows. Without a trusted document nothing can be called bad,
-    and the model gives every text the score 1.
+    The weights and, unless it is given, the prior come from all rows. Trusted ids that are null,
+    repeated or unknown add nothing. Without a trusted document nothing can be called bad, and the
+    model gives every text the score 1.
     """
-    good = signals.join(trusted.select("doc_id"), "doc_id", "left_semi")
-    positives, unlabelled = (_matrix(sample(rows, max_rows)) for rows in (good, signals))
-    if not len(positives):
+    cells = _count_cells(signals, trusted)
+    if not cells.trusted.any():
         return QualityModel((), np.inf)
-    problem = _Samples(positives, unlabelled)
     if prior is None:
-        prior = _estimate_prior(good, signals, problem.fit(_separation_slopes, shrinkage=1.0))
-    return problem.fit(partial(_risk_slopes, prior=prior), shrinkage=0.05)._replace(prior=prior)
+        prior = _estimate_prior(cells)
+    slopes = partial(_risk_slopes, prior=prior)
+    return _minimise(slopes, cells, cells.trusted.sum(axis=1), shrinkage=0.05)._replace(prior=prior)
 
 
 def text_signals(texts: pa.Array) -> np.ndarray:
@@ -125,65 +131,101 @@ def _signal_column(docs: DataFrame) -> Column:
     return from_text(docs.sparkSession, lists, "ARRAY<FLOAT>")
 
 
-def _matrix(rows: DataFrame) -> np.ndarray:
-    values = Ragged.of_lists(rows.toArrow()["signals"]).values
-    return values.reshape(-1, _SIGNAL_COUNT).astype(np.float64)
+class _Cells(NamedTuple):
+    """For each cell its mean `signals`, its `rows`, and the `trusted` among them in each fold."""
 
+    signals: np.ndarray
+    rows: np.ndarray
+    trusted: np.ndarray
 
-class _Samples:
-    """The trusted and the unlabelled sample, centred, with a column of ones for the bias."""
 
-    def __init__(self, positives: np.ndarray, unlabelled: np.ndarray):
-        self._centre = np.vstack([positives, unlabelled]).mean(axis=0)
-        self._parts = [
-            np.column_stack([(part - self._centre) / _UNIT, np.ones(len(part))])
-            for part in (positives, unlabelled)
-        ]
+def _count_cells(signals: DataFrame, trusted: DataFrame) -> _Cells:
+    grains = (F.floor(F.col("signals")[place] / _GRAIN) for place in range(_SIGNAL_COUNT))
+    means = F.array(*(F.sum(grain) / F.count("*") * _GRAIN for grain in grains))
+    placed = signals.withColumn("cell", _cell(signals.agg(means).first()[0]))
+    corpus = placed.groupBy("cell").agg(means.alias("signals"), F.count("*").alias("rows"))
 
-    def fit(self, slopes: Callable, shrinkage: float) -> QualityModel:
-        """Minimise, with Adam, a loss given by its slopes at the margins of the two samples."""
-        weights = np.zeros(_SIGNAL_COUNT + 1)
-        mean = square = 0.0
-        for step in range(1, _STEPS + 1):
-            by_row = slopes(*(part @ weights for part in self._parts))
-            gradient = sum(map(np.matmul, by_row, self._parts))
-            gradient[:-1] += shrinkage / len(self._parts[0]) * weights[:-1]
-            mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
-            direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-            weights -= _STEP_SIZE * (1 - step / _STEPS) * direction
-        plain = weights[:-1] / _UNIT
-        return QualityModel(tuple(plain.tolist()), float(weights[-1] - plain @ self._centre))
+    # Folds follow from the signals, so that a text is never judged by a model that saw its copy.
+    by_fold = F.array(*(F.count_if(salt(["signals"], _FOLDS) == fold) for fold in range(_FOLDS)))
+    good = placed.join(trusted.select("doc_id"), "doc_id", "left_semi")
+    cells = corpus.join(good.groupBy("cell").agg(by_fold.alias("trusted")), "cell", "left")
+    cells = cells.withColumn("trusted", F.coalesce("trusted", F.lit([0] * _FOLDS)))
+    cells = cells.toArrow().sort_by("cell")
+    return _Cells(
+        Ragged.of_lists(cells["signals"]).values.reshape(-1, _SIGNAL_COUNT),
+        cells["rows"].to_numpy(),
+        Ragged.of_lists(cells["trusted"]).values.reshape(-1, _FOLDS),
+    )
 
 
-def _separation_slopes(positive: np.ndarray, unlabelled: np.ndarray) -> tuple:
-    """Slopes of the logistic loss of telling the two samples apart, which ranks texts well."""
-    return -logistic(-positive) / len(positive), logistic(unlabelled) / len(unlabelled)
+def _cell(means: list[float]) -> Column:
+    """A text's cell: which two signals depart most from their means, which way and how far."""
+    codes = []
+    for place, mean in enumerate(means):
+        departure = F.col("signals")[place] - F.lit(mean)
+        level = F.floor(F.sqrt(F.abs(departure)) * _LEVELS)
+        codes.append((level * _SIGNAL_COUNT + place) * 2 + (departure > 0).cast("int"))
+    return F.xxhash64(F.slice(F.sort_array(F.array(*codes), asc=False), 1, 2))
 
 
-def _risk_slopes(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> tuple:
+def _minimise(
+    slopes: Callable, cells: _Cells, trusted: np.ndarray, shrinkage: float
+) -> QualityModel:
+    """Minimise a loss with Adam, given so many `trusted` rows in each cell.
+
+    `slopes` takes each cell's score and its shares of the good and of the mixed text, and gives the
+    loss's slope at the cell's margin.
+    """
+    good, mixed = trusted / trusted.sum(), cells.rows / cells.rows.sum()
+    centre = mixed @ cells.signals
+    design = np.column_stack([(cells.signals - centre) / _UNIT, np.ones(len(mixed))])
+    weights = np.zeros(_SIGNAL_COUNT + 1)
+    mean = square = 0.0
+    for step in range(1, _STEPS + 1):
+        gradient = slopes(logistic(design @ weights), good, mixed) @ design
+        gradient[:-1] += shrinkage / trusted.sum() * weights[:-1]
+        mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
+        direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+        weights -= _STEP_SIZE * (1 - step / _STEPS) * direction
+    plain = weights[:-1] / _UNIT
+    return QualityModel(tuple(plain.tolist()), float(weights[-1] - plain @ centre))
+
+
+def _separation_slopes(scores: np.ndarray, good: np.ndarray, mixed: np.ndarray) -> np.ndarray:
+    """Slopes of the logistic loss of telling good text from the corpus, which ranks texts well."""
+    return mixed * scores - good * (1 - scores)
+
+
+def _risk_slopes(
+    scores: np.ndarray, good: np.ndarray, mixed: np.ndarray, prior: float
+) -> np.ndarray:
     """Slopes of  prior * P[rejecting] + max(0, U[accepting] - prior * P[accepting]).
 
-    P and U are means over the two samples. Rejecting costs the logistic loss, which never gives up
-    on a trusted text. Accepting costs the sigmoid loss, whose bound keeps the difference stable.
+    P and U are means over the trusted and over all texts. Rejecting costs the logistic loss, which
+    never gives up on a trusted text. Accepting costs the sigmoid loss, whose bound keeps the
+    difference stable.
     """
-    good, mixed = logistic(positive), logistic(unlabelled)
-    rejecting = -prior * (1 - good) / len(good)
-    if mixed.mean() < prior * good.mean():
-        return rejecting, np.zeros_like(mixed)
-    return rejecting - prior * good * (1 - good) / len(good), mixed * (1 - mixed) / len(mixed)
+    rejecting, bad = -prior * good * (1 - scores), mixed - prior * good
+    return rejecting if bad @ scores < 0 else rejecting + bad * scores * (1 - scores)
 
 
-def _estimate_prior(good: DataFrame, corpus: DataFrame, ranking: QualityModel) -> float:
+def _estimate_prior(cells: _Cells) -> float:
     """The corpus's share above a score, over that of good text, where only good text is that high.
 
-    Of the cut-offs that most good text passes, that with the lowest upper confidence bound counts.
+    Each fold of the trusted texts is ranked by a model of the other folds, as a model ranks its own
+    examples too high. Of the cut-offs that most good text passes, that with the lowest upper
+    confidence bound counts. Trusted texts that fill only one fold give the prior 1.
     """
-    score_bin = F.floor((1 - ranking.score(F.col("signals"))) * _SCORE_BINS)
-    shares, noise = [], 0.0
-    for rows in (good, corpus):
-        bins, counts = np.array(rows.groupBy(score_bin).count().collect()).T
-        shares.append(np.bincount(bins, counts, _SCORE_BINS + 1).cumsum() / counts.sum())
-        noise += np.sqrt(np.log(40) / (2 * counts.sum()))
-    of_good, of_corpus = (share[shares[0] >= 0.5] for share in shares)
+    trusted = cells.trusted.sum(axis=1)
+    if np.count_nonzero(cells.trusted.sum(axis=0)) < 2:
+        return 1.0
+    passing = np.zeros_like(_CUT_OFFS)
+    for held_out in cells.trusted.T:
+        ranking = _minimise(_separation_slopes, cells, trusted - held_out, shrinkage=1.0)
+        best_first = np.argsort(-cells.signals @ ranking.weights, kind="stable")
+        rows, good = (offsets_of(counts[best_first]) for counts in (cells.rows, held_out))
+        passing += np.interp(_CUT_OFFS, rows / rows[-1], good / trusted.sum())
+    noise = sum(np.sqrt(np.log(40) / (2 * counts.sum())) for counts in (trusted, cells.rows))
+    of_good, of_corpus = passing[passing >= 0.5], _CUT_OFFS[passing >= 0.5]
     best = np.argmin((of_corpus + noise) / of_good)
     return float(min(of_corpus[best] / of_good[best], 1))

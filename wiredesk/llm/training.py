@@ -1,4 +1,4 @@
-"""What the two classifiers share: folds, bounded samples and the logistic function."""
+"""Helpers for the classifiers: folds, labels, bounded samples and the logistic function."""
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
