@@ -126,12 +126,20 @@ def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack_documents(docs: DataFrame) -> DataFrame:
     """The packing of documents, with a checksum in place of each piece's ids."""
-    vocabulary = vocabulary_file(BYTE_VOCABULARY)
-    pieces = packing.cut_pieces(docs, vocabulary, end_id=0, capacity=SEQUENCE_TOKENS)
-    digests = pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
+    digests = _pieces(docs).withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
     return packing.pack_pieces(digests, SEQUENCE_TOKENS)
 
 
+def training_sequences(docs: DataFrame) -> DataFrame:
+    """The sequences that `pack_documents` lays out, filled with their token ids."""
+    return packing.assemble_sequences(packing.pack_pieces(_pieces(docs), SEQUENCE_TOKENS))
+
+
+def _pieces(docs: DataFrame) -> DataFrame:
+    vocabulary = vocabulary_file(BYTE_VOCABULARY)
+    return packing.cut_pieces(docs, vocabulary, end_id=0, capacity=SEQUENCE_TOKENS)
+
+
 def _quality_held_out() -> Column:
     return in_fold(3, 1)
 
