@@ -2,15 +2,27 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the dataset folder
 with the labels and the benchmark. All but the last return documents with their own columns.
+
+`run` returns where each piece of each document goes. `build`, which is also this file's command,
+writes the sequences themselves and can be resumed.
 """
 
+import argparse
+import logging
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wiredesk.llm import quality, queries
 from wiredesk.llm.decontamination import drop_contaminated
 from wiredesk.llm.near_duplicates import drop_near_duplicates
+from wiredesk.llm.resuming import write_once
 from wiredesk.llm.secret_scan import redact_secrets
 from wiredesk.operators.reuse import stored
+from wiredesk.session import build_session
+from wiredesk.sources import storage
+
+logger = logging.getLogger("wiredesk.corpus")
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,6 +51,11 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return queries.pack_documents(docs)
 
 
+def fill_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Like `pack`, but return a row for each sequence, with its token ids."""
+    return queries.training_sequences(docs)
+
+
 STAGES = [
     ("quality", filter_quality),
     ("near_duplicates", remove_near_duplicates),
@@ -54,3 +71,34 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         rows = stored(stage(spark, rows, sf_dir), name)
     return rows
+
+
+def build(spark: SparkSession, sf_dir: str, output: str) -> str:
+    """Write what each stage keeps, and then the sequences, below `output`; return their location.
+
+    A stage that an earlier call finished there is not run again, so changed documents need a new
+    `output`. Each stage's number of rows is logged.
+    """
+    origin = storage.qualified(spark, sf_dir)
+    rows = queries.read(spark, sf_dir, "documents")
+    for name, stage in [*STAGES[:-1], ("sequences", fill_sequences)]:
+        compute = partial(stage, spark, rows, sf_dir)
+        location = write_once(spark, storage.child(output, name), origin, compute)
+        rows = spark.read.parquet(location)
+        logger.info("%s: %d rows at %s", name, rows.count(), location)
+    return location
+
+
+def main() -> None:
+    """Build the training sequences of the dataset that the command line names."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("dataset", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="folder for the results; name it again to resume")
+    options = parser.parse_args()
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logger.setLevel(logging.INFO)
+    build(build_session("corpus pipeline"), options.dataset, options.output)
+
+
+if __name__ == "__main__":
+    main()
