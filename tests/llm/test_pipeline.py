@@ -1,5 +1,6 @@
 from collections import Counter
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
@@ -38,6 +39,37 @@ def test_every_stage_takes_effect(spark, tmp_path, library_ids):
     assert tokens == {doc_id: len(library_ids(text)) + 1 for doc_id, text in kept.items()}
 
 
+def test_a_stopped_build_resumes_and_writes_the_token_ids(
+    spark, tmp_path, monkeypatch, library_ids
+):
+    clean = {n: prose(n, 150 * n) for n in range(1, 8)}
+    data_dir = dataset(tmp_path, [*clean.items(), (20, clean[1]), (21, ITEM)], [])
+    output = str(tmp_path / "output")
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as first_call, pytest.raises(InterruptedError):
+        first_call.setattr(corpus_pipeline, "redact_secrets", stop)
+        corpus_pipeline.build(spark, data_dir, output)
+    monkeypatch.setattr(corpus_pipeline, "drop_near_duplicates", stop)
+    sequences = spark.read.parquet(corpus_pipeline.build(spark, data_dir, output)).collect()
+
+    written = Counter(
+        (doc_id, *ids)
+        for row in sequences
+        for doc_id, ids in zip(
+            row.doc_ids, np.split(np.frombuffer(row.token_ids, "<u4"), row.offsets[1:])
+        )
+    )
+    whole = {doc_id: [*library_ids(text), 0] for doc_id, text in clean.items()}
+    assert written == Counter(
+        (doc_id, *ids[max(end - 2048, 0) : end])
+        for doc_id, ids in whole.items()
+        for end in range(len(ids), 0, -2048)
+    )
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[:-1])
 def test_stages_keep_the_columns_of_odd_rows(spark, tmp_path, name, stage):
     docs = documents(spark, odd_rows())
