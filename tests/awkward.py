@@ -184,6 +184,11 @@ def tables(seed: int = 5) -> dict[str, list[tuple]]:
             )
             for n in range(40)
         ],
+        "entity_labels": [
+            (1, None, None, _NIGHT),
+            (2, "Storm", [], _NIGHT),
+            (3, "Storm", [None, ("Storm", "place"), ("Storm", None), (None, "firm")], _NIGHT),
+        ],
         "damaged_files": [("_held.csv", _NIGHT, '"Never closed,Wire,2025-01-02,u\n')],
         "source_directory": [
             (

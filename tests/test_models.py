@@ -6,12 +6,14 @@ from datetime import timedelta
 from statistics import mean
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import by_hand
 from tests.building import START, frame
 from tests.comparing import bag
 from wiredesk.errors import MissingInputError
 from wiredesk.models import classifier, entities, forecast, queries, staying, topics
+from wiredesk.models.name_kinds import learn_kinds
 from wiredesk.models.queries import CUTOFF
 from wiredesk.sources.dataset import read_table
 
@@ -240,3 +242,43 @@ def test_entities_agree_with_the_editors_marks(spark, sample):
     found = entities.daily_mentions(news.join(marks, "title", "semi")).select("entity").collect()
     named = {word for (entity,) in found for word in by_hand.words(entity)}
     assert len(named & marked) > 0.9 * max(len(named), len(marked))
+
+
+def test_marks_teach_the_kinds_of_names_that_were_never_marked(spark):
+    people, firms = ["Olsen", "Tarn", "Weller"], ["Vexa", "Norda", "Quill"]
+    titles = [f"Voters back {name} for mayor" for name in people]
+    titles += [f"Investors sell {name} shares again" for name in [*firms, "Brimton"]]
+    titles.append("The voters and investors care")
+    news = [(title, "Wire", START, f"u{n}") for n, title in enumerate(titles)]
+    marks = [
+        [("Olsen", "person"), ("OLSEN", "person"), ("Olsen", "firm"), ("Tarn", "person")],
+        [("Vexa", "firm"), (" Norda", "firm"), ("Brimton", "place")],
+        [("Weller", None), ("Quill", "robot"), (None, "place"), None],
+        None,
+    ]
+    labels = frame(spark, "entity_labels", [(n, None, some, START) for n, some in enumerate(marks)])
+    found = entities.daily_mentions(frame(spark, "news_articles", news), labels)
+    assert dict(found.select("entity", "entity_type").collect()) == {
+        **dict.fromkeys(people, "person"),
+        **dict.fromkeys(firms, "firm"),
+        "Brimton": "place",
+    }
+
+
+def test_without_a_matching_mark_no_kind_is_learnt(spark):
+    cues = frame(spark, "name STRING, cue STRING", [("Olsen", "after for")])
+    assert learn_kinds(cues, frame(spark, "entity_labels", [])).collect() == []
+
+
+def test_kinds_of_held_out_names_beat_the_commonest_kind(spark, sample):
+    labels = read_table(spark, sample, "entity_labels")
+    shown = F.filter("marks", lambda mark: F.lower(mark["name"]).rlike("^[a-r]"))
+    news = read_table(spark, sample, "news_articles")
+    found = entities.daily_mentions(news, labels.withColumn("marks", shown))
+    kinds = dict(found.select("entity", "entity_type").collect())
+    held_out = labels.select(F.inline("marks")).dropna().where("name RLIKE '^[S-Z][a-z]+$'")
+    judged = [(kinds[name], kind) for name, kind in held_out.distinct().collect() if name in kinds]
+    accuracy = sum(learnt == kind for learnt, kind in judged) / len(judged)
+    commonest = max(Counter(kind for _, kind in judged).values()) / len(judged)
+    assert len(judged) > 50
+    assert accuracy > commonest + 0.05

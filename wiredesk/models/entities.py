@@ -4,12 +4,14 @@ No dictionary of names is given; it is learnt from the titles in sentence case.
 run of capitalised words, and the whole collection decides what it is: whether its first word is
 merely an ordinary word that opens a sentence, whether it tends to follow prepositions of place, and
 whose surname it is. Titles in upper, lower or title case are then searched for the learnt names.
+Where editors have marked names in some titles, the kinds of all names are learnt from these marks.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wiredesk.functions.values import digest
+from wiredesk.models.name_kinds import learn_kinds
 from wiredesk.operators.reuse import stored, with_costly_column
 from wiredesk.operators.skew import join_per_key
 
@@ -35,11 +37,12 @@ _INNER_WORD = rf"(?<!{_LETTER}|\^)\p{{L}}[\p{{L}}\p{{M}}]*+"
 _TOKEN = rf"{_LETTER}++|\S"
 
 
-def daily_mentions(articles: DataFrame) -> DataFrame:
+def daily_mentions(articles: DataFrame, labels: DataFrame | None = None) -> DataFrame:
     """Per day and `entity`: its `entity_type` and the number of articles that `mentions` it.
 
-    The type is `person`, `firm`, `place` or `other`. A surname counts for the full name if only one
-    person bears it. A source's name that closes a title is no mention.
+    The type is `person`, `firm` or `place`, learnt from the `marks` of the `labels`. Without usable
+    marks a few rules decide, and leave most single words as `other`. A surname counts for the full
+    name if only one person bears it. A source's name that closes a title is no mention.
     """
     titles = stored(_titles(articles), "titles")
     marked = titles.where("in_sentence_case").withColumn(
@@ -52,8 +55,13 @@ def daily_mentions(articles: DataFrame) -> DataFrame:
     shown = join_per_key(runs, spellings.select("found", "name"), "found", ["article"])
     searched = _search(titles.where("NOT in_sentence_case"), spellings.where("NOT is_ambiguous"))
     mentions = shown.select(searched.columns).dropna(subset="name").union(searched)
+    names = _kinds_by_rule(spellings)
+    if labels is not None:
+        learnt = learn_kinds(_cues(marked, spellings), labels).withColumnRenamed("kind", "learnt")
+        kind = F.when(F.col("kind") == "firm", "firm").otherwise(F.coalesce("learnt", "kind"))
+        names = stored(names.join(learnt, "name", "left").withColumn("kind", kind), "kinds")
     return (
-        join_per_key(stored(mentions, "mentions"), _entities(spellings), "name", ["article"])
+        join_per_key(stored(mentions, "mentions"), _entities(names), "name", ["article"])
         .groupBy("published_day", "entity", "entity_type")
         .agg(F.count_distinct("article").alias("mentions"))
     )
@@ -137,8 +145,24 @@ def _search(titles: DataFrame, spellings: DataFrame) -> DataFrame:
     return longest.where("is_longest").select("published_day", "article", "name")
 
 
-def _entities(spellings: DataFrame) -> DataFrame:
-    """The `entity` that each `name` stands for, and its `entity_type`."""
+def _cues(marked: DataFrame, spellings: DataFrame) -> DataFrame:
+    """Each `name` with every `cue` to its kind: its neighbours, its turn and its opening word."""
+    found = F.posexplode(F.regexp_extract_all("title", F.lit(_MENTION), 0)).alias("turn", "found")
+    mentions = with_costly_column(marked, "gaps", F.split("title", _MENTION)).select("gaps", found)
+    before = F.concat(F.get("gaps", "turn"), F.regexp_extract("found", r"\A\p{Ll}*+", 0))
+    cues = {
+        "before": F.substring_index(F.rtrim(before), " ", -1),
+        "after": F.substring_index(F.ltrim(F.get("gaps", F.col("turn") + 1)), " ", 1),
+        "turn": F.concat_ws(" of ", F.col("turn") + 1, F.size("gaps") - 1),
+        "opening": F.regexp_extract("found", r"(\p{Lu}\S*+) ", 1),
+    }
+    cue = F.explode(F.array(*(F.concat(F.lit(f"{role} "), text) for role, text in cues.items())))
+    seen = mentions.select("found", cue.alias("cue")).distinct()
+    return seen.join(spellings, "found").select("name", "cue").distinct()
+
+
+def _kinds_by_rule(spellings: DataFrame) -> DataFrame:
+    """The `kind` of each `name`, as far as its own words and the prepositions before it tell."""
     name = F.col("name")
     first_word, last_word = F.substring_index(name, " ", 1), F.substring_index(name, " ", -1)
     often_located = F.sum("located") >= _PLACE_SHARE * F.sum("count")
@@ -149,15 +173,20 @@ def _entities(spellings: DataFrame) -> DataFrame:
         .when(name.contains(" "), "person")
         .otherwise("other")
     )
-    names = spellings.groupBy("name").agg(kind.alias("kind"))
-    people = names.where(F.col("kind") == "person").select(
-        last_word.alias("name"), name.alias("full_name")
+    return spellings.groupBy("name").agg(kind.alias("kind"))
+
+
+def _entities(names: DataFrame) -> DataFrame:
+    """The `entity` that each `name` of a `kind` stands for, and its `entity_type`."""
+    name = F.col("name")
+    people = names.where((F.col("kind") == "person") & name.contains(" ")).select(
+        F.substring_index(name, " ", -1).alias("name"), name.alias("full_name")
     )
     surnames = people.groupBy("name").agg(
         F.count("*").alias("bearers"), F.min("full_name").alias("full_name")
     )
 
-    is_surname = (F.col("kind") == "other") & F.col("bearers").isNotNull()
+    is_surname = F.col("kind").isin("other", "person") & F.col("bearers").isNotNull()
     return names.join(surnames, "name", "left").select(
         "name",
         F.when(is_surname & (F.col("bearers") == 1), F.col("full_name"))

@@ -39,7 +39,7 @@ def headline_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def headline_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily mentions of the people, firms and places that headlines name."""
-    return entities.daily_mentions(read_table(spark, data_dir, "news_articles"))
+    return entities.daily_mentions(*read_tables(spark, data_dir, "news_articles", "entity_labels"))
 
 
 def source_volume_forecast(

@@ -41,6 +41,10 @@ DATASET_TABLES = {
     "headline_labels": (
         "label_id BIGINT, title STRING, category STRING, tone STRING, labelled_at TIMESTAMP_NTZ"
     ),
+    "entity_labels": (
+        "label_id BIGINT, title STRING, marks ARRAY<STRUCT<name STRING, kind STRING>>, "
+        "labelled_at TIMESTAMP_NTZ"
+    ),
     "source_directory": "source STRING, source_description STRING, category STRING, country STRING",
     "alert_rules": "rule_id BIGINT, phrase STRING, source STRING",
 }
