@@ -29,13 +29,7 @@ _SOURCE = "STRUCT<name STRING>"
 
 def judge_polls(responses: DataFrame) -> DataFrame:
     """Replace `body` by `failure` and `articles`, of which exactly one is null in each row."""
-    typed, failure, articles = _judgement()
-    parsed = with_costly_column(responses, "_typed", typed)
-    return (
-        with_costly_column(parsed, "failure", failure)
-        .withColumn("articles", F.when(F.col("failure").isNull(), articles))
-        .drop("body", "_typed")
-    )
+    return _judged(responses, _articles_as_written())
 
 
 def good_polls(responses: DataFrame) -> DataFrame:
@@ -81,7 +75,10 @@ def listed_urls() -> Column:
 
 def poll_outcomes(responses: DataFrame) -> DataFrame:
     """Per poll: status 200 with the number of articles it sends, or 500 with the cause."""
-    return outcomes_of(judge_polls(responses)).drop("failed_step")
+    # The articles are only counted here, so how their fields are spelt does not matter.
+    listed = json_object(F.col("body"), "articles STRING")["articles"]
+    articles = F.coalesce("_typed.url", F.from_json(listed, "ARRAY<STRING>"), F.array())
+    return outcomes_of(_judged(responses, articles)).drop("failed_step")
 
 
 def outcomes_of(judged: DataFrame, publish_error: str | None = None) -> DataFrame:
@@ -98,9 +95,19 @@ def outcomes_of(judged: DataFrame, publish_error: str | None = None) -> DataFram
     )
 
 
+def _judged(responses: DataFrame, articles: Column) -> DataFrame:
+    typed, failure = _judgement()
+    parsed = with_costly_column(responses, "_typed", typed)
+    return (
+        with_costly_column(parsed, "failure", failure)
+        .withColumn("articles", F.when(F.col("failure").isNull(), articles))
+        .drop("body", "_typed")
+    )
+
+
 @cache
-def _judgement() -> tuple[Column, Column, Column]:
-    """A poll's `_typed` articles, failure and final articles. Built once, not in every batch."""
+def _judgement() -> tuple[Column, Column]:
+    """A poll's `_typed` articles and its failure. Built once, not in every batch."""
     body, status, typed = F.col("body"), F.col("http_status"), F.col("_typed")
     # One typed parse settles nearly every poll. It cannot tell null from absent, so the polls in
     # which it found either get a closer look.
@@ -111,9 +118,14 @@ def _judgement() -> tuple[Column, Column, Column]:
         .when(plainly_good, None)
         .otherwise(_shape_fault(body))
     )
+    return json_object(body, _ARTICLES.format(source=_SOURCE))["articles"], failure
+
+
+@cache
+def _articles_as_written() -> Column:
+    typed = F.col("_typed")
     respelled = F.exists(typed, lambda article: may_be_respelled(*_texts(article).values()))
-    articles = F.coalesce(F.when(~respelled, typed), _articles_of_any_shape(body), F.array())
-    return json_object(body, _ARTICLES.format(source=_SOURCE))["articles"], failure, articles
+    return F.coalesce(F.when(~respelled, typed), _articles_of_any_shape(F.col("body")), F.array())
 
 
 def _texts(article: Column) -> dict[str, Column]:
