@@ -43,6 +43,19 @@ def test_the_bounds_spare_most_products(monkeypatch):
     assert sum(scored) < 0.05 * 20 * len(matrix)
 
 
+def test_a_crowd_of_copies_is_not_scored_pair_by_pair(monkeypatch):
+    matrix = np.random.default_rng(5).integers(-9, 10, (6000, 16))
+    matrix[::3] = 9
+    table = pa.table({"vec_id": range(len(matrix)), "vector": list(matrix)})
+    rows = Vectors.of(table, Basis(np.eye(16), 14))
+    scored, products = [], top_k._products
+    monkeypatch.setattr(top_k, "_products", lambda *a: scored.append(len(a[1])) or products(*a))
+    copies, largest_id_first = rows.take(slice(0, 60, 3)), rows.take(np.arange(6000)[::-1])
+    _, ids, _ = top_k.search(copies, largest_id_first, 5, np.full(20, 9.0 * 9 * 16))
+    assert ids.tolist() == [row[2] for row in by_brute_force(matrix, range(0, 60, 3), 5)]
+    assert sum(scored) == 20 * 6
+
+
 def test_odd_rows(spark):
     usable = [(1, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [-3.0]), (3, []), (4, [-1.0, -1.0])]
     unusable = [(5, None), (6, [None, 9.0]), (7, [np.nan]), (8, [np.inf]), (None, [9.0, 9.0])]

@@ -106,6 +106,8 @@ def search(queries: Vectors, candidates: Vectors, k: int, floors: np.ndarray) ->
 
     `floors` holds scores that a query's k-th best is known to reach, and is raised along the way.
     """
+    # Copies tie and the smaller ids win, so beside the query's own row only `k` can be found.
+    candidates = _first_copies(candidates, k + 1)
     candidates = candidates.take(np.argsort(-candidates.norms, kind="stable"))
     found = [[np.zeros(0, np.int64), candidates.ids[:0], candidates.exact[:0, 0]]]
     for first in range(0, len(floors), _STEP):
@@ -150,6 +152,13 @@ def _routed(queries: DataFrame, banded: DataFrame, basis: Basis, k: int) -> Data
     return routed.select("vec_id", "vector", "floor", count_up(F.col("end")).alias("band"))
 
 
+def _first_copies(vectors: Vectors, count: int) -> Vectors:
+    """Of each group of equal vectors, the `count` with the smallest ids."""
+    contents = vectors.exact.view(f"V{vectors.exact.itemsize * vectors.exact.shape[1]}").ravel()
+    _, groups, sizes = np.unique(contents, return_inverse=True, return_counts=True)
+    return vectors.take(np.lexsort((vectors.ids, groups))[ranges(0, sizes) < count])
+
+
 def _products(
     left: np.ndarray, rows: np.ndarray, right: np.ndarray, columns: np.ndarray
 ) -> np.ndarray:
