@@ -6,6 +6,7 @@ from itertools import accumulate
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.building import frame
 from tests.comparing import bag
@@ -90,6 +91,32 @@ def test_round_trip_with_revisits(spark, many_tasks, tmp_path, monkeypatch, broa
     )
 
 
+def test_revisits_get_their_payloads_back(spark, many_tasks, tmp_path):
+    texts = [None, "", prose(1, 50_000), prose(1, 50_000), "alone", *["é\x00 shared"] * 600]
+    rows = [(page_id, None, html) for page_id, html in enumerate(texts)]
+    rows += [rows[5], (None, None, texts[5])]
+    warc.write_archives(pages(spark, rows), str(tmp_path))
+    records = warc.read_archives(spark, str(tmp_path))
+    restored = warc.restore_payloads(records)
+    assert restored.dtypes == records.dtypes
+    assert bag(restored.select(warc.page_id_of("record_id"), "payload")) == bag(
+        (page_id, (html or "").encode()) for page_id, _, html in rows
+    )
+
+
+def test_a_revisit_without_its_response_has_no_payload(spark):
+    others = [("request", "x", b"a"), (None, None, b"b"), ("response", None, b"c")]
+    rows = [*others, ("revisit", "x", b""), ("revisit", None, b"")]
+    records = frame(spark, "record_type STRING, payload_digest STRING, payload BINARY", rows)
+    wider = records.withColumns(dict.fromkeys(["file", "offset", "row", "members"], F.lit(0)))
+    restored = warc.restore_payloads(wider)
+    assert restored.columns == wider.columns
+    assert bag(restored.select(records.columns)) == bag(
+        [*others, ("revisit", "x", None), ("revisit", None, None)]
+    )
+
+
 def test_empty_table(spark, tmp_path):
     assert warc.write_archives(pages(spark, []), str(tmp_path)) == 0
     assert warc.read_archives(spark, str(tmp_path)).collect() == []
+    assert warc.restore_payloads(warc.read_archives(spark, str(tmp_path))).collect() == []

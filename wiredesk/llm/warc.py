@@ -133,6 +133,26 @@ def read_archives(spark: SparkSession, location: str, split_bytes: int = 8 << 20
     return spread.mapInArrow(read, from_arrow_schema(_RECORDS))
 
 
+def restore_payloads(records: DataFrame) -> DataFrame:
+    """The rows of `read_archives`, in which each revisit has the payload that it left out.
+
+    The payload is that of a response with the same digest, in any of the files. A revisit gets null
+    if there is none, or if it names no digest. Other records and columns stay as they are.
+    """
+    is_revisit = F.col("record_type").eqNullSafe("revisit")
+    rows = records.withColumn("payload", F.when(~is_revisit, F.col("payload")))
+    rows = stored(rows.select("payload_digest", F.struct("*").alias("row")), "records")
+    refers = F.col("row.record_type").eqNullSafe("revisit") & F.col("payload_digest").isNotNull()
+
+    wanted = rows.where(refers).groupBy("payload_digest").agg(F.count("*").alias("members"))
+    responses = rows.where("row.record_type = 'response'").groupBy("payload_digest")
+    payloads = responses.agg(F.max("row.payload").alias("payload"))
+    payloads = stored(wanted.join(payloads, "payload_digest", "left"), "payloads")
+    found = join_counted(rows.where(refers), payloads, "payload_digest", ["row.file", "row.offset"])
+    filled = found.select(F.col("row").withField("payload", F.col("payload")).alias("row"))
+    return rows.where(~refers).select("row").union(filled).select("row.*")
+
+
 def page_id_of(record_id: Column | str) -> Column:
     """The page's id in a record id that `write_archives` made, or null."""
     return F.regexp_extract(record_id, r"^<urn:page:(-?\d+):", 1).try_cast("long")
