@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import bag
 from tests.llm.corpus import documents, odd_rows, prose
+from wiredesk.llm.queries import secret_findings
 from wiredesk.llm.secret_scan import find_secrets, redact_secrets, scan_secrets
 
 PLAIN_PATTERNS = [
@@ -98,3 +99,15 @@ def test_redaction_replaces_only_secrets(spark):
     assert redacted.dtypes == measured([]).dtypes
     assert bag(redacted) == bag(measured([*odd_rows(), after]))
     assert find_secrets(after[1]) == []
+
+
+def test_the_listed_span_of_an_assignment_starts_at_its_name(spark, tmp_path):
+    rows = [(1, f'😀 Token = "{"ab12" * 6}" passwd=short'), (2, None)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    spans = "assign:2:35,hex:11:35"
+    assert bag(secret_findings(spark, str(tmp_path))) == bag(
+        [
+            (1, 1, 0, 1, hashlib.sha256(spans.encode()).hexdigest(), spans),
+            (2, 0, 0, 0, hashlib.sha256(b"").hexdigest(), ""),
+        ]
+    )

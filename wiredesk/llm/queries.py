@@ -53,7 +53,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(texts, ",")
 
     kinds = [rule.kind for rule in GENERIC_RULES]
-    return scan_secrets(read(spark, data_dir, "documents")).select(
+    return scan_secrets(read(spark, data_dir, "documents"), whole_matches=True).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
         F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),

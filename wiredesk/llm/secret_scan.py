@@ -104,16 +104,20 @@ CHECKSUM_RULES = (
 RULES = GENERIC_RULES + CHECKSUM_RULES
 
 
-def scan_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, rules: tuple[Rule, ...] = RULES, whole_matches: bool = False
+) -> DataFrame:
     """For each row its `doc_id` and its `spans`: the `kind`, `start` and `end` of every secret.
 
     Places count code points, ends are exclusive, and of an assignment only the value is the secret.
+    With `whole_matches` a span is all that its rule matched, so an assignment starts at its name.
     Spans are ordered by start, then by rule. Those of one kind are leftmost and do not overlap. A
     null or empty text has none. Repeated rows and null ids are kept; other columns are ignored.
     """
 
     def spans(texts: pa.Array) -> pa.Array:
-        return pa.array([find_secrets(text, rules) for text in texts.to_pylist()], _SPANS)
+        per_text = [find_secrets(text, rules, whole_matches) for text in texts.to_pylist()]
+        return pa.array(per_text, _SPANS)
 
     found = from_text(docs.sparkSession, spans, "ARRAY<STRUCT<kind STRING, start LONG, end LONG>>")
     return docs.select("doc_id", found.alias("spans"))
@@ -136,8 +140,10 @@ def redact_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFram
     return docs.withColumns(columns)
 
 
-def find_secrets(text: str, rules: tuple[Rule, ...] = RULES) -> list[tuple[str, int, int]]:
-    """Kind, start and end of the secrets in one text."""
+def find_secrets(
+    text: str, rules: tuple[Rule, ...] = RULES, whole_matches: bool = False
+) -> list[tuple[str, int, int]]:
+    """Kind, start and end of the secrets in one text, or of the whole matches that hold them."""
     automaton, patterns = _compiled(rules)
     consumed = [0] * len(rules)
     found = []
@@ -151,7 +157,8 @@ def find_secrets(text: str, rules: tuple[Rule, ...] = RULES) -> list[tuple[str,
                 continue
             consumed[number] = match.end()
             if len(match[group]) >= rule.least_length:
-                found.append((match.start(group), number, match.end(group)))
+                reported = 0 if whole_matches else group
+                found.append((match.start(reported), number, match.end(reported)))
     return [(rules[number].kind, start, end) for start, number, end in sorted(found)]
 
 
