@@ -211,3 +211,21 @@ def test_a_growing_report_catches_up_after_a_stop(spark, tmp_path):
     for _ in range(2):
         restarted().refresh()
         assert bag(restarted().rows().select("title_y")) == bag([("a",), ("b",)] * 2)
+
+
+def test_a_refresh_joins_few_rows_that_the_extract_lacks(spark, tmp_path, monkeypatch):
+    urls = [None, *(f"u{n}" for n in range(3_000))]
+    table = Warehouse(spark, str(tmp_path / "warehouse")).create_table()
+    table.write_next_load(news(spark, *urls))
+    table.commit_next_load()
+    joined = []
+
+    def counted(left, right):
+        joined.append(right.count())
+        return merge_tables(left, right)
+
+    monkeypatch.setattr(reporting, "merge_tables", counted)
+    lines = extract(spark, *({"URL": url} for url in urls[:200]))
+    export = reporting.report_refresher(lines, table, str(tmp_path / "report"))()
+    assert bag(exports.read_export(spark, export).select("url")) == bag(zip(urls[:200]))
+    assert joined[0] < 400

@@ -1,10 +1,12 @@
 """The streaming jobs reach one result however their input is cut into runs, also after stops."""
 
 import random
+import time
 import uuid
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import awkward
 from tests.building import (
@@ -175,6 +177,22 @@ def test_the_loader_never_opens_a_file_that_landing_has_not_committed(spark, tmp
         assert bag(flow.table.rows()) == bag(landed + [("By hand", None, None, None)] * 6)
 
 
+def test_a_slow_landing_causes_no_call_before_its_load(spark, tmp_path):
+    flow, seen = Flow.under(spark, str(tmp_path)), []
+    add_file(tmp_path / "topic", "topic_messages", [message(1, {"url": "u"})])
+
+    @F.udf("binary")
+    def slowly(value):
+        time.sleep(15)
+        return value
+
+    # The second run finds nothing to load, and still makes its one call.
+    for _ in range(2):
+        messages = flow.topic.stream(spark).withColumn("msg_value", slowly("msg_value"))
+        flow.follow(messages, after_load=lambda: seen.append(flow.table.rows().count()))
+    assert seen == [1, 1]
+
+
 def test_a_message_that_is_a_week_late_does_not_reread_the_week(spark):
     def times(*days):
         return frame(spark, "at TIMESTAMP_NTZ", [(minutes(24 * 60 * day),) for day in days])

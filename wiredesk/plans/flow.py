@@ -3,7 +3,6 @@
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,16 +75,19 @@ class Flow:
     ) -> None:
         """Land and load side by side: with `every` until stopped, else until the topic is drained.
 
-        `after_load` is called after each load while landing goes on, and once after the first look
-        in any case, to finish what an earlier run left between a load and that call.
+        `after_load` is called after each load while landing goes on. A run that finds nothing to
+        land or load calls it once, to finish what an earlier run left between a load and that call.
         """
         self.table.require_current()
         landing = self._start_landing(messages, every)
         with stopping(landing):
-            for look in count():
+            has_called = False
+            while True:
                 has_ended = landing.awaitTermination(pause_seconds)
-                if load_if_pending(self.stage, self.table) or look == 0:
+                is_idle = has_ended or not landing.status["isDataAvailable"]
+                if load_if_pending(self.stage, self.table) or (is_idle and not has_called):
                     after_load()
+                    has_called = True
                 if has_ended:
                     return
 

@@ -1,11 +1,13 @@
 """The report jobs: joining the extract with the news table on url."""
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wiredesk.operators.articles import current_articles, with_source_details
+from wiredesk.operators.key_filter import KeyFilter
 from wiredesk.operators.merge import align_sides, lowercase_columns, merge_tables
 from wiredesk.operators.reuse import stored
 from wiredesk.schemas import ARTICLE_COLUMNS, REPORT_COLUMNS
@@ -130,12 +132,15 @@ def report_refresher(
     """A function that exports the report as the table then stands. The extract is parsed once.
 
     With a `target`, the table's loads are first passed on to it, and the report is that table's.
+    Nearly all rows whose url the extract lacks are left out before the join shuffles them.
     """
     extract = report_extract(lines)
+    urls = cache(lambda: KeyFilter(extract, "url"))
 
     def refresh() -> str:
         if target:
             target.catch_up(table)
-        return export_report(merge_tables(extract, (target or table).rows()), folder, single_file)
+        left, right = align_sides(extract, (target or table).rows(), "url")
+        return export_report(merge_tables(left, urls().candidates(right)), folder, single_file)
 
     return refresh

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wiredesk.functions.times import epoch_seconds
+from wiredesk.sources.files import PARQUET_CODEC
 
 
 def deliver_in_portions(
@@ -20,5 +21,6 @@ def deliver_in_portions(
     first, last = rows.agg(F.min(seconds), F.max(seconds)).first()
     portion = F.width_bucket(seconds, F.lit(first or 0), F.lit((last or 0) + 1), portions) - 1
     for number in range(portions):
-        rows.where(F.coalesce(portion, F.lit(0)) == number).write.parquet(inbox, mode="append")
+        delivered = rows.where(F.coalesce(portion, F.lit(0)) == number)
+        delivered.write.parquet(inbox, mode="append", compression=PARQUET_CODEC)
         yield number

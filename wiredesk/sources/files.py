@@ -17,6 +17,9 @@ CSV_READER = {
     "lineSep": "\n",
 }
 
+# Titles and urls take about half the room that they take with Spark's default codec.
+PARQUET_CODEC = "zstd"
+
 # Spark ignores files that are a week older than the newest it has seen. Late uploads must count.
 _ANY_AGE = "36500d"
 

@@ -13,6 +13,7 @@ from wiredesk.errors import MissingInputError, SetupError
 from wiredesk.schemas import ARTICLE
 from wiredesk.sources import storage
 from wiredesk.sources.batches import BatchTable
+from wiredesk.sources.files import PARQUET_CODEC
 
 NEWS_TABLE = "news_tables"
 WIDE_TABLE = "news_report_table"
@@ -102,7 +103,7 @@ class LoadedTable:
         typed = rows.withColumns(declared | {"accepted": F.lit(accepted)})
         folder = self._load_folder(self.last_load() + 1)
         writer = typed.write.partitionBy("accepted").option("partitionOverwriteMode", "static")
-        writer.parquet(folder, mode="overwrite")
+        writer.parquet(folder, mode="overwrite", compression=PARQUET_CODEC)
         return self.spark.read.schema(typed.schema).parquet(folder)
 
     def adopt_folder(self, location: str) -> None:
@@ -192,7 +193,7 @@ class Warehouse:
         if name in LOADED_TABLES:
             raise SetupError(f"{name} is filled by loads and cannot hold a result")
         folder = self._next_folder(name)
-        rows.write.parquet(folder)
+        rows.write.parquet(folder, compression=PARQUET_CODEC)
         storage.mark_committed(self.spark, folder)
         return self.read(name)
 
