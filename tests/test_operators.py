@@ -191,3 +191,19 @@ def test_long_template_titles_are_not_compared_in_all_pairs(spark, monkeypatch):
     linker = SetLinker(SAME_STORY.threshold, SAME_STORY.reach, 50, 50)
     cluster_titles(frame(spark, "news_articles", rows), linker)
     assert 0 < compared[0] < 10 * len(rows)
+
+
+def test_titles_that_share_only_two_rare_words_form_no_crowd(spark, monkeypatch):
+    monkeypatch.setattr(SetLinker, "_links_in_crowds", lambda *_: pytest.fail("found a crowd"))
+    draw, words = random.Random(1), [f"w{n}" for n in range(60)]
+    # The other words are made common by titles that lie far apart in time.
+    rows = [
+        (" ".join(words) + "!" * n, None, START - timedelta(days=9 * n), None) for n in range(1, 99)
+    ]
+    for _ in range(40):
+        title = " ".join(["port", "strike", *draw.sample(words, 2)])
+        rows.append((title, None, START, None))
+    rows.append((f"{title} ends", None, START, None))
+    linker = SetLinker(SAME_STORY.threshold, SAME_STORY.reach, crowded_above=20)
+    found = cluster_titles(frame(spark, "news_articles", rows), linker)
+    assert bag(found) == bag(by_hand.stories(rows))

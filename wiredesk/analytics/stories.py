@@ -21,10 +21,11 @@ def cluster_titles(articles: DataFrame, linker: SetLinker = SAME_STORY) -> DataF
     """Give each distinct title its story's earliest title and size, following chains of links."""
     dated = articles.dropna(subset=["title", "publishedat"])
     titles = dated.groupBy("title").agg(F.min("publishedat").alias("first_published"))
-    worded = with_costly_column(titles, "words", F.sort_array(distinct_words("title")))
+    text = F.array_join(F.sort_array(distinct_words("title")), " ")
+    worded = with_costly_column(titles, "words", text)
 
     # Titles with the same words in the same slot are linked for certain, and become one node.
-    slotted = worded.where(F.size("words") > 0).withColumn(
+    slotted = worded.where(F.col("words") != "").withColumn(
         "slot", time_slot(F.col("first_published"), linker.reach)
     )
     titles = checkpointed(slotted.withColumn("node", digest(F.concat_ws(" ", "slot", "words"))))
@@ -34,7 +35,7 @@ def cluster_titles(articles: DataFrame, linker: SetLinker = SAME_STORY) -> DataF
 
     stories = with_component_totals(
         titles.select("title", "first_published", "node"),
-        linker.links(checkpointed(sets)),
+        linker.links(checkpointed(sets).withColumn("words", F.split("words", " "))),
         earliest=(F.min, F.struct("first_published", "title")),
         story_size=(F.sum, F.lit(1)),
     )

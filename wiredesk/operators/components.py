@@ -44,9 +44,16 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def with_component_totals(rows: DataFrame, links: DataFrame, **totals: Mergeable) -> DataFrame:
     """Add aggregates over all rows whose `node` is connected to a row's own, itself included."""
-    labelled = rows.join(connected_components(links), "node", "left")
-    labelled = checkpointed(labelled.withColumn("component", F.coalesce("component", "node")))
-    return with_group_totals(labelled, "component", rows.columns, **totals).drop("component")
+    repeated = rows.groupBy("node").count().where(F.col("count") > 1).select("node")
+    grouped = connected_components(links).join(repeated, "node", "full")
+    grouped = grouped.withColumn("component", F.coalesce("component", "node"))
+    labelled = checkpointed(rows.dropna(subset="node").join(grouped, "node", "left"))
+
+    # A row that is connected to no other is its own total, and needs no further shuffle.
+    is_alone = F.col("component").isNull()
+    own = {name: F.col(v) if isinstance(v, str) else v for name, (_, v) in totals.items()}
+    together = with_group_totals(labelled.where(~is_alone), "component", rows.columns, **totals)
+    return together.unionByName(labelled.where(is_alone).withColumns(own)).drop("component")
 
 
 def _distinct_links(links: DataFrame) -> DataFrame:

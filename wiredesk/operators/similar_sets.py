@@ -4,7 +4,8 @@ Two sets are alike if their Jaccard similarity reaches a threshold. Candidates c
 filtering (Wang, Li and Feng, "Can we beat the prefix filtering?", 2012): with words ordered from
 rare to common, alike sets share two of their first few words, and so meet in a *block*.
 
-Nearly all blocks are tiny, and their members are compared directly. A *crowd*, a block above a
+Nearly all blocks are tiny, and their members are compared directly. Where two words are so common
+that their block is large, a third word splits it. A *crowd*, a block that may still be above a
 fixed size, is not expanded into its pairs:
 
 1. Every member is compared with one pivot. Those that link to it are connected through it and need
@@ -25,12 +26,14 @@ from fractions import Fraction
 from itertools import combinations, count, takewhile
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wiredesk.functions.times import span
 from wiredesk.operators.reuse import checkpointed, with_costly_column
-from wiredesk.operators.skew import HeavyKeys, count_up, with_group_totals
+from wiredesk.operators.skew import HeavyKeys, count_up, fits_broadcast, with_group_totals
 from wiredesk.operators.tiled_join import tiled_join
 
 # Only this many of the commonest words are ranked, which bounds their broadcast. Any order of the
@@ -45,6 +48,8 @@ _SUBSETS_OF_SHORT_SET = 1_200
 # Words are dealt into parts, and each part into groups. If two sets differ in at most this many
 # words of a part, they agree wholly in the remaining number of its groups.
 _PART_DIFFERENCES, _GROUPS = 5, 10
+# All that a set takes along into its blocks.
+_MEMBER = ("first", "node", "last", "size", "sketch")
 
 
 @dataclass(frozen=True)
@@ -53,7 +58,7 @@ class SetLinker:
 
     A row stands for all occurrences of one set of words in one time slot of length `reach`, the
     earliest at `first` and the latest at `last`. Rows link if their sets are alike and some of
-    their occurrences are at most `reach` apart.
+    their occurrences are at most `reach` apart. Words hold no spaces.
     """
 
     threshold: Fraction
@@ -64,44 +69,85 @@ class SetLinker:
 
     def links(self, sets: DataFrame) -> DataFrame:
         """Links (`a`, `b`) between nodes. `sets` is read several times, so checkpoint it."""
-        profiles = checkpointed(_profiles(sets).withColumn("prefixes", self._prefixes()))
-        members = _in_bands(profiles.withColumn("prefix", F.explode("prefixes")))
-        members = members.select(F.xxhash64("prefix", "band").alias("block"), "x")
-        crowded = _keys_above(members, "block", self.crowded_above)
+        profiles = checkpointed(_profiles(sets))
+        members = profiles.select("*", F.inline(self._prefixes()))
+        common = self._crowded_prefixes(members)
+        if common.isEmpty():
+            return _named(self._verified(self._pairs_in_small_blocks(members), profiles))
+
+        split = checkpointed(self._with_third_words(members.join(common, "prefix", "semi")))
+        crowded = self._crowded_prefixes(split)
+        rare = members.join(common, "prefix", "anti").select(*split.columns)
+        small = self._pairs_in_small_blocks(rare.unionByName(split.join(crowded, "prefix", "anti")))
         if crowded.isEmpty():
-            return self._verified(self._pairs_in_small_blocks(members), sets)
-        small = self._pairs_in_small_blocks(members.join(crowded, "block", "anti"))
-        crowds = checkpointed(members.join(crowded, "block", "semi"))
-        return self._verified(small, sets).unionAll(self._links_in_crowds(crowds, profiles, sets))
+            return _named(self._verified(small, profiles))
+
+        crowds = _in_bands(split.join(crowded, "prefix", "semi"))
+        crowds = checkpointed(crowds.select(F.xxhash64("prefix", "band").alias("block"), "x"))
+        nodes = _lookup(crowds.select("x.node").distinct())
+        involved = checkpointed(profiles.join(nodes, "node", "semi"))
+        in_crowds = self._links_in_crowds(crowds, involved)
+        return _named(self._verified(small, profiles).unionAll(in_crowds))
 
     def _prefixes(self) -> Column:
+        """Each `prefix` of a set; one of two words comes with the `place` of its second, from 0."""
+
+        def entry(prefix: Column, place: Column) -> Column:
+            return F.struct(prefix.alias("prefix"), place.cast("int").alias("place"))
+
         size, spare = F.col("size"), self._spare(F.col("size"))
         pairs = F.transform(
             F.slice("tokens", 1, spare + 2),
             lambda second, place: F.transform(
-                F.slice("tokens", 1, place), lambda first: F.xxhash64(first, second)
+                F.slice("tokens", 1, place), lambda first: entry(F.xxhash64(first, second), place)
             ),
         )
+        singles = F.transform(F.slice("tokens", 1, spare + 1), lambda one: entry(one, F.lit(None)))
         by_single_words = (size == 1) | (size >= math.floor(_HUGE_SET * self.threshold))
         return F.concat(
             F.when(size < _HUGE_SET, F.flatten(pairs)).otherwise(F.array()),
-            F.when(by_single_words, F.slice("tokens", 1, spare + 1)).otherwise(F.array()),
+            F.when(by_single_words, singles).otherwise(F.array()),
+        )
+
+    def _crowded_prefixes(self, members: DataFrame) -> DataFrame:
+        """The prefixes that may have a crowd: one of its two slots holds at least half of it."""
+        sizes = members.groupBy("prefix", "slot").count()
+        crowded = sizes.where(2 * F.col("count") > self.crowded_above)
+        return _lookup(crowded.select("prefix").distinct())
+
+    def _with_third_words(self, members: DataFrame) -> DataFrame:
+        """Lengthen the prefixes of short sets by each word that a partner may share next.
+
+        A set also keeps its prefix if it may share fewer than three words with a partner, or if
+        either of them may be long, as long sets have too many triples of words.
+        """
+        size, spare, place = F.col("size"), self._spare(F.col("size")), F.col("place")
+        largest = self._largest_short_set()
+        thirds = F.slice("tokens", place + 2, spare + 2 - place)
+        longer = F.transform(thirds, lambda third: F.xxhash64("prefix", third))
+        may_be_long = size >= math.ceil((largest + 1) * self.threshold)
+        keeps = place.isNull() | (size - spare < 3) | may_be_long
+        prefixes = F.concat(
+            F.when(place.isNotNull() & (size <= largest), longer).otherwise(F.array()),
+            F.when(keeps, F.array("prefix")).otherwise(F.array()),
         )
+        return members.select(F.explode(prefixes).alias("prefix"), "slot", *_MEMBER)
 
     def _pairs_in_small_blocks(self, members: DataFrame) -> DataFrame:
-        partners = members.withColumnRenamed("x", "y").hint("merge")
-        pairs = members.where("x.at_home").join(partners, "block")
-        once = ~F.col("y.at_home") | (F.col("x.node") < F.col("y.node"))
+        """Each member is shuffled once, and meets those of its own slot and of the one before."""
+        block = Window.partitionBy("prefix").orderBy("slot").rangeBetween(-1, 0)
+        partners = F.collect_list(F.struct("slot", *_MEMBER)).over(block)
+        rows = members.select("prefix", "slot", *_MEMBER).withColumn("partners", partners)
+        pairs = rows.select(F.struct("slot", *_MEMBER).alias("x"), F.explode("partners").alias("y"))
+        once = (F.col("y.slot") < F.col("x.slot")) | (F.col("x.node") < F.col("y.node"))
         return self._plausible(pairs.where(once))
 
-    def _links_in_crowds(
-        self, crowds: DataFrame, profiles: DataFrame, sets: DataFrame
-    ) -> DataFrame:
+    def _links_in_crowds(self, crowds: DataFrame, profiles: DataFrame) -> DataFrame:
         # The pivot is the earliest member at home, so a guest out of its reach reaches nobody here.
         earliest = F.min, F.when(F.col("x.at_home"), F.col("x"))
         pivoted = with_group_totals(crowds, "block", ["x.node"], y=earliest)
         pivoted = checkpointed(pivoted.where(self._in_reach() & (F.col("x") != F.col("y"))))
-        spokes = checkpointed(self._verified(self._plausible(pivoted), sets, has_hubs=True))
+        spokes = checkpointed(self._verified(self._plausible(pivoted), profiles, has_hubs=True))
 
         linked = (F.col("x.node") == F.col("a")) & (F.col("y.node") == F.col("b"))
         outsiders = checkpointed(pivoted.join(spokes, linked, "anti").select("block", "x"))
@@ -116,7 +162,7 @@ class SetLinker:
             unsettled = outsiders.join(mixed, "block", "semi")
             long = self._plausible(self._pairs_of_long_sets(unsettled, in_mixed, involved))
             candidates = candidates.unionAll(self._stars_of_short_sets(involved)).unionAll(long)
-        return spokes.unionAll(self._verified(candidates, sets, has_hubs=True))
+        return spokes.unionAll(self._verified(candidates, profiles, has_hubs=True))
 
     def _pairs_of_long_sets(
         self, outsiders: DataFrame, everyone: DataFrame, profiles: DataFrame
@@ -231,20 +277,21 @@ class SetLinker:
         close = (differing * allowed.denominator <= sizes * allowed.numerator) & self._in_reach()
         return pairs.where(close).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
 
-    def _verified(self, pairs: DataFrame, sets: DataFrame, has_hubs: bool = False) -> DataFrame:
+    def _verified(self, pairs: DataFrame, profiles: DataFrame, has_hubs: bool = False) -> DataFrame:
         pairs = pairs.where(F.col("a") != F.col("b")).distinct()
         if has_hubs:
             pairs = checkpointed(pairs)
             ends = pairs.select(F.explode(F.array("a", "b")).alias("node"))
             hubs = HeavyKeys(ends.groupBy("node").agg(F.count("*").alias("members")), "node")
         for end, other in ("ab", "ba"):
-            words = sets.select(F.col("node").alias(end), F.col("words").alias(f"{end}_words"))
+            words = profiles.select("node", "name", "text").toDF(end, f"{end}_name", f"{end}_text")
             pairs = hubs.join(pairs, words, end, [other]) if has_hubs else pairs.join(words, end)
-        shared = F.size(F.array_intersect("a_words", "b_words"))
-        together = F.size("a_words") + F.size("b_words")
+        a_words, b_words = F.split("a_text", " "), F.split("b_text", " ")
+        shared = F.size(F.array_intersect(a_words, b_words))
+        together = F.size(a_words) + F.size(b_words)
         needed = self.threshold / (1 + self.threshold)
         alike = shared * needed.denominator >= together * needed.numerator
-        return pairs.where(alike).select("a", "b")
+        return pairs.where(alike).select("a", "b", "a_name", "b_name")
 
     def _in_reach(self) -> Column:
         apart = F.greatest(F.col("x.first") - F.col("y.last"), F.col("y.first") - F.col("x.last"))
@@ -265,31 +312,54 @@ class SetLinker:
 
 
 def _profiles(sets: DataFrame) -> DataFrame:
-    """Replace `words` by their hashes from rare to common, their number, and a 64-bit sketch."""
-    kept = ["node", "slot", "first", "last"]
-    words = sets.select(*kept, F.explode("words").alias("word"))
-    tokens = words.select(*kept, F.xxhash64("word").alias("token"))
-    common = tokens.groupBy("token").count().orderBy(F.desc("count"), "token").limit(_RANKED_WORDS)
-    rank = F.row_number().over(Window.orderBy(F.desc("count"), "token"))
-    common = common.withColumn("with_rank", F.col("token").bitwiseAND(~_RANK_MASK) + rank)
-    ranked = F.struct(F.coalesce("count", F.lit(0)), "token")
-    return (
-        tokens.join(F.broadcast(common), "token", "left")
-        .withColumn("token", F.coalesce("with_rank", "token"))
-        .groupBy(*kept)
-        .agg(
-            F.sort_array(F.collect_list(ranked))["token"].alias("tokens"),
-            F.count("*").cast("int").alias("size"),
-            F.bit_or(F.expr("shiftleft(1L, int(token & 63))")).alias("sketch"),
-        )
+    """Replace `words` by their `text`, hashes from rare to common, number, and a 64-bit sketch.
+
+    A `node` becomes a `name`, and a number that is cheaper to shuffle takes its place. The numbers
+    are fixed only once the result is checkpointed.
+    """
+    hashes = F.transform("words", lambda word: F.xxhash64(word))
+    counts = sets.select(F.explode(hashes).alias("token")).groupBy("token").count()
+    common = counts.orderBy(F.desc("count"), "token").limit(_RANKED_WORDS).collect()
+    ranked = sets.sparkSession.sparkContext.broadcast(
+        pd.Index([row.token for row in common], dtype=np.int64)
+    )
+
+    @F.arrow_udf("STRUCT<tokens ARRAY<LONG>, sketch LONG>")
+    def ordered(lists: pa.Array) -> pa.Array:
+        tokens, owners = lists.flatten().to_numpy(), lists.value_parent_indices().to_numpy()
+        ranks = ranked.value.get_indexer(tokens) + 1
+        order = np.lexsort((tokens, -ranks, ranks > 0, owners))
+        tokens = np.where(ranks > 0, (tokens & ~_RANK_MASK) + ranks, tokens)
+        sketches = np.zeros(len(lists), np.int64)
+        np.bitwise_or.at(sketches, owners, 1 << (tokens & 63))
+        offsets = np.searchsorted(owners, np.arange(len(lists) + 1)).astype(np.int32)
+        in_order = pa.ListArray.from_arrays(offsets, tokens[order])
+        return pa.StructArray.from_arrays([in_order, pa.array(sketches)], ["tokens", "sketch"])
+
+    return sets.withColumn("profile", ordered(hashes)).select(
+        F.col("node").alias("name"),
+        F.monotonically_increasing_id().alias("node"),
+        F.array_join("words", " ").alias("text"),
+        F.size("words").alias("size"),
+        *("slot", "first", "last", "profile.*"),
     )
 
 
+def _named(links: DataFrame) -> DataFrame:
+    return links.select("a_name", "b_name").toDF("a", "b")
+
+
+def _lookup(keys: DataFrame) -> DataFrame:
+    """Keys to pick rows by. If they are measured to be few, that takes no shuffle of the rows."""
+    keys = checkpointed(keys)
+    return F.broadcast(keys) if fits_broadcast(keys) else keys
+
+
 def _in_bands(rows: DataFrame) -> DataFrame:
     """Make each row a member `x` of its own slot's band, at home, and of the next, as a guest."""
     banded = rows.withColumn("band", F.explode(F.array("slot", F.col("slot") + 1)))
     at_home = (F.col("band") == F.col("slot")).alias("at_home")
-    return banded.withColumn("x", F.struct("first", "node", "last", "size", "sketch", at_home))
+    return banded.withColumn("x", F.struct(*_MEMBER, at_home))
 
 
 def _keys_above(rows: DataFrame, key: str, size: int) -> DataFrame:
