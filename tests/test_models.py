@@ -1,6 +1,7 @@
 """The learned jobs: quality on held-out data, no look-ahead, and sane results on odd input."""
 
 import json
+import time
 from collections import Counter, defaultdict
 from datetime import timedelta
 from statistics import mean
@@ -81,6 +82,25 @@ def test_a_saved_model_scores_any_title_and_ignores_later_labels(spark, tmp_path
     )
 
 
+def test_scoring_does_not_slow_down_with_the_vocabulary(spark):
+    titles = spark.range(150_000, numPartitions=1).selectExpr(
+        "concat_ws(' ', id, id + 1, id + 2, id + 3) AS title"
+    )
+
+    def seconds(words_per_title):
+        examples = spark.range(0, 200_000, 1_000, numPartitions=2).selectExpr(
+            f"concat_ws(' ', sequence(id + 1, id + {words_per_title})) AS title",
+            "if(id % 3 = 0, 'positive', 'negative') AS label",
+        )
+        scored = classifier.HeadlineClassifier.train(examples).score(titles)
+        began = time.perf_counter()
+        scored.write.format("noop").mode("append").save()
+        return time.perf_counter() - began
+
+    few_words = seconds(1)
+    assert seconds(1_000) < 4 * few_words
+
+
 def test_learning_needs_labels(spark, tmp_path):
     with pytest.raises(MissingInputError):
         classifier.learn_label(

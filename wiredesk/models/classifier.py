@@ -4,9 +4,9 @@ import json
 import logging
 from datetime import datetime
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, RegexTokenizer, StringIndexer, VarianceThresholdSelector
+from pyspark.ml.feature import CountVectorizer, HashingTF, RegexTokenizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,17 +35,26 @@ class HeadlineClassifier:
     @classmethod
     def train(cls, examples: DataFrame) -> "HeadlineClassifier":
         """Learn from rows of `title` and `label`. Repeated and disagreeing rows all count."""
-        if examples.isEmpty():
+        if not (count := examples.count()):
             raise MissingInputError("there are no labelled headlines to learn from")
-        stages = [
-            StringIndexer(inputCol="label", outputCol="label_no", stringOrderType="alphabetAsc"),
+        hashing = [
             RegexTokenizer(inputCol="title", outputCol="words", pattern=WORD_PATTERN, gaps=False),
             HashingTF(inputCol="words", outputCol="hashed", numFeatures=_FEATURES, binary=True),
-            # Features that no example has would only dilute the smoothing.
-            VarianceThresholdSelector(featuresCol="hashed", outputCol="features"),
+        ]
+        stages = [
+            StringIndexer(inputCol="label", outputCol="label_no", stringOrderType="alphabetAsc"),
+            # Buckets that no example has, or every one, would only dilute the smoothing. The others
+            # are looked up: a feature selector would walk through all of them for every title.
+            CountVectorizer(
+                inputCol="buckets",
+                outputCol="features",
+                vocabSize=_FEATURES,
+                maxDF=max(count - 1, 1),
+            ),
             NaiveBayes(labelCol="label_no", smoothing=0.5),
         ]
-        return cls(Pipeline(stages=stages).fit(examples))
+        indexer, *learnt = Pipeline(stages=stages).fit(_with_buckets(examples, *hashing)).stages
+        return cls(PipelineModel([indexer, *hashing, *learnt]))
 
     @classmethod
     def load(cls, location: str) -> "HeadlineClassifier":
@@ -59,7 +68,8 @@ class HeadlineClassifier:
     def score(self, titles: DataFrame) -> DataFrame:
         """Add the `predicted` label of each non-null `title`, and the `chances` of all labels."""
         # The first stage only numbers the known labels for training.
-        scored = PipelineModel(self.model.stages[1:]).transform(titles)
+        _, tokenizer, hasher, *learnt = self.model.stages
+        scored = PipelineModel(learnt).transform(_with_buckets(titles, tokenizer, hasher))
         scored = with_costly_column(scored, "chances", vector_to_array("probability"))
         labels, best = F.lit(self.labels), F.array_position("chances", F.array_max("chances"))
         return scored.select(
@@ -120,5 +130,11 @@ def score_tone(articles: DataFrame, classifier: HeadlineClassifier) -> DataFrame
     )
 
 
+def _with_buckets(titles: DataFrame, tokenizer: Transformer, hasher: Transformer) -> DataFrame:
+    """Add the distinct `buckets` that the words of a title are hashed to, as text."""
+    hashed = hasher.transform(tokenizer.transform(titles))
+    return hashed.withColumn("buckets", F.unwrap_udt("hashed")["indices"].cast("array<string>"))
+
+
 def _distinct_titles(articles: DataFrame) -> DataFrame:
     return articles.dropna(subset="title").groupBy("title").agg(F.count("*").alias("table_rows"))
