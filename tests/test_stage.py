@@ -1,6 +1,7 @@
 """Reading staged CSV from a folder or an archive. The damaged files are made up for the tests."""
 
 import hashlib
+import tracemalloc
 from datetime import datetime
 from itertools import product
 
@@ -13,6 +14,7 @@ from tests.comparing import bag
 from wiredesk.curation.archive import archive_days, compact_stage, read_archive
 from wiredesk.curation.repair import repair_rejects
 from wiredesk.curation.salvage import salvage_articles, salvage_records
+from wiredesk.functions.csv_text import csv_pieces
 from wiredesk.operators.records import (
     file_results,
     judge_records,
@@ -20,6 +22,7 @@ from wiredesk.operators.records import (
     rejected_records,
 )
 from wiredesk.schemas import ARTICLE_COLUMNS
+from wiredesk.sources.folders import list_files, read_files, root_of
 from wiredesk.sources.stage import ArchivedStage, FolderStage
 
 DIRTY = HEADER + (
@@ -153,6 +156,25 @@ def test_both_readers_return_the_values_that_were_written(spark, tmp_path_factor
         assert bag(stage.scan().where("is_record").select(*ARTICLE_COLUMNS)) == expected
 
 
+def test_reading_a_large_file_takes_little_python_memory(spark, tmp_path):
+    text = f"😀 {'word ' * 40},Wire,,u\n" * 60_000
+    folder = write_files(tmp_path, {"large.csv": text})
+
+    def pieces(file):
+        tracemalloc.start()
+        try:
+            for piece in csv_pieces(file):
+                yield {"text": piece.decode(), "peak": tracemalloc.get_traced_memory()[1]}
+        finally:
+            tracemalloc.stop()
+
+    files, root = list_files(spark, folder), root_of(spark, folder)
+    read = read_files(files, root, pieces, "text STRING, peak BIGINT")
+    characters, peak = read.selectExpr("sum(length(text))", "max(peak)").first()
+    assert characters == len(text)
+    assert peak < len(text) / 3
+
+
 def test_compacting_again_replaces_the_archive(spark, make_stage, tmp_path):
     location = str(tmp_path / "archive")
     compact_stage(ArchivedStage(staged(spark, {"old.csv": "Old,,2020-01-01,u"})), location)

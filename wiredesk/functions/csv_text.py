@@ -23,7 +23,8 @@ _SOUND_FIELD = rf'[ \t]*+(?:{_ENCLOSED}[ \t]*+\r?+|(?!")[^,\n]*+)'
 _CLOSED_FIELD = rf'[ \t]*+(?:{_ENCLOSED}|(?!"))[^,\n]*+'
 _WHOLE_RECORDS = re.compile(rf"(?>{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\n)*+".encode())
 
-PIECE_BYTES = 4 << 20
+# A piece is held in several forms at once, and as text it takes up to four bytes per character.
+PIECE_BYTES = 128 << 10
 
 
 def csv_pieces(file: BinaryIO, piece_bytes: int = PIECE_BYTES) -> Iterator[bytes]:

@@ -7,6 +7,7 @@ it can be filtered and joined before any file is opened.
 
 import json
 import re
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 from urllib.parse import unquote
@@ -25,7 +26,7 @@ _ENTRY = "file_path STRING, size_bytes BIGINT, modified_at TIMESTAMP_NTZ"
 _COMMIT_LOG = "_spark_metadata"
 _SINK_FILE = re.compile(r"part-\d+-[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}[.-]c\d+\.")
 _BATCH_ROWS = 10_000
-_BATCH_CHARACTERS = 8 << 20
+_BATCH_BYTES = 256 << 10
 
 
 def list_files(spark: SparkSession, location: str) -> DataFrame:
@@ -72,14 +73,14 @@ def _expand(rows: DataFrame, expand: Callable[[dict], Iterable[dict]], columns:
     layout = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        made, characters = [], 0
+        made, held = [], 0
         for given in chain.from_iterable(batch.to_pylist() for batch in batches):
             for row in expand(given):
                 made.append(row)
-                characters += sum(len(v) for v in row.values() if isinstance(v, str | bytes))
-                if len(made) == _BATCH_ROWS or characters > _BATCH_CHARACTERS:
+                held += sum(map(sys.getsizeof, row.values()))
+                if len(made) == _BATCH_ROWS or held > _BATCH_BYTES:
                     yield pa.RecordBatch.from_pylist(made, layout)
-                    made, characters = [], 0
+                    made, held = [], 0
         yield pa.RecordBatch.from_pylist(made, layout)
 
     return rows.mapInArrow(run, schema)
