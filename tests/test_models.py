@@ -101,6 +101,28 @@ def test_scoring_does_not_slow_down_with_the_vocabulary(spark):
     assert seconds(1_000) < 4 * few_words
 
 
+def test_a_saved_category_model_with_many_words_stays_fast_and_right(spark, tmp_path):
+    news = spark.range(150_000).selectExpr("concat_ws(' ', 'goal', id, id + 1) AS title")
+
+    def seconds(words):
+        numbers = " ".join(map(str, range(words)))
+        labels = [
+            (1, f"goal {numbers}", "sports", None, CUTOFF - DAY),
+            (2, f"vote {numbers}", "politics", None, CUTOFF - DAY),
+            (3, "goal", "sports", None, CUTOFF - DAY),
+            (4, "vote", "politics", None, CUTOFF - DAY),
+        ]
+        saved = str(tmp_path / str(words))
+        classifier.learn_label(frame(spark, "headline_labels", labels), "category", CUTOFF, saved)
+        scored = classifier.categorise(news, classifier.HeadlineClassifier.load(saved))
+        began = time.perf_counter()
+        assert dict(scored.groupBy("category").count().collect()) == {"sports": 150_000}
+        return time.perf_counter() - began
+
+    few_words = seconds(10)
+    assert seconds(200_000) < 3 * few_words
+
+
 def test_learning_needs_labels(spark, tmp_path):
     with pytest.raises(MissingInputError):
         classifier.learn_label(
