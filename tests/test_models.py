@@ -7,12 +7,16 @@ from datetime import timedelta
 from statistics import mean
 
 import pytest
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import CountVectorizer, HashingTF, RegexTokenizer, StringIndexer
 from pyspark.sql import functions as F
 
 from tests import by_hand
 from tests.building import START, frame
 from tests.comparing import bag
 from wiredesk.errors import MissingInputError
+from wiredesk.functions.text import WORD_PATTERN
 from wiredesk.models import classifier, entities, forecast, queries, staying, topics
 from wiredesk.models.name_kinds import learn_kinds
 from wiredesk.models.queries import CUTOFF
@@ -123,6 +127,68 @@ def test_a_saved_category_model_with_many_words_stays_fast_and_right(spark, tmp_
     assert seconds(200_000) < 3 * few_words
 
 
+def test_training_reads_each_title_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def title(number):
+        reads.add(1)
+        return f"match {number}"
+
+    label = F.expr("if(id % 2 = 0, 'sports', 'politics') AS label")
+    examples = spark.range(50, numPartitions=2).select(title("id").alias("title"), label)
+    assert classifier.HeadlineClassifier.train(examples).labels == ["politics", "sports"]
+    assert reads.value == 50
+
+
+def test_chances_equal_those_of_spark_ml_whose_saved_pipelines_still_load(spark, tmp_path):
+    # Headlines made up for the test.
+    judged = [("News: cup final, cup won", "sports")] * 2 + [
+        ("News: cup final, cup won", "politics"),
+        ("news of the final vote", "politics"),
+        ("Vote on café prices in the NEWS", "business"),
+        ("News", "sports"),
+    ]
+    examples = spark.createDataFrame(judged, "title STRING, label STRING").coalesce(1)
+    texts = ["CUP won", "final vote vote", "Café", "news", "unheard of", "zebra", ""]
+    titles = spark.range(1).select(F.explode(F.lit(texts)).alias("title"))
+    hashing = [
+        RegexTokenizer(inputCol="title", outputCol="words", pattern=WORD_PATTERN, gaps=False),
+        HashingTF(inputCol="words", outputCol="hashed", numFeatures=1 << 18, binary=True),
+    ]
+
+    def with_buckets(rows):
+        buckets = F.unwrap_udt("hashed")["indices"].cast("array<string>")
+        return PipelineModel(hashing).transform(rows).withColumn("buckets", buckets)
+
+    stages = [
+        StringIndexer(inputCol="label", outputCol="label_no", stringOrderType="alphabetAsc"),
+        CountVectorizer(inputCol="buckets", outputCol="features", maxDF=len(judged) - 1),
+        NaiveBayes(labelCol="label_no", smoothing=0.5),
+    ]
+    indexer, *learnt = Pipeline(stages=stages).fit(with_buckets(examples)).stages
+    expected = {
+        row.title: pytest.approx(dict(zip(indexer.labels, row.probability)), abs=1e-12)
+        for row in PipelineModel(learnt).transform(with_buckets(titles)).collect()
+    }
+
+    PipelineModel([indexer, *hashing, *learnt]).save(str(tmp_path / "pipeline"))
+    classifier.HeadlineClassifier.train(examples).save(str(tmp_path / "table"))
+    for folder in ("pipeline", "table"):
+        scored = classifier.HeadlineClassifier.load(str(tmp_path / folder)).score(titles)
+        assert {row.title: row.chances for row in scored.collect()} == expected
+
+
+def test_without_a_telling_word_the_commonest_label_wins(spark, tmp_path):
+    categories = ["politics", "sports", "sports"]
+    labels = [(n, "Final", category, None, CUTOFF - DAY) for n, category in enumerate(categories)]
+    saved = str(tmp_path / "model")
+    classifier.learn_label(frame(spark, "headline_labels", labels), "category", CUTOFF, saved)
+    news = frame(spark, "news_articles", [("Final",)])
+    (row,) = classifier.categorise(news, classifier.HeadlineClassifier.load(saved)).collect()
+    assert tuple(row) == ("Final", "sports", pytest.approx(2.5 / 4), 1)
+
+
 def test_learning_needs_labels(spark, tmp_path):
     with pytest.raises(MissingInputError):
         classifier.learn_label(

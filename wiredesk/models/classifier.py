@@ -2,13 +2,15 @@
 
 import json
 import logging
+from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.ml import Pipeline, PipelineModel, Transformer
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, HashingTF, RegexTokenizer, StringIndexer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import HashingTF, RegexTokenizer
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wiredesk.errors import MissingInputError
@@ -23,54 +25,81 @@ TONES = ("negative", "neutral", "positive")
 
 # Every word is hashed to one of these, which bounds the model without leaving any word out.
 _FEATURES = 1 << 18
+_SMOOTHING = 0.5
 
+_SAVED_SCHEMA = "label STRING, prior DOUBLE, buckets ARRAY<INT>, weights ARRAY<DOUBLE>"
 
+
+@dataclass(frozen=True, eq=False)
 class HeadlineClassifier:
-    """Naive Bayes over the words of a title. It trains in one pass and scores without a shuffle."""
+    """Naive Bayes over the words of a title. It trains in one pass and scores without a shuffle.
+
+    `weights` has a row per label and a column for each of the known `buckets`. Like the `priors`,
+    they are logarithms of chances.
+    """
 
-    def __init__(self, model: PipelineModel):
-        self.model = model
-        self.labels: list[str] = model.stages[0].labels
+    labels: list[str]
+    priors: np.ndarray
+    buckets: np.ndarray
+    weights: np.ndarray
 
     @classmethod
     def train(cls, examples: DataFrame) -> "HeadlineClassifier":
         """Learn from rows of `title` and `label`. Repeated and disagreeing rows all count."""
-        if not (count := examples.count()):
+        # Every title also gets the bucket after the last, which thus counts a label's examples.
+        bucket = F.explode(F.array_append("buckets", _FEATURES)).alias("bucket")
+        pairs = _with_buckets(examples).select(F.col("label").cast("string"), bucket)
+        cells = pairs.groupBy("label", "bucket").count().toArrow()
+        if not cells.num_rows:
             raise MissingInputError("there are no labelled headlines to learn from")
-        hashing = [
-            RegexTokenizer(inputCol="title", outputCol="words", pattern=WORD_PATTERN, gaps=False),
-            HashingTF(inputCol="words", outputCol="hashed", numFeatures=_FEATURES, binary=True),
-        ]
-        stages = [
-            StringIndexer(inputCol="label", outputCol="label_no", stringOrderType="alphabetAsc"),
-            # Buckets that no example has, or every one, would only dilute the smoothing. The others
-            # are looked up: a feature selector would walk through all of them for every title.
-            CountVectorizer(
-                inputCol="buckets",
-                outputCol="features",
-                vocabSize=_FEATURES,
-                maxDF=max(count - 1, 1),
-            ),
-            NaiveBayes(labelCol="label_no", smoothing=0.5),
-        ]
-        indexer, *learnt = Pipeline(stages=stages).fit(_with_buckets(examples, *hashing)).stages
-        return cls(PipelineModel([indexer, *hashing, *learnt]))
+
+        labels = cells["label"].unique().sort()
+        buckets, columns = np.unique(cells["bucket"].to_numpy(), return_inverse=True)
+        counts = np.zeros((len(labels), len(buckets)))
+        counts[pc.index_in(cells["label"], labels).to_numpy(), columns] = cells["count"].to_numpy()
+        sizes = counts[:, -1]
+        # Buckets that no example has, or every one, would only dilute the smoothing.
+        telling = counts.sum(axis=0) < sizes.sum()
+        return cls(
+            labels.to_pylist(),
+            _log_shares(sizes),
+            buckets[telling],
+            _log_shares(counts[:, telling]),
+        )
 
     @classmethod
     def load(cls, location: str) -> "HeadlineClassifier":
         """Read a saved classifier, to score later loads without training again."""
-        return cls(PipelineModel.load(location))
+        spark = SparkSession.active()
+        # Earlier versions saved the same numbers as a Spark ML pipeline.
+        if storage.exists(spark, storage.child(location, "stages")):
+            indexer, _, _, lookup, bayes = PipelineModel.load(location).stages
+            buckets = np.array(lookup.vocabulary, dtype=np.int32)
+            return cls(indexer.labels, bayes.pi.toArray(), buckets, bayes.theta.toArray())
+        rows = spark.read.schema(_SAVED_SCHEMA).parquet(location, pathGlobFilter="*.parquet")
+        labels, priors, buckets, weights = (
+            column.to_numpy() for column in rows.toArrow().sort_by("label")
+        )
+        return cls(labels.tolist(), priors, buckets[0], np.stack(weights))
 
     def save(self, location: str) -> None:
-        """Save the classifier in a new folder."""
-        self.model.save(location)
+        """Save the classifier in a new folder, as a Parquet row per label."""
+        rows = pa.table(
+            {
+                "label": self.labels,
+                "prior": self.priors,
+                "buckets": [self.buckets] * len(self.labels),
+                "weights": list(self.weights),
+            }
+        )
+        # A batch per label keeps each task small, however many labels there are.
+        rows = pa.Table.from_batches(rows.to_batches(max_chunksize=1))
+        SparkSession.active().createDataFrame(rows, _SAVED_SCHEMA).write.parquet(location)
 
     def score(self, titles: DataFrame) -> DataFrame:
         """Add the `predicted` label of each non-null `title`, and the `chances` of all labels."""
-        # The first stage only numbers the known labels for training.
-        _, tokenizer, hasher, *learnt = self.model.stages
-        scored = PipelineModel(learnt).transform(_with_buckets(titles, tokenizer, hasher))
-        scored = with_costly_column(scored, "chances", vector_to_array("probability"))
+        chances = self._chances(titles.sparkSession)
+        scored = with_costly_column(_with_buckets(titles), "chances", chances)
         labels, best = F.lit(self.labels), F.array_position("chances", F.array_max("chances"))
         return scored.select(
             *titles.columns,
@@ -83,6 +112,26 @@ class HeadlineClassifier:
         is_right = (F.col("predicted") == F.col("label")).cast("double")
         return self.score(examples).agg(F.avg(is_right)).first()[0]
 
+    def _chances(self, spark: SparkSession) -> Column:
+        """The chance of each label given a row's `buckets`, worked out for a batch at a time."""
+        places = np.full(_FEATURES, -1, dtype=np.int32)
+        places[self.buckets] = np.arange(len(self.buckets))
+        shared = spark.sparkContext.broadcast((self.priors, places, self.weights))
+
+        @F.arrow_udf("ARRAY<DOUBLE>")
+        def chances(buckets: pa.Array) -> pa.Array:
+            priors, column_of, weights = shared.value
+            rows = np.repeat(np.arange(len(buckets)), buckets.value_lengths().to_numpy())
+            columns = column_of[buckets.flatten().to_numpy()]
+            rows, columns = rows[columns >= 0], columns[columns >= 0]
+            sums = [np.bincount(rows, of_label[columns], len(buckets)) for of_label in weights]
+            scores = priors + np.stack(sums, axis=1)
+            odds = np.exp(scores - scores.max(axis=1, keepdims=True))
+            shares = (odds / odds.sum(axis=1, keepdims=True)).ravel()
+            return pa.ListArray.from_arrays(np.arange(0, len(shares) + 1, len(priors)), shares)
+
+        return chances("buckets")
+
 
 def learn_label(
     judgements: DataFrame, column: str, cutoff: datetime, location: str
@@ -130,10 +179,18 @@ def score_tone(articles: DataFrame, classifier: HeadlineClassifier) -> DataFrame
     )
 
 
-def _with_buckets(titles: DataFrame, tokenizer: Transformer, hasher: Transformer) -> DataFrame:
-    """Add the distinct `buckets` that the words of a title are hashed to, as text."""
-    hashed = hasher.transform(tokenizer.transform(titles))
-    return hashed.withColumn("buckets", F.unwrap_udt("hashed")["indices"].cast("array<string>"))
+def _with_buckets(titles: DataFrame) -> DataFrame:
+    """Add the distinct `buckets` that the words of a title are hashed to."""
+    splitter = RegexTokenizer(inputCol="title", outputCol="words", pattern=WORD_PATTERN, gaps=False)
+    hasher = HashingTF(inputCol="words", outputCol="hashed", numFeatures=_FEATURES, binary=True)
+    hashed = hasher.transform(splitter.transform(titles))
+    return hashed.withColumn("buckets", F.unwrap_udt("hashed")["indices"])
+
+
+def _log_shares(counts: np.ndarray) -> np.ndarray:
+    """The logarithm of each smoothed count's share in its row."""
+    smoothed = counts + _SMOOTHING
+    return np.log(smoothed / smoothed.sum(axis=-1, keepdims=True))
 
 
 def _distinct_titles(articles: DataFrame) -> DataFrame:
